@@ -11,6 +11,7 @@ _DATE = r"^\d{4}-\d\d-\d\d"
 _DATE_AND_TIME = _DATE + r"[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
 _OFFSET = r"(?:Z|[+-]\d\d:\d\d)"
 _END = r"\z"
+_UTC_NAMES = ("UTC", "Etc/UTC", "GMT")
 
 WHITE_SPACE = " \t\r\n\f\v"
 
@@ -22,9 +23,10 @@ def iso_date(text: Column) -> Column:
 
 def iso_instant(text: Column) -> Column:
     """An ISO 8601 date and time, kept to the microsecond. Without an offset it is UTC."""
-    return F.when(text.rlike(_DATE_AND_TIME + _END), F.concat(text, F.lit("Z")).try_cast("timestamp")).when(
-        text.rlike(_DATE_AND_TIME + _OFFSET + _END), text.try_cast("timestamp")
-    )
+    # Naming the zone on every row triples the cost of the cast, so a session in UTC goes without.
+    is_clear = F.current_timezone().isin(*_UTC_NAMES) | text.rlike(_OFFSET + _END)
+    zoned = F.when(is_clear, text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(text.rlike(f"{_DATE_AND_TIME}{_OFFSET}?{_END}"), zoned.try_cast("timestamp"))
 
 
 def plain_decimal(text: Column) -> Column:

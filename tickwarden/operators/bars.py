@@ -85,7 +85,7 @@ def missing_days(bars: DataFrame) -> DataFrame:
     one task and broadcast.
     """
     present = usable_bars(bars).select("symbol", "dt")
-    by_date = Window.partitionBy(F.lit(0)).orderBy("dt")
+    by_date = Window.orderBy("dt")
     calendar = present.select("dt").distinct().withColumns(
         {
             "day_no": F.row_number().over(by_date),
@@ -105,12 +105,12 @@ def missing_days(bars: DataFrame) -> DataFrame:
 def revisions(bars: DataFrame) -> DataFrame:
     """The fetches that restated the close or volume of the fetch before."""
     fetches = usable_bars(bars).select("symbol", "dt", "fetched_at", "close", "volume")
-    days = Groups.of(fetches, "symbol", "dt")
+    days = Groups.of(fetches, "symbol", "dt", like=bars).distinct()
 
     def with_previous(rows: DataFrame, series: WindowSpec) -> DataFrame:
         return rows.withColumns({"old_close": F.lag("close").over(series), "old_volume": F.lag("volume").over(series)})
 
-    compared = days.trailing(days.distinct(fetches), ["fetched_at"], 1, with_previous)
+    compared = days.trailing(["fetched_at"], 1, with_previous).rows()
     return compared.where((F.col("close") != F.col("old_close")) | (F.col("volume") != F.col("old_volume"))).select(
         "symbol",
         "dt",

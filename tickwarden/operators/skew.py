@@ -1,128 +1,140 @@
 """Window functions and lookups that still spread over the cluster when one group holds much of the data.
 
 A window sends a whole group to one task, and adaptive execution splits neither windows nor a join against an
-aggregate. ``Groups`` first looks for groups too large for that. Ordinary groups then take the plain one-shuffle
-plan, and only the hot ones take a longer route. Which groups count as hot changes the plan, never the result.
+aggregate. ``Groups`` first samples the keys for groups too large for that. Ordinary groups then take the plain plan
+with a single shuffle. Hot ones are aggregated in two stages or cut into slices. Which groups count as hot changes
+the plan, never the result: every row takes one of the two routes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+import math
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickwarden.session import materialize
+from tickwarden.operators.merging import join_on
+from tickwarden.operators.scans import Scan, scan_groups, scan_in_slices, so_far
 
 HOT_ROWS_SETTING = "spark.tickwarden.hotGroupRows"
-DEFAULT_HOT_ROWS = 200_000
+DEFAULT_HOT_ROWS = 50_000
 
-# A group at the limit shows this often in the size estimate, which puts its error at about 7%.
-_SIGHTINGS = 200
-# Input whose estimated size is below this many bytes for each row of the limit is a single task's work anyway.
-_BYTES_PER_ROW = 32
+# A group at the limit shows this often in the sample, which puts the error of its size at about 10%.
+_SIGHTINGS = 100
+# Several slices for each task even out the luck of hashing them to tasks.
+_SLICES_PER_TASK = 4
 
-Order = Sequence[Column | str]
-# One of F.sum, F.min or F.max, which can all be applied again to their own partial results, and its input.
-Scan = tuple[Callable[[str], Column], Column]
+Step = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class Groups:
-    """A grouping by ``keys``, with the hashes of the groups that must not go to a single task."""
+    """Rows grouped by ``keys``, with the rows of hot groups, if there are any, held apart from the ordinary ones."""
 
     keys: tuple[str, ...]
-    hot: tuple[int, ...] = ()
+    ordinary: DataFrame
+    hot: DataFrame | None = None
+    is_hot: Column | None = None
+    slices: int = 1
 
     @classmethod
-    def of(cls, rows: DataFrame, *keys: str) -> Groups:
-        """Find the hot groups of ``rows``, with one scan of the key columns.
+    def of(cls, rows: DataFrame, *keys: str, like: DataFrame | None = None, at_most: float = math.inf) -> Groups:
+        """Group ``rows``, with one scan of the key columns to find the hot groups.
 
         A group is hot if it exceeds both the row limit and half an average shuffle partition. So there are at most
-        twice as many hot groups as partitions, however large the data is.
+        twice as many hot groups as partitions, however large the data is. Where ``rows`` are costly to compute,
+        ``like`` names the plainer rows that they come from, to be scanned instead. Rows known to number ``at_most``
+        the limit are not scanned at all.
         """
         spark = rows.sparkSession
-        limit = _row_limit(spark)
-        if _estimated_bytes(rows) < limit * _BYTES_PER_ROW:
-            return cls(keys)
-        fraction = min(1.0, _SIGHTINGS / limit)
-        most = 2 * _partitions(spark)
-        sizes = rows.sample(fraction, seed=0).select(F.xxhash64(*keys).alias("group")).rollup("group").count()
-        largest = dict(sizes.where(F.col("count") >= limit * fraction).orderBy(F.desc("count")).take(most + 1))
-        everything = largest.pop(None, 0)
-        return cls(keys, tuple(group for group, size in largest.items() if size * most >= everything))
-
-    def distinct(self, rows: DataFrame) -> DataFrame:
-        """Drop repeated rows. Without hot groups, later steps on this grouping reuse the same shuffle."""
-        return rows.distinct() if self.hot else rows.repartition(*self.keys).distinct()
-
-    def totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
+        limit, tasks = _row_limit(spark), _tasks(spark)
+        sizes = {} if at_most <= limit else _hot_sizes(rows if like is None else like, keys, limit, 2 * tasks)
+        if not sizes:
+            return cls(keys, rows)
+        is_hot = F.xxhash64(*keys).isin(list(sizes))
+        slices = _SLICES_PER_TASK * min(tasks, math.ceil(sum(sizes.values()) / limit))
+        return cls(keys, rows.where(~is_hot), rows.where(is_hot), is_hot, slices)
+
+    def rows(self) -> DataFrame:
+        """The rows of all groups."""
+        return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot)
+
+    def transform(self, step: Step) -> Groups:
+        """Apply a ``step`` that is safe on a hot group as it is, such as a filter or an aggregation."""
+        return self._route(step, step)
+
+    def distinct(self) -> Groups:
+        """Drop repeated rows. For ordinary groups, later steps on this grouping reuse the same shuffle."""
+        return self._route(lambda rows: rows.repartition(*self.keys).distinct(), lambda rows: rows.distinct())
+
+    def totals(self, **aggregates: Column) -> Groups:
         """Add to each row aggregates over its whole group."""
-        group = Window.partitionBy(*self.keys)
-        windowed = {name: aggregate.over(group) for name, aggregate in aggregates.items()}
-        if not self.hot:
-            return rows.withColumns(windowed)
-        ordinary, hot = self._split(rows)
-        per_group = hot.groupBy(*[F.col(key).alias(f"_{key}") for key in self.keys]).agg(
-            *[aggregate.alias(name) for name, aggregate in aggregates.items()]
-        )
-        same_group = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self.keys]
-        # One row per hot group, so the broadcast is bounded by the number of partitions.
-        joined = hot.join(F.broadcast(per_group), same_group).drop(*[f"_{key}" for key in self.keys])
-        return ordinary.withColumns(windowed).unionByName(joined)
+        return self._route(lambda rows: self._windowed(rows, aggregates), lambda rows: self._joined(rows, aggregates))
+
+    def having(self, condition: Column, **aggregates: Column) -> Groups:
+        """Keep the distinct rows of the groups whose ``aggregates`` meet ``condition``, with the aggregates added.
+
+        Ordinary groups are tested with their copies first, so that only the few that pass need to be made
+        distinct. Copies must therefore never make a group fail.
+        """
+
+        def ordinary(rows: DataFrame) -> DataFrame:
+            candidates = self._windowed(rows, aggregates).where(condition).select(*rows.columns)
+            return self._windowed(candidates.distinct(), aggregates).where(condition)
 
-    def lookup(self, rows: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:
-        """Join ``rows`` to ``table``, which has at most one row per group. ``how`` is any left or inner join."""
+        return self._route(ordinary, lambda rows: self._joined(rows.distinct(), aggregates).where(condition))
+
+    def lookup(self, table: DataFrame, how: str = "left") -> Groups:
+        """Join to ``table``, which has at most one row per group. ``how`` is any left or inner join."""
         keys = list(self.keys)
-        if not self.hot:
-            return rows.join(table, keys, how)
-        ordinary, hot = self._split(rows)
-        # One row per hot group, as in ``totals``.
-        return ordinary.join(table, keys, how).unionByName(hot.join(F.broadcast(table.where(self._is_hot)), keys, how))
-
-    def running(
-        self, rows: DataFrame, order: Order, *, within: Sequence[str] = (), before: bool = False, **scans: Scan
-    ) -> DataFrame:
-        """Add to each row running sums, minima or maxima over its group so far.
-
-        ``within`` names further columns that subdivide the groups, and ``before`` leaves the row itself out.
-        ``order`` should tell rows apart: a hot group is cut between distinct values only.
+        return self._route(
+            lambda rows: rows.join(table, keys, how),
+            # One row per hot group, so the broadcast is bounded by the number of partitions.
+            lambda rows: rows.join(F.broadcast(table.where(self.is_hot)), keys, how),
+        )
+
+    def running(self, order: Sequence[str], *passes: Mapping[str, Scan], within: Sequence[str] = ()) -> Groups:
+        """Add running aggregates along each group in ``order``. A later pass may use the columns of an earlier one.
+
+        Rows that tie in ``order`` must be copies, and only one of them is kept. ``within`` subdivides the groups.
         """
         keys = [*self.keys, *within]
-        rows = rows.withColumns({name: value for name, (_, value) in scans.items()})
-        functions = {name: function for name, (function, _) in scans.items()}
-        if not self.hot:
-            return _scan(rows, keys, order, functions, before)
-        ordinary, hot = self._split(rows)
-        return _scan(ordinary, keys, order, functions, before).unionByName(
-            _scan_in_slices(hot, keys, order, functions, before)
+        return self._route(
+            lambda rows: scan_groups(rows, keys, order, passes),
+            lambda rows: scan_in_slices(rows, keys, order, passes, self.slices),
         )
 
     def trailing(
-        self, rows: DataFrame, order: Order, lookback: int, compute: Callable[[DataFrame, WindowSpec], DataFrame]
-    ) -> DataFrame:
-        """Apply ``compute``, whose window functions look at most ``lookback`` rows back, to each ordered group.
+        self, order: Sequence[str], lookback: int, compute: Callable[[DataFrame, WindowSpec], DataFrame]
+    ) -> Groups:
+        """Apply ``compute``, whose window functions look at most ``lookback`` rows back, to groups of distinct rows.
 
         A hot group is cut into blocks that each also get the last rows of the block before.
         """
-        series = Window.partitionBy(*self.keys).orderBy(*order)
-        if not self.hot:
-            return compute(rows, series)
-        ordinary, hot = self._split(rows)
-        block_rows = max(_row_limit(rows.sparkSession) // 8, lookback, 1)
-        numbered = _scan_in_slices(hot.withColumn("_place", F.lit(1)), list(self.keys), order, {"_place": F.sum}, False)
-        own, following = (F.expr(f"(_place + {ahead}) div {block_rows}") for ahead in (0, lookback))
-        overlapping = numbered.withColumn("_block", F.explode(F.array_distinct(F.array(own, following))))
-        blocks = compute(overlapping, Window.partitionBy(*self.keys, "_block").orderBy("_place"))
-        return compute(ordinary, series).unionByName(blocks.where(F.col("_block") == own).drop("_block", "_place"))
 
-    @property
-    def _is_hot(self) -> Column:
-        return F.xxhash64(*self.keys).isin(list(self.hot))
+        def in_blocks(rows: DataFrame) -> DataFrame:
+            block_rows = max(_row_limit(rows.sparkSession) // _SLICES_PER_TASK, lookback, 1)
+            numbered = scan_in_slices(rows, self.keys, order, [{"_place": so_far(F.sum, F.lit(1))}], self.slices)
+            own, following = (F.expr(f"(_place + {ahead}) div {block_rows}") for ahead in (0, lookback))
+            overlapping = numbered.withColumn("_block", F.explode(F.array_distinct(F.array(own, following))))
+            blocks = compute(overlapping, Window.partitionBy(*self.keys, "_block").orderBy("_place"))
+            return blocks.where(F.col("_block") == own).drop("_block", "_place")
+
+        return self._route(lambda rows: compute(rows, Window.partitionBy(*self.keys).orderBy(*order)), in_blocks)
+
+    def _route(self, ordinary: Step, hot: Step) -> Groups:
+        return replace(self, ordinary=ordinary(self.ordinary), hot=None if self.hot is None else hot(self.hot))
 
-    def _split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        return rows.where(~self._is_hot), rows.where(self._is_hot)
+    def _windowed(self, rows: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
+        group = Window.partitionBy(*self.keys)
+        return rows.withColumns({name: aggregate.over(group) for name, aggregate in aggregates.items()})
+
+    def _joined(self, rows: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
+        per_group = rows.groupBy(*self.keys).agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
+        # One row per hot group, as in ``lookup``.
+        return join_on(rows, F.broadcast(per_group), self.keys)
 
 
 def salt(column: str, buckets: int) -> Column:
@@ -130,31 +142,23 @@ def salt(column: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(buckets)).cast("int")
 
 
-def _scan(rows: DataFrame, keys: Sequence[str], order: Order, functions: dict, before: bool) -> DataFrame:
-    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1 if before else 0)
-    return rows.withColumns({name: function(name).over(so_far) for name, function in functions.items()})
+def every_salt(buckets: int) -> Column:
+    """One row for each value of ``salt``, for the other side of a salted join."""
+    return F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)))
 
 
-def _scan_in_slices(rows: DataFrame, keys: list[str], order: Order, functions: dict, before: bool) -> DataFrame:
-    """Scan equal ranges of each group side by side, each starting from one row that sums up the ranges before it."""
-    ranged = rows.repartitionByRange(4 * _partitions(rows.sparkSession), *keys, *order)
-    # Range bounds come from a sample, so the slices are fixed once for the two readers below.
-    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
-    per_slice = sliced.groupBy(*keys, "_slice").agg(*[function(name).alias(name) for name, function in functions.items()])
-    carried = _scan(per_slice, keys, ["_slice"], functions, before=True).withColumn("_carried", F.lit(True))
-    seeded = sliced.unionByName(carried, allowMissingColumns=True)
-    scanned = _scan(seeded, [*keys, "_slice"], [F.desc_nulls_last("_carried"), *order], functions, before)
-    return scanned.where(F.col("_carried").isNull()).drop("_slice", "_carried")
+def _hot_sizes(rows: DataFrame, keys: Sequence[str], limit: int, most: int) -> dict[int, float]:
+    """The estimated sizes, by key hash, of the groups that have ``limit`` rows and one part in ``most`` of all."""
+    fraction = min(1.0, _SIGHTINGS / limit)
+    seen = rows.sample(fraction, seed=0).select(F.xxhash64(*keys).alias("group")).rollup("group").count()
+    largest = dict(seen.where(F.col("count") >= limit * fraction).orderBy(F.desc("count")).take(most + 1))
+    everything = largest.pop(None, 0)
+    return {group: count / fraction for group, count in largest.items() if count * most >= everything}
 
 
 def _row_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
 
 
-def _partitions(spark: SparkSession) -> int:
+def _tasks(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate, the same one that decides on broadcast joins."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -1,9 +1,7 @@
-"""Spark session helpers: start-up, shared working folders, lineage cuts and concurrent jobs."""
+"""Spark session helpers: start-up, report rows and concurrent jobs."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -16,14 +14,13 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
-
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even when a later aggregation then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The default encoding of timestamps has no statistics, so a time filter could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a call site for every column expression slows down building large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -35,36 +32,9 @@ def start_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return SparkSession.builder.appName(name).config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach and that outlives any one of them.
-
-    A cluster must name it in ``spark.checkpoint.dir``. Only a local session falls back to a temporary folder.
-    """
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if context.master != "local" and not context.master.startswith("local["):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="tickwarden-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
-
-
-def new_workspace(spark: SparkSession, purpose: str) -> str:
-    """A path under the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/tickwarden/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, so that later steps neither repeat nor lose the work."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
-def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:
     """A DataFrame of a few report rows. Going through Arrow keeps it a local relation of known size."""
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
@@ -74,6 +44,6 @@ def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
 
     All steps end before the first failure, if any, is raised.
     """
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

@@ -65,6 +65,11 @@ class Settings:
             if getattr(self, name) <= 0:
                 raise ValueError(f"setting {name} must be positive, not {getattr(self, name)}")
 
+    @property
+    def spoof_cancel_us(self) -> int:
+        """The spoofing time limit in whole microseconds, the resolution of event times."""
+        return round(self.spoof_cancel_ms * 1000)
+
     def override(self, values: Mapping[str, object]) -> Settings:
         """Return a copy with ``values`` applied; they may be text, as on a command line."""
         known = {field.name: type(field.default) for field in fields(self)}
@@ -82,3 +87,4 @@ def _read(name: str, text: str, kind: type) -> object:
 
 
 DEFAULTS = Settings()
+REPORT_ONLY = Settings(fail_on_error=False)

@@ -26,6 +26,9 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._at(name))
 
+    def is_file(self) -> bool:
+        return self._files.isFile(self._at(""))
+
     def names(self, name: str = "") -> list[str]:
         """The sorted entries of a subfolder, hidden ones left out; none if it does not exist."""
         if not self.exists(name):
@@ -62,10 +65,18 @@ class Folder:
             raise OSError(f"could not move {self / name} to {self / new_name}")
 
     def remove(self, name: str) -> None:
-        """Delete a subfolder. Callers pass only what they wrote themselves in this run."""
+        """Delete a subfolder. Callers pass only what they made themselves in this run."""
+        self._files.delete(self._entry(name), True)
+        self._files.cancelDeleteOnExit(self._entry(name))
+
+    def remove_at_exit(self, name: str) -> None:
+        """Like ``remove``, but only once the application ends."""
+        self._files.deleteOnExit(self._entry(name))
+
+    def _entry(self, name: str):
         if not name:
             raise ValueError("only an entry of the folder can be removed, not the folder itself")
-        self._files.delete(self._at(name), True)
+        return self._at(name)
 
     def _at(self, name: str):
         return self._hadoop_path(self / name if name else self.path)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from tickwarden.session import new_workspace
+from tickwarden.sources.scratch import new_workspace
 from tickwarden.sources.tables import Layout, Table
 
 # Dated tables get a folder per day. Symbols are sorted within the files rather than given folders of their own,
@@ -12,8 +12,8 @@ from tickwarden.sources.tables import Layout, Table
 _BY_DAY = {"partition_by": ("dt",), "sort_by": ("symbol",)}
 
 CURATED = {
-    "bronze_market": Layout(**_BY_DAY),
-    "bronze_orders": Layout(**_BY_DAY),
+    "bronze_market": Layout(partition_by=("dt",)),
+    "bronze_orders": Layout(partition_by=("dt",)),
     "silver_market": Layout(key=("symbol", "dt"), **_BY_DAY),
     "silver_orders": Layout(key=("event_id",), **_BY_DAY),
     "silver_securities": Layout(sort_by=("symbol", "valid_from")),
@@ -22,21 +22,22 @@ CURATED = {
     "gold_surveillance_alerts": Layout(partition_by=("pattern",)),
 }
 
-_OTHER = {
-    "gold_detection_report": Layout(),
-    "gold_quality_report": Layout(),
+TABLES = CURATED | {
+    "reports_detection": Layout(),
     "warehouse_market_analytics": Layout(key=("dt", "symbol"), cluster_by=("symbol",), sort_by=("dt",)),
     "warehouse_staging": Layout(),
-    "warehouse_rejects": Layout(),
     "warehouse_daily_summary": Layout(sort_by=("dt", "symbol")),
+    "live_events": Layout(sort_by=("event_time",)),
+    "live_file_times": Layout(),
+    "live_late_arrivals": Layout(key=("event_id",)),
     "live_order_counts": Layout(key=("window_start", "symbol")),
-    "live_activity": Layout(key=("account_id", "symbol", "slice_start")),
+    "live_sessions": Layout(key=("account_id", "symbol", "first_time"), sort_by=("last_time",)),
     "live_order_status": Layout(key=("order_id",)),
     "live_sector_turnover": Layout(key=("minute_start", "sector")),
+    "live_spoofing": Layout(key=("new_event_id", "cancel_event_id")),
     "live_bursts": Layout(key=("account_id", "symbol", "bucket_start")),
-    "live_fill_legs": Layout(),
+    "live_fill_legs": Layout(sort_by=("bucket_start",)),
     "live_wash_trades": Layout(key=("order_id", "account_id", "symbol", "bucket_start", "price")),
-    "live_late_arrivals": Layout(key=("event_id",)),
 }
 
 
@@ -49,13 +50,13 @@ class Lake:
         self._tables: dict[str, Table] = {}
 
     @classmethod
-    def temporary(cls, spark: SparkSession, purpose: str) -> Lake:
-        """An empty lake in the cluster's shared working folder."""
-        return cls(spark, new_workspace(spark, purpose))
+    def temporary(cls, spark: SparkSession) -> Lake:
+        """An empty lake in the cluster's shared working folder, which lasts as long as the application."""
+        return cls(spark, new_workspace(spark, "lake"))
 
     def __getitem__(self, name: str) -> Table:
         if name not in self._tables:
-            self._tables.setdefault(name, Table(self.spark, self.path(name), (CURATED | _OTHER)[name]))
+            self._tables.setdefault(name, Table(self.spark, self.path(name), TABLES[name]))
         return self._tables[name]
 
     def path(self, name: str) -> str:

@@ -24,6 +24,10 @@ class RawData:
     def has(self, table: str) -> bool:
         return Folder(self.spark, self.path(table)).exists()
 
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Add files to a table that is a folder, or start one."""
+        rows.write.mode("append").parquet(self.path(table))
+
     def as_delivered(self, table: str) -> DataFrame:
         """A table with the columns and types of its own files, for landing in bronze."""
         return self.spark.read.option("mergeSchema", True).parquet(self.path(table))

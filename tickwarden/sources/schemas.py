@@ -1,4 +1,4 @@
-"""Column names and types of the inputs, once typed."""
+"""Column names and types of the inputs, once typed, and of the warehouse."""
 
 from collections.abc import Mapping
 
@@ -43,6 +43,15 @@ SECURITIES_MASTER = {
 }
 SECURITIES_FEED = {"symbol": "string", "as_of": "date", **_ATTRIBUTES}
 
+WAREHOUSE_ANALYTICS = {
+    "dt": "date",
+    "symbol": "string",
+    "close": "double",
+    "volume": "bigint",
+    "vwap": "double",
+    "volatility": "double",
+}
+
 
 def ddl(schema: Schema) -> str:
     """``schema`` in the text form that Spark's readers take."""

@@ -1,13 +1,13 @@
 """Parquet tables that keep their earlier versions readable.
 
 Spark cannot overwrite a folder that the same job reads, and a job that dies while overwriting leaves no table at
-all. So nothing is overwritten here. Each write goes to a new folder and counts only once a small manifest names it::
+all. So each write is an ordinary Spark write to a new folder, which counts once a small manifest names it::
 
     <table>/rows/_write=<id>/_version=0/dt=.../     whole contents, or appended rows
     <table>/changes/_write=<id>/_version=1/         only the rows that a merge touched
-    <table>/manifests/0000000002.json               the readable versions; the highest number is in force
+    <table>/manifests/0000000002.json               the folders in use; the highest number is in force
 
-A merge therefore costs as much as the rows it touches, not as much as the table. A table has one writer at a time.
+A merge therefore writes as much as it touches, not as much as the table holds. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -15,14 +15,17 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from tickwarden.operators.merging import upsert
+from tickwarden.session import small_frame
 from tickwarden.sources.folders import Folder
 
+CREATE = "CREATE"
 WRITE = "WRITE"
 APPEND = "APPEND"
 MERGE = "MERGE"
@@ -54,29 +57,31 @@ class Layout:
 
 @dataclass(frozen=True)
 class Version:
+    """One write. ``notes`` are the writer's own, such as how far it got, and are published together with the rows."""
+
     number: int
     operation: str
-    folder: str
-    schema: str
+    folder: str | None
+    schema: dict
     notes: dict = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class Manifest:
-    """A table's state. ``marks`` record how far a writer got, and change in the same step as the rows."""
+    """A table's writes, and the oldest version that may still be read."""
 
     revision: int = 0
-    versions: tuple[Version, ...] = ()
-    marks: dict = field(default_factory=dict)
+    writes: tuple[Version, ...] = ()
+    oldest: int = 0
 
     @property
     def next_number(self) -> int:
-        return self.versions[-1].number + 1 if self.versions else 0
+        return self.writes[-1].number + 1 if self.writes else 0
 
     def parts_of(self, number: int) -> list[Version]:
         """The writes that make up a version: its last full write and everything since."""
-        earlier = [version for version in self.versions if version.number <= number]
-        start = max((index for index, version in enumerate(earlier) if version.operation == WRITE), default=0)
+        earlier = [write for write in self.writes if write.number <= number]
+        start = max((index for index, write in enumerate(earlier) if write.operation == WRITE), default=0)
         return earlier[start:]
 
 
@@ -89,99 +94,117 @@ class Table:
         self.folder = Folder(spark, path)
         self._written_here: set[str] = set()
 
-    def manifest(self) -> Manifest:
-        names = self.folder.names(MANIFESTS)
-        if not names:
-            return Manifest()
-        stored = json.loads(self.folder.read_text(f"{MANIFESTS}/{names[-1]}"))
-        return Manifest(stored["revision"], tuple(Version(**entry) for entry in stored["versions"]), stored["marks"])
-
     def exists(self) -> bool:
         return bool(self.folder.names(MANIFESTS))
 
-    def versions(self) -> list[int]:
+    def versions(self) -> list[Version]:
         """The readable versions, oldest first."""
-        return [version.number for version in self.manifest().versions]
+        manifest = self._manifest()
+        return [write for write in manifest.writes if write.number >= manifest.oldest]
+
+    def notes(self) -> dict:
+        """What the latest version's writer noted; nothing if the table is not stored."""
+        versions = self.versions()
+        return versions[-1].notes if versions else {}
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it stood at ``version``, by default the latest. Later writes do not affect the result."""
-        parts = self._parts(self.manifest(), version)
-        schema = _schema_of(parts[-1])
-        base = self._scan(ROWS, [part for part in parts if part.operation != MERGE], schema).drop(VERSION)
-        merges = [part for part in parts if part.operation == MERGE]
+        parts = self._parts(self._manifest(), version)
+        base = self._scan(ROWS, parts).drop(VERSION)
+        merges = sum(part.operation == MERGE for part in parts)
         if not merges:
             return base
-        changes = self._scan(CHANGES, merges, schema)
-        touched = changes.select(*[F.col(name).alias(f"_{name}") for name in self.layout.key])
-        same_key = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in self.layout.key]
-        if len(merges) > 1:
+        changes = self._scan(CHANGES, parts)
+        if merges > 1:
             newest_first = Window.partitionBy(*self.layout.key).orderBy(F.desc(VERSION))
             changes = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return base.join(touched, same_key, "left_anti").unionByName(changes.select(*schema.names))
+        return upsert(base, changes.drop(VERSION, "_age"), self.layout.key)
 
     def history(self) -> DataFrame:
-        """The rows that each readable version wrote, with its number in ``_version``."""
-        manifest = self.manifest()
-        schema = _schema_of(self._parts(manifest, None)[-1])
-        rows = self._scan(ROWS, [part for part in manifest.versions if part.operation != MERGE], schema)
-        merges = [part for part in manifest.versions if part.operation == MERGE]
-        return rows.unionByName(self._scan(CHANGES, merges, schema)) if merges else rows
-
-    def replace(self, rows: DataFrame, marks: Mapping | None = None) -> int:
+        """The rows that each version wrote, with its number in ``_version``, back to the last full write."""
+        parts = self._parts(self._manifest(), None)
+        return self._scan(ROWS, parts).unionByName(self._scan(CHANGES, parts))
+
+    def written_by(self, version: int) -> DataFrame:
+        """The rows that one version wrote."""
+        write = self._parts(self._manifest(), version)[-1]
+        return self._scan(CHANGES if write.operation == MERGE else ROWS, [write]).drop(VERSION)
+
+    def create(self, schema: StructType) -> None:
+        """Make the table readable, with no rows, unless it is stored already."""
+        if not self.exists():
+            self._add(Manifest(), Version(0, CREATE, None, _widen(schema)))
+
+    def replace(self, rows: DataFrame, **notes: object) -> int:
         """Make ``rows`` the table's contents. They may be derived from the table itself."""
-        manifest = self.manifest()
-        written = self._write_rows(rows, WRITE, manifest.next_number)
-        return self._commit(manifest, [*manifest.versions, written], marks)
+        manifest = self._manifest()
+        number = manifest.next_number
+        return self._add(manifest, Version(number, WRITE, self._write_rows(rows, number), _widen(rows.schema), notes))
 
-    def append(self, rows: DataFrame, marks: Mapping | None = None) -> int:
+    def append(self, rows: DataFrame, **notes: object) -> int:
         """Add ``rows``. Columns that only some appends bring are null in the others."""
-        manifest = self.manifest()
-        written = self._write_rows(rows, APPEND, manifest.next_number)
-        if manifest.versions:
-            known = _schema_of(manifest.versions[-1])
-            written = replace(written, schema=_widen(known, rows.schema).json())
-        return self._commit(manifest, [*manifest.versions, written], marks)
-
-    def merge(self, rows: DataFrame, marks: Mapping | None = None) -> int:
+        manifest = self._manifest()
+        number = manifest.next_number
+        schema = _widen(*[StructType.fromJson(write.schema) for write in manifest.writes[-1:]], rows.schema)
+        return self._add(manifest, Version(number, APPEND, self._write_rows(rows, number), schema, notes))
+
+    def merge(self, rows: DataFrame, **notes: object) -> int:
         """Replace the stored rows that share a key with ``rows`` and add the rest. No key may come twice."""
-        manifest = self.manifest()
-        if not manifest.versions:
-            return self.replace(rows, marks)
-        return self._merge(manifest, rows.withColumn(VERSION, F.lit(manifest.next_number)), [{}], marks)
-
-    def merge_batches(
-        self, rows: DataFrame, column: str, batches: Mapping[int, dict], marks: Mapping | None = None
-    ) -> int:
+        if not any(write.folder for write in self._manifest().writes):
+            return self.replace(rows, **notes)
+        return self.merge_batches(rows, F.lit(0), {0: notes})
+
+    def merge_batches(self, rows: DataFrame, batch: Column, batches: Mapping[int, dict]) -> int:
         """Merge each batch as a version of its own, in ascending order, with a single Spark job.
 
-        ``batches`` maps every value of ``column`` to the notes kept with its version, also if it has no rows.
+        ``batches`` maps every value of ``batch`` to the notes kept with its version, also if it has no rows.
         """
-        manifest = self.manifest()
+        if not self.layout.key:
+            raise ValueError(f"{self.folder.path} has no key to merge on")
+        manifest = self._manifest()
+        schema = self._parts(manifest, None)[-1].schema
         values = sorted(batches)
-        position = F.array_position(F.lit(values), F.col(column)).cast("int") - 1
-        numbered = rows.withColumn(VERSION, position + manifest.next_number)
-        return self._merge(manifest, numbered, [batches[value] for value in values], marks)
-
-    def compact(self, version: int | None = None) -> int:
-        """Fold everything up to ``version`` into a new base. It and later versions read as before; older ones go."""
-        manifest = self.manifest()
-        parts = self._parts(manifest, version)
-        number = parts[-1].number
-        if any(part.operation == MERGE for part in parts) or len(parts) > 1:
-            base = replace(self._write_rows(self.read(number), WRITE, number), notes=parts[-1].notes)
-        else:
-            base = parts[0]
-        kept = [base, *[later for later in manifest.versions if later.number > number]]
-        if tuple(kept) != manifest.versions:
-            self._commit(manifest, kept, None)
-        return number
+        columns = [_column(column.name).cast(column.dataType) for column in StructType.fromJson(schema)]
+        number = F.array_position(F.lit(values), batch).cast("int") - 1 + manifest.next_number
+        write = _new_write(CHANGES)
+        (
+            rows.select(*columns, number.alias(VERSION))
+            .hint("rebalance", VERSION)
+            .sortWithinPartitions(VERSION, *self.layout.partition_by, *self.layout.sort_by)
+            .write.partitionBy(VERSION)
+            .parquet(self.folder / write)
+        )
+        added = [
+            Version(number, MERGE, f"{write}/{VERSION}={number}", schema, batches[value])
+            for number, value in enumerate(values, manifest.next_number)
+        ]
+        for version in added:
+            self.folder.make(version.folder)
+            self._written_here.add(version.folder)
+        return self._add(manifest, *added)
+
+    def compact(self, version: int | None = None, *, rewrite: bool = False) -> int:
+        """Make ``version``, by default the latest, the oldest one. It and later versions read as before.
+
+        Merges up to it are folded into a new base. Appended rows stay where they are, unless ``rewrite`` is set.
+        """
+        manifest = self._manifest()
+        base = self._parts(manifest, version)
+        last = base[-1]
+        if rewrite or any(part.operation == MERGE for part in base):
+            folder = self._write_rows(self.read(last.number), last.number)
+            base = [Version(last.number, WRITE, folder, last.schema, last.notes)]
+        kept = (*base, *[later for later in manifest.writes if later.number > last.number])
+        if (kept, last.number) != (manifest.writes, manifest.oldest):
+            self._publish(Manifest(manifest.revision + 1, kept, last.number))
+        return last.number
 
     def reclaim(self) -> list[str]:
         """Delete the folders that this object wrote and that no readable version uses any more.
 
         Unused folders from other runs are never deleted. Their paths are returned, for whoever owns the storage.
         """
-        used = {version.folder for version in self.manifest().versions}
+        used = {write.folder for write in self._manifest().writes}
         for folder in self._written_here - used:
             self.folder.remove(folder)
         self._written_here &= used
@@ -190,74 +213,75 @@ class Table:
             for area in (ROWS, CHANGES)
             for write in self.folder.names(area)
             for name in self.folder.names(f"{area}/{write}")
-            if name.startswith(f"{VERSION}=")
+            if name.removeprefix(f"{VERSION}=").isdigit()
         ]
         return [self.folder / folder for folder in stored if folder not in used]
 
+    def _manifest(self) -> Manifest:
+        names = self.folder.names(MANIFESTS)
+        if not names:
+            return Manifest()
+        stored = json.loads(self.folder.read_text(f"{MANIFESTS}/{names[-1]}"))
+        return Manifest(stored["revision"], tuple(Version(**write) for write in stored["writes"]), stored["oldest"])
+
     def _parts(self, manifest: Manifest, version: int | None) -> list[Version]:
-        numbers = [stored.number for stored in manifest.versions]
-        if not numbers:
+        latest = manifest.next_number - 1
+        if not manifest.writes:
             raise MissingTable(f"no table is stored at {self.folder.path}")
-        if version is not None and version not in numbers:
-            raise MissingTable(f"{self.folder.path} has versions {numbers[0]} to {numbers[-1]}, not {version}")
-        return manifest.parts_of(numbers[-1] if version is None else version)
-
-    def _scan(self, area: str, parts: Sequence[Version], schema: StructType) -> DataFrame:
-        with_version = StructType(list(schema.fields)).add(VERSION, "int")
-        reader = self.spark.read.schema(with_version).option("basePath", self.folder / area)
-        return reader.parquet(*[self.folder / part.folder for part in parts]).select(*map(_column, with_version.names))
-
-    def _write_rows(self, rows: DataFrame, operation: str, number: int) -> Version:
+        if version is not None and not manifest.oldest <= version <= latest:
+            raise MissingTable(f"{self.folder.path} has versions {manifest.oldest} to {latest}, not {version}")
+        return manifest.parts_of(latest if version is None else version)
+
+    def _scan(self, area: str, parts: Sequence[Version]) -> DataFrame:
+        schema = StructType.fromJson(parts[-1].schema).add(VERSION, "integer")
+        folders = [self.folder / part.folder for part in parts if part.folder and part.folder.startswith(area)]
+        if not folders:
+            return small_frame(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.folder / area)
+        return reader.parquet(*folders).select(*map(_column, schema.names))
+
+    def _write_rows(self, rows: DataFrame, number: int) -> str:
         layout = self.layout
         folder = f"{_new_write(ROWS)}/{VERSION}={number}"
-        # Rebalancing splits a crowded partition value over many tasks and packs sparse ones into few files.
-        arranged = rows.repartition(*layout.cluster_by) if layout.cluster_by else rows.hint("rebalance", *layout.partition_by)
+        if layout.cluster_by:
+            rows = rows.repartition(*layout.cluster_by)
+        else:
+            # Rebalancing splits a crowded partition value over many tasks and packs sparse ones into few files.
+            rows = rows.hint("rebalance", *layout.partition_by)
         if layout.cluster_by or layout.sort_by:
-            arranged = arranged.sortWithinPartitions(*layout.partition_by, *layout.cluster_by, *layout.sort_by)
-        arranged.write.partitionBy(*layout.partition_by).parquet(self.folder / folder)
+            rows = rows.sortWithinPartitions(*layout.partition_by, *layout.cluster_by, *layout.sort_by)
+        rows.write.partitionBy(*layout.partition_by).parquet(self.folder / folder)
         self._written_here.add(folder)
-        return Version(number, operation, folder, _widen(StructType(), rows.schema).json())
+        return folder
 
-    def _merge(self, manifest: Manifest, numbered: DataFrame, notes: Sequence[dict], marks: Mapping | None) -> int:
-        if not self.layout.key:
-            raise ValueError(f"{self.folder.path} has no key to merge on")
-        latest = self._parts(manifest, None)[-1]
-        columns = [_column(column.name).cast(column.dataType) for column in _schema_of(latest)]
-        write = _new_write(CHANGES)
-        changes = numbered.select(*columns, VERSION).hint("rebalance", VERSION)
-        changes.write.partitionBy(VERSION).parquet(self.folder / write)
-        added = []
-        for number, note in enumerate(notes, manifest.next_number):
-            folder = f"{write}/{VERSION}={number}"
-            self.folder.make(folder)
-            self._written_here.add(folder)
-            added.append(Version(number, MERGE, folder, latest.schema, note))
-        return self._commit(manifest, [*manifest.versions, *added], marks)
-
-    def _commit(self, previous: Manifest, versions: Sequence[Version], marks: Mapping | None) -> int:
-        manifest = Manifest(previous.revision + 1, tuple(versions), {**previous.marks, **(marks or {})})
-        current = [part.folder for part in manifest.parts_of(versions[-1].number)]
+    def _add(self, previous: Manifest, *added: Version) -> int:
+        self._publish(Manifest(previous.revision + 1, (*previous.writes, *added), previous.oldest))
+        return added[-1].number
+
+    def _publish(self, manifest: Manifest) -> None:
+        current = [part.folder for part in manifest.parts_of(manifest.next_number - 1) if part.folder]
         text = json.dumps({**asdict(manifest), "current_folders": current})
         self.folder.publish_text(f"{MANIFESTS}/{manifest.revision:010d}.json", text)
-        return versions[-1].number
 
 
-def _new_write(area: str) -> str:
-    return f"{area}/_write=w{uuid.uuid4().hex[:12]}"
+def quoted(name: str) -> str:
+    """``name`` as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
 
 
-def _column(name: str):
-    return F.col("`" + name.replace("`", "``") + "`")
+def _column(name: str) -> Column:
+    return F.col(quoted(name))
 
 
-def _schema_of(version: Version) -> StructType:
-    return StructType.fromJson(json.loads(version.schema))
+def _new_write(area: str) -> str:
+    return f"{area}/_write=w{uuid.uuid4().hex[:12]}"
 
 
-def _widen(known: StructType, arriving: StructType) -> StructType:
-    """``known`` plus the columns that only ``arriving`` has. A shared column must keep its type."""
-    types = {column.name: column.dataType for column in known}
-    for column in arriving:
-        if types.setdefault(column.name, column.dataType).simpleString() != column.dataType.simpleString():
-            raise TypeError(f"column {column.name} is stored as {types[column.name].simpleString()}")
-    return StructType([StructField(name, kind) for name, kind in types.items()])
+def _widen(*schemas: StructType) -> dict:
+    """All columns of ``schemas``, in the form that a manifest keeps. A shared column must keep its type."""
+    types = {}
+    for schema in schemas:
+        for column in schema:
+            if types.setdefault(column.name, column.dataType).simpleString() != column.dataType.simpleString():
+                raise TypeError(f"column {column.name} is stored as {types[column.name].simpleString()}")
+    return StructType([StructField(name, kind) for name, kind in types.items()]).jsonValue()
