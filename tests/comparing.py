@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -22,38 +22,53 @@ def run_sql(statement: str, folder: str) -> pa.Table:
 
 def tuples(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows of a result, with times in UTC whatever the machine's zone."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
+    return list(zip(*(column.to_pylist() for column in _arrow(result).columns), strict=True))
 
 
 def assert_rows(result: DataFrame | pa.Table, expected: Iterable[Sequence], *, ordered: bool = False) -> None:
-    """Check that the rows are the same, equal ones counted separately and floats to nine digits."""
-    got, wanted = tuples(result), [tuple(row) for row in expected]
+    """Check that a result has just the ``expected`` rows."""
+    got = _arrow(result)
+    records = [dict(zip(got.column_names, row, strict=True)) for row in expected]
+    assert_same(got, pa.Table.from_pylist(records, got.schema), ordered=ordered)
+
+
+def assert_matches_sql(result: DataFrame | pa.Table, statement: str, folder: str, *, ordered: bool = False) -> None:
+    """Check that a result is what ``statement`` gives."""
+    assert_same(result, run_sql(statement, folder), ordered=ordered)
+
+
+def assert_same(result: DataFrame | pa.Table, expected: DataFrame | pa.Table, *, ordered: bool = False) -> None:
+    """Check that names, types and rows agree, equal rows counted separately and floats to nine digits."""
+    got, wanted = _arrow(result), _arrow(expected)
+    assert _columns(got) == _columns(wanted), f"got columns {_columns(got)}, expected {_columns(wanted)}"
     if not ordered:
-        got, wanted = sorted(got, key=_sort_key), sorted(wanted, key=_sort_key)
-    for row, wanted_row in zip(got, wanted):
-        assert len(row) == len(wanted_row) and all(map(_agree, row, wanted_row)), f"got {row}, expected {wanted_row}"
-    assert len(got) == len(wanted), f"got {len(got)} rows, expected {len(wanted)}"
+        got, wanted = _sorted(got), _sorted(wanted)
+    shared = min(got.num_rows, wanted.num_rows)
+    agree = np.all([_agree(one[:shared], other[:shared]) for one, other in zip(got.columns, wanted.columns)], axis=0)
+    first = np.flatnonzero(~agree)[:1]
+    assert agree.all(), f"got {tuples(got.take(first))}, expected {tuples(wanted.take(first))}"
+    assert got.num_rows == wanted.num_rows, f"got {got.num_rows} rows, expected {wanted.num_rows}"
 
 
-def assert_matches_sql(result: DataFrame, statement: str, folder: str, *, ordered: bool = False) -> None:
-    """Check that a result has the names, types and rows that ``statement`` gives."""
-    got, expected = result.toArrow(), run_sql(statement, folder)
-    assert _columns(got) == _columns(expected), f"got columns {_columns(got)}, expected {_columns(expected)}"
-    assert_rows(got, tuples(expected), ordered=ordered)
+def _arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(column.name, str(getattr(column.type, "value_type", column.type))) for column in table.schema]
 
 
-def _agree(one: object, other: object) -> bool:
-    if isinstance(one, float) and isinstance(other, (float, int)):
-        return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(one) and math.isnan(other))
-    return one == other
+def _sorted(table: pa.Table) -> pa.Table:
+    """Exact columns sort first, so that noise in a float cannot change which rows are paired."""
+    flat = [column for column in table.schema if not pa.types.is_nested(column.type)]
+    flat.sort(key=lambda column: pa.types.is_floating(column.type))
+    return table.sort_by([(column.name, "ascending") for column in flat])
 
 
-def _sort_key(row: tuple) -> tuple:
-    """Exact values come first, so that noise in a float cannot change which rows are paired."""
-    exact = [str(value) for value in row if not isinstance(value, float)]
-    return exact, [(math.isnan(value), value) for value in row if isinstance(value, float)]
+def _agree(one: pa.ChunkedArray, other: pa.ChunkedArray) -> np.ndarray:
+    if pa.types.is_floating(one.type):
+        close = np.isclose(one.to_numpy(), other.to_numpy(), rtol=1e-9, atol=1e-12, equal_nan=True)
+        return close & (one.is_null().to_numpy() == other.is_null().to_numpy())
+    if one.equals(other):
+        return np.ones(len(one), bool)
+    return np.array([left == right for left, right in zip(one.to_pylist(), other.to_pylist())], bool)

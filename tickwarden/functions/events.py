@@ -14,6 +14,9 @@ SELL = "SELL"
 
 OPEN = "OPEN"
 
+# Events without a readable time come first, and events at one instant are ordered by their id.
+EVENT_ORDER = ("event_time", "event_id")
+
 
 def is_type(*event_types: str) -> Column:
     """Whether an event is of one of ``event_types``."""

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwarden.operators.fills import before_and_after, fill_changes
+from tickwarden.operators.fills import before_and_after, fill_changes, last_corrections
 from tickwarden.session import small_frame
 from tickwarden.sources.lake import Lake
 from tickwarden.sources.tables import VERSION, WRITE, Table
@@ -18,11 +18,16 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class CorrectionRun:
-    """The table's versions around a run, and the fills that it corrected with their values at both."""
+    """The versions of the fills table around a run."""
 
+    table: Table
     version_before: int
     version_after: int
-    corrected: DataFrame
+
+    def corrected(self) -> DataFrame:
+        """The fills that the run corrected, with their values at both versions."""
+        written = self.table.history().where(F.col(VERSION).between(self.version_before + 1, self.version_after))
+        return before_and_after(self.table.read(self.version_before), last_corrections(written))
 
 
 def apply_corrections(lake: Lake, corrections: DataFrame) -> CorrectionRun | None:
@@ -47,8 +52,7 @@ def apply_corrections(lake: Lake, corrections: DataFrame) -> CorrectionRun | Non
     if batches:
         after = table.merge_batches(fill_changes(fills, corrections, "batch_no"), F.col("batch_no"), batches)
     logger.info("fills went from version %d to version %d", before, after)
-    corrected = table.read().join(table.history().where(F.col(VERSION) > before), "event_id", "left_semi")
-    return CorrectionRun(before, after, before_and_after(fills, corrected))
+    return CorrectionRun(table, before, after)
 
 
 def version_history(table: Table) -> DataFrame:

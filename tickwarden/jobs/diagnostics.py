@@ -35,6 +35,13 @@ def compare_burst_plans(events: DataFrame, settings: Settings = DEFAULTS) -> Dat
     return small_frame(spark, report, _REPORT)
 
 
+def explain_burst_plans(events: DataFrame, settings: Settings = DEFAULTS) -> None:
+    """Print the physical plan of both ways. They differ only if the log has a hot group."""
+    for variant, spread in _VARIANTS.items():
+        print(f"== {variant} ==")
+        detect_rapid_ordering(events, settings, spread=spread).explain("formatted")
+
+
 def _load(events: DataFrame, settings: Settings, spread: bool) -> tuple:
     """How the distinct events fall on the tasks that count them."""
     shuffled = bucketed_traffic(events, settings.rapid_window_sec, "order_id", spread=spread).distinct().rows()

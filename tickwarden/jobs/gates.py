@@ -1,26 +1,56 @@
-"""The job that runs every quality gate on a delivery of raw data, for use before it is landed."""
+"""The jobs that run the quality gates on a delivery of raw data, for use before it is landed."""
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tickwarden.operators import quality
-from tickwarden.session import small_frame
+from tickwarden.operators.merging import stack
+from tickwarden.session import run_together, small_frame
 from tickwarden.settings import DEFAULTS, Settings
 from tickwarden.sources.raw import RawData
 
 # A delivery may leave these columns out altogether, so they are not checked for nulls.
 OPTIONAL_COLUMNS = ("fetched_at", "parent_order_id")
 
+# A table, the key by which it points to another, and that other table.
+LINKS = (
+    ("order_events", "symbol", "securities_master"),
+    ("order_events", "symbol", "market_bars"),
+    ("market_bars", "symbol", "securities_master"),
+    ("order_labels", "order_id", "order_events"),
+    ("trade_corrections", "event_id", "order_events"),
+)
+
 
 def check_raw_data(raw: RawData, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per gate on the bars and events. Unreadable dates and times count as nulls."""
-    events = raw.order_events()
-    checks = []
-    for name, rows in {"market_bars": raw.market_bars(), "order_events": events}.items():
+
+    def check_values(name: str) -> DataFrame:
+        rows = raw.read(name)
         required = [column for column in rows.columns if column not in OPTIONAL_COLUMNS]
-        checks += [quality.non_empty(rows, name), quality.no_nulls(rows, name, required)]
-    report = reduce(DataFrame.unionByName, [*checks, quality.has_new_parent(events, "order_events")])
-    return small_frame(raw.spark, quality.enforce(report, settings), report.schema)
+        return stack(quality.non_empty(rows, name), quality.no_nulls(rows, name, required))
+
+    checks = [partial(check_values, name) for name in ("market_bars", "order_events")]
+    return _run(raw, [*checks, lambda: quality.has_new_parent(raw.order_events(), "order_events")], settings)
+
+
+def check_links(raw: RawData, settings: Settings = DEFAULTS) -> DataFrame:
+    """One row per link between two tables, with the number of rows that point to nothing."""
+
+    def check(child: str, key: str, parent: str) -> DataFrame:
+        dangling = quality.without_parent(raw.read(child), raw.read(parent), key)
+        return quality.none_of(dangling, f"known_in_{parent}", f"{child}.{key}")
+
+    return _run(raw, [partial(check, *link) for link in LINKS], settings)
+
+
+def _run(raw: RawData, checks: Sequence[Callable[[], DataFrame]], settings: Settings) -> DataFrame:
+    """Run all ``checks`` side by side before any of them may stop the job."""
+    outcomes = run_together(raw.spark, *[lambda check=check: check().collect() for check in checks])
+    report = small_frame(raw.spark, [gate for gates in outcomes for gate in gates], quality.REPORT_SCHEMA)
+    quality.enforce(report, settings)
+    return report

@@ -1,26 +1,97 @@
-"""Jobs that bring a stored table up to date by writing only the rows that new input affects.
+"""Jobs that bring a stored table up to date by working out only the rows that new input affects.
 
 Each leaves the table equal to a full rebuild, and changes nothing if it is given the same input again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+from functools import cached_property
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tickwarden.functions.events import NEW, is_type
+from tickwarden.jobs.layers import land_market, land_orders, store_market
+from tickwarden.operators import quality
+from tickwarden.operators.alerts import refreshed_alerts, span_sec
 from tickwarden.operators.analytics import refreshed_analytics
-from tickwarden.operators.orders import resequenced
+from tickwarden.operators.fills import build_fills
+from tickwarden.operators.merging import stack
+from tickwarden.operators.orders import events_of_orders, resequenced
 from tickwarden.operators.securities import with_current_security
+from tickwarden.operators.timelines import earliest
+from tickwarden.session import run_together
 from tickwarden.settings import DEFAULTS, Settings
 from tickwarden.sources.lake import Lake
-from tickwarden.sources.scratch import materialize
+from tickwarden.sources.raw import RawData
+from tickwarden.sources.tables import Table
+
+
+def run_increment(raw: RawData, lake: Lake, settings: Settings = DEFAULTS) -> None:
+    """Land a delivery of events, bars or both in a lake that the batch job has built, and carry it through to gold.
+
+    Every step works from the landing itself, not from what the step before changed. So a run that stops midway is
+    completed by starting it again.
+    """
+
+    def orders() -> None:
+        landing = OrderLanding(lake, land_orders(lake, raw.as_delivered("order_events"), settings), settings)
+        landing.check()
+        landing.merge()
+        run_together(lake.spark, landing.add_fills, landing.refresh_alerts)
+
+    def market() -> None:
+        fetches = land_market(lake, raw.as_delivered("market_bars"), settings)
+        # One new return can move any of its symbol's outlier flags, so the silver bars are cleaned anew.
+        store_market(lake, stack(lake["silver_market"].read(), fetches), settings)
+        refresh_analytics(lake, fetches, lake["silver_securities"].read(), settings)
+
+    steps = {"order_events": orders, "market_bars": market}
+    run_together(lake.spark, *[step for table, step in steps.items() if raw.has(table)])
+
+
+@dataclass(frozen=True)
+class OrderLanding:
+    """New ``events`` on their way into a lake. Whole stored rows are read only for the days that they can affect."""
+
+    lake: Lake
+    events: DataFrame
+    settings: Settings = DEFAULTS
+
+    def check(self) -> None:
+        """Gate on new events whose order was placed neither in this landing nor in an earlier one."""
+        placed = events_of_orders(self._silver.read().where(self._on_days_of_orders & is_type(NEW)), self.events)
+        quality.enforce(quality.has_new_parent(stack(self.events, placed), "silver_orders"), self.settings)
+
+    def merge(self) -> DataFrame:
+        """Merge the events into the silver orders, and return the rows inserted or updated."""
+        changes = resequenced(self._silver.read().where(self._on_days_of_orders), self.events)
+        return self._silver.written_by(self._silver.merge(changes))
+
+    def add_fills(self) -> DataFrame:
+        """Add the new fills, and return them. A fill that is delivered again keeps its corrections."""
+        table = self.lake["gold_fills"]
+        known = table.read().where(table.beside(self.events))
+        return table.written_by(table.merge(build_fills(self.events).join(known, "event_id", "left_anti")))
+
+    def refresh_alerts(self) -> DataFrame:
+        """After ``merge``, bring the alerts up to date and return them all. New thresholds take the batch job."""
+        table, silver = self.lake["gold_surveillance_alerts"], self._silver.read()
+        recent = silver.where(F.col("event_time") >= earliest(self.events, "event_time", span_sec(self.settings)))
+        nearby = silver.where(self._on_days_of_orders | self._silver.beside(recent))
+        table.replace(refreshed_alerts(table.read(), nearby, self.events, self.settings))
+        return table.read()
 
+    @property
+    def _silver(self) -> Table:
+        return self.lake["silver_orders"]
 
-def merge_order_landing(lake: Lake, landing: DataFrame) -> DataFrame:
-    """Merge new events into the stored silver orders, and return the rows inserted or updated."""
-    table = lake["silver_orders"]
-    changes = materialize(resequenced(table.read(), landing))
-    table.merge(changes.drop("change_type"))
-    return changes
+    @cached_property
+    def _on_days_of_orders(self) -> Column:
+        """An order may be of any age, so this looks at every stored order id, but at no other column."""
+        stored = events_of_orders(self._silver.read().select("order_id", "dt"), self.events)
+        return self._silver.beside(stack(stored, self.events.select("dt")))
 
 
 def refresh_analytics(
@@ -32,4 +103,6 @@ def refresh_analytics(
     """
     table = lake["gold_market_analytics"]
     refreshed = refreshed_analytics(table.read(), fetches, settings)
-    return table.written_by(table.merge(refreshed if securities is None else with_current_security(refreshed, securities)))
+    if securities is not None:
+        refreshed = with_current_security(refreshed, securities)
+    return table.written_by(table.merge(refreshed))

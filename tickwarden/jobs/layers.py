@@ -1,4 +1,4 @@
-"""The steps that store the bronze, silver and gold tables. Each returns its table as read back afterwards.
+"""The steps that store the bronze, silver and gold tables. Each returns what it wrote, as read back afterwards.
 
 Bronze keeps every landing. Silver and gold are rebuilt, each as a new version, so any step can be repeated safely.
 """
@@ -88,8 +88,9 @@ def store_alerts(lake: Lake, events: DataFrame, settings: Settings = DEFAULTS) -
 
 def _land(lake: Lake, name: str, rows: DataFrame, settings: Settings) -> DataFrame:
     quality.enforce(quality.non_empty(rows, name), settings)
-    logger.info("%s: landed version %d", name, lake[name].append(rows))
-    return lake[name].read()
+    version = lake[name].append(rows)
+    logger.info("%s: landed version %d", name, version)
+    return lake[name].written_by(version)
 
 
 def _replace(table: Table, rows: DataFrame, **notes: object) -> DataFrame:

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
 
-from tickwarden.session import run_together
+from pyspark.sql import DataFrame, SparkSession
+
+from tickwarden.session import run_together, small_frame
 from tickwarden.sources.lake import CURATED, Lake
 
 logger = logging.getLogger(__name__)
@@ -23,15 +26,21 @@ class Purge:
     unused_folders: tuple[str, ...] = ()
 
 
-def purge(lake: Lake, keep: int = 0) -> list[Purge]:
-    """Reduce every stored curated table to its current version and the ``keep`` before it. No current row changes.
+def purge(lake: Lake, keep: int = 0, tables: Iterable[str] = CURATED) -> list[Purge]:
+    """Reduce each stored one of ``tables`` to its current version and the ``keep`` before it. No current row changes.
 
     Storage that ``lake`` itself wrote in this run is freed at once. The job never deletes what it merely finds
     under the given root: those folders are reported, for whoever owns the storage.
     """
     if keep < 0:
         raise ValueError(f"cannot keep {keep} versions")
-    return run_together(lake.spark, *[partial(_purge_table, lake, name, keep) for name in CURATED])
+    return run_together(lake.spark, *[partial(_purge_table, lake, name, keep) for name in tables])
+
+
+def purge_report(spark: SparkSession, outcomes: Iterable[Purge]) -> DataFrame:
+    """One row for each table that a purge visited."""
+    rows = [(table.table_name, table.status, table.row_count, table.versions_left) for table in outcomes]
+    return small_frame(spark, rows, "table_name string, status string, row_count bigint, versions_left int")
 
 
 def _purge_table(lake: Lake, name: str, keep: int) -> Purge:

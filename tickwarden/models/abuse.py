@@ -6,17 +6,18 @@ counted first, and the model is fitted to those weighted cases: the same fit as
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import datetime
-from functools import partial, reduce
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.functions.clock import instant, millis_between
 from tickwarden.functions.events import CANCEL, FILL, is_type
 from tickwarden.operators.bursts import detect_rapid_ordering
+from tickwarden.operators.merging import stack
 from tickwarden.operators.rings import contested_parts
 from tickwarden.operators.timelines import timed
 from tickwarden.operators.wash import detect_wash_trades
@@ -29,16 +30,20 @@ _CANCEL_STEPS_MS = (500, 1_000, 3_000, 10_000)
 _SIZE_STEPS = (300, 800, 1_500, 3_000)
 _BURST_STEPS = (3, 5, 7)
 
-# With no labelled order to learn from, every order is as likely abusive as not.
-_UNINFORMED_SCORE = 0.5
+
+@dataclass(frozen=True)
+class Weights:
+    """A fitted model: the log odds of abuse for an order without any signal, and what each signal adds to them."""
+
+    intercept: float = 0.0
+    per_signal: tuple[float, ...] = ()
 
 
 def score_later_orders(events: DataFrame, labels: DataFrame, score_from: datetime) -> DataFrame:
     """Score the orders that start at ``score_from`` or later. Only the labels of earlier orders are ever read."""
     orders = materialize(order_signals(events))
     is_later = F.col("started_at") >= instant(score_from)
-    model = fit(orders.where(~is_later), labels)
-    return score(orders.where(is_later), model)
+    return score(orders.where(is_later), fit(orders.where(~is_later), labels))
 
 
 def order_signals(events: DataFrame) -> DataFrame:
@@ -60,7 +65,7 @@ def order_signals(events: DataFrame) -> DataFrame:
     )
     flags = ("is_filled", "is_chained", "is_washed", "is_matched")
     orders = (
-        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), surroundings, own)
+        stack(own, *surroundings)
         .groupBy("order_id")
         .agg(
             F.min("event_time").alias("started_at"),
@@ -75,28 +80,24 @@ def order_signals(events: DataFrame) -> DataFrame:
     return orders.select("order_id", "started_at", F.array(*map(_as_number, signals)).alias("signals"))
 
 
-def fit(orders: DataFrame, labels: DataFrame) -> LogisticRegressionModel | None:
-    """Learn from those ``orders`` that have a label; there is no model if none has."""
-    cases = materialize(
-        orders.join(labels, "order_id").groupBy("signals", _as_number(F.col("label") == "abuse").alias("label")).count()
-    )
+def fit(orders: DataFrame, labels: DataFrame) -> Weights:
+    """Learn from those ``orders`` that have a label. If none has, every order is as likely abusive as not."""
+    is_abuse = _as_number(F.col("label") == "abuse").alias("label")
+    cases = materialize(orders.join(labels, "order_id").groupBy("signals", is_abuse).count())
     if cases.isEmpty():
-        return None
+        return Weights()
     learner = LogisticRegression(family="binomial", weightCol="count", regParam=0.001, maxIter=40, tol=1e-4)
     # Declaring two classes keeps the model usable when only one of them occurs.
-    return learner.fit(_with_features(cases).withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": 2}}))
-
-
-def score(orders: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
-    """Each order's ``abuse_score``, from 0 to 1."""
-    if model is None:
-        return orders.select("order_id", F.lit(_UNINFORMED_SCORE).alias("abuse_score"))
-    scored = model.transform(_with_features(orders))
-    return scored.select("order_id", vector_to_array(F.col("probability"))[1].alias("abuse_score"))
+    two_classes = cases.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": 2}})
+    model = learner.fit(two_classes.withColumn("features", array_to_vector(F.col("signals"))))
+    return Weights(model.intercept, tuple(model.coefficients.toArray().tolist()))
 
 
-def _with_features(orders: DataFrame) -> DataFrame:
-    return orders.withColumn("features", array_to_vector(F.col("signals")))
+def score(orders: DataFrame, weights: Weights) -> DataFrame:
+    """Each order's ``abuse_score``, from 0 to 1. It is a plain column expression, so scoring stays in generated code."""
+    terms = (weight * F.col("signals")[index] for index, weight in enumerate(weights.per_signal))
+    log_odds = sum(terms, F.lit(weights.intercept))
+    return orders.select("order_id", (1 / (1 + F.exp(-log_odds))).alias("abuse_score"))
 
 
 def _as_number(condition: Column) -> Column:

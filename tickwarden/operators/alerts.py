@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwarden.functions.risk import risk_score
-from tickwarden.operators.bursts import detect_rapid_ordering
+from tickwarden.functions.clock import bucket_start
+from tickwarden.functions.risk import SPOOFING, risk_score
+from tickwarden.operators.bursts import TRADER, detect_rapid_ordering
+from tickwarden.operators.merging import stack
+from tickwarden.operators.orders import events_of_orders
 from tickwarden.operators.skew import Groups
-from tickwarden.operators.spoofing import detect_spoofing
+from tickwarden.operators.spoofing import detect_spoofing, may_spoof
 from tickwarden.operators.wash import detect_wash_trades
 from tickwarden.session import run_together
 from tickwarden.settings import DEFAULTS, Settings
+from tickwarden.sources.schemas import EVENT
+from tickwarden.sources.scratch import materialize
 
 FINDING_COLUMNS = ("order_id", "account_id", "symbol", "pattern", "latency_ms", "order_count")
 
@@ -24,16 +30,52 @@ Scorer = Callable[[Column, Column, Column, Settings], Column]
 def findings(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """What the three detectors flag, unscored. An order may be flagged by several, each with its own evidence."""
     detectors = (detect_spoofing, detect_wash_trades, detect_rapid_ordering)
-    spoofed, washed, rapid = run_together(events.sparkSession, *[partial(run, events, settings) for run in detectors])
-    found = spoofed.unionByName(washed, allowMissingColumns=True).unionByName(rapid, allowMissingColumns=True)
-    return found.select(*FINDING_COLUMNS)
+    found = run_together(events.sparkSession, *[partial(detect, events, settings) for detect in detectors])
+    return stack(*found).select(*FINDING_COLUMNS)
 
 
-def surveillance_alerts(events: DataFrame, settings: Settings = DEFAULTS, scorer: Scorer = risk_score) -> DataFrame:
-    """The findings whose risk score reaches the alert threshold."""
+def scored(found: DataFrame, settings: Settings = DEFAULTS, scorer: Scorer = risk_score) -> DataFrame:
+    """The findings whose ``risk_score`` reaches the alert threshold."""
     score = scorer(F.col("pattern"), F.col("latency_ms"), F.col("order_count"), settings)
-    scored = findings(events, settings).withColumn("risk_score", score)
-    return scored.where(F.col("risk_score") >= settings.alert_threshold)
+    alerts = found.select(*FINDING_COLUMNS, score.alias("risk_score"))
+    return alerts.where(F.col("risk_score") >= settings.alert_threshold)
+
+
+def surveillance_alerts(events: DataFrame, settings: Settings = DEFAULTS, scorer: Scorer = risk_score) -> DataFrame:
+    """The scored alerts of all detectors."""
+    return scored(findings(events, settings), settings, scorer)
+
+
+def span_sec(settings: Settings) -> int:
+    """The length of the shortest time buckets in which those of both bucketed detectors nest."""
+    return math.lcm(settings.wash_window_sec, settings.rapid_window_sec)
+
+
+def refreshed_alerts(
+    stored: DataFrame, events: DataFrame, landing: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The alerts of all ``events``, given the ``stored`` ones from before a ``landing`` became part of them.
+
+    The detectors see only the orders and time buckets that the landing touches. An order's spoofing alerts are
+    replaced as a whole. The other patterns are added to the stored ones, since more events never clear an order.
+    """
+    span = bucket_start("event_time", span_sec(settings)).alias("span")
+    spans = landing.select(*TRADER, span).distinct()
+    orders = landing.where(may_spoof(settings)).select("order_id").distinct()
+    of_orders, of_spans = run_together(
+        events.sparkSession,
+        lambda: materialize(events_of_orders(events.select(*EVENT).where(may_spoof(settings)), orders)),
+        lambda: materialize(Groups.of(events.select(*EVENT, span), *TRADER, "span").lookup(spans, "left_semi").rows()),
+    )
+    is_spoofing = F.col("pattern") == SPOOFING
+    untouched = stored.where(is_spoofing).join(orders, "order_id", "left_anti")
+    found = [detect(of_spans, settings) for detect in (detect_wash_trades, detect_rapid_ordering)]
+    others = (
+        stack(stored.where(~is_spoofing), *found)
+        .groupBy("order_id", *TRADER, "pattern")
+        .agg(F.max("order_count").alias("order_count"))
+    )
+    return scored(stack(untouched, detect_spoofing(of_orders, settings), others), settings)
 
 
 def with_order_dates(alerts: DataFrame, events: DataFrame) -> DataFrame:

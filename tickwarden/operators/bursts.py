@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.functions.clock import MICROS_PER_SECOND, bucket_start
-from tickwarden.functions.events import CANCEL, FILL, NEW, is_type, total
+from tickwarden.functions.events import CANCEL, EVENT_ORDER, FILL, NEW, is_type, total
 from tickwarden.functions.risk import RAPID_ORDERING
 from tickwarden.operators.skew import Groups
 from tickwarden.operators.timelines import sum_nearby, timed, with_session_start
@@ -72,7 +72,7 @@ def trailing_bursts(events: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     traders = Groups.of(timed(traffic).select("event_id", "order_id", *TRADER, "event_time"), *TRADER, like=traffic)
     # An event exactly one window earlier is left out.
     start_us = 1 - settings.rapid_window_sec * MICROS_PER_SECOND
-    counted = sum_nearby(traders, F.lit(True), start_us, 0, trailing_count=F.lit(1)).rows()
+    counted = sum_nearby(traders.distinct(), F.lit(True), start_us, 0, trailing_count=F.lit(1)).rows()
     return counted.where(F.col("trailing_count") > settings.rapid_count)
 
 
@@ -80,13 +80,8 @@ def burst_sessions(events: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     """Unbroken runs of too many placements and cancels. A run ends at a quiet gap, not on the clock."""
     traffic = book_traffic(events)
     rows = timed(traffic).select("event_id", "order_id", *TRADER, "event_time", is_type(CANCEL).alias("is_cancel"))
-    sessions = with_session_start(
-        Groups.of(rows, *TRADER, like=traffic),
-        ["event_time", "event_id"],
-        "event_time",
-        "event_time",
-        settings.rapid_window_sec,
-    )
+    in_order = Groups.of(rows, *TRADER, like=traffic).unique(EVENT_ORDER)
+    sessions = with_session_start(in_order, EVENT_ORDER, "event_time", "event_time", settings.rapid_window_sec)
     summed = sessions.transform(
         lambda members: members.groupBy(*TRADER, F.col("session_start").alias("first_time")).agg(
             F.max("event_time").alias("last_time"),

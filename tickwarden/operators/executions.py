@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickwarden.functions.clock import MICROS_PER_SECOND, utc_date
 from tickwarden.functions.events import BUY, FILL, SELL, is_type, on_side, total
 from tickwarden.operators.bars import latest_bars
+from tickwarden.operators.merging import stack
 from tickwarden.operators.scans import so_far
 from tickwarden.operators.skew import Groups
 from tickwarden.operators.timelines import timed
@@ -51,14 +52,11 @@ def fills_vs_prevailing_bar(events: DataFrame, intraday: DataFrame, settings: Se
     bars = latest_bars(intraday, "bar_time").select(
         "symbol", bar_day, ends.alias("at"), F.struct("bar_time", F.col("close").alias("bar_close")).alias("bar")
     )
-    days = Groups.of(
-        trades.unionByName(bars, allowMissingColumns=True),
-        "symbol",
-        "day",
-        like=fills.select("symbol", fill_day).union(intraday.select("symbol", bar_day)),
-    )
+    keys = fills.select("symbol", fill_day).union(intraday.select("symbol", bar_day))
+    days = Groups.of(stack(trades, bars), "symbol", "day", like=keys)
     # A bar has no event id, so it sorts before the fills of the instant at which it ends.
-    timeline = days.running(["at", "event_id"], {"prevailing": so_far(F.max, F.col("bar"))}).rows()
+    in_order = ("at", "event_id")
+    timeline = days.unique(in_order).running(in_order, {"prevailing": so_far(F.max, F.col("bar"))}).rows()
     deviation = F.try_divide(BASIS_POINTS * (F.col("price") - F.col("bar_close")), F.col("bar_close"))
     return (
         timeline.where("event_id IS NOT NULL AND prevailing IS NOT NULL")

@@ -1,11 +1,17 @@
-"""Combining two sets of rows by key. Keys compare null-safely, so a null key matches a null key."""
+"""Combining sets of rows. Keys compare null-safely, so a null key matches a null key."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def stack(*parts: DataFrame) -> DataFrame:
+    """The rows of all ``parts``, matched by column name. A column that a part lacks is null in its rows."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
 def join_on(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join that keeps the key columns once."""
     other = {name: f"_other_{name}" for name in key}

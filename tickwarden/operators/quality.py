@@ -16,6 +16,8 @@ from tickwarden.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
+REPORT_SCHEMA = "check_name string, subject string, observed bigint, passed boolean"
+
 
 class QualityError(Exception):
     """A quality gate failed in a run that must stop on that."""
@@ -56,19 +58,15 @@ def enforce(report: DataFrame, settings: Settings = DEFAULTS) -> list[Row]:
 
 
 def without_parent(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    """The ``children`` whose ``key`` no parent has. A null key has no parent.
-
-    Only keys are shuffled to find the unknown ones. They are stored, so that Spark knows how few they are when it
-    fetches their rows.
-    """
-    keys = children.select(key, F.lit(False).alias("is_known")).union(parents.select(key, F.col(key).isNotNull()))
-    unknown = keys.groupBy(key).agg(F.max("is_known").alias("is_known")).where("NOT is_known").select(key)
-    return join_on(children, materialize(unknown), [key], "left_semi")
+    """The ``children`` whose ``key`` no parent has. A null key has no parent."""
+    keys = children.select(key, F.lit(False).alias("is_parent")).union(parents.select(key, F.lit(True)))
+    return _of_unknown_keys(children, keys, key)
 
 
 def orphan_events(events: DataFrame) -> DataFrame:
     """The distinct events of orders that were never placed. A placement counts whenever it is stamped."""
-    return without_parent(events.where(~is_type(NEW)), events.where(is_type(NEW)), "order_id").distinct()
+    keys = events.select("order_id", is_type(NEW).eqNullSafe(True).alias("is_parent"))
+    return _of_unknown_keys(events.where(~is_type(NEW)), keys, "order_id").distinct()
 
 
 def reconcile_orders(events: DataFrame) -> DataFrame:
@@ -89,6 +87,13 @@ def reconcile_orders(events: DataFrame) -> DataFrame:
     )
 
 
+def _of_unknown_keys(children: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Only keys are shuffled to find those that no parent has. They are stored, so that Spark sees how few they are."""
+    known = keys.groupBy(key).agg(F.max("is_parent").alias("is_known"))
+    unknown = known.where(~F.col("is_known") | F.col(key).isNull()).select(key)
+    return join_on(children, materialize(unknown), [key], "left_semi")
+
+
 def _outcome(check_name: str, subject: str, observed: Column, passed: Column) -> Column:
     return F.struct(
         F.lit(check_name).alias("check_name"),

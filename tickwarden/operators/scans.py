@@ -64,10 +64,7 @@ def overall(aggregate: Aggregate, value: Column) -> Scan:
 def scan_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], passes: Sequence[Mapping[str, Scan]]
 ) -> DataFrame:
-    """Scan each group in one task. Copies lie next to each other in the sort, so dropping them needs no other."""
-    place = F.struct(*order)
-    previous = F.lag(place).over(Window.partitionBy(*keys).orderBy(*order))
-    rows = rows.withColumn("_is_copy", place.eqNullSafe(previous)).where("NOT _is_copy").drop("_is_copy")
+    """Scan each group in one task."""
     for scans in passes:
         rows = rows.withColumns({name: scan.over(keys, order) for name, scan in scans.items()})
     return rows
@@ -77,7 +74,7 @@ def scan_in_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], passes: Sequence[Mapping[str, Scan]], slices: int
 ) -> DataFrame:
     """Give the result of ``scan_groups`` by scanning equal ranges of the rows and adding what the others hold."""
-    ranged = rows.distinct().repartitionByRange(slices, *keys, *order)
+    ranged = rows.repartitionByRange(slices, *keys, *order)
     # Range bounds come from a sample, so the slices are fixed once for all readers below.
     rows = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
     piece = [*keys, "_slice"]
@@ -90,8 +87,7 @@ def scan_in_slices(
         )
         # Only a slice's first and last group can reach into another, so this is at most two rows per slice.
         cut = F.broadcast(carried.where("_pieces > 1").drop("_pieces"))
-        whole = {
-            name: _COMBINE[scan.aggregate](scan.over(piece, order), F.col("_rest")[name]) for name, scan in scans.items()
-        }
+        rest = F.col("_rest")
+        whole = {name: _COMBINE[scan.aggregate](scan.over(piece, order), rest[name]) for name, scan in scans.items()}
         rows = join_on(rows, cut, piece, "left").withColumns(whole).drop("_rest")
     return rows.drop("_slice")

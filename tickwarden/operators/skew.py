@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tickwarden.operators.merging import join_on
 from tickwarden.operators.scans import Scan, scan_groups, scan_in_slices, so_far
+from tickwarden.session import task_count
 
 HOT_ROWS_SETTING = "spark.tickwarden.hotGroupRows"
 DEFAULT_HOT_ROWS = 50_000
@@ -49,7 +50,7 @@ class Groups:
         the limit are not scanned at all.
         """
         spark = rows.sparkSession
-        limit, tasks = _row_limit(spark), _tasks(spark)
+        limit, tasks = _row_limit(spark), task_count(spark)
         sizes = {} if at_most <= limit else _hot_sizes(rows if like is None else like, keys, limit, 2 * tasks)
         if not sizes:
             return cls(keys, rows)
@@ -69,6 +70,23 @@ class Groups:
         """Drop repeated rows. For ordinary groups, later steps on this grouping reuse the same shuffle."""
         return self._route(lambda rows: rows.repartition(*self.keys).distinct(), lambda rows: rows.distinct())
 
+    def unique(self, order: Sequence[str], prefer: Sequence[str] = ()) -> Groups:
+        """Of the rows that tie in ``order``, keep the first by ``prefer``.
+
+        For ordinary groups this shares its shuffle and its sort with a later step in the same order.
+        """
+
+        def ordinary(rows: DataFrame) -> DataFrame:
+            place = F.struct(*order)
+            previous = F.lag(place).over(Window.partitionBy(*self.keys).orderBy(*order, *prefer))
+            return _where(rows, ~place.eqNullSafe(previous))
+
+        def hot(rows: DataFrame) -> DataFrame:
+            # Spark applies this limit in every task before the shuffle, so a flood of copies never meets in one.
+            return _where(rows, F.row_number().over(Window.partitionBy(*order, *self.keys).orderBy(*prefer or order)) == 1)
+
+        return self._route(ordinary, hot)
+
     def totals(self, **aggregates: Column) -> Groups:
         """Add to each row aggregates over its whole group."""
         return self._route(lambda rows: self._windowed(rows, aggregates), lambda rows: self._joined(rows, aggregates))
@@ -98,7 +116,7 @@ class Groups:
     def running(self, order: Sequence[str], *passes: Mapping[str, Scan], within: Sequence[str] = ()) -> Groups:
         """Add running aggregates along each group in ``order``. A later pass may use the columns of an earlier one.
 
-        Rows that tie in ``order`` must be copies, and only one of them is kept. ``within`` subdivides the groups.
+        No two rows may tie in ``order``. ``within`` subdivides the groups.
         """
         keys = [*self.keys, *within]
         return self._route(
@@ -147,6 +165,10 @@ def every_salt(buckets: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)))
 
 
+def _where(rows: DataFrame, windowed_condition: Column) -> DataFrame:
+    return rows.withColumn("_keep", windowed_condition).where("_keep").drop("_keep")
+
+
 def _hot_sizes(rows: DataFrame, keys: Sequence[str], limit: int, most: int) -> dict[int, float]:
     """The estimated sizes, by key hash, of the groups that have ``limit`` rows and one part in ``most`` of all."""
     fraction = min(1.0, _SIGHTINGS / limit)
@@ -158,7 +180,3 @@ def _hot_sizes(rows: DataFrame, keys: Sequence[str], limit: int, most: int) -> d
 
 def _row_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-
-
-def _tasks(spark: SparkSession) -> int:
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 from tickwarden.functions.clock import MICROS_PER_SECOND, millis_between
 from tickwarden.functions.events import BUY, CANCEL, FILL, NEW, SELL, is_type, opposite_side
 from tickwarden.functions.risk import SPOOFING
+from tickwarden.operators.merging import stack
 from tickwarden.operators.scans import overall, so_far
 from tickwarden.operators.skew import Groups
 from tickwarden.operators.timelines import sum_nearby, timed
 from tickwarden.settings import DEFAULTS, Settings
 
-# How many cancels of one order share a join key when they are matched to its placements.
-_CANCELS_PER_KEY = 256
+# An order's placements and cancels are matched in tiles of at most this many of each.
+TILE_SIZE = 256
+
+_SUSPECT = ("event_id", "order_id", "account_id", "symbol")
+_TRADE = (*_SUSPECT, "side", "quantity", "event_time")
 
 
 def is_large_placement(settings: Settings) -> Column:
@@ -22,28 +26,32 @@ def is_large_placement(settings: Settings) -> Column:
     return is_type(NEW) & (F.col("quantity") >= settings.spoof_min_quantity)
 
 
+def may_spoof(settings: Settings) -> Column:
+    """Whether an event can be part of spoofing."""
+    return is_large_placement(settings) | is_type(CANCEL)
+
+
 def detect_spoofing(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One alert for each large placement and each cancel of its order that is stamped no later than the time limit.
 
-    An order's cancels are numbered in time order, and each placement learns how many of them it matches. It is then
-    joined to just those, so the work follows the number of alerts and not the number of possible pairs.
+    An order's events are sorted with each placement at its deadline, so a placement matches just the cancels before
+    it. The work therefore follows the number of alerts and not the number of possible pairs.
     """
     deadline = F.unix_micros("event_time") + F.when(is_type(NEW), settings.spoof_cancel_us).otherwise(0)
-    marked = _placements_and_cancels(events, settings).select(
-        "event_id", "order_id", "account_id", "symbol", "event_time", is_type(NEW).alias("is_new"), deadline.alias("at")
-    )
-    counts = {"cancels": so_far(F.sum, (~F.col("is_new")).cast("int")), "is_large": overall(F.max, F.col("is_new"))}
-    timeline = Groups.of(marked, "order_id", like=events).running(["at", "is_new", "event_id"], counts).rows()
-    timeline = timeline.where("is_large AND cancels > 0")
-
-    block = F.expr(f"(cancels - 1) div {_CANCELS_PER_KEY}")
-    placements = timeline.where("is_new").withColumn("block", F.explode(F.sequence(F.lit(0), block)))
-    cancels = timeline.where("NOT is_new").select(
-        "order_id", block.alias("block"), F.col("cancels").alias("cancel_no"), F.col("event_time").alias("cancel_time")
+    marked = timed(events.where(may_spoof(settings))).select(
+        *_SUSPECT, "event_time", is_type(NEW).alias("is_new"), deadline.alias("at")
     )
+    in_order, placed = ("at", "is_new", "event_id"), F.col("is_new").cast("int")
+    counts = {
+        "cancels": so_far(F.sum, 1 - placed),
+        "placements": so_far(F.sum, placed),
+        "all_placements": overall(F.sum, placed),
+    }
+    timelines = Groups.of(marked, "order_id", like=events).unique(in_order).running(in_order, counts)
     return (
-        placements.join(cancels, ["order_id", "block"])
-        .where("cancel_no <= cancels")
+        timelines.transform(_candidate_pairs)
+        .rows()
+        .where(F.unix_micros("cancel_time") <= F.col("at"))
         .select(
             "order_id",
             "account_id",
@@ -56,17 +64,16 @@ def detect_spoofing(events: DataFrame, settings: Settings = DEFAULTS) -> DataFra
 
 def suspects(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each large placement that is cancelled in time, once, with the ``latency_ms`` of its order's first cancel."""
-    columns = ["event_id", "order_id", "account_id", "symbol", "side", "quantity", "event_time"]
-    rows = _placements_and_cancels(events, settings).select(*columns, "event_type")
-    return (
-        Groups.of(rows, "order_id", like=events)
-        .totals(first_cancel=F.min(F.when(is_type(CANCEL), F.col("event_time"))))
-        .rows()
-        .where(is_type(NEW))
-        .select(*columns, millis_between("event_time", "first_cancel").alias("latency_ms"))
-        .where(F.col("latency_ms") <= settings.spoof_cancel_ms)
-        .distinct()
-    )
+
+    def cancelled_in_time(rows: DataFrame) -> DataFrame:
+        latency_ms = millis_between("event_time", "first_cancel")
+        quick = rows.where(is_type(NEW) & (latency_ms <= settings.spoof_cancel_ms))
+        return quick.select(*_TRADE, latency_ms.alias("latency_ms")).distinct()
+
+    relevant = timed(events.where(may_spoof(settings))).select(*_TRADE, "event_type")
+    orders = Groups.of(relevant, "order_id", like=events)
+    first_cancel = F.min(F.when(is_type(CANCEL), F.col("event_time")))
+    return orders.totals(first_cancel=first_cancel).transform(cancelled_in_time).rows()
 
 
 def with_opposite_fills(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -74,25 +81,43 @@ def with_opposite_fills(events: DataFrame, settings: Settings = DEFAULTS) -> Dat
 
     Fills are summed over the time after each suspect twice: all of them, and those of its own order to take off.
     """
-    columns = ["event_id", "order_id", "account_id", "symbol", "side", "quantity", "event_time"]
-    fills = timed(events.where(is_type(FILL) & F.col("side").isin(BUY, SELL))).select(*columns)
+    fills = timed(events.where(is_type(FILL) & F.col("side").isin(BUY, SELL))).select(*_TRADE)
     turned = suspects(events, settings).withColumn("side", opposite_side()).where(F.col("side").isNotNull())
-    both = turned.unionByName(fills, allowMissingColumns=True)
-
     is_suspect = F.col("latency_ms").isNotNull()
+    traders = Groups.of(stack(turned, fills), "account_id", "symbol", like=events)
+    suspected = traders.having(F.col("is_suspected"), is_suspected=F.max(is_suspect))
+
     one, quantity = F.when(~is_suspect, 1), F.when(~is_suspect, F.col("quantity"))
     reach_us = settings.opposite_fill_sec * MICROS_PER_SECOND
-    traders = Groups.of(both, "account_id", "symbol", like=events)
-    traders = traders.having(F.col("is_suspected"), is_suspected=F.max(is_suspect))
-    everyone = sum_nearby(traders, is_suspect, 0, reach_us, ["side"], fills=one, shares=quantity).rows()
-    own = sum_nearby(traders, is_suspect, 0, reach_us, ["side", "order_id"], fills=-one, shares=-quantity).rows()
+    with_all = sum_nearby(suspected, F.lit(True), 0, reach_us, ["side"], fills=one, shares=quantity)
+    with_own = sum_nearby(with_all, is_suspect, 0, reach_us, ["side", "order_id"], own_fills=one, own_shares=quantity)
+    others = ["fills - own_fills AS opposite_fills", "shares - own_shares AS opposite_quantity"]
+    return with_own.rows().selectExpr(*_SUSPECT, "latency_ms", *others).where("opposite_fills > 0")
+
+
+def _candidate_pairs(timelines: DataFrame) -> DataFrame:
+    """Pair placements with cancels, tile by tile.
+
+    Picture an order's placements as the rows of a grid and its cancels as the columns. Each event goes only to the
+    tiles in which it has a match, so no list outgrows a tile and the tiles of a crowded order spread over the cluster.
+    """
+    is_new, cancels, placements = F.col("is_new"), F.col("cancels"), F.col("placements")
+    rows = F.when(is_new, _tiles(placements, placements)).otherwise(_tiles(placements + 1, F.col("all_placements")))
+    columns = _tiles(F.when(is_new, 1).otherwise(cancels), cancels)
     return (
-        everyone.unionByName(own)
-        .groupBy("event_id", "order_id", "account_id", "symbol", "latency_ms")
-        .agg(F.sum("fills").alias("opposite_fills"), F.sum("shares").alias("opposite_quantity"))
-        .where(F.col("opposite_fills") > 0)
+        timelines.where(F.when(is_new, cancels > 0).otherwise(placements < F.col("all_placements")))
+        .withColumn("tile_row", F.explode(rows))
+        .withColumn("tile_column", F.explode(columns))
+        .groupBy("order_id", "tile_row", "tile_column")
+        .agg(
+            F.collect_list(F.when(is_new, F.struct("account_id", "symbol", "event_time", "at"))).alias("placed"),
+            F.collect_list(F.when(~is_new, F.col("event_time"))).alias("cancel_times"),
+        )
+        .select("order_id", "cancel_times", F.inline("placed"))
+        .withColumn("cancel_time", F.explode("cancel_times"))
     )
 
 
-def _placements_and_cancels(events: DataFrame, settings: Settings) -> DataFrame:
-    return timed(events.where(is_large_placement(settings) | is_type(CANCEL)))
+def _tiles(first: Column, last: Column) -> Column:
+    """The numbers of the tiles that hold the ``first`` to ``last`` events, counted from 1."""
+    return F.sequence(F.floor((first - 1) / TILE_SIZE), F.floor((last - 1) / TILE_SIZE))

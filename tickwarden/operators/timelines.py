@@ -24,10 +24,19 @@ def timed(events: DataFrame, time: str = "event_time") -> DataFrame:
     return events.withColumn(time, F.explode(F.array(time))).where(F.col(time).isNotNull())
 
 
+def earliest(arrivals: DataFrame, time: str, margin_sec: int = 0) -> Column:
+    """The earliest ``time`` of new rows, less a margin; null if there are none.
+
+    It is a constant, so a scan for stored rows from then on skips older files by their statistics.
+    """
+    seconds = arrivals.agg(F.unix_seconds(F.min(time)) - margin_sec).first()[0]
+    return F.timestamp_seconds(F.lit(seconds).cast("bigint"))
+
+
 def sum_nearby(
     events: Groups, asking: Column, start_us: int, end_us: int, within: Sequence[str] = (), **amounts: Column
 ) -> Groups:
-    """The distinct ``asking`` events, with sums over their group's events from ``start_us`` to ``end_us`` after them.
+    """The ``asking`` ones of distinct events, with sums over their group from ``start_us`` to ``end_us`` after them.
 
     An amount is a whole number, or null for an event that does not count. It enters a running sum when the first
     event that can see it might come, and leaves after the last. So the work is the same however dense events are.

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.functions.clock import MICROS_PER_SECOND, bucket_start, millis_between
-from tickwarden.functions.events import BUY, FILL, SELL, is_type, on_side
+from tickwarden.functions.events import BUY, EVENT_ORDER, FILL, SELL, is_type, on_side
 from tickwarden.functions.risk import WASH_TRADE
 from tickwarden.operators.fills import RANK, last_corrections
 from tickwarden.operators.scans import after, before
@@ -68,7 +68,7 @@ def wash_trades_by_distance(events: DataFrame, settings: Settings = DEFAULTS) ->
     matched = counted.transform(lambda nearby: nearby.where(_of_other_side("buys", "sells") > 0))
     bought, sold = (F.when(on_side(side), F.col("event_time")) for side in (BUY, SELL))
     neighbours = matched.running(
-        ["event_time", "event_id"],
+        EVENT_ORDER,
         {
             "last_buy": before(F.max, bought),
             "last_sell": before(F.max, sold),

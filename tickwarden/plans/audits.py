@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwarden.jobs.diagnostics import compare_burst_plans
-from tickwarden.jobs.gates import check_raw_data
+from tickwarden.jobs.gates import check_links, check_raw_data
 from tickwarden.operators import bars, profiles, quality
 from tickwarden.operators.orders import lifecycle_violations
 from tickwarden.operators.securities import audit_history
@@ -16,6 +16,11 @@ def quality_gate_report(spark: SparkSession, folder: str) -> DataFrame:
     return check_raw_data(RawData(spark, folder), REPORT_ONLY)
 
 
+def cross_table_integrity(spark: SparkSession, folder: str) -> DataFrame:
+    """How many rows name a symbol, order or event that the table they point to does not have."""
+    return check_links(RawData(spark, folder), REPORT_ONLY)
+
+
 def orphan_order_events(spark: SparkSession, folder: str) -> DataFrame:
     """The events of orders that were never placed."""
     columns = ["event_id", "order_id", "account_id", "symbol", "event_type", "event_time", "dt"]

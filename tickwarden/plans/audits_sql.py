@@ -20,6 +20,26 @@ UNION ALL SELECT 'non_empty', 'order_events', count(*), count(*) > 0 FROM order_
 UNION ALL SELECT 'has_new_parent', 'order_events', count(*), count(*) = 0 FROM orphans
 """
 
+DANGLING_ROWS = """
+SELECT *, observed = 0 AS passed
+FROM (
+    SELECT 'known_in_securities_master' AS check_name, 'order_events.symbol' AS subject, count(*) AS observed
+    FROM order_events ANTI JOIN securities_master USING (symbol)
+    UNION ALL
+    SELECT 'known_in_market_bars', 'order_events.symbol', count(*)
+    FROM order_events ANTI JOIN market_bars USING (symbol)
+    UNION ALL
+    SELECT 'known_in_securities_master', 'market_bars.symbol', count(*)
+    FROM market_bars ANTI JOIN securities_master USING (symbol)
+    UNION ALL
+    SELECT 'known_in_order_events', 'order_labels.order_id', count(*)
+    FROM order_labels ANTI JOIN order_events USING (order_id)
+    UNION ALL
+    SELECT 'known_in_order_events', 'trade_corrections.event_id', count(*)
+    FROM trade_corrections ANTI JOIN order_events USING (event_id)
+)
+"""
+
 ORPHAN_EVENTS = f"{_WITH_ORPHANS} SELECT event_id, order_id, account_id, symbol, event_type, event_time, dt FROM orphans"
 
 LIFECYCLE_VIOLATIONS = f"""{_WITH_ORPHANS},

@@ -1,19 +1,12 @@
 """The fills table under corrections: its versions, its audit trail and its upkeep."""
 
-from __future__ import annotations
-
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwarden.functions.clock import instant
 from tickwarden.jobs.corrections import apply_corrections, version_history
-from tickwarden.jobs.layers import store_fills, store_market
-from tickwarden.jobs.maintenance import purge
+from tickwarden.jobs.layers import store_fills
 from tickwarden.operators.fills import FILL_COLUMNS, audit_trail, build_fills
 from tickwarden.operators.wash import recheck_after_busts
-from tickwarden.session import run_together, small_frame
 from tickwarden.sources.lake import Lake
 from tickwarden.sources.raw import RawData
 from tickwarden.sources.tables import VERSION, Table
@@ -21,23 +14,23 @@ from tickwarden.sources.tables import VERSION, Table
 
 def apply_trade_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """All fills after every batch of corrections was merged as a version."""
-    return _corrected_table(RawData(spark, folder), Lake.temporary(spark)).read().select(*FILL_COLUMNS)
+    return store_corrected_fills(RawData(spark, folder), Lake.temporary(spark)).read().select(*FILL_COLUMNS)
 
 
 def fills_as_of_version(spark: SparkSession, folder: str, version: int = 3) -> DataFrame:
     """The fills as they stood at ``version``, or at the last if there are fewer, read after all were merged."""
-    table = _corrected_table(RawData(spark, folder), Lake.temporary(spark))
+    table = store_corrected_fills(RawData(spark, folder), Lake.temporary(spark))
     return table.read(min(version, table.versions()[-1].number)).select(*FILL_COLUMNS).drop("event_time", "dt")
 
 
 def fills_version_history(spark: SparkSession, folder: str) -> DataFrame:
     """What each version of the fills did."""
-    return version_history(_corrected_table(RawData(spark, folder), Lake.temporary(spark)))
+    return version_history(store_corrected_fills(RawData(spark, folder), Lake.temporary(spark)))
 
 
 def fills_compact_history(spark: SparkSession, folder: str, version: int = 3) -> DataFrame:
     """The stored history that remains once everything up to ``version`` is folded into a new base."""
-    table = _corrected_table(RawData(spark, folder), Lake.temporary(spark))
+    table = store_corrected_fills(RawData(spark, folder), Lake.temporary(spark))
     table.compact(min(version, table.versions()[-1].number))
     table.reclaim()
     return table.history().select("event_id", F.col(VERSION).alias("version"), "quantity", "is_busted")
@@ -55,23 +48,8 @@ def wash_alerts_after_busts(spark: SparkSession, folder: str) -> DataFrame:
     return recheck_after_busts(raw.order_events(), raw.trade_corrections())
 
 
-def purge_superseded_versions(
-    spark: SparkSession, folder: str, first_build: datetime = datetime(2024, 3, 1, tzinfo=timezone.utc)
-) -> DataFrame:
-    """Purge a lake that holds corrected fills, and silver bars built at ``first_build`` and again since."""
-    raw, lake = RawData(spark, folder), Lake.temporary(spark)
-    bars = raw.market_bars()
-
-    def build_market_twice() -> None:
-        store_market(lake, bars.where(F.col("fetched_at") < instant(first_build)))
-        store_market(lake, bars)
-
-    run_together(spark, build_market_twice, lambda: _corrected_table(raw, lake))
-    outcomes = [(table.table_name, table.status, table.row_count, table.versions_left) for table in purge(lake)]
-    return small_frame(spark, outcomes, "table_name string, status string, row_count bigint, versions_left int")
-
-
-def _corrected_table(raw: RawData, lake: Lake) -> Table:
+def store_corrected_fills(raw: RawData, lake: Lake) -> Table:
+    """Store the fills, and every batch of corrections as a version of them."""
     store_fills(lake, raw.order_events())
     apply_corrections(lake, raw.trade_corrections())
     return lake["gold_fills"]

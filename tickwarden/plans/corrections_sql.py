@@ -48,14 +48,3 @@ FROM wash_orders
 LEFT JOIN {washed("(FROM final_fills WHERE NOT is_busted)")} standing USING (order_id, account_id, symbol)
 GROUP BY ALL
 """
-
-PURGE_OUTCOMES = f"""{WITH_COMMON}
-SELECT 'silver_market' AS table_name, 'purged' AS status, count(*) AS row_count, 1 AS versions_left FROM clean_bars
-UNION ALL
-SELECT 'gold_fills', 'purged', count(*), 1 FROM fills
-UNION ALL
-SELECT unnest([
-    'bronze_market', 'bronze_orders', 'silver_orders', 'silver_securities', 'gold_market_analytics',
-    'gold_surveillance_alerts'
-]), 'skipped', NULL, NULL
-"""

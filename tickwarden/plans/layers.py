@@ -10,25 +10,26 @@ from pyspark.sql import functions as F
 from tickwarden.jobs import layers
 from tickwarden.jobs.batch import run_batch
 from tickwarden.jobs.downloads import land_downloads
-from tickwarden.jobs.incremental import merge_order_landing
+from tickwarden.jobs.incremental import OrderLanding
+from tickwarden.jobs.reports import curated_sizes
+from tickwarden.operators.alerts import refreshed_alerts
 from tickwarden.operators.bars import latest_bars
 from tickwarden.operators.bronze import enforce_schema
 from tickwarden.operators.fills import FILL_COLUMNS
 from tickwarden.operators.orders import sequence_events
-from tickwarden.operators.reports import table_sizes
 from tickwarden.operators.securities import latest_snapshot
 from tickwarden.settings import REPORT_ONLY
 from tickwarden.sources import schemas
-from tickwarden.sources.lake import CURATED, Lake
+from tickwarden.sources.lake import Lake
 from tickwarden.sources.raw import RawData
-from tickwarden.sources.scratch import new_workspace
+from tickwarden.sources.scratch import materialize, new_workspace
 
 
 def batch_run_all_layers(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole batch job, with gates that only report, and count the rows and symbols of each curated table."""
     lake = Lake.temporary(spark)
     run_batch(RawData(spark, folder), lake, REPORT_ONLY)
-    return _curated_sizes(lake)
+    return curated_sizes(lake)
 
 
 def batch_rerun_after_stop(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,7 +38,7 @@ def batch_rerun_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     run_batch(raw, Lake(spark, root), REPORT_ONLY, last_layer="silver")
     restarted = Lake(spark, root)
     run_batch(raw, restarted, REPORT_ONLY)
-    return _curated_sizes(restarted)
+    return curated_sizes(restarted)
 
 
 def conform_bar_downloads(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,12 +102,23 @@ def gold_surveillance_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def incremental_silver_orders(spark: SparkSession, folder: str, second_from: date = date(2024, 3, 18)) -> DataFrame:
     """Store the events booked before ``second_from``, merge all others into them, and show what that changed."""
-    events, lake = RawData(spark, folder).order_events(), Lake.temporary(spark)
-    is_first = (F.col("dt") < second_from).eqNullSafe(True)
-    lake["silver_orders"].replace(sequence_events(events.where(is_first), like=events))
-    changes = merge_order_landing(lake, events.where(~is_first))
+    first, second = _two_landings(RawData(spark, folder), second_from)
+    lake = Lake.temporary(spark)
+    lake["silver_orders"].replace(sequence_events(first))
+    changes = OrderLanding(lake, second).merge()
     return changes.select("event_id", "order_id", "sequence_no", "final_status", "change_type")
 
 
-def _curated_sizes(lake: Lake) -> DataFrame:
-    return table_sizes({name: lake[name].read() for name in CURATED}).drop("busted_count")
+def incremental_surveillance_alerts(
+    spark: SparkSession, folder: str, second_from: date = date(2024, 3, 28)
+) -> DataFrame:
+    """The alerts of the whole log, got by adding what the events booked from ``second_from`` on change in them."""
+    raw = RawData(spark, folder)
+    first, second = _two_landings(raw, second_from)
+    stored = layers.store_alerts(Lake.temporary(spark), first)
+    return refreshed_alerts(stored, raw.order_events(), materialize(second))
+
+
+def _two_landings(raw: RawData, second_from: date) -> tuple[DataFrame, DataFrame]:
+    is_first = (F.col("dt") < second_from).eqNullSafe(True)
+    return raw.order_events().where(is_first), raw.order_events().where(~is_first)

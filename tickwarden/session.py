@@ -26,12 +26,25 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For streams whose state may outgrow the executors' heaps: keep it on their disks, and save only its changes.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for a job. Master, memory and shuffle partitions are left to ``spark-submit``."""
     return SparkSession.builder.appName(name).config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def task_count(spark: SparkSession) -> int:
+    """Over how many tasks the session spreads a shuffle, or could at once."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:
     """A DataFrame of a few report rows. Going through Arrow keeps it a local relation of known size."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -15,7 +15,8 @@ CURATED = {
     "bronze_market": Layout(partition_by=("dt",)),
     "bronze_orders": Layout(partition_by=("dt",)),
     "silver_market": Layout(key=("symbol", "dt"), **_BY_DAY),
-    "silver_orders": Layout(key=("event_id",), **_BY_DAY),
+    # Every detector wants only some types of event, and skips the pages that hold the others.
+    "silver_orders": Layout(key=("event_id",), partition_by=("dt",), sort_by=("event_type", "symbol")),
     "silver_securities": Layout(sort_by=("symbol", "valid_from")),
     "gold_market_analytics": Layout(key=("symbol", "dt"), **_BY_DAY),
     "gold_fills": Layout(key=("event_id",), **_BY_DAY),
@@ -25,8 +26,8 @@ CURATED = {
 TABLES = CURATED | {
     "reports_detection": Layout(),
     "warehouse_market_analytics": Layout(key=("dt", "symbol"), cluster_by=("symbol",), sort_by=("dt",)),
-    "warehouse_staging": Layout(),
-    "warehouse_daily_summary": Layout(sort_by=("dt", "symbol")),
+    "warehouse_staging": Layout(key=("dt", "symbol")),
+    "warehouse_daily_summary": Layout(key=("dt", "symbol"), sort_by=("dt", "symbol")),
     "live_events": Layout(sort_by=("event_time",)),
     "live_file_times": Layout(),
     "live_late_arrivals": Layout(key=("event_id",)),

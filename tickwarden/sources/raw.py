@@ -1,4 +1,4 @@
-"""Typed readers for a folder of raw tables, each a Parquet file or folder called ``<table>.parquet``."""
+"""Typed readers for a folder of raw tables, each a file or folder called ``<table>.<format>``."""
 
 from __future__ import annotations
 
@@ -7,9 +7,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwarden.operators.bronze import enforce_schema
+from tickwarden.session import small_frame
 from tickwarden.sources import schemas
 from tickwarden.sources.folders import Folder
 
+# The reader options of each format. Text formats are read as text, so that one set of rules types all values.
+FORMATS = {
+    "parquet": {"mergeSchema": True},
+    "orc": {"mergeSchema": True},
+    "csv": {"header": True, "enforceSchema": False, "escape": '"'},
+    "json": {"primitivesAsString": True},
+}
+
 
 @dataclass(frozen=True)
 class RawData:
@@ -17,48 +26,63 @@ class RawData:
 
     spark: SparkSession
     folder: str
+    format: str = "parquet"
+
+    def __post_init__(self) -> None:
+        if self.format not in FORMATS:
+            raise ValueError(f"the formats are {', '.join(FORMATS)}, not {self.format}")
 
     def path(self, table: str) -> str:
-        return f"{self.folder.rstrip('/')}/{table}.parquet"
+        return f"{self.folder.rstrip('/')}/{table}.{self.format}"
 
     def has(self, table: str) -> bool:
         return Folder(self.spark, self.path(table)).exists()
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add files to a table that is a folder, or start one."""
-        rows.write.mode("append").parquet(self.path(table))
+        rows.write.save(self.path(table), self.format, "append", **FORMATS[self.format])
 
     def as_delivered(self, table: str) -> DataFrame:
         """A table with the columns and types of its own files, for landing in bronze."""
-        return self.spark.read.option("mergeSchema", True).parquet(self.path(table))
+        return self.spark.read.load(self.path(table), self.format, **FORMATS[self.format])
+
+    def read(self, table: str) -> DataFrame:
+        """A table with just the columns and types of its schema."""
+        schema = schemas.RAW_TABLES[table]
+        if self.format == "csv":
+            # A declared schema would take the fields by position rather than by name.
+            return enforce_schema(self.as_delivered(table), schema).select(*schema)
+        text = schema if self.format == "json" else schemas.DELIVERED_AS_TEXT.get(table, ())
+        stored = schemas.ddl({**schema, **dict.fromkeys(text, "string")})
+        return enforce_schema(self.spark.read.load(self.path(table), self.format, stored), schema)
+
+    def read_or_empty(self, table: str) -> DataFrame:
+        """Like ``read``, for a table that a delivery may leave out."""
+        return self.read(table) if self.has(table) else small_frame(self.spark, [], schemas.ddl(schemas.RAW_TABLES[table]))
 
     def order_events(self) -> DataFrame:
-        return self._typed("order_events", schemas.ORDER_EVENTS, text=("event_time", "dt"))
+        return self.read("order_events")
 
     def order_labels(self) -> DataFrame:
-        return self._typed("order_labels", schemas.ORDER_LABELS)
+        return self.read("order_labels")
 
     def order_stream(self) -> DataFrame:
-        return self._typed("order_stream", schemas.ORDER_STREAM)
+        return self.read("order_stream")
 
     def trade_corrections(self) -> DataFrame:
-        return self._typed("trade_corrections", schemas.TRADE_CORRECTIONS)
+        return self.read("trade_corrections")
 
     def market_bars(self) -> DataFrame:
-        return self._typed("market_bars", schemas.MARKET_BARS, text=("dt",))
+        return self.read("market_bars")
 
     def intraday_bars(self) -> DataFrame:
-        return self._typed("intraday_bars", schemas.INTRADAY_BARS)
+        return self.read("intraday_bars")
 
     def bar_downloads(self) -> DataFrame:
-        return self._typed("bar_downloads", schemas.BAR_DOWNLOADS)
+        return self.read("bar_downloads")
 
     def securities_master(self) -> DataFrame:
-        return self._typed("securities_master", schemas.SECURITIES_MASTER)
+        return self.read("securities_master")
 
     def securities_feed(self) -> DataFrame:
-        return self._typed("securities_feed", schemas.SECURITIES_FEED)
-
-    def _typed(self, table: str, schema: schemas.Schema, text: tuple[str, ...] = ()) -> DataFrame:
-        stored = {**schema, **dict.fromkeys(text, "string")}
-        return enforce_schema(self.spark.read.schema(schemas.ddl(stored)).parquet(self.path(table)), schema)
+        return self.read("securities_feed")

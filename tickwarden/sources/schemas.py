@@ -5,7 +5,9 @@ from collections.abc import Mapping
 Schema = Mapping[str, str]
 
 _PRICES = {"open": "double", "high": "double", "low": "double", "close": "double", "volume": "bigint"}
-_EVENT = {
+_ATTRIBUTES = {"name": "string", "sector": "string", "status": "string"}
+
+EVENT = {
     "event_id": "string",
     "order_id": "string",
     "account_id": "string",
@@ -16,14 +18,13 @@ _EVENT = {
     "quantity": "bigint",
     "event_time": "timestamp",
 }
-_ATTRIBUTES = {"name": "string", "sector": "string", "status": "string"}
 
 MARKET_BARS = {"symbol": "string", "dt": "date", **_PRICES, "fetched_at": "timestamp"}
 INTRADAY_BARS = {"symbol": "string", "bar_time": "timestamp", **_PRICES, "fetched_at": "timestamp"}
 BAR_DOWNLOADS = {"download_id": "bigint", "symbol": "string", "fetched_at": "timestamp", "body": "string"}
 
-ORDER_EVENTS = {**_EVENT, "dt": "date", "parent_order_id": "string"}
-ORDER_STREAM = {**_EVENT, "file_no": "int"}
+ORDER_EVENTS = {**EVENT, "dt": "date", "parent_order_id": "string"}
+ORDER_STREAM = {**EVENT, "file_no": "int"}
 ORDER_LABELS = {"order_id": "string", "label": "string", "pattern": "string"}
 TRADE_CORRECTIONS = {
     "correction_id": "bigint",
@@ -43,6 +44,21 @@ SECURITIES_MASTER = {
 }
 SECURITIES_FEED = {"symbol": "string", "as_of": "date", **_ATTRIBUTES}
 
+RAW_TABLES = {
+    "market_bars": MARKET_BARS,
+    "intraday_bars": INTRADAY_BARS,
+    "bar_downloads": BAR_DOWNLOADS,
+    "order_events": ORDER_EVENTS,
+    "order_stream": ORDER_STREAM,
+    "order_labels": ORDER_LABELS,
+    "trade_corrections": TRADE_CORRECTIONS,
+    "securities_master": SECURITIES_MASTER,
+    "securities_feed": SECURITIES_FEED,
+}
+
+# The columns that feeds deliver as text even in a typed file format.
+DELIVERED_AS_TEXT = {"order_events": ("event_time", "dt"), "market_bars": ("dt",)}
+
 WAREHOUSE_ANALYTICS = {
     "dt": "date",
     "symbol": "string",

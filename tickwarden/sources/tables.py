@@ -15,14 +15,14 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tickwarden.operators.merging import upsert
-from tickwarden.session import small_frame
+from tickwarden.session import small_frame, task_count
 from tickwarden.sources.folders import Folder
 
 CREATE = "CREATE"
@@ -36,6 +36,9 @@ MANIFESTS = "manifests"
 
 VERSION = "_version"
 
+# With fewer shuffle partitions than this, several days would often hash to one and load the writing tasks unevenly.
+_LEAST_SPREAD = 200
+
 
 class MissingTable(LookupError):
     """The table, or the version asked for, is not stored."""
@@ -45,8 +48,9 @@ class MissingTable(LookupError):
 class Layout:
     """How a table's rows are identified and arranged.
 
-    ``key`` is needed for merges. ``partition_by`` makes a folder per value. ``cluster_by`` keeps the rows of one
-    value in one file of an unpartitioned table. ``sort_by`` orders each file, so that readers can skip row groups.
+    ``key`` is needed for merges. ``partition_by`` makes a folder per value, and a merge must leave a row in its
+    partition. ``cluster_by`` keeps the rows of one value in one file of an unpartitioned table. ``sort_by`` orders
+    each file, so that readers can skip parts of it.
     """
 
     key: tuple[str, ...] = ()
@@ -57,13 +61,21 @@ class Layout:
 
 @dataclass(frozen=True)
 class Version:
-    """One write. ``notes`` are the writer's own, such as how far it got, and are published together with the rows."""
+    """One write. ``notes`` are the writer's own, such as how far it got, and are published along with the rows.
+
+    ``touched`` holds the hashes of the partition values that a merge may have changed.
+    """
 
     number: int
     operation: str
     folder: str | None
     schema: dict
     notes: dict = field(default_factory=dict)
+    touched: list[int] = field(default_factory=list)
+
+    @property
+    def area(self) -> str:
+        return CHANGES if self.operation == MERGE else ROWS
 
 
 @dataclass(frozen=True)
@@ -92,7 +104,8 @@ class Table:
         self.spark = spark
         self.layout = layout
         self.folder = Folder(spark, path)
-        self._written_here: set[str] = set()
+        self._own_folders: set[str] = set()
+        self._own_manifests: dict[str, int] = {}
 
     def exists(self) -> bool:
         return bool(self.folder.names(MANIFESTS))
@@ -111,14 +124,18 @@ class Table:
         """The table as it stood at ``version``, by default the latest. Later writes do not affect the result."""
         parts = self._parts(self._manifest(), version)
         base = self._scan(ROWS, parts).drop(VERSION)
-        merges = sum(part.operation == MERGE for part in parts)
-        if not merges:
+        if all(part.operation != MERGE for part in parts):
             return base
-        changes = self._scan(CHANGES, parts)
-        if merges > 1:
-            newest_first = Window.partitionBy(*self.layout.key).orderBy(F.desc(VERSION))
-            changes = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return upsert(base, changes.drop(VERSION, "_age"), self.layout.key)
+        changes, key = self._latest_changes(parts), self.layout.key
+        if not self.layout.partition_by:
+            return upsert(base, changes, key)
+        # Partitions that no merge touched stay out of the join.
+        is_touched = self._partition().isin(sorted({value for part in parts for value in part.touched}))
+        return upsert(base.where(is_touched), changes, key).unionByName(base.where(~is_touched))
+
+    def beside(self, rows: DataFrame) -> Column:
+        """A condition that narrows a read to the partitions in which ``rows`` would lie."""
+        return self._partition().isin(self._partitions_of(rows)) if self.layout.partition_by else F.lit(True)
 
     def history(self) -> DataFrame:
         """The rows that each version wrote, with its number in ``_version``, back to the last full write."""
@@ -126,9 +143,9 @@ class Table:
         return self._scan(ROWS, parts).unionByName(self._scan(CHANGES, parts))
 
     def written_by(self, version: int) -> DataFrame:
-        """The rows that one version wrote."""
+        """The rows that one version wrote. Those of a merge include any columns that it brought beyond the table's."""
         write = self._parts(self._manifest(), version)[-1]
-        return self._scan(CHANGES if write.operation == MERGE else ROWS, [write]).drop(VERSION)
+        return self._scan(write.area, [write]).drop(VERSION)
 
     def create(self, schema: StructType) -> None:
         """Make the table readable, with no rows, unless it is stored already."""
@@ -138,76 +155,83 @@ class Table:
     def replace(self, rows: DataFrame, **notes: object) -> int:
         """Make ``rows`` the table's contents. They may be derived from the table itself."""
         manifest = self._manifest()
-        number = manifest.next_number
-        return self._add(manifest, Version(number, WRITE, self._write_rows(rows, number), _widen(rows.schema), notes))
+        return self._add(manifest, self._write(WRITE, rows, manifest.next_number, notes))
 
     def append(self, rows: DataFrame, **notes: object) -> int:
         """Add ``rows``. Columns that only some appends bring are null in the others."""
         manifest = self._manifest()
-        number = manifest.next_number
-        schema = _widen(*[StructType.fromJson(write.schema) for write in manifest.writes[-1:]], rows.schema)
-        return self._add(manifest, Version(number, APPEND, self._write_rows(rows, number), schema, notes))
+        schema = _widen(_schema_of(manifest.writes), rows.schema)
+        return self._add(manifest, replace(self._write(APPEND, rows, manifest.next_number, notes), schema=schema))
 
     def merge(self, rows: DataFrame, **notes: object) -> int:
         """Replace the stored rows that share a key with ``rows`` and add the rest. No key may come twice."""
-        if not any(write.folder for write in self._manifest().writes):
+        manifest = self._manifest()
+        if not any(write.folder for write in manifest.writes):
             return self.replace(rows, **notes)
-        return self.merge_batches(rows, F.lit(0), {0: notes})
+        return self._add(manifest, self._write(MERGE, self._as_changes(rows, manifest), manifest.next_number, notes))
 
     def merge_batches(self, rows: DataFrame, batch: Column, batches: Mapping[int, dict]) -> int:
-        """Merge each batch as a version of its own, in ascending order, with a single Spark job.
+        """Merge each batch as a version of its own, in ascending order, with a single Spark write.
 
         ``batches`` maps every value of ``batch`` to the notes kept with its version, also if it has no rows.
         """
-        if not self.layout.key:
-            raise ValueError(f"{self.folder.path} has no key to merge on")
-        manifest = self._manifest()
-        schema = self._parts(manifest, None)[-1].schema
-        values = sorted(batches)
-        columns = [_column(column.name).cast(column.dataType) for column in StructType.fromJson(schema)]
-        number = F.array_position(F.lit(values), batch).cast("int") - 1 + manifest.next_number
-        write = _new_write(CHANGES)
-        (
-            rows.select(*columns, number.alias(VERSION))
-            .hint("rebalance", VERSION)
-            .sortWithinPartitions(VERSION, *self.layout.partition_by, *self.layout.sort_by)
-            .write.partitionBy(VERSION)
-            .parquet(self.folder / write)
-        )
+        manifest, values, write = self._manifest(), sorted(batches), _new_write(CHANGES)
+        changes = self._as_changes(rows, manifest)
+        numbers = F.array_position(F.lit(values), batch).cast("int") - 1 + manifest.next_number
+        self._save(changes.withColumn(VERSION, numbers), write, (VERSION,))
+        schema, touched = _widen(changes.schema), self._touched_by(write, changes.schema)
         added = [
-            Version(number, MERGE, f"{write}/{VERSION}={number}", schema, batches[value])
+            Version(number, MERGE, f"{write}/{VERSION}={number}", schema, batches[value], touched)
             for number, value in enumerate(values, manifest.next_number)
         ]
         for version in added:
             self.folder.make(version.folder)
-            self._written_here.add(version.folder)
+            self._own_folders.add(version.folder)
         return self._add(manifest, *added)
 
-    def compact(self, version: int | None = None, *, rewrite: bool = False) -> int:
+    def compact(self, version: int | None = None) -> int:
         """Make ``version``, by default the latest, the oldest one. It and later versions read as before.
 
-        Merges up to it are folded into a new base. Appended rows stay where they are, unless ``rewrite`` is set.
+        Merges up to it become part of a new base. Appended rows stay where they are.
         """
         manifest = self._manifest()
         base = self._parts(manifest, version)
         last = base[-1]
-        if rewrite or any(part.operation == MERGE for part in base):
-            folder = self._write_rows(self.read(last.number), last.number)
-            base = [Version(last.number, WRITE, folder, last.schema, last.notes)]
+        if any(part.operation == MERGE for part in base):
+            base = [self._write(WRITE, self.read(last.number), last.number, last.notes)]
         kept = (*base, *[later for later in manifest.writes if later.number > last.number])
         if (kept, last.number) != (manifest.writes, manifest.oldest):
             self._publish(Manifest(manifest.revision + 1, kept, last.number))
         return last.number
 
+    def fold(self) -> None:
+        """Rewrite the appends or merges after the oldest version as a single one, which becomes the oldest.
+
+        Earlier rows stay where they are, so a stream that folds as it goes rewrites each row only once.
+        """
+        manifest = self._manifest()
+        parts = self._parts(manifest, None)
+        last = parts[-1]
+        recent = [part for part in parts if part.number > manifest.oldest and part.operation == last.operation]
+        if len(recent) > 1:
+            rows = self._latest_changes(recent) if last.operation == MERGE else self._scan(ROWS, recent).drop(VERSION)
+            folded = self._write(last.operation, rows, last.number, last.notes)
+            kept = (*[part for part in parts if part not in recent], folded)
+            self._publish(Manifest(manifest.revision + 1, kept, last.number))
+
     def reclaim(self) -> list[str]:
-        """Delete the folders that this object wrote and that no readable version uses any more.
+        """Delete what this object wrote and no readable version uses any more.
 
         Unused folders from other runs are never deleted. Their paths are returned, for whoever owns the storage.
         """
-        used = {write.folder for write in self._manifest().writes}
-        for folder in self._written_here - used:
+        manifest = self._manifest()
+        used = {write.folder for write in manifest.writes}
+        for folder in self._own_folders - used:
             self.folder.remove(folder)
-        self._written_here &= used
+            self._own_folders.remove(folder)
+        for name in [name for name, oldest in self._own_manifests.items() if oldest < manifest.oldest]:
+            self.folder.remove(name)
+            del self._own_manifests[name]
         stored = [
             f"{area}/{write}/{name}"
             for area in (ROWS, CHANGES)
@@ -233,35 +257,70 @@ class Table:
         return manifest.parts_of(latest if version is None else version)
 
     def _scan(self, area: str, parts: Sequence[Version]) -> DataFrame:
-        schema = StructType.fromJson(parts[-1].schema).add(VERSION, "integer")
-        folders = [self.folder / part.folder for part in parts if part.folder and part.folder.startswith(area)]
+        schema = _schema_of(parts).add(VERSION, "integer")
+        folders = [self.folder / part.folder for part in parts if part.folder and part.area == area]
         if not folders:
             return small_frame(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", self.folder / area)
-        return reader.parquet(*folders).select(*map(_column, schema.names))
+        return reader.parquet(*folders).select(*map(quoted, schema.names))
 
-    def _write_rows(self, rows: DataFrame, number: int) -> str:
+    def _latest_changes(self, parts: Sequence[Version]) -> DataFrame:
+        changes = self._scan(CHANGES, parts)
+        if sum(part.operation == MERGE for part in parts) > 1:
+            newest_first = Window.partitionBy(*self.layout.key).orderBy(F.desc(VERSION))
+            changes = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+        return changes.drop(VERSION, "_age")
+
+    def _as_changes(self, rows: DataFrame, manifest: Manifest) -> DataFrame:
+        if not self.layout.key:
+            raise ValueError(f"{self.folder.path} has no key to merge on")
+        schema = _schema_of(self._parts(manifest, None))
+        typed = [F.col(quoted(column.name)).cast(column.dataType) for column in schema]
+        return rows.select(*typed, *[quoted(name) for name in rows.columns if name not in schema.names])
+
+    def _partition(self) -> Column:
+        return F.xxhash64(*self.layout.partition_by)
+
+    def _partitions_of(self, rows: DataFrame) -> list[int]:
+        """One number per partition folder, so no more than Spark itself holds when it lists the table."""
+        return sorted(value for (value,) in rows.select(self._partition()).distinct().collect())
+
+    def _touched_by(self, folder: str, schema: StructType) -> list[int]:
+        if not self.layout.partition_by:
+            return []
+        return self._partitions_of(self.spark.read.schema(schema).parquet(self.folder / folder))
+
+    def _write(self, operation: str, rows: DataFrame, number: int, notes: dict) -> Version:
+        is_merge = operation == MERGE
+        folder = f"{_new_write(CHANGES if is_merge else ROWS)}/{VERSION}={number}"
+        self._save(rows, folder, () if is_merge else self.layout.partition_by)
+        self._own_folders.add(folder)
+        touched = self._touched_by(folder, rows.schema) if is_merge else []
+        return Version(number, operation, folder, _widen(rows.schema), notes, touched)
+
+    def _save(self, rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
+        """Rebalancing splits a crowded partition value over many tasks and packs sparse ones into few files."""
         layout = self.layout
-        folder = f"{_new_write(ROWS)}/{VERSION}={number}"
-        if layout.cluster_by:
+        if partition_by:
+            rows = rows.hint("rebalance", max(task_count(self.spark), _LEAST_SPREAD), *partition_by)
+        elif layout.cluster_by:
             rows = rows.repartition(*layout.cluster_by)
         else:
-            # Rebalancing splits a crowded partition value over many tasks and packs sparse ones into few files.
-            rows = rows.hint("rebalance", *layout.partition_by)
+            rows = rows.hint("rebalance", *layout.key)
         if layout.cluster_by or layout.sort_by:
-            rows = rows.sortWithinPartitions(*layout.partition_by, *layout.cluster_by, *layout.sort_by)
-        rows.write.partitionBy(*layout.partition_by).parquet(self.folder / folder)
-        self._written_here.add(folder)
-        return folder
+            order = dict.fromkeys([*partition_by, *layout.partition_by, *layout.cluster_by, *layout.sort_by])
+            rows = rows.sortWithinPartitions(*order)
+        rows.write.partitionBy(*partition_by).parquet(self.folder / folder)
 
     def _add(self, previous: Manifest, *added: Version) -> int:
         self._publish(Manifest(previous.revision + 1, (*previous.writes, *added), previous.oldest))
         return added[-1].number
 
     def _publish(self, manifest: Manifest) -> None:
+        name = f"{MANIFESTS}/{manifest.revision:010d}.json"
         current = [part.folder for part in manifest.parts_of(manifest.next_number - 1) if part.folder]
-        text = json.dumps({**asdict(manifest), "current_folders": current})
-        self.folder.publish_text(f"{MANIFESTS}/{manifest.revision:010d}.json", text)
+        self.folder.publish_text(name, json.dumps({**asdict(manifest), "current_folders": current}))
+        self._own_manifests[name] = manifest.oldest
 
 
 def quoted(name: str) -> str:
@@ -269,8 +328,10 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _column(name: str) -> Column:
-    return F.col(quoted(name))
+def _schema_of(parts: Sequence[Version]) -> StructType:
+    """The columns of the last write that is no merge, since a merge adds none to a table."""
+    defining = [part for part in parts if part.operation != MERGE] or parts
+    return StructType.fromJson(defining[-1].schema) if defining else StructType()
 
 
 def _new_write(area: str) -> str:

@@ -11,10 +11,11 @@ from tickwarden.functions.risk import WASH_TRADE_SCORE, burst_score, spoofing_sc
 from tickwarden.operators.bursts import TRADER, book_traffic
 from tickwarden.operators.skew import every_salt, salt
 from tickwarden.operators.spoofing import is_large_placement
+from tickwarden.operators.timelines import earliest
 from tickwarden.operators.wash import fill_legs, washed_legs
 from tickwarden.settings import DEFAULTS, Settings
 from tickwarden.sources.lake import Lake
-from tickwarden.streaming.inputs import first_deliveries, since_earliest
+from tickwarden.streaming.inputs import first_deliveries
 from tickwarden.streaming.runs import LiveJob
 from tickwarden.streaming.sinks import each_batch, fold_versions, upsert_into
 
@@ -72,10 +73,10 @@ def wash_trade_alerts(events: DataFrame, lake: Lake, settings: Settings = DEFAUL
         return legs.select(*key, F.lit(WASH_TRADE_SCORE).alias("risk_score"))
 
     def raise_alerts(batch: DataFrame, _: int) -> None:
-        waiting.append(batch)
+        is_recent = F.col("bucket_start") >= earliest(waiting.written_by(waiting.append(batch)), "bucket_start")
+        alerts = scored(washed_legs(waiting.read().where(is_recent))).distinct()
+        table.merge(alerts.join(table.read().where(is_recent), key, "left_anti"))
         fold_versions(waiting)
-        legs, raised = (since_earliest(kept.read(), "bucket_start", batch, "bucket_start") for kept in (waiting, table))
-        table.merge(scored(washed_legs(legs)).distinct().join(raised, key, "left_anti"))
 
     arriving = fill_legs(events.where(is_timed()), settings)
     table.create(scored(arriving).schema)

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tickwarden.functions.events import FILL, is_type
 from tickwarden.operators.securities import current_securities
-from tickwarden.operators.skew import every_salt, salt
+from tickwarden.operators.skew import Groups, every_salt, salt
 from tickwarden.operators.timelines import timed
 from tickwarden.settings import DEFAULTS, Settings
 from tickwarden.sources.lake import Lake
+from tickwarden.sources.scratch import new_workspace
 from tickwarden.streaming.inputs import first_deliveries, with_lateness
 from tickwarden.streaming.runs import LiveJob
 from tickwarden.streaming.sinks import upsert_into
@@ -25,7 +26,8 @@ def sliding_counts(events: DataFrame, settings: Settings = DEFAULTS) -> DataFram
 
 def backfill_counts(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The sliding counts of a stored log. Each event counts once, at its own time however late it was booked."""
-    return sliding_counts(timed(events).select("event_id", "symbol", "event_time").distinct(), settings)
+    symbols = Groups.of(timed(events).select("event_id", "symbol", "event_time"), "symbol", like=events)
+    return symbols.distinct().transform(lambda rows: sliding_counts(rows, settings)).rows()
 
 
 def count_orders(events: DataFrame, lake: Lake, settings: Settings = DEFAULTS) -> LiveJob:
@@ -33,6 +35,13 @@ def count_orders(events: DataFrame, lake: Lake, settings: Settings = DEFAULTS) -
     return upsert_into(lake["live_order_counts"], sliding_counts(with_lateness(events, settings), settings))
 
 
+def print_counts(events: DataFrame, settings: Settings = DEFAULTS) -> LiveJob:
+    """Show the counts of changed windows on the console, to try out a feed. Nothing is kept."""
+    spark = events.sparkSession
+    writer = sliding_counts(with_lateness(events, settings), settings).writeStream.outputMode("update")
+    return LiveJob(spark, writer.format("console").option("checkpointLocation", new_workspace(spark, "console")))
+
+
 def sector_turnover(events: DataFrame, securities: DataFrame, lake: Lake, settings: Settings = DEFAULTS) -> LiveJob:
     """Keep ``live_sector_turnover``, the traded value per minute and current sector.
 

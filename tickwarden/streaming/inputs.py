@@ -43,14 +43,3 @@ def first_deliveries(events: DataFrame, *columns: str, settings: Settings = DEFA
 
     narrow = events.where(is_timed()).select("event_id", "event_time", *columns)
     return with_lateness(narrow.mapInArrow(thin_out, narrow.schema), settings).dropDuplicates(["event_id", "event_time"])
-
-
-def since_earliest(stored: DataFrame, column: str, batch: DataFrame, time: str, margin_sec: int = 0) -> DataFrame:
-    """The ``stored`` rows whose ``column`` is not before the earliest ``time`` of a batch, less a margin.
-
-    The bound is a constant, so the scan skips the files of earlier batches by their statistics.
-    """
-    earliest = batch.agg(F.unix_seconds(F.min(time))).first()[0]
-    if earliest is None:
-        return stored.limit(0)
-    return stored.where(F.col(column) >= F.timestamp_seconds(F.lit(earliest - margin_sec)))

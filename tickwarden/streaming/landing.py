@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tickwarden.functions.clock import millis_between
 from tickwarden.functions.events import is_timed
+from tickwarden.operators.timelines import earliest
 from tickwarden.settings import DEFAULTS, Settings
 from tickwarden.sources.lake import Lake
-from tickwarden.streaming.inputs import since_earliest
 from tickwarden.streaming.runs import LiveJob
 from tickwarden.streaming.sinks import each_batch, fold_versions
 
@@ -25,7 +25,7 @@ def land_events(events: DataFrame, lake: Lake) -> LiveJob:
     table.create(timed_events.schema)
 
     def append_new(batch: DataFrame, _: int) -> None:
-        known = since_earliest(table.read(), "event_time", batch, "event_time")
+        known = table.read().where(F.col("event_time") >= earliest(batch, "event_time"))
         table.append(batch.distinct().join(known.select("event_id"), "event_id", "left_anti"))
 
     return each_batch(timed_events, table, append_new)
@@ -55,11 +55,14 @@ def newest_per_file(events: DataFrame) -> DataFrame:
 
 
 def late_arrivals(events: DataFrame, file_times: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The distinct late ``events``, with how far they lie behind. ``file_times`` has one row per hourly file."""
+    """The distinct late ``events``, with how far they lie behind.
+
+    ``file_times`` has one row per hourly file, so one task can order it, and Spark finds it small enough to broadcast.
+    """
     earlier_files = Window.orderBy("file_no").rowsBetween(Window.unboundedPreceding, -1)
     reached = file_times.select("file_no", F.max("event_time").over(earlier_files).alias("reached"))
     return (
-        events.join(F.broadcast(reached), "file_no")
+        events.join(reached, "file_no")
         .select(*events.columns, millis_between("event_time", "reached").alias("lateness_ms"))
         .where(F.col("lateness_ms") >= 1000 * settings.lateness_sec)
         .distinct()

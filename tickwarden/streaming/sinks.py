@@ -11,7 +11,7 @@ from tickwarden.sources.tables import Table
 from tickwarden.streaming.runs import LiveJob
 
 # Every batch adds a version, and a reader lists them all. So they are folded into one after this many.
-VERSIONS_BEFORE_FOLDING = 200
+VERSIONS_BEFORE_FOLDING = 50
 
 
 def each_batch(
@@ -39,4 +39,4 @@ def fold_versions(table: Table) -> None:
     """Fold a long run of versions into one. Their folders go only at the next folding, when no reader still has them."""
     if len(table.versions()) >= VERSIONS_BEFORE_FOLDING:
         table.reclaim()
-        table.compact(rewrite=True)
+        table.fold()

@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from tickwarden.functions.events import CANCEL, FILL, final_status, is_type
 from tickwarden.operators.bursts import TRADER
+from tickwarden.operators.merging import stack
 from tickwarden.operators.skew import Groups
-from tickwarden.operators.timelines import with_session_start
+from tickwarden.operators.timelines import earliest, with_session_start
 from tickwarden.settings import DEFAULTS, Settings
 from tickwarden.sources.lake import Lake
 from tickwarden.sources.scratch import materialize
 from tickwarden.sources.tables import Table
-from tickwarden.streaming.inputs import first_deliveries, since_earliest
+from tickwarden.streaming.inputs import first_deliveries
 from tickwarden.streaming.runs import LiveJob
 from tickwarden.streaming.sinks import each_batch
 
@@ -70,9 +71,9 @@ def track_sessions(events: DataFrame, lake: Lake, settings: Settings = DEFAULTS)
     )
 
     def updated(arrived: DataFrame) -> DataFrame:
-        recent = since_earliest(read_sessions(lake), "last_time", arrived, "first_time", gap_sec)
+        recent = read_sessions(lake).where(F.col("last_time") >= earliest(arrived, "first_time", gap_sec))
         stored = recent.join(arrived.select(*TRADER).distinct(), list(TRADER), "left_semi")
-        spans = Groups.of(arrived.unionByName(stored, allowMissingColumns=True), *TRADER, like=arrived)
+        spans = Groups.of(stack(arrived, stored), *TRADER, like=arrived)
         placed = with_session_start(spans, ["first_time", "event_id"], "first_time", "last_time", gap_sec).rows()
         emptied = stored.withColumns({"event_count": F.lit(0), "cancel_count": F.lit(0)})
         return (
