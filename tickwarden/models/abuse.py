@@ -6,6 +6,7 @@ counted first, and the model is fitted to those weighted cases: the same fit as
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -81,15 +82,14 @@ def order_signals(events: DataFrame) -> DataFrame:
 
 
 def fit(orders: DataFrame, labels: DataFrame) -> Weights:
-    """Learn from those ``orders`` that have a label. If none has, every order is as likely abusive as not."""
+    """Learn from those ``orders`` that have a label. Unless both classes occur, all orders get the same score."""
     is_abuse = _as_number(F.col("label") == "abuse").alias("label")
     cases = materialize(orders.join(labels, "order_id").groupBy("signals", is_abuse).count())
-    if cases.isEmpty():
-        return Weights()
+    lowest, highest = cases.agg(F.min("label"), F.max("label")).first()
+    if lowest == highest:
+        return Weights({None: 0.0, 0: -math.inf, 1: math.inf}[lowest])
     learner = LogisticRegression(family="binomial", weightCol="count", regParam=0.001, maxIter=40, tol=1e-4)
-    # Declaring two classes keeps the model usable when only one of them occurs.
-    two_classes = cases.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": 2}})
-    model = learner.fit(two_classes.withColumn("features", array_to_vector(F.col("signals"))))
+    model = learner.fit(cases.withColumn("features", array_to_vector(F.col("signals"))))
     return Weights(model.intercept, tuple(model.coefficients.toArray().tolist()))
 
 

@@ -38,10 +38,11 @@ def peer_groups(events: DataFrame, groups: int = 3, starts: int = 8) -> DataFram
     One run of k-means can settle on a poor grouping, so several ``starts`` run side by side and the tightest wins.
     """
     styles = materialize(trading_styles(events))
-    moments = styles.agg(F.count("*").alias("accounts"), *[_moments(name) for name in STYLE]).first()
-    if not moments.accounts:
+    moments = styles.agg(*map(_moments, STYLE)).first()
+    if not any(moments[name].deviation for name in STYLE):
         return styles.withColumn("peer_group", F.lit(0))
-    points = styles.withColumn("features", array_to_vector(F.array(*[_standard(name, moments[name]) for name in STYLE])))
+    standardized = F.array(*[_standard(name, moments[name]) for name in STYLE])
+    points = styles.withColumn("features", array_to_vector(standardized))
     attempts = [KMeans(k=groups, seed=seed, maxIter=100, tol=0.01, predictionCol="peer_group") for seed in range(starts)]
     models = run_together(events.sparkSession, *[partial(attempt.fit, points) for attempt in attempts])
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwarden.functions.clock import millis_between
@@ -50,11 +50,16 @@ def symbol_skew(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 def active_accounts(events: DataFrame) -> DataFrame:
     """Each symbol's rows, with estimates of its accounts and orders. Only small sketches are shuffled."""
-    accounts, orders = (
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(name), _SKETCH_BITS)) for name in ("account_id", "order_id")
-    )
+
+    def distinct(name: str) -> Column:
+        sketch = F.hll_sketch_agg(F.xxhash64(name), _SKETCH_BITS)
+        # A sketch that was never merged estimates from the order in which it saw the rows.
+        return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
     return events.groupBy("symbol").agg(
-        F.count("*").alias("raw_rows"), accounts.alias("approx_accounts"), orders.alias("approx_orders")
+        F.count("*").alias("raw_rows"),
+        distinct("account_id").alias("approx_accounts"),
+        distinct("order_id").alias("approx_orders"),
     )
 
 

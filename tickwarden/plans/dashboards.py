@@ -34,8 +34,7 @@ def risk_score_distribution(spark: SparkSession, folder: str) -> DataFrame:
 def alert_detail(spark: SparkSession, folder: str) -> DataFrame:
     """Every alert with the date of its order."""
     events = RawData(spark, folder).order_events()
-    dated = with_order_dates(surveillance_alerts(events), events)
-    return dated.select("order_id", "account_id", "symbol", "pattern", "risk_score", "latency_ms", "order_count", "dt")
+    return with_order_dates(surveillance_alerts(events), events)
 
 
 def alert_daily_trend(spark: SparkSession, folder: str) -> DataFrame:

@@ -64,6 +64,8 @@ class Settings:
         for name in _POSITIVE:
             if getattr(self, name) <= 0:
                 raise ValueError(f"setting {name} must be positive, not {getattr(self, name)}")
+        if self.count_slide_sec > self.count_window_sec:
+            raise ValueError("setting count_slide_sec must not exceed count_window_sec")
 
     @property
     def spoof_cancel_us(self) -> int:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwarden.functions.clock import bucket_start
 from tickwarden.functions.events import FILL, is_type
 from tickwarden.operators.securities import current_securities
 from tickwarden.operators.skew import Groups, every_salt, salt
@@ -26,8 +27,17 @@ def sliding_counts(events: DataFrame, settings: Settings = DEFAULTS) -> DataFram
 
 def backfill_counts(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The sliding counts of a stored log. Each event counts once, at its own time however late it was booked."""
+    length, slide = settings.count_window_sec, settings.count_slide_sec
+
+    def count(rows: DataFrame) -> DataFrame:
+        # Unlike ``F.window``, exploding the starts lets the count reuse the shuffle that dropped the copies.
+        latest, second = F.unix_seconds(bucket_start("event_time", slide)), F.unix_seconds("event_time")
+        starts = rows.withColumn("start", F.explode(F.sequence(latest, second - length + 1, F.lit(-slide))))
+        return starts.groupBy("start", "symbol").agg(F.count("*").alias("event_count"))
+
     symbols = Groups.of(timed(events).select("event_id", "symbol", "event_time"), "symbol", like=events)
-    return symbols.distinct().transform(lambda rows: sliding_counts(rows, settings)).rows()
+    bounds = ["timestamp_seconds(start) AS window_start", f"timestamp_seconds(start + {length}) AS window_end"]
+    return symbols.distinct().transform(count).rows().selectExpr(*bounds, "symbol", "event_count")
 
 
 def count_orders(events: DataFrame, lake: Lake, settings: Settings = DEFAULTS) -> LiveJob:
