@@ -18,6 +18,7 @@ SYMBOLS = ("XQZETA", "xqzeta", "A-SYMBOL-OF-21-LETTERS", "")
 BAD_DATES = ("", "n/a", "2024-02-30", "12/03/2024", "2024-3-4", "2024-03-04 ", "2024")
 BAD_TIMES = (*BAD_DATES, "2024-03-04", "2024-03-04T25:00:00", "2024-03-04T10:00", "2024-03-04T10:00:00 UTC")
 
+_LATER_TYPES = {"FILL": 8, "CANCEL": 10, "MODIFY": 2, "NEW": 1, "fill": 1, "NEW ": 1}
 _SESSIONS = [datetime(2024, 3, day, 23, 59, tzinfo=timezone.utc) for day in (15, 19, 27)]
 _LIVE_START = datetime(2024, 4, 1, 9, 39, 30, tzinfo=timezone.utc)
 
@@ -62,8 +63,8 @@ def _lifecycles(dice: Random, starts: list[datetime], orders: int) -> list[dict]
             "side": dice.choices(("BUY", "SELL", "buy"), (10, 8, 1))[0],
             "price": 10.0 if is_crowded else dice.choice((10.0, 10.0, 10.5, 11.0, 11.5, 12.0, 0.0, None)),
         }
-        last = dice.choices(("FILL", "CANCEL", "MODIFY", "NEW", "fill", "NEW "), (8, 10, 2, 1, 1, 1), k=dice.randrange(4))
-        for kind in ["NEW"] * (dice.random() < 0.93) + last:
+        later = dice.choices(list(_LATER_TYPES), list(_LATER_TYPES.values()), k=dice.randrange(4))
+        for kind in ["NEW"] * (dice.random() < 0.93) + later:
             delay_us = 0 if kind == "NEW" else dice.choice((0, 100, 500, 500.001, 2000, 10_000, 45_000, -250)) * 1000
             time = starts[-1] + timedelta(seconds=dice.randrange(8)) if is_crowded else placed
             events.append(
@@ -78,8 +79,27 @@ def _lifecycles(dice: Random, starts: list[datetime], orders: int) -> list[dict]
     return events
 
 
+def _ladders(dice: Random) -> list[dict]:
+    """Orders at stepped prices, most of which are pulled in time."""
+    return [
+        {
+            "event_id": f"{kind}-{number}",
+            "order_id": f"LAYER{number}",
+            "account_id": ACCOUNTS[number % 6],
+            "symbol": SYMBOLS[0],
+            "event_type": kind,
+            "side": "SELL",
+            "price": dice.choice((13.0, 13.5, 14.0, 14.5, 15.0, None)),
+            "quantity": dice.choice((100, None)),
+            "event_time": _SESSIONS[0] + timedelta(seconds=delay),
+        }
+        for number in range(90)
+        for kind, delay in (("NEW", 0), ("CANCEL", dice.choice((0, 3, 3, 10, 10.000001, -1))))
+    ]
+
+
 def _order_events(dice: Random) -> list[dict]:
-    events = _lifecycles(dice, _SESSIONS, 600)
+    events = _lifecycles(dice, _SESSIONS, 600) + _ladders(dice)
     for event in events:
         time, is_damaged = event["event_time"], dice.random() < 0.03
         elsewhere = time.astimezone(timezone(timedelta(hours=-5, minutes=-30))).isoformat()
@@ -94,7 +114,8 @@ def _order_events(dice: Random) -> list[dict]:
 def _order_stream(dice: Random) -> list[dict]:
     events = _lifecycles(dice, [_LIVE_START + timedelta(minutes=10 * step) for step in range(3)], 300)
     for event in events:
-        event["file_no"] = max((event["event_time"] - _LIVE_START) // timedelta(minutes=10), 0) + dice.choice((1, 1, 1, 3))
+        files_before = max((event["event_time"] - _LIVE_START) // timedelta(minutes=10), 0)
+        event["file_no"] = files_before + dice.choice((1, 1, 1, 3))
         if dice.random() < 0.03:
             event["event_time"] = None
     return events
@@ -127,7 +148,8 @@ def _corrections(dice: Random, events: list[dict]) -> list[dict]:
 def _bar(dice: Random, fetched_at: datetime) -> dict:
     close = dice.choices((round(dice.uniform(10, 11), 2), 14.0, 90.0, 0.0, -1.0, None), (90, 2, 1, 1, 1, 3))[0]
     prices = {name: dice.choice((10.0, 10.5, 11.5, None)) for name in ("open", "high", "low")}
-    return prices | {"close": close, "volume": dice.choices((100, 700, 0, None), (9, 9, 2, 1))[0], "fetched_at": fetched_at}
+    volume = dice.choices((100, 700, 0, None), (9, 9, 2, 1))[0]
+    return prices | {"close": close, "volume": volume, "fetched_at": fetched_at}
 
 
 def _market_bars(dice: Random) -> list[dict]:
@@ -180,7 +202,8 @@ def _attributes(dice: Random) -> dict:
 
 def _securities_master(dice: Random) -> list[dict]:
     starts = [date(2024, 3, day) for day in (1, 16, 19, 27)]
-    return [
+    sound = {"symbol": SYMBOLS[2], "sector": "Banking", "valid_from": starts[0], "is_current": True}
+    return [sound] + [
         _attributes(dice)
         | {
             "symbol": symbol,

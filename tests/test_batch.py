@@ -37,7 +37,8 @@ def built(spark, awkward_folder, tmp_path_factory):
 
 def test_bronze_types_text_and_lets_other_columns_through(spark):
     names = ["symbol", "dt", "open", "high", "low", "close", "volume", "venue"]
-    raw = small_frame(spark, [(" s", "2024-03-04", "1.5", "x", None, "2", "100", "X")], " string,".join(names) + " string")
+    all_text = schemas.ddl(dict.fromkeys(names, "string"))
+    raw = small_frame(spark, [(" s", "2024-03-04", "1.5", "x", None, "2", "100", "X")], all_text)
     landed = to_bronze_market(raw)
     assert_rows(landed.select(*names), [(" s", day(0), 1.5, None, None, 2.0, 100, "X")])
     assert_rows(landed.select(F.col("fetched_at") == F.col(INGESTED_AT)), [(True,)])
@@ -66,7 +67,8 @@ def test_other_formats_read_like_parquet(spark, tmp_path, file_format):
     parquet, other = RawData(spark, str(tmp_path)), RawData(spark, str(tmp_path), file_format)
     other.append("order_events", parquet.as_delivered("order_events").select(*sorted(schemas.ORDER_EVENTS)))
     assert_same(other.order_events(), parquet.order_events())
-    assert_same(to_bronze_orders(other.as_delivered("order_events")).select(*schemas.ORDER_EVENTS), other.order_events())
+    landed = to_bronze_orders(other.as_delivered("order_events"))
+    assert_same(landed.select(*schemas.ORDER_EVENTS), parquet.order_events())
 
 
 def test_downloads_become_raw_bars_and_empty_ones_are_listed(spark, awkward_folder, tmp_path):
@@ -82,7 +84,7 @@ def test_a_run_stores_the_rows_of_every_layer(built, awkward_folder):
         layers_sql.TYPED_BARS: built["bronze_market"].read().select(*schemas.MARKET_BARS),
         layers_sql.TYPED_EVENTS: built["bronze_orders"].read().select(*schemas.ORDER_EVENTS),
         layers_sql.CLEAN_BARS: built["silver_market"].read().drop("fetched_at"),
-        layers_sql.SEQUENCED_EVENTS: built["silver_orders"].read(),
+        layers_sql.SEQUENCED_EVENTS: built["silver_orders"].read().drop("is_placed"),
         layers_sql.SECURITIES_AFTER_LATEST_SNAPSHOT: built["silver_securities"].read(),
         layers_sql.FILLS: built["gold_fills"].read().select(*FILL_COLUMNS),
         layers_sql.SCORED_ALERTS: built["gold_surveillance_alerts"].read(),
@@ -140,9 +142,16 @@ def test_increments_give_the_tables_of_one_full_run(spark, lake, built, awkward_
 
 def test_a_landing_may_refer_to_orders_of_earlier_days_but_not_to_unknown_ones(spark, lake):
     layers.store_orders(lake, frame(spark, [event("old", "NEW", 0)]))
-    OrderLanding(lake, frame(spark, [event("old", "FILL", 9, dt=day(30))])).check()
+    OrderLanding(lake, frame(spark, [event("old", "FILL", 9, dt=day(30))])).merge()
     with pytest.raises(QualityError, match="observed 1"):
-        OrderLanding(lake, frame(spark, [event("unknown", "FILL", 9)])).check()
+        OrderLanding(lake, frame(spark, [event("unknown", "FILL", 9)])).merge()
+    assert_rows(lake["silver_orders"].read().select("order_id", "final_status"), [("old", "FILL")] * 2)
+
+
+def test_a_late_placement_adopts_the_orphans_of_its_order(spark, lake):
+    layers.store_orders(lake, frame(spark, [event("O", "MODIFY", 0)]), REPORT_ONLY)
+    changes = OrderLanding(lake, frame(spark, [event("O", "NEW", 1)])).merge()
+    assert_rows(changes.select("sequence_no", "is_placed", "change_type"), [(1, True, "adopt"), (2, True, "insert")])
 
 
 def test_corrections_outlast_a_redelivery_and_a_rebuild(spark, lake):

@@ -84,8 +84,9 @@ def test_the_warehouse_load_shows_what_does_not_fit(output_of, root):
 
 
 def test_a_stream_resumes_instead_of_counting_again(run, output_of, root, awkward_folder):
+    feed = f"{awkward_folder}/order_stream.parquet"
     for _ in range(2):
-        assert run("stream", "order_counts", "--feed", f"{awkward_folder}/order_stream.parquet", "--lake", root, "--once") == 0
+        assert run("stream", "order_counts", "--feed", feed, "--lake", root, "--once") == 0
     assert_matches_sql(output_of("read", "live_order_counts", "--lake", root), live_sql.LIVE_COUNTS, awkward_folder)
 
 

@@ -7,7 +7,13 @@ from random import Random
 from tests.building import at, event, frame
 from tests.comparing import assert_rows, assert_same
 from tickwarden.operators.alerts import surveillance_alerts, with_order_dates
-from tickwarden.operators.bursts import burst_sessions, detect_rapid_ordering, order_bursts, price_ladders, trailing_bursts
+from tickwarden.operators.bursts import (
+    burst_sessions,
+    detect_rapid_ordering,
+    order_bursts,
+    price_ladders,
+    trailing_bursts,
+)
 from tickwarden.operators.evaluation import precision_recall
 from tickwarden.operators.spoofing import TILE_SIZE, detect_spoofing, with_opposite_fills
 from tickwarden.operators.wash import detect_wash_trades, wash_trades_by_distance

@@ -25,7 +25,8 @@ def test_the_latest_usable_fetch_wins_as_a_whole(spark):
         bar(1, 12.0, volume=None),
         bar(2, 13.0, dt=None),
     ]
-    assert_rows(latest_bars(frame(spark, fetches * 2, MARKET_BARS)).select("dt", "open", "close"), [(day(0), None, 11.0)])
+    latest = latest_bars(frame(spark, fetches * 2, MARKET_BARS))
+    assert_rows(latest.select("dt", "open", "close"), [(day(0), None, 11.0)])
 
 
 def test_a_jump_is_flagged_and_kept(spark):

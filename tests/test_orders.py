@@ -40,7 +40,8 @@ def test_a_summary_weighs_the_priced_fills(spark, either_route):
         event("O", "FILL", 2, price=20.0, quantity=300),
         event("O", "FILL", 3, price=None, quantity=50),
     ]
-    assert_rows(summarize_lifecycles(frame(spark, events * 2)), [("O", "A", "S", at(0), at(3), 4, 0, 450, 17.5, "FILL")])
+    summary = summarize_lifecycles(frame(spark, events * 2))
+    assert_rows(summary, [("O", "A", "S", at(0), at(3), 4, 0, 450, 17.5, "FILL")])
 
 
 def test_each_broken_rule_is_reported_with_its_events(spark, either_route):

@@ -66,6 +66,7 @@ def test_the_stored_dimension_starts_empty_and_takes_each_snapshot_once(spark, l
 
 def test_a_fill_gets_the_latest_version_that_was_valid_on_its_day(spark, either_route):
     versions = frame(spark, [version(1, 9), version(3, 5, sector="Banking")], SECURITIES_MASTER)
-    expected = [(day(0), None), (day(1), "Energy"), (day(3), "Banking"), (day(5), "Energy"), (day(9), None), (None, None)]
+    sectors = {0: None, 1: "Energy", 3: "Banking", 5: "Energy", 9: None}
+    expected = [(day(number), sector) for number, sector in sectors.items()] + [(None, None)]
     fills = frame(spark, [event("O", "FILL", 0, dt=dt) for dt, _ in expected * 2])
     assert_rows(with_security_on_day(fills, versions).select("dt", "sector"), expected * 2)

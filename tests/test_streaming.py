@@ -95,8 +95,8 @@ def test_a_cancel_may_arrive_before_its_placement(spark, lake):
 
 
 def test_old_windows_are_released_and_only_changed_ones_are_written(spark, lake):
-    minutes_by_file = [[0, 1], [30], [31], [2, 25]]
-    feed = [event("O", "NEW", 60 * minute, file_no=file) for file, some in enumerate(minutes_by_file) for minute in some]
+    file_of_minute = {0: 1, 1: 1, 30: 2, 31: 3, 2: 4, 25: 4}
+    feed = [event("O", "NEW", 60 * minute, file_no=file_no) for minute, file_no in file_of_minute.items()]
     replay = Replay(frame(spark, feed, ORDER_STREAM), F.col("file_no"))
     query = replay.play_to(count_orders(replay.stream, lake))
 

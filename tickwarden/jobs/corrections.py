@@ -31,26 +31,29 @@ class CorrectionRun:
 
 
 def apply_corrections(lake: Lake, corrections: DataFrame) -> CorrectionRun | None:
-    """Merge each batch of ``corrections`` as a version of the fills; nothing happens if there are no fills.
-
-    A correction states a fill's values in full, so no batch depends on the one before. All batches therefore share
-    one join against the table.
-    """
+    """Merge ``corrections`` into the lake's fills, or say why there is nothing to correct."""
     table = lake["gold_fills"]
     if not table.exists():
         logger.error("there is no fills table at %s: run the batch job first", table.folder.path)
         return None
-    fills = table.read()
-    if fills.isEmpty():
+    if table.read().isEmpty():
         logger.warning("the fills table at %s is empty: there is nothing to correct", table.folder.path)
         return None
+    return merge_corrections(table, corrections)
+
 
+def merge_corrections(table: Table, corrections: DataFrame) -> CorrectionRun:
+    """Merge each batch of ``corrections`` as a version of the fills.
+
+    A correction states a fill's values in full, so no batch depends on the one before. All batches therefore share
+    one join against the table.
+    """
     # One row per delivery of the feed, each of which becomes an entry in the table's manifest.
     named = corrections.groupBy("batch_no").agg(F.count_distinct("event_id")).collect()
     batches = {batch_no: {"batch_no": batch_no, "events_named": count} for batch_no, count in named}
     before = after = table.versions()[-1].number
     if batches:
-        after = table.merge_batches(fill_changes(fills, corrections, "batch_no"), F.col("batch_no"), batches)
+        after = table.merge_batches(fill_changes(table.read(), corrections, "batch_no"), F.col("batch_no"), batches)
     logger.info("fills went from version %d to version %d", before, after)
     return CorrectionRun(table, before, after)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ def compare_burst_plans(events: DataFrame, settings: Settings = DEFAULTS) -> Dat
     """
     spark = events.sparkSession
     # Measuring the loads first also warms up the cluster, which would otherwise count against the first variant.
-    loads = run_together(spark, *[lambda spread=spread: _load(events, settings, spread) for spread in _VARIANTS.values()])
+    loads = run_together(spark, *[partial(_load, events, settings, spread) for spread in _VARIANTS.values()])
     report = []
     for (variant, spread), load in zip(_VARIANTS.items(), loads, strict=True):
         started = time.perf_counter()

@@ -11,9 +11,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwarden.functions.events import NEW, is_type
-from tickwarden.jobs.layers import land_market, land_orders, store_market
-from tickwarden.operators import quality
+from tickwarden.jobs.layers import land_market, land_orders, placement_gate, store_market
 from tickwarden.operators.alerts import refreshed_alerts, span_sec
 from tickwarden.operators.analytics import refreshed_analytics
 from tickwarden.operators.fills import build_fills
@@ -37,7 +35,6 @@ def run_increment(raw: RawData, lake: Lake, settings: Settings = DEFAULTS) -> No
 
     def orders() -> None:
         landing = OrderLanding(lake, land_orders(lake, raw.as_delivered("order_events"), settings), settings)
-        landing.check()
         landing.merge()
         run_together(lake.spark, landing.add_fills, landing.refresh_alerts)
 
@@ -59,15 +56,10 @@ class OrderLanding:
     events: DataFrame
     settings: Settings = DEFAULTS
 
-    def check(self) -> None:
-        """Gate on new events whose order was placed neither in this landing nor in an earlier one."""
-        placed = events_of_orders(self._silver.read().where(self._on_days_of_orders & is_type(NEW)), self.events)
-        quality.enforce(quality.has_new_parent(stack(self.events, placed), "silver_orders"), self.settings)
-
     def merge(self) -> DataFrame:
-        """Merge the events into the silver orders, and return the rows inserted or updated."""
+        """Merge the events into the silver orders, past the same gate as in a full run, and return the changed rows."""
         changes = resequenced(self._silver.read().where(self._on_days_of_orders), self.events)
-        return self._silver.written_by(self._silver.merge(changes))
+        return self._silver.written_by(self._silver.merge(changes, placement_gate(self.settings)))
 
     def add_fills(self) -> DataFrame:
         """Add the new fills, and return them. A fill that is delivered again keeps its corrections."""

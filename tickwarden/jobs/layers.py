@@ -1,6 +1,7 @@
 """The steps that store the bronze, silver and gold tables. Each returns what it wrote, as read back afterwards.
 
 Bronze keeps every landing. Silver and gold are rebuilt, each as a new version, so any step can be repeated safely.
+Gates look at the written rows before these become a version.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from tickwarden.session import small_frame
 from tickwarden.settings import DEFAULTS, Settings
 from tickwarden.sources import schemas
 from tickwarden.sources.lake import Lake
-from tickwarden.sources.tables import Table
+from tickwarden.sources.tables import Audit, Table
 
 logger = logging.getLogger(__name__)
 
@@ -44,9 +45,16 @@ def store_market(lake: Lake, bars: DataFrame, settings: Settings = DEFAULTS) ->
 
 
 def store_orders(lake: Lake, events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Replace the silver orders, once the gate on events without a placement has had its say."""
-    quality.enforce(quality.has_new_parent(events, "silver_orders"), settings)
-    return _replace(lake["silver_orders"], sequence_events(events.select(*schemas.ORDER_EVENTS)))
+    """Replace the silver orders, unless the gate on events without a placement stops the job."""
+    sequenced = sequence_events(events.select(*schemas.ORDER_EVENTS))
+    return _replace(lake["silver_orders"], sequenced, placement_gate(settings))
+
+
+def placement_gate(settings: Settings) -> Audit:
+    """Count the written silver events whose order has no NEW. Sequencing has marked them, so this takes no shuffle."""
+    return lambda written: quality.enforce(
+        quality.none_of(written.where("NOT is_placed"), "has_new_parent", "silver_orders"), settings
+    )
 
 
 def store_securities(lake: Lake, snapshots: DataFrame, history: DataFrame | None = None) -> DataFrame:
@@ -87,12 +95,12 @@ def store_alerts(lake: Lake, events: DataFrame, settings: Settings = DEFAULTS) -
 
 
 def _land(lake: Lake, name: str, rows: DataFrame, settings: Settings) -> DataFrame:
-    quality.enforce(quality.non_empty(rows, name), settings)
-    version = lake[name].append(rows)
+    version = lake[name].append(rows, lambda written: quality.enforce(quality.non_empty(written, name), settings))
     logger.info("%s: landed version %d", name, version)
     return lake[name].written_by(version)
 
 
-def _replace(table: Table, rows: DataFrame, **notes: object) -> DataFrame:
-    logger.info("%s: stored version %d", table.folder.path, table.replace(rows, **notes))
+def _replace(table: Table, rows: DataFrame, audit: Audit | None = None, **notes: object) -> DataFrame:
+    version = table.replace(rows, audit, **notes)
+    logger.info("%s: stored version %d", table.folder.path, version)
     return table.read()

@@ -57,10 +57,10 @@ def order_signals(events: DataFrame) -> DataFrame:
         is_type(FILL).alias("is_filled"),
         F.col("parent_order_id").isNotNull().alias("is_chained"),
     )
-    yes = F.lit(True)
+    yes, small_bursts = F.lit(True), Settings(rapid_count=_BURST_STEPS[0] - 1)
     surroundings = run_together(
         events.sparkSession,
-        lambda: detect_rapid_ordering(events, Settings(rapid_count=_BURST_STEPS[0] - 1)).select("order_id", "order_count"),
+        lambda: detect_rapid_ordering(events, small_bursts).select("order_id", "order_count"),
         lambda: detect_wash_trades(events).select("order_id", yes.alias("is_washed")),
         lambda: contested_parts(events, DEFAULTS, "order_id").select("order_id", yes.alias("is_matched")),
     )
@@ -94,7 +94,7 @@ def fit(orders: DataFrame, labels: DataFrame) -> Weights:
 
 
 def score(orders: DataFrame, weights: Weights) -> DataFrame:
-    """Each order's ``abuse_score``, from 0 to 1. It is a plain column expression, so scoring stays in generated code."""
+    """Each order's ``abuse_score``, from 0 to 1. As a column expression, scoring stays in generated code."""
     terms = (weight * F.col("signals")[index] for index, weight in enumerate(weights.per_signal))
     log_odds = sum(terms, F.lit(weights.intercept))
     return orders.select("order_id", (1 / (1 + F.exp(-log_odds))).alias("abuse_score"))

@@ -43,8 +43,8 @@ def peer_groups(events: DataFrame, groups: int = 3, starts: int = 8) -> DataFram
         return styles.withColumn("peer_group", F.lit(0))
     standardized = F.array(*[_standard(name, moments[name]) for name in STYLE])
     points = styles.withColumn("features", array_to_vector(standardized))
-    attempts = [KMeans(k=groups, seed=seed, maxIter=100, tol=0.01, predictionCol="peer_group") for seed in range(starts)]
-    models = run_together(events.sparkSession, *[partial(attempt.fit, points) for attempt in attempts])
+    learner = partial(KMeans, k=groups, maxIter=100, tol=0.01, predictionCol="peer_group")
+    models = run_together(events.sparkSession, *[partial(learner(seed=seed).fit, points) for seed in range(starts)])
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
 
 

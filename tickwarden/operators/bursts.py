@@ -26,7 +26,7 @@ def book_traffic(events: DataFrame) -> DataFrame:
 
 
 def bucketed_traffic(events: DataFrame, seconds: int, *columns: str, spread: bool = True) -> Groups:
-    """Placements and cancels by account, symbol and time bucket. ``spread`` is turned off only to measure its effect."""
+    """Placements and cancels by account, symbol and time bucket. ``spread`` is off only to measure its effect."""
     bucket = bucket_start("event_time", seconds).alias("bucket_start")
     traffic = book_traffic(events)
     rows = timed(traffic).select("event_id", *columns, *TRADER, bucket)
@@ -115,13 +115,12 @@ def _layers(events: DataFrame, settings: Settings) -> DataFrame:
     relevant = events.where((is_type(NEW) & F.col("price").isNotNull()) | is_type(CANCEL, FILL))
     placement = F.when(is_type(NEW), F.struct(*TRADER, "side", "price", "quantity")).alias("placement")
     rows = timed(relevant).select("event_id", "order_id", "event_type", "event_time", placement)
-    pulled = Groups.of(rows, "order_id", like=events).having(
-        F.col("is_cancelled") & ~F.col("is_filled"), is_cancelled=F.max(is_type(CANCEL)), is_filled=F.max(is_type(FILL))
-    )
+    outcomes = {"is_cancelled": F.max(is_type(CANCEL)), "is_filled": F.max(is_type(FILL))}
+    pulled = Groups.of(rows, "order_id", like=relevant).having(F.expr("is_cancelled AND NOT is_filled"), **outcomes)
     reach_us = settings.ladder_cancel_sec * MICROS_PER_SECOND
-    counted = sum_nearby(pulled, is_type(NEW), 0, reach_us, cancels=F.when(is_type(CANCEL), 1))
+    counted = sum_nearby(pulled.distinct(), is_type(NEW), 0, reach_us, cancels=F.when(is_type(CANCEL), 1))
     return counted.rows().where(F.col("cancels") > 0).select("event_time", "placement.*")
 
 
 def _crowded(traffic: Groups, more_than: int) -> DataFrame:
-    return traffic.having(F.col("order_count") > more_than, order_count=F.count("*")).rows()
+    return traffic.larger_than(more_than, "order_count").rows()

@@ -67,12 +67,12 @@ def fills_vs_prevailing_bar(events: DataFrame, intraday: DataFrame, settings: Se
 
 def net_positions(fills: DataFrame) -> DataFrame:
     """Daily bought and sold quantity and the running position. The window holds one row per day."""
-    quantity = F.col("quantity")
+    bought, sold = (total(F.when(on_side(side), F.col("quantity"))) for side in (BUY, SELL))
     daily = (
         fills.where("NOT is_busted AND quantity IS NOT NULL AND dt IS NOT NULL")
         .where(F.col("side").isin(BUY, SELL))
         .groupBy("account_id", "symbol", "dt")
-        .agg(total(F.when(on_side(BUY), quantity)).alias("bought"), total(F.when(on_side(SELL), quantity)).alias("sold"))
+        .agg(bought.alias("bought"), sold.alias("sold"))
     )
     to_date = Window.partitionBy("account_id", "symbol").orderBy("dt").rowsBetween(Window.unboundedPreceding, 0)
     return daily.withColumn("net_position", F.sum(F.col("bought") - F.col("sold")).over(to_date))

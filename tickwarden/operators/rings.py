@@ -42,7 +42,7 @@ def contested_parts(events: DataFrame, settings: Settings, *columns: str) -> Dat
         .select(*columns, "account_id", on_side(BUY).alias("buys"), *_TRADE)
     )
     contested = _facing(Groups.of(timed(parts, "bucket_start"), *_TRADE, like=parts))
-    return contested.select(*parts.columns, F.col("members").alias("trade_size"))
+    return contested.unique(["account_id", "buys", *columns]).totals(trade_size=F.count("*")).rows()
 
 
 def _repeated_parts(parts: DataFrame) -> DataFrame:
@@ -73,7 +73,8 @@ def _links_of_busy_trades(parts: DataFrame) -> DataFrame:
     Among those that keep their side in the second trade, or among those that change it, every buyer is linked to
     every seller. Tying each of them to the least one connects the same accounts with far fewer links.
     """
-    second = parts.select("account_id", F.struct(*_TRADE, "trade_size").alias("second"), F.col("buys").alias("buys_too"))
+    trade = F.struct(*_TRADE, "trade_size")
+    second = parts.select("account_id", trade.alias("second"), F.col("buys").alias("buys_too"))
     shared = (
         parts.where("trade_size >= account_size")
         .join(second, "account_id")
@@ -81,16 +82,15 @@ def _links_of_busy_trades(parts: DataFrame) -> DataFrame:
         .select(*_TRADE, "second", F.expr("buys = buys_too AS keeps_side"), "account_id", "buys")
     )
     facing = _facing(Groups.of(shared, *_TRADE, "second", "keeps_side"))
-    return facing.select("account_id", F.col("least").alias("partner"))
+    return facing.totals(partner=F.min("account_id")).rows().select("account_id", "partner")
 
 
-def _facing(groups: Groups) -> DataFrame:
-    """The distinct rows of the groups in which different accounts take both sides."""
+def _facing(groups: Groups) -> Groups:
+    """The groups in which different accounts take both sides."""
     return groups.having(
         F.expr("any_buys AND NOT all_buy AND least < greatest"),
         any_buys=F.max("buys"),
         all_buy=F.min("buys"),
         least=F.min("account_id"),
         greatest=F.max("account_id"),
-        members=F.count("*"),
-    ).rows()
+    )

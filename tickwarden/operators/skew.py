@@ -83,7 +83,8 @@ class Groups:
 
         def hot(rows: DataFrame) -> DataFrame:
             # Spark applies this limit in every task before the shuffle, so a flood of copies never meets in one.
-            return _where(rows, F.row_number().over(Window.partitionBy(*order, *self.keys).orderBy(*prefer or order)) == 1)
+            tied = Window.partitionBy(*order, *self.keys).orderBy(*prefer or order)
+            return _where(rows, F.row_number().over(tied) == 1)
 
         return self._route(ordinary, hot)
 
@@ -92,17 +93,21 @@ class Groups:
         return self._route(lambda rows: self._windowed(rows, aggregates), lambda rows: self._joined(rows, aggregates))
 
     def having(self, condition: Column, **aggregates: Column) -> Groups:
-        """Keep the distinct rows of the groups whose ``aggregates`` meet ``condition``, with the aggregates added.
+        """Keep the groups whose ``aggregates`` meet ``condition``."""
+        return self.totals(**aggregates).transform(lambda rows: rows.where(condition).drop(*aggregates))
 
-        Ordinary groups are tested with their copies first, so that only the few that pass need to be made
-        distinct. Copies must therefore never make a group fail.
+    def larger_than(self, count: int, size: str) -> Groups:
+        """Keep the distinct rows of the groups that have more than ``count`` of them, with their number in ``size``.
+
+        Ordinary groups are counted with their copies first, so that only the few that pass are made distinct.
         """
+        counted, is_large = {size: F.count("*")}, F.col(size) > count
 
         def ordinary(rows: DataFrame) -> DataFrame:
-            candidates = self._windowed(rows, aggregates).where(condition).select(*rows.columns)
-            return self._windowed(candidates.distinct(), aggregates).where(condition)
+            candidates = self._windowed(rows, counted).where(is_large).drop(size)
+            return self._windowed(candidates.distinct(), counted).where(is_large)
 
-        return self._route(ordinary, lambda rows: self._joined(rows.distinct(), aggregates).where(condition))
+        return self._route(ordinary, lambda rows: self._joined(rows.distinct(), counted).where(is_large))
 
     def lookup(self, table: DataFrame, how: str = "left") -> Groups:
         """Join to ``table``, which has at most one row per group. ``how`` is any left or inner join."""

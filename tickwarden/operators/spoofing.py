@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwarden.functions.clock import MICROS_PER_SECOND, millis_between
+from tickwarden.functions.clock import MICROS_PER_SECOND, bucket_start, millis_between
 from tickwarden.functions.events import BUY, CANCEL, FILL, NEW, SELL, is_type, opposite_side
 from tickwarden.functions.risk import SPOOFING
 from tickwarden.operators.merging import stack
@@ -13,6 +13,7 @@ from tickwarden.operators.scans import overall, so_far
 from tickwarden.operators.skew import Groups
 from tickwarden.operators.timelines import sum_nearby, timed
 from tickwarden.settings import DEFAULTS, Settings
+from tickwarden.sources.scratch import materialize
 
 # An order's placements and cancels are matched in tiles of at most this many of each.
 TILE_SIZE = 256
@@ -38,16 +39,15 @@ def detect_spoofing(events: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     it. The work therefore follows the number of alerts and not the number of possible pairs.
     """
     deadline = F.unix_micros("event_time") + F.when(is_type(NEW), settings.spoof_cancel_us).otherwise(0)
-    marked = timed(events.where(may_spoof(settings))).select(
-        *_SUSPECT, "event_time", is_type(NEW).alias("is_new"), deadline.alias("at")
-    )
+    relevant = events.where(may_spoof(settings))
+    marked = timed(relevant).select(*_SUSPECT, "event_time", is_type(NEW).alias("is_new"), deadline.alias("at"))
     in_order, placed = ("at", "is_new", "event_id"), F.col("is_new").cast("int")
     counts = {
         "cancels": so_far(F.sum, 1 - placed),
         "placements": so_far(F.sum, placed),
         "all_placements": overall(F.sum, placed),
     }
-    timelines = Groups.of(marked, "order_id", like=events).unique(in_order).running(in_order, counts)
+    timelines = Groups.of(marked, "order_id", like=relevant).unique(in_order).running(in_order, counts)
     return (
         timelines.transform(_candidate_pairs)
         .rows()
@@ -70,8 +70,8 @@ def suspects(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         quick = rows.where(is_type(NEW) & (latency_ms <= settings.spoof_cancel_ms))
         return quick.select(*_TRADE, latency_ms.alias("latency_ms")).distinct()
 
-    relevant = timed(events.where(may_spoof(settings))).select(*_TRADE, "event_type")
-    orders = Groups.of(relevant, "order_id", like=events)
+    relevant = events.where(may_spoof(settings))
+    orders = Groups.of(timed(relevant).select(*_TRADE, "event_type"), "order_id", like=relevant)
     first_cancel = F.min(F.when(is_type(CANCEL), F.col("event_time")))
     return orders.totals(first_cancel=first_cancel).transform(cancelled_in_time).rows()
 
@@ -79,20 +79,33 @@ def suspects(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 def with_opposite_fills(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The suspects whose account really traded the symbol on the other side just after, through other orders.
 
-    Fills are summed over the time after each suspect twice: all of them, and those of its own order to take off.
+    Time is cut into spans as long as a suspect's reach, and only fills in a suspect's span or the next are looked at.
+    They are summed twice: all of them, and those of the suspect's own order to take off.
     """
-    fills = timed(events.where(is_type(FILL) & F.col("side").isin(BUY, SELL))).select(*_TRADE)
-    turned = suspects(events, settings).withColumn("side", opposite_side()).where(F.col("side").isNotNull())
+    reach_sec = settings.opposite_fill_sec
+    span = F.unix_seconds(bucket_start("event_time", reach_sec))
+    turned = materialize(suspects(events, settings)).withColumn("side", opposite_side())
+    both = stack(
+        turned.withColumn("span", F.explode(F.array(span, span + reach_sec))),
+        events.where(is_type(FILL)).select(*_TRADE, span.alias("span")),
+    ).where(F.col("side").isin(BUY, SELL))
     is_suspect = F.col("latency_ms").isNotNull()
-    traders = Groups.of(stack(turned, fills), "account_id", "symbol", like=events)
-    suspected = traders.having(F.col("is_suspected"), is_suspected=F.max(is_suspect))
+    spans = Groups.of(timed(both), "account_id", "symbol", "side", "span", like=both)
+    suspected = spans.having(F.col("is_suspected"), is_suspected=F.max(is_suspect)).distinct()
 
     one, quantity = F.when(~is_suspect, 1), F.when(~is_suspect, F.col("quantity"))
-    reach_us = settings.opposite_fill_sec * MICROS_PER_SECOND
-    with_all = sum_nearby(suspected, F.lit(True), 0, reach_us, ["side"], fills=one, shares=quantity)
-    with_own = sum_nearby(with_all, is_suspect, 0, reach_us, ["side", "order_id"], own_fills=one, own_shares=quantity)
-    others = ["fills - own_fills AS opposite_fills", "shares - own_shares AS opposite_quantity"]
-    return with_own.rows().selectExpr(*_SUSPECT, "latency_ms", *others).where("opposite_fills > 0")
+    reach_us = reach_sec * MICROS_PER_SECOND
+    with_all = sum_nearby(suspected, F.lit(True), 0, reach_us, fills=one, shares=quantity)
+    with_own = sum_nearby(with_all, is_suspect, 0, reach_us, ["order_id"], own_fills=one, own_shares=quantity)
+    return (
+        with_own.rows()
+        .groupBy(*_SUSPECT, "latency_ms")
+        .agg(
+            F.sum(F.col("fills") - F.col("own_fills")).alias("opposite_fills"),
+            F.sum(F.col("shares") - F.col("own_shares")).alias("opposite_quantity"),
+        )
+        .where("opposite_fills > 0")
+    )
 
 
 def _candidate_pairs(timelines: DataFrame) -> DataFrame:

@@ -24,27 +24,25 @@ def fill_legs(events: DataFrame, settings: Settings, *columns: str) -> DataFrame
     return _priced_fills(events).select(*columns, "order_id", "side", *PRICE_LEVEL, bucket.alias("bucket_start"))
 
 
-def washed_legs(legs: DataFrame) -> DataFrame:
-    """The distinct legs of the groups that hold both a buy and a sell."""
-    return two_sided(Groups.of(timed(legs, "bucket_start"), *WASH_GROUP, like=legs)).rows()
+def washed_legs(legs: DataFrame) -> Groups:
+    """The groups of legs that hold both a buy and a sell. Copies stay."""
+    return _two_sided(Groups.of(timed(legs, "bucket_start"), *WASH_GROUP, like=legs))
 
 
 def detect_wash_trades(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One alert per order that has a fill at a price where its account took both sides within one time bucket."""
-    orders = washed_legs(fill_legs(events, settings)).select("order_id", "account_id", "symbol").distinct()
+    orders = washed_legs(fill_legs(events, settings)).rows().select("order_id", "account_id", "symbol").distinct()
     return orders.withColumn("pattern", F.lit(WASH_TRADE))
 
 
 def recheck_after_busts(events: DataFrame, corrections: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The orders flagged on all fills, and whether each is ``still_flagged`` when busted fills are left out."""
-    legs = fill_legs(events, settings, "event_id")
     busts = last_corrections(corrections.select("event_id", *RANK, "is_busted")).where("is_busted")
-    marked = washed_legs(legs).join(busts, "event_id", "left")
     stands = F.col("is_busted").isNull()
-    both_stand = {"bought": F.max(stands & on_side(BUY)), "sold": F.max(stands & on_side(SELL))}
     return (
-        Groups.of(marked, *WASH_GROUP, like=legs)
-        .totals(**both_stand)
+        washed_legs(fill_legs(events, settings, "event_id"))
+        .transform(lambda legs: legs.distinct().join(busts, "event_id", "left"))
+        .totals(bought=F.max(stands & on_side(BUY)), sold=F.max(stands & on_side(SELL)))
         .rows()
         .groupBy("order_id", "account_id", "symbol")
         .agg(F.max(stands & F.col("bought") & F.col("sold")).alias("still_flagged"))
@@ -58,7 +56,7 @@ def wash_trades_by_distance(events: DataFrame, settings: Settings = DEFAULTS) ->
     """
     fills = _priced_fills(events).where(F.col("side").isin(BUY, SELL))
     rows = timed(fills).select("event_id", "order_id", *PRICE_LEVEL, "side", "event_time")
-    levels = two_sided(Groups.of(rows, *PRICE_LEVEL, like=fills))
+    levels = _two_sided(Groups.of(rows, *PRICE_LEVEL, like=fills)).unique(EVENT_ORDER)
 
     reach_us = settings.wash_window_sec * MICROS_PER_SECOND
     counted = sum_nearby(
@@ -90,10 +88,8 @@ def wash_trades_by_distance(events: DataFrame, settings: Settings = DEFAULTS) ->
     )
 
 
-def two_sided(fills: Groups) -> Groups:
-    """The distinct rows of the groups that hold both a buy and a sell."""
-    kept = fills.having(F.col("bought") & F.col("sold"), bought=F.max(on_side(BUY)), sold=F.max(on_side(SELL)))
-    return kept.transform(lambda rows: rows.drop("bought", "sold"))
+def _two_sided(fills: Groups) -> Groups:
+    return fills.having(F.col("bought") & F.col("sold"), bought=F.max(on_side(BUY)), sold=F.max(on_side(SELL)))
 
 
 def _priced_fills(events: DataFrame) -> DataFrame:

@@ -40,7 +40,9 @@ FROM (
 )
 """
 
-ORPHAN_EVENTS = f"{_WITH_ORPHANS} SELECT event_id, order_id, account_id, symbol, event_type, event_time, dt FROM orphans"
+ORPHAN_EVENTS = f"""{_WITH_ORPHANS}
+SELECT event_id, order_id, account_id, symbol, event_type, event_time, dt FROM orphans
+"""
 
 LIFECYCLE_VIOLATIONS = f"""{_WITH_ORPHANS},
 earliest AS (SELECT order_id, event_type AS kind, min(event_time) AS since FROM timed GROUP BY ALL),

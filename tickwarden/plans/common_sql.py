@@ -94,7 +94,9 @@ cancellations AS (
     FROM timed placed JOIN timed pulled USING (order_id)
     WHERE placed.event_type = 'NEW' AND pulled.event_type = 'CANCEL'
 ),
-fills AS (SELECT * EXCLUDE (event_type, parent_order_id), false AS is_busted FROM distinct_events WHERE event_type = 'FILL'),
+fills AS (
+    SELECT * EXCLUDE (event_type, parent_order_id), false AS is_busted FROM distinct_events WHERE event_type = 'FILL'
+),
 spoofed AS (
     SELECT order_id, account_id, symbol, latency_ms, 'spoofing' AS pattern
     FROM cancellations WHERE quantity >= 2000 AND latency_ms <= 500
@@ -133,7 +135,8 @@ clean_bars AS {latest_fetches("typed_bars")},
 clean_intraday AS {latest_fetches("intraday_bars", "bar_time")},
 measures AS {measured("clean_bars")},
 moves AS (
-    SELECT *, coalesce(abs(daily_return) > 3 * stddev_samp(daily_return) OVER (PARTITION BY symbol), false) AS is_outlier
+    SELECT *,
+        coalesce(abs(daily_return) > 3 * stddev_samp(daily_return) OVER (PARTITION BY symbol), false) AS is_outlier
     FROM (SELECT *, (close - prev_close) / nullif(prev_close, 0) AS daily_return FROM measures)
 ),
 current_securities AS (

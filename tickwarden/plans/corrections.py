@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwarden.jobs.corrections import apply_corrections, version_history
+from tickwarden.jobs.corrections import apply_corrections, merge_corrections, version_history
 from tickwarden.jobs.layers import store_fills
 from tickwarden.operators.fills import FILL_COLUMNS, audit_trail, build_fills
 from tickwarden.operators.wash import recheck_after_busts
@@ -14,7 +14,10 @@ from tickwarden.sources.tables import VERSION, Table
 
 def apply_trade_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """All fills after every batch of corrections was merged as a version."""
-    return store_corrected_fills(RawData(spark, folder), Lake.temporary(spark)).read().select(*FILL_COLUMNS)
+    raw, lake = RawData(spark, folder), Lake.temporary(spark)
+    store_fills(lake, raw.order_events())
+    apply_corrections(lake, raw.trade_corrections())
+    return lake["gold_fills"].read().select(*FILL_COLUMNS)
 
 
 def fills_as_of_version(spark: SparkSession, folder: str, version: int = 3) -> DataFrame:
@@ -51,5 +54,4 @@ def wash_alerts_after_busts(spark: SparkSession, folder: str) -> DataFrame:
 def store_corrected_fills(raw: RawData, lake: Lake) -> Table:
     """Store the fills, and every batch of corrections as a version of them."""
     store_fills(lake, raw.order_events())
-    apply_corrections(lake, raw.trade_corrections())
-    return lake["gold_fills"]
+    return merge_corrections(lake["gold_fills"], raw.trade_corrections()).table

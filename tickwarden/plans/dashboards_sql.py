@@ -62,7 +62,10 @@ SELECT order_id, arg_min(account_id, sequence_no) AS account_id, arg_min(symbol,
     count(*) FILTER (event_type = 'MODIFY') AS modify_count,
     coalesce(sum(quantity) FILTER (event_type = 'FILL'), 0)::BIGINT AS filled_quantity,
     sum(price * quantity) FILTER (is_valued) / sum(quantity) FILTER (is_valued) AS avg_fill_price, final_status
-FROM (SELECT *, event_type = 'FILL' AND price IS NOT NULL AND quantity > 0 AS is_valued FROM {sequenced("distinct_events")})
+FROM (
+    SELECT *, event_type = 'FILL' AND price IS NOT NULL AND quantity > 0 AS is_valued
+    FROM {sequenced("distinct_events")}
+)
 GROUP BY order_id, final_status
 """
 

@@ -67,7 +67,8 @@ def silver_market(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Each order event once, numbered within its order and with the order's outcome."""
-    return layers.store_orders(Lake.temporary(spark), RawData(spark, folder).order_events(), REPORT_ONLY)
+    stored = layers.store_orders(Lake.temporary(spark), RawData(spark, folder).order_events(), REPORT_ONLY)
+    return stored.drop("is_placed")
 
 
 def silver_securities(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,11 +102,11 @@ def gold_surveillance_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_silver_orders(spark: SparkSession, folder: str, second_from: date = date(2024, 3, 18)) -> DataFrame:
-    """Store the events booked before ``second_from``, merge all others into them, and show what that changed."""
+    """Store the events booked before ``second_from``, merge all others into them, and show what that renumbered."""
     first, second = _two_landings(RawData(spark, folder), second_from)
     lake = Lake.temporary(spark)
     lake["silver_orders"].replace(sequence_events(first))
-    changes = OrderLanding(lake, second).merge()
+    changes = OrderLanding(lake, second, REPORT_ONLY).merge().where(F.col("change_type").isin("insert", "update"))
     return changes.select("event_id", "order_id", "sequence_no", "final_status", "change_type")
 
 

@@ -45,7 +45,7 @@ def warehouse_upsert(
     first_load: datetime = datetime(2024, 3, 1, tzinfo=timezone.utc),
     reload_from: date = date(2024, 2, 15),
 ) -> DataFrame:
-    """The warehouse after a full load of what was fetched by ``first_load`` and a load of the days since ``reload_from``."""
+    """The warehouse after loading all that was fetched by ``first_load``, and then the days since ``reload_from``."""
     bars, lake = RawData(spark, folder).market_bars(), Lake.temporary(spark)
     load_warehouse(lake, rolling_analytics(latest_bars(bars.where(F.col("fetched_at") < instant(first_load)))))
     load_warehouse(lake, rolling_analytics(latest_bars(bars)).where(F.col("dt") >= reload_from))

@@ -2,6 +2,8 @@
 
 from tickwarden.plans.common_sql import WITH_COMMON, latest_fetches, measured
 
+_FIRST_FETCHES = "(FROM typed_bars WHERE fetched_at < '2024-03-01 00:00:00Z')"
+
 SERVED_TABLE_SIZES = f"""{WITH_COMMON}
 SELECT 'fills' AS table_name, count(*) AS row_count, count(DISTINCT symbol) AS symbol_count,
     count(*) FILTER (is_busted) AS busted_count
@@ -14,7 +16,7 @@ UNION ALL SELECT 'orders', count(*), count(DISTINCT symbol), NULL FROM distinct_
 WAREHOUSE_AFTER_TWO_LOADS = f"""{WITH_COMMON}
 SELECT dt, symbol, close, volume, vwap, volatility
 FROM (
-    SELECT *, 1 AS load_no FROM {measured(latest_fetches("(FROM typed_bars WHERE fetched_at < '2024-03-01 00:00:00Z')"))}
+    SELECT *, 1 AS load_no FROM {measured(latest_fetches(_FIRST_FETCHES))}
     UNION ALL
     SELECT *, 2 FROM measures WHERE dt >= '2024-02-15'
 )

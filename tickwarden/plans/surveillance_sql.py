@@ -109,7 +109,8 @@ DETECTION_QUALITY = WITH_COMMON + _quality(
 )
 
 SPOOFING_QUALITY_GRID = WITH_COMMON + _quality(
-    "(SELECT cancel_ms, unnest([1000, 2000, 5000]) AS min_quantity FROM unnest([100, 250, 500, 1000, 2000]) t(cancel_ms))",
+    """(SELECT cancel_ms, unnest([1000, 2000, 5000]) AS min_quantity
+    FROM unnest([100, 250, 500, 1000, 2000]) t(cancel_ms))""",
     "SELECT order_id FROM cancellations WHERE quantity >= min_quantity AND latency_ms <= cancel_ms",
     "SELECT order_id FROM order_labels WHERE pattern = 'spoofing'",
 )

@@ -11,6 +11,7 @@ _POSITIVE = (
     "volatility_window",
     "bar_length_sec",
     "spoof_cancel_ms",
+    "opposite_fill_sec",
     "wash_window_sec",
     "rapid_window_sec",
     "rapid_count",

@@ -58,7 +58,9 @@ class RawData:
 
     def read_or_empty(self, table: str) -> DataFrame:
         """Like ``read``, for a table that a delivery may leave out."""
-        return self.read(table) if self.has(table) else small_frame(self.spark, [], schemas.ddl(schemas.RAW_TABLES[table]))
+        if self.has(table):
+            return self.read(table)
+        return small_frame(self.spark, [], schemas.ddl(schemas.RAW_TABLES[table]))
 
     def order_events(self) -> DataFrame:
         return self.read("order_events")

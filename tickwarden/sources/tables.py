@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -39,6 +39,9 @@ VERSION = "_version"
 # With fewer shuffle partitions than this, several days would often hash to one and load the writing tasks unevenly.
 _LEAST_SPREAD = 200
 
+# A check of freshly written rows. If it raises an error, they never become a version.
+Audit = Callable[[DataFrame], object]
+
 
 class MissingTable(LookupError):
     """The table, or the version asked for, is not stored."""
@@ -152,23 +155,25 @@ class Table:
         if not self.exists():
             self._add(Manifest(), Version(0, CREATE, None, _widen(schema)))
 
-    def replace(self, rows: DataFrame, **notes: object) -> int:
+    def replace(self, rows: DataFrame, audit: Audit | None = None, **notes: object) -> int:
         """Make ``rows`` the table's contents. They may be derived from the table itself."""
         manifest = self._manifest()
-        return self._add(manifest, self._write(WRITE, rows, manifest.next_number, notes))
+        return self._add(manifest, self._write(WRITE, rows, manifest.next_number, notes, audit))
 
-    def append(self, rows: DataFrame, **notes: object) -> int:
+    def append(self, rows: DataFrame, audit: Audit | None = None, **notes: object) -> int:
         """Add ``rows``. Columns that only some appends bring are null in the others."""
         manifest = self._manifest()
         schema = _widen(_schema_of(manifest.writes), rows.schema)
-        return self._add(manifest, replace(self._write(APPEND, rows, manifest.next_number, notes), schema=schema))
+        added = self._write(APPEND, rows, manifest.next_number, notes, audit)
+        return self._add(manifest, replace(added, schema=schema))
 
-    def merge(self, rows: DataFrame, **notes: object) -> int:
+    def merge(self, rows: DataFrame, audit: Audit | None = None, **notes: object) -> int:
         """Replace the stored rows that share a key with ``rows`` and add the rest. No key may come twice."""
         manifest = self._manifest()
         if not any(write.folder for write in manifest.writes):
-            return self.replace(rows, **notes)
-        return self._add(manifest, self._write(MERGE, self._as_changes(rows, manifest), manifest.next_number, notes))
+            return self.replace(rows, audit, **notes)
+        changes = self._as_changes(rows, manifest)
+        return self._add(manifest, self._write(MERGE, changes, manifest.next_number, notes, audit))
 
     def merge_batches(self, rows: DataFrame, batch: Column, batches: Mapping[int, dict]) -> int:
         """Merge each batch as a version of its own, in ascending order, with a single Spark write.
@@ -290,13 +295,16 @@ class Table:
             return []
         return self._partitions_of(self.spark.read.schema(schema).parquet(self.folder / folder))
 
-    def _write(self, operation: str, rows: DataFrame, number: int, notes: dict) -> Version:
+    def _write(self, operation: str, rows: DataFrame, number: int, notes: dict, audit: Audit | None = None) -> Version:
         is_merge = operation == MERGE
         folder = f"{_new_write(CHANGES if is_merge else ROWS)}/{VERSION}={number}"
         self._save(rows, folder, () if is_merge else self.layout.partition_by)
         self._own_folders.add(folder)
         touched = self._touched_by(folder, rows.schema) if is_merge else []
-        return Version(number, operation, folder, _widen(rows.schema), notes, touched)
+        version = Version(number, operation, folder, _widen(rows.schema), notes, touched)
+        if audit:
+            audit(self._scan(version.area, [version]).drop(VERSION))
+        return version
 
     def _save(self, rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
         """Rebalancing splits a crowded partition value over many tasks and packs sparse ones into few files."""

@@ -56,8 +56,9 @@ def burst_alerts(events: DataFrame, lake: Lake, settings: Settings = DEFAULTS) -
         .agg(F.count("*").alias("order_count"))
         .where(F.col("order_count") > settings.rapid_count)
         .select(*TRADER, F.col("window.start").alias("bucket_start"), "order_count")
+        .withColumn("risk_score", burst_score(F.col("order_count"), settings))
     )
-    return upsert_into(lake["live_bursts"], bursts.withColumn("risk_score", burst_score(F.col("order_count"), settings)))
+    return upsert_into(lake["live_bursts"], bursts)
 
 
 def wash_trade_alerts(events: DataFrame, lake: Lake, settings: Settings = DEFAULTS) -> LiveJob:
@@ -74,7 +75,7 @@ def wash_trade_alerts(events: DataFrame, lake: Lake, settings: Settings = DEFAUL
 
     def raise_alerts(batch: DataFrame, _: int) -> None:
         is_recent = F.col("bucket_start") >= earliest(waiting.written_by(waiting.append(batch)), "bucket_start")
-        alerts = scored(washed_legs(waiting.read().where(is_recent))).distinct()
+        alerts = scored(washed_legs(waiting.read().where(is_recent)).rows()).distinct()
         table.merge(alerts.join(table.read().where(is_recent), key, "left_anti"))
         fold_versions(waiting)
 

@@ -7,17 +7,16 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickwarden.functions.events import is_timed
 from tickwarden.settings import DEFAULTS, Settings
-from tickwarden.sources import schemas
 from tickwarden.sources.folders import Folder
+from tickwarden.sources.schemas import Schema, ddl
 
 
-def read_stream(spark: SparkSession, path: str, schema: schemas.Schema, files_per_batch: int | None = None) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, schema: Schema, files_per_batch: int | None = None) -> DataFrame:
     """The files at ``path`` and those that arrive there later. ``files_per_batch`` paces the work on a backlog."""
-    reader = spark.readStream.schema(schemas.ddl(schema))
+    reader = spark.readStream.schema(ddl(schema))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # Spark streams a folder or a pattern, so a single file is named by a pattern that matches only it.
@@ -42,4 +41,5 @@ def first_deliveries(events: DataFrame, *columns: str, settings: Settings = DEFA
             yield batch.take(np.unique(codes, return_index=True)[1])
 
     narrow = events.where(is_timed()).select("event_id", "event_time", *columns)
-    return with_lateness(narrow.mapInArrow(thin_out, narrow.schema), settings).dropDuplicates(["event_id", "event_time"])
+    thinned = narrow.mapInArrow(thin_out, narrow.schema)
+    return with_lateness(thinned, settings).dropDuplicates(["event_id", "event_time"])

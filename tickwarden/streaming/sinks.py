@@ -15,7 +15,7 @@ VERSIONS_BEFORE_FOLDING = 50
 
 
 def each_batch(
-    stream: DataFrame, table: Table, write: Callable[[DataFrame, int], object], mode: str = "append", *, fold: bool = True
+    stream: DataFrame, table: Table, write: Callable[[DataFrame, int], object], mode: str = "append", fold: bool = True
 ) -> LiveJob:
     """Hand every batch and its number to ``write``. A table whose versions are an audit trail should not ``fold``."""
 
@@ -36,7 +36,7 @@ def upsert_into(table: Table, results: DataFrame, mode: str = "update") -> LiveJ
 
 
 def fold_versions(table: Table) -> None:
-    """Fold a long run of versions into one. Their folders go only at the next folding, when no reader still has them."""
+    """Fold a long run of versions into one. Their folders stay until the next folding, for readers under way."""
     if len(table.versions()) >= VERSIONS_BEFORE_FOLDING:
         table.reclaim()
         table.fold()

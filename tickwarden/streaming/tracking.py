@@ -26,7 +26,7 @@ from tickwarden.streaming.sinks import each_batch
 
 
 def track_orders(events: DataFrame, lake: Lake, settings: Settings = DEFAULTS) -> LiveJob:
-    """Keep ``live_order_status``: each order's status by its latest event, and its events and filled quantity so far."""
+    """Keep ``live_order_status``: each order's status by its latest event, with its events and filled quantity."""
     table = lake["live_order_status"]
     single_events = first_deliveries(events, "order_id", "event_type", "quantity", settings=settings).select(
         "order_id",
