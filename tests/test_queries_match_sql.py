@@ -58,7 +58,9 @@ STATEMENTS = {
     surveillance.order_chain_roots: surveillance_sql.CHAIN_ROOTS,
     surveillance.matched_trade_rings: surveillance_sql.TRADE_RINGS,
     surveillance.detection_precision_recall: surveillance_sql.DETECTION_QUALITY,
+    surveillance.detection_errors: surveillance_sql.DETECTION_ERRORS,
     surveillance.spoofing_threshold_sweep: surveillance_sql.SPOOFING_QUALITY_GRID,
+    surveillance.wash_window_sweep: surveillance_sql.WASH_QUALITY_BY_WIDTH,
     surveillance.rapid_window_sweep: surveillance_sql.BURST_QUALITY_GRID,
     audits.quality_gate_report: audits_sql.GATE_OUTCOMES,
     audits.cross_table_integrity: audits_sql.DANGLING_ROWS,

@@ -75,7 +75,7 @@ def test_of_tied_rows_the_preferred_one_stays(rows):
 
 
 def test_copies_do_not_lift_a_group_over_a_threshold(rows):
-    large = Groups.of(rows.union(rows), "key").having(F.col("size") > 40, size=F.count("*")).rows()
+    large = Groups.of(rows.union(rows), "key").larger_than(40, "size").rows()
     assert_rows(large.groupBy("key", "size").count(), [(0, ROWS // 3, ROWS // 3), (None, ROWS // 3, ROWS // 3)])
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
 from tickwarden.session import small_frame
-from tickwarden.sources.tables import Layout, MissingTable, Table
+from tickwarden.sources.layouts import Layout
+from tickwarden.sources.tables import MissingTable, Table
 from tickwarden.sources.views import create_view
 
 LAYOUT = Layout(key=("id",), partition_by=("part",))
@@ -97,10 +98,10 @@ def test_a_merge_keeps_its_extra_columns_to_itself(table, rows):
 
 
 def test_compaction_keeps_later_versions_and_frees_the_rest(merged_twice):
-    superseded = set(merged_twice.read(1).inputFiles())
+    superseded = {file for file in files(merged_twice) if "_version=2" not in file.parts}
     merged_twice.compact(1)
     assert merged_twice.reclaim() == []
-    assert not superseded & {path.as_uri().replace("%3D", "=") for path in files(merged_twice)}
+    assert superseded and not superseded & files(merged_twice)
     assert [version.number for version in merged_twice.versions()] == [1, 2]
     assert_rows(merged_twice.read(1), SECOND)
     assert_rows(merged_twice.read(), THIRD)

@@ -6,6 +6,7 @@ import argparse
 import logging
 import tomllib
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -204,15 +205,18 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tickwarden").setLevel(logging.INFO)
-    spark = spark or start_session(f"tickwarden {options.command}", LARGE_STATE)
+    with nullcontext(spark) if spark else start_session(f"tickwarden {options.command}", LARGE_STATE) as session:
+        return _execute(Run(session, options, settings))
+
+
+def _execute(run: Run) -> int:
     try:
-        result = options.function(Run(spark, options, settings))
+        result = run.options.function(run)
     except (QualityError, MissingTable) as problem:
         logger.error("%s", problem)
         return 1
-
-    if result is not None and options.output:
-        result.write.parquet(options.output)
+    if result is not None and run.options.output:
+        result.write.parquet(run.options.output)
     elif result is not None:
         result.show(ROWS_SHOWN, truncate=False)
     return 0

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tickwarden.operators.fills import before_and_after, fill_changes, last_corrections
 from tickwarden.session import small_frame
 from tickwarden.sources.lake import Lake
-from tickwarden.sources.tables import VERSION, WRITE, Table
+from tickwarden.sources.manifests import WRITE
+from tickwarden.sources.tables import VERSION, Table
 
 logger = logging.getLogger(__name__)
 

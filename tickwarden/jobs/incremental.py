@@ -64,14 +64,14 @@ class OrderLanding:
     def add_fills(self) -> DataFrame:
         """Add the new fills, and return them. A fill that is delivered again keeps its corrections."""
         table = self.lake["gold_fills"]
-        known = table.read().where(table.beside(self.events))
+        known = table.read().where(table.layout.beside(self.events))
         return table.written_by(table.merge(build_fills(self.events).join(known, "event_id", "left_anti")))
 
     def refresh_alerts(self) -> DataFrame:
         """After ``merge``, bring the alerts up to date and return them all. New thresholds take the batch job."""
         table, silver = self.lake["gold_surveillance_alerts"], self._silver.read()
         recent = silver.where(F.col("event_time") >= earliest(self.events, "event_time", span_sec(self.settings)))
-        nearby = silver.where(self._on_days_of_orders | self._silver.beside(recent))
+        nearby = silver.where(self._on_days_of_orders | self._silver.layout.beside(recent))
         table.replace(refreshed_alerts(table.read(), nearby, self.events, self.settings))
         return table.read()
 
@@ -83,7 +83,7 @@ class OrderLanding:
     def _on_days_of_orders(self) -> Column:
         """An order may be of any age, so this looks at every stored order id, but at no other column."""
         stored = events_of_orders(self._silver.read().select("order_id", "dt"), self.events)
-        return self._silver.beside(stack(stored, self.events.select("dt")))
+        return self._silver.layout.beside(stack(stored, self.events.select("dt")))
 
 
 def refresh_analytics(

@@ -7,7 +7,7 @@ from functools import partial
 from tickwarden.session import run_together
 from tickwarden.sources.folders import Folder
 from tickwarden.sources.lake import Lake
-from tickwarden.sources.tables import quoted
+from tickwarden.sources.schemas import quoted
 from tickwarden.sources.views import create_view
 
 DATABASE = "tickwarden"

@@ -84,5 +84,10 @@ def with_order_dates(alerts: DataFrame, events: DataFrame) -> DataFrame:
     Events are reduced to one row per order first. Joining them directly would repeat an alert for every event.
     """
     dates = events.groupBy("order_id").agg(F.min("dt").alias("dt"))
-    dated = Groups.of(alerts, "order_id", like=events).lookup(dates).rows()
-    return dated.select("order_id", "account_id", "symbol", "pattern", "risk_score", "latency_ms", "order_count", "dt")
+    return Groups.of(alerts, "order_id", like=events).lookup(dates).rows()
+
+
+def alert_detail(alerts: DataFrame, events: DataFrame) -> DataFrame:
+    """Every scored alert with its day, as the dashboards take it."""
+    columns = ["order_id", "account_id", "symbol", "pattern", "risk_score", "latency_ms", "order_count", "dt"]
+    return with_order_dates(alerts, events).select(*columns)

@@ -12,7 +12,7 @@ from tickwarden.functions.clock import MICROS_PER_SECOND, bucket_start
 from tickwarden.functions.events import CANCEL, EVENT_ORDER, FILL, NEW, is_type, total
 from tickwarden.functions.risk import RAPID_ORDERING
 from tickwarden.operators.skew import Groups
-from tickwarden.operators.timelines import sum_nearby, timed, with_session_start
+from tickwarden.operators.timelines import in_buckets_of, sum_nearby, timed, with_session_start
 from tickwarden.settings import DEFAULTS, Settings
 from tickwarden.sources.scratch import materialize
 
@@ -57,11 +57,8 @@ def burst_sizes(events: DataFrame, widths_sec: Sequence[int], more_than: int) ->
     events before the rest are counted once per width.
     """
     wide = bucketed_traffic(events, math.lcm(*widths_sec), "order_id", "event_time")
-    per_width = (
-        materialize(_crowded(wide, more_than).select("order_id", *TRADER, "event_time"))
-        .withColumn("window_sec", F.explode(F.lit(sorted(set(widths_sec)))))
-        .withColumn("bucket_start", bucket_start("event_time", F.col("window_sec")))
-    )
+    candidates = materialize(_crowded(wide, more_than).select("order_id", *TRADER, "event_time"))
+    per_width = in_buckets_of(candidates, widths_sec)
     counted = Groups.of(per_width, "window_sec", *BURST_GROUP).totals(order_count=F.count("*")).rows()
     return counted.where(F.col("order_count") > more_than).select("window_sec", "order_id", "order_count")
 

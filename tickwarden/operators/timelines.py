@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwarden.functions.clock import MICROS_PER_SECOND
+from tickwarden.functions.clock import MICROS_PER_SECOND, bucket_start
 from tickwarden.operators.scans import before, so_far
 from tickwarden.operators.skew import Groups
 
@@ -24,6 +24,12 @@ def timed(events: DataFrame, time: str = "event_time") -> DataFrame:
     return events.withColumn(time, F.explode(F.array(time))).where(F.col(time).isNotNull())
 
 
+def in_buckets_of(events: DataFrame, widths_sec: Sequence[int]) -> DataFrame:
+    """Each event once per width, with that ``window_sec`` and the start of its bucket of that width."""
+    per_width = events.withColumn("window_sec", F.explode(F.lit(sorted(set(widths_sec)))))
+    return per_width.withColumn("bucket_start", bucket_start("event_time", F.col("window_sec")))
+
+
 def earliest(arrivals: DataFrame, time: str, margin_sec: int = 0) -> Column:
     """The earliest ``time`` of new rows, less a margin; null if there are none.
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,8 +14,9 @@ from tickwarden.functions.risk import WASH_TRADE
 from tickwarden.operators.fills import RANK, last_corrections
 from tickwarden.operators.scans import after, before
 from tickwarden.operators.skew import Groups
-from tickwarden.operators.timelines import sum_nearby, timed
+from tickwarden.operators.timelines import in_buckets_of, sum_nearby, timed
 from tickwarden.settings import DEFAULTS, Settings
+from tickwarden.sources.scratch import materialize
 
 PRICE_LEVEL = ("account_id", "symbol", "price")
 WASH_GROUP = (*PRICE_LEVEL, "bucket_start")
@@ -35,6 +39,13 @@ def detect_wash_trades(events: DataFrame, settings: Settings = DEFAULTS) -> Data
     return orders.withColumn("pattern", F.lit(WASH_TRADE))
 
 
+def washed_at_widths(events: DataFrame, widths_sec: Sequence[int]) -> DataFrame:
+    """For each bucket width, the order of every fill in a wash trade. One pass with wide buckets sets most aside."""
+    wide = washed_legs(fill_legs(events, Settings(wash_window_sec=math.lcm(*widths_sec)), "event_time"))
+    per_width = in_buckets_of(materialize(wide.rows()), widths_sec)
+    return _two_sided(Groups.of(per_width, "window_sec", *WASH_GROUP)).rows().select("window_sec", "order_id")
+
+
 def recheck_after_busts(events: DataFrame, corrections: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The orders flagged on all fills, and whether each is ``still_flagged`` when busted fills are left out."""
     busts = last_corrections(corrections.select("event_id", *RANK, "is_busted")).where("is_busted")

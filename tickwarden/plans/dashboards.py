@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwarden.operators import orders, reports
-from tickwarden.operators.alerts import surveillance_alerts, with_order_dates
+from tickwarden.operators import alerts, orders, reports
 from tickwarden.operators.analytics import market_analytics, rolling_analytics
 from tickwarden.operators.bars import clean_market, latest_bars
 from tickwarden.operators.executions import net_positions
@@ -13,28 +12,28 @@ from tickwarden.sources.raw import RawData
 
 def alert_volume_by_pattern(spark: SparkSession, folder: str) -> DataFrame:
     """How many alerts each pattern raised."""
-    return reports.alert_volume(surveillance_alerts(RawData(spark, folder).order_events()))
+    return reports.alert_volume(_alerts(spark, folder))
 
 
 def top_flagged_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty accounts with the most alerts."""
-    return reports.top_accounts(surveillance_alerts(RawData(spark, folder).order_events()))
+    return reports.top_accounts(_alerts(spark, folder))
 
 
 def top_severity_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The fifty alerts with the highest risk score."""
-    return reports.top_alerts(surveillance_alerts(RawData(spark, folder).order_events()))
+    return reports.top_alerts(_alerts(spark, folder))
 
 
 def risk_score_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """How risk scores are distributed within each pattern."""
-    return reports.score_distribution(surveillance_alerts(RawData(spark, folder).order_events()))
+    return reports.score_distribution(_alerts(spark, folder))
 
 
 def alert_detail(spark: SparkSession, folder: str) -> DataFrame:
     """Every alert with the date of its order."""
     events = RawData(spark, folder).order_events()
-    return with_order_dates(surveillance_alerts(events), events)
+    return alerts.alert_detail(alerts.surveillance_alerts(events), events)
 
 
 def alert_daily_trend(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,3 +77,7 @@ def account_net_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Daily turnover and running position per account and symbol, after corrections."""
     raw = RawData(spark, folder)
     return net_positions(corrected_fills(build_fills(raw.order_events()), raw.trade_corrections()))
+
+
+def _alerts(spark: SparkSession, folder: str) -> DataFrame:
+    return alerts.surveillance_alerts(RawData(spark, folder).order_events())

@@ -76,12 +76,24 @@ def detection_precision_recall(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.precision_recall(surveillance_alerts(raw.order_events()), raw.order_labels())
 
 
+def detection_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """The orders that each detector flags wrongly or misses, for review when tuning it."""
+    raw = RawData(spark, folder)
+    return evaluation.detection_errors(surveillance_alerts(raw.order_events()), raw.order_labels())
+
+
 def spoofing_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """The spoofing detector's precision and recall over a grid of time limits and order sizes."""
     raw = RawData(spark, folder)
     return evaluation.sweep_spoofing(raw.order_events(), raw.order_labels())
 
 
+def wash_window_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """The wash-trade detector's precision and recall over a range of bucket widths."""
+    raw = RawData(spark, folder)
+    return evaluation.sweep_wash_trades(raw.order_events(), raw.order_labels())
+
+
 def rapid_window_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """The burst detector's precision and recall over a grid of bucket widths and counts."""
     raw = RawData(spark, folder)

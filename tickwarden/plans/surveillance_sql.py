@@ -17,6 +17,8 @@ def _quality(trials: str, flagged: str, truth: str) -> str:
     """
 
 
+_DETECTORS = """(VALUES ('spoofing', 'spoofing'), ('wash_trade', 'wash_trade'), ('rapid_ordering', 'layering'))
+    AS detectors(alert_pattern, truth_pattern)"""
 _OPPOSITE = "list_sort([one.side, other.side]) = ['BUY', 'SELL']"
 _APART_MS = millis("one.event_time", "other.event_time")
 
@@ -102,12 +104,23 @@ FROM (SELECT account_id, min(reached) AS ring_id FROM reach GROUP BY ALL)
 """
 
 DETECTION_QUALITY = WITH_COMMON + _quality(
-    """(VALUES ('spoofing', 'spoofing'), ('wash_trade', 'wash_trade'), ('rapid_ordering', 'layering'))
-    AS trials(alert_pattern, truth_pattern)""",
+    _DETECTORS,
     "SELECT order_id FROM alerts WHERE pattern = alert_pattern",
     "SELECT order_id FROM order_labels WHERE pattern = truth_pattern",
 )
 
+DETECTION_ERRORS = f"""{WITH_COMMON},
+flagged AS (SELECT order_id, pattern AS alert_pattern, max(risk_score) AS risk_score FROM alerts GROUP BY ALL),
+abusive AS (SELECT order_id, alert_pattern FROM order_labels JOIN {_DETECTORS} ON pattern = truth_pattern)
+SELECT order_id, alert_pattern, error, risk_score, label, pattern AS labelled_pattern
+FROM (
+    SELECT *, 'false_alarm' AS error FROM flagged ANTI JOIN abusive USING (order_id, alert_pattern)
+    UNION ALL BY NAME
+    SELECT *, 'missed' AS error FROM abusive ANTI JOIN flagged USING (order_id, alert_pattern)
+)
+LEFT JOIN order_labels USING (order_id)
+"""
+
 SPOOFING_QUALITY_GRID = WITH_COMMON + _quality(
     """(SELECT cancel_ms, unnest([1000, 2000, 5000]) AS min_quantity
     FROM unnest([100, 250, 500, 1000, 2000]) t(cancel_ms))""",
@@ -115,6 +128,21 @@ SPOOFING_QUALITY_GRID = WITH_COMMON + _quality(
     "SELECT order_id FROM order_labels WHERE pattern = 'spoofing'",
 )
 
+WASH_QUALITY_BY_WIDTH = f"""{WITH_COMMON},
+legs AS (
+    SELECT *, {bucket("width")} AS bucket_start FROM (SELECT *, unnest([1, 2, 5, 10, 30, 60]) AS width FROM fills)
+),
+two_sided AS (
+    FROM legs WHERE price IS NOT NULL AND event_time IS NOT NULL
+    WINDOW level AS (PARTITION BY account_id, symbol, price, width, bucket_start)
+    QUALIFY bool_or(side = 'BUY') OVER level AND bool_or(side = 'SELL') OVER level
+)
+""" + _quality(
+    "unnest([1, 2, 5, 10, 30, 60]) t(window_sec)",
+    "SELECT order_id FROM two_sided WHERE width = window_sec",
+    "SELECT order_id FROM order_labels WHERE pattern = 'wash_trade'",
+)
+
 BURST_QUALITY_GRID = f"""{WITH_COMMON},
 sized AS (
     SELECT order_id, width, count(*) OVER (PARTITION BY account_id, symbol, width, {bucket("width")}) AS size

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from tickwarden.sources.layouts import Layout
 from tickwarden.sources.scratch import new_workspace
-from tickwarden.sources.tables import Layout, Table
+from tickwarden.sources.tables import Table
 
 # Dated tables get a folder per day. Symbols are sorted within the files rather than given folders of their own,
 # which would leave one tiny file per symbol and day.

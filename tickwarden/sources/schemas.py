@@ -71,4 +71,9 @@ WAREHOUSE_ANALYTICS = {
 
 def ddl(schema: Schema) -> str:
     """``schema`` in the text form that Spark's readers take."""
-    return ", ".join(f"`{name}` {kind}" for name, kind in schema.items())
+    return ", ".join(f"{quoted(name)} {kind}" for name, kind in schema.items())
+
+
+def quoted(name: str) -> str:
+    """``name`` as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"

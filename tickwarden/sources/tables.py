@@ -1,44 +1,36 @@
 """Parquet tables that keep their earlier versions readable.
 
 Spark cannot overwrite a folder that the same job reads, and a job that dies while overwriting leaves no table at
-all. So each write is an ordinary Spark write to a new folder, which counts once a small manifest names it::
+all. So each write is an ordinary Spark write to a new folder, which counts once a manifest names it::
 
     <table>/rows/_write=<id>/_version=0/dt=.../     whole contents, or appended rows
     <table>/changes/_write=<id>/_version=1/         only the rows that a merge touched
-    <table>/manifests/0000000002.json               the folders in use; the highest number is in force
+    <table>/manifests/0000000002.json               the folders in use
 
-A merge therefore writes as much as it touches, not as much as the table holds. A table has one writer at a time.
+A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tickwarden.operators.merging import upsert
-from tickwarden.session import small_frame, task_count
+from tickwarden.session import small_frame
 from tickwarden.sources.folders import Folder
-
-CREATE = "CREATE"
-WRITE = "WRITE"
-APPEND = "APPEND"
-MERGE = "MERGE"
+from tickwarden.sources.layouts import Layout
+from tickwarden.sources.manifests import APPEND, CREATE, MERGE, WRITE, Manifest, Version
+from tickwarden.sources.schemas import quoted
 
 ROWS = "rows"
 CHANGES = "changes"
-MANIFESTS = "manifests"
-
 VERSION = "_version"
 
-# With fewer shuffle partitions than this, several days would often hash to one and load the writing tasks unevenly.
-_LEAST_SPREAD = 200
-
 # A check of freshly written rows. If it raises an error, they never become a version.
 Audit = Callable[[DataFrame], object]
 
@@ -47,59 +39,6 @@ class MissingTable(LookupError):
     """The table, or the version asked for, is not stored."""
 
 
-@dataclass(frozen=True)
-class Layout:
-    """How a table's rows are identified and arranged.
-
-    ``key`` is needed for merges. ``partition_by`` makes a folder per value, and a merge must leave a row in its
-    partition. ``cluster_by`` keeps the rows of one value in one file of an unpartitioned table. ``sort_by`` orders
-    each file, so that readers can skip parts of it.
-    """
-
-    key: tuple[str, ...] = ()
-    partition_by: tuple[str, ...] = ()
-    cluster_by: tuple[str, ...] = ()
-    sort_by: tuple[str, ...] = ()
-
-
-@dataclass(frozen=True)
-class Version:
-    """One write. ``notes`` are the writer's own, such as how far it got, and are published along with the rows.
-
-    ``touched`` holds the hashes of the partition values that a merge may have changed.
-    """
-
-    number: int
-    operation: str
-    folder: str | None
-    schema: dict
-    notes: dict = field(default_factory=dict)
-    touched: list[int] = field(default_factory=list)
-
-    @property
-    def area(self) -> str:
-        return CHANGES if self.operation == MERGE else ROWS
-
-
-@dataclass(frozen=True)
-class Manifest:
-    """A table's writes, and the oldest version that may still be read."""
-
-    revision: int = 0
-    writes: tuple[Version, ...] = ()
-    oldest: int = 0
-
-    @property
-    def next_number(self) -> int:
-        return self.writes[-1].number + 1 if self.writes else 0
-
-    def parts_of(self, number: int) -> list[Version]:
-        """The writes that make up a version: its last full write and everything since."""
-        earlier = [write for write in self.writes if write.number <= number]
-        start = max((index for index, write in enumerate(earlier) if write.operation == WRITE), default=0)
-        return earlier[start:]
-
-
 class Table:
     """A stored table. Every write returns the number of the version it made."""
 
@@ -111,11 +50,11 @@ class Table:
         self._own_manifests: dict[str, int] = {}
 
     def exists(self) -> bool:
-        return bool(self.folder.names(MANIFESTS))
+        return bool(self.versions())
 
     def versions(self) -> list[Version]:
         """The readable versions, oldest first."""
-        manifest = self._manifest()
+        manifest = Manifest.load(self.folder)
         return [write for write in manifest.writes if write.number >= manifest.oldest]
 
     def notes(self) -> dict:
@@ -125,111 +64,99 @@ class Table:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it stood at ``version``, by default the latest. Later writes do not affect the result."""
-        parts = self._parts(self._manifest(), version)
+        parts = self._parts(Manifest.load(self.folder), version)
         base = self._scan(ROWS, parts).drop(VERSION)
         if all(part.operation != MERGE for part in parts):
             return base
-        changes, key = self._latest_changes(parts), self.layout.key
-        if not self.layout.partition_by:
-            return upsert(base, changes, key)
         # Partitions that no merge touched stay out of the join.
-        is_touched = self._partition().isin(sorted({value for part in parts for value in part.touched}))
-        return upsert(base.where(is_touched), changes, key).unionByName(base.where(~is_touched))
-
-    def beside(self, rows: DataFrame) -> Column:
-        """A condition that narrows a read to the partitions in which ``rows`` would lie."""
-        return self._partition().isin(self._partitions_of(rows)) if self.layout.partition_by else F.lit(True)
+        is_touched = self.layout.in_partitions(sorted({value for part in parts for value in part.touched}))
+        merged = upsert(base.where(is_touched), self._latest_changes(parts), self.layout.key)
+        return merged.unionByName(base.where(~is_touched))
 
     def history(self) -> DataFrame:
         """The rows that each version wrote, with its number in ``_version``, back to the last full write."""
-        parts = self._parts(self._manifest(), None)
+        parts = self._parts(Manifest.load(self.folder))
         return self._scan(ROWS, parts).unionByName(self._scan(CHANGES, parts))
 
     def written_by(self, version: int) -> DataFrame:
         """The rows that one version wrote. Those of a merge include any columns that it brought beyond the table's."""
-        write = self._parts(self._manifest(), version)[-1]
-        return self._scan(write.area, [write]).drop(VERSION)
+        return self._rows_of(self._parts(Manifest.load(self.folder), version)[-1:])
 
     def create(self, schema: StructType) -> None:
         """Make the table readable, with no rows, unless it is stored already."""
         if not self.exists():
-            self._add(Manifest(), Version(0, CREATE, None, _widen(schema)))
+            self._publish(Manifest().plus(Version(0, CREATE, None, _widen(schema))))
 
     def replace(self, rows: DataFrame, audit: Audit | None = None, **notes: object) -> int:
         """Make ``rows`` the table's contents. They may be derived from the table itself."""
-        manifest = self._manifest()
-        return self._add(manifest, self._write(WRITE, rows, manifest.next_number, notes, audit))
+        manifest = Manifest.load(self.folder)
+        return self._publish(manifest.plus(self._write(WRITE, rows, manifest.latest + 1, notes, audit)))
 
     def append(self, rows: DataFrame, audit: Audit | None = None, **notes: object) -> int:
         """Add ``rows``. Columns that only some appends bring are null in the others."""
-        manifest = self._manifest()
+        manifest = Manifest.load(self.folder)
         schema = _widen(_schema_of(manifest.writes), rows.schema)
-        added = self._write(APPEND, rows, manifest.next_number, notes, audit)
-        return self._add(manifest, replace(added, schema=schema))
+        added = self._write(APPEND, rows, manifest.latest + 1, notes, audit)
+        return self._publish(manifest.plus(replace(added, schema=schema)))
 
     def merge(self, rows: DataFrame, audit: Audit | None = None, **notes: object) -> int:
         """Replace the stored rows that share a key with ``rows`` and add the rest. No key may come twice."""
-        manifest = self._manifest()
+        manifest = Manifest.load(self.folder)
         if not any(write.folder for write in manifest.writes):
             return self.replace(rows, audit, **notes)
         changes = self._as_changes(rows, manifest)
-        return self._add(manifest, self._write(MERGE, changes, manifest.next_number, notes, audit))
+        return self._publish(manifest.plus(self._write(MERGE, changes, manifest.latest + 1, notes, audit)))
 
     def merge_batches(self, rows: DataFrame, batch: Column, batches: Mapping[int, dict]) -> int:
         """Merge each batch as a version of its own, in ascending order, with a single Spark write.
 
         ``batches`` maps every value of ``batch`` to the notes kept with its version, also if it has no rows.
         """
-        manifest, values, write = self._manifest(), sorted(batches), _new_write(CHANGES)
+        manifest, values, write = Manifest.load(self.folder), sorted(batches), _new_write(MERGE)
         changes = self._as_changes(rows, manifest)
-        numbers = F.array_position(F.lit(values), batch).cast("int") - 1 + manifest.next_number
-        self._save(changes.withColumn(VERSION, numbers), write, (VERSION,))
-        schema, touched = _widen(changes.schema), self._touched_by(write, changes.schema)
+        numbers = F.array_position(F.lit(values), batch).cast("int") + manifest.latest
+        self.layout.for_changes(VERSION).write(changes.withColumn(VERSION, numbers), self.folder / write)
+        touched = self.layout.partitions_of(self.spark.read.schema(changes.schema).parquet(self.folder / write))
         added = [
-            Version(number, MERGE, f"{write}/{VERSION}={number}", schema, batches[value], touched)
-            for number, value in enumerate(values, manifest.next_number)
+            Version(number, MERGE, f"{write}/{VERSION}={number}", _widen(changes.schema), batches[value], touched)
+            for number, value in enumerate(values, manifest.latest + 1)
         ]
         for version in added:
             self.folder.make(version.folder)
             self._own_folders.add(version.folder)
-        return self._add(manifest, *added)
+        return self._publish(manifest.plus(*added))
 
-    def compact(self, version: int | None = None) -> int:
+    def compact(self, version: int | None = None) -> None:
         """Make ``version``, by default the latest, the oldest one. It and later versions read as before.
 
         Merges up to it become part of a new base. Appended rows stay where they are.
         """
-        manifest = self._manifest()
-        base = self._parts(manifest, version)
-        last = base[-1]
-        if any(part.operation == MERGE for part in base):
-            base = [self._write(WRITE, self.read(last.number), last.number, last.notes)]
-        kept = (*base, *[later for later in manifest.writes if later.number > last.number])
-        if (kept, last.number) != (manifest.writes, manifest.oldest):
-            self._publish(Manifest(manifest.revision + 1, kept, last.number))
-        return last.number
+        manifest = Manifest.load(self.folder)
+        parts = self._parts(manifest, version)
+        last = parts[-1]
+        if any(part.operation == MERGE for part in parts):
+            parts = [self._write(WRITE, self.read(last.number), last.number, last.notes)]
+        self._publish(manifest.starting_from(parts))
 
     def fold(self) -> None:
         """Rewrite the appends or merges after the oldest version as a single one, which becomes the oldest.
 
         Earlier rows stay where they are, so a stream that folds as it goes rewrites each row only once.
         """
-        manifest = self._manifest()
-        parts = self._parts(manifest, None)
+        manifest = Manifest.load(self.folder)
+        parts = self._parts(manifest)
         last = parts[-1]
         recent = [part for part in parts if part.number > manifest.oldest and part.operation == last.operation]
         if len(recent) > 1:
-            rows = self._latest_changes(recent) if last.operation == MERGE else self._scan(ROWS, recent).drop(VERSION)
-            folded = self._write(last.operation, rows, last.number, last.notes)
-            kept = (*[part for part in parts if part not in recent], folded)
-            self._publish(Manifest(manifest.revision + 1, kept, last.number))
+            folded = self._write(last.operation, self._rows_of(recent), last.number, last.notes)
+            self._publish(manifest.starting_from([part for part in parts if part not in recent] + [folded]))
 
     def reclaim(self) -> list[str]:
         """Delete what this object wrote and no readable version uses any more.
 
         Unused folders from other runs are never deleted. Their paths are returned, for whoever owns the storage.
         """
-        manifest = self._manifest()
+        manifest = Manifest.load(self.folder)
         used = {write.folder for write in manifest.writes}
         for folder in self._own_folders - used:
             self.folder.remove(folder)
@@ -237,33 +164,26 @@ class Table:
         for name in [name for name, oldest in self._own_manifests.items() if oldest < manifest.oldest]:
             self.folder.remove(name)
             del self._own_manifests[name]
-        stored = [
-            f"{area}/{write}/{name}"
+        stored = {
+            f"{area}/{write}/{name}": int(number)
             for area in (ROWS, CHANGES)
             for write in self.folder.names(area)
             for name in self.folder.names(f"{area}/{write}")
-            if name.removeprefix(f"{VERSION}=").isdigit()
-        ]
-        return [self.folder / folder for folder in stored if folder not in used]
-
-    def _manifest(self) -> Manifest:
-        names = self.folder.names(MANIFESTS)
-        if not names:
-            return Manifest()
-        stored = json.loads(self.folder.read_text(f"{MANIFESTS}/{names[-1]}"))
-        return Manifest(stored["revision"], tuple(Version(**write) for write in stored["writes"]), stored["oldest"])
+            if (number := name.removeprefix(f"{VERSION}=")).isdigit()
+        }
+        # A folder beyond the latest version may belong to a write that is still under way.
+        return [self.folder / name for name, number in stored.items() if name not in used and number <= manifest.latest]
 
-    def _parts(self, manifest: Manifest, version: int | None) -> list[Version]:
-        latest = manifest.next_number - 1
+    def _parts(self, manifest: Manifest, version: int | None = None) -> list[Version]:
         if not manifest.writes:
             raise MissingTable(f"no table is stored at {self.folder.path}")
-        if version is not None and not manifest.oldest <= version <= latest:
-            raise MissingTable(f"{self.folder.path} has versions {manifest.oldest} to {latest}, not {version}")
-        return manifest.parts_of(latest if version is None else version)
+        if version is not None and not manifest.oldest <= version <= manifest.latest:
+            raise MissingTable(f"{self.folder.path} has versions {manifest.oldest} to {manifest.latest}, not {version}")
+        return manifest.parts_of(manifest.latest if version is None else version)
 
     def _scan(self, area: str, parts: Sequence[Version]) -> DataFrame:
         schema = _schema_of(parts).add(VERSION, "integer")
-        folders = [self.folder / part.folder for part in parts if part.folder and part.area == area]
+        folders = [self.folder / part.folder for part in parts if part.folder and _area(part.operation) == area]
         if not folders:
             return small_frame(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", self.folder / area)
@@ -276,64 +196,38 @@ class Table:
             changes = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
         return changes.drop(VERSION, "_age")
 
+    def _rows_of(self, alike: Sequence[Version]) -> DataFrame:
+        return self._latest_changes(alike) if alike[0].operation == MERGE else self._scan(ROWS, alike).drop(VERSION)
+
     def _as_changes(self, rows: DataFrame, manifest: Manifest) -> DataFrame:
         if not self.layout.key:
             raise ValueError(f"{self.folder.path} has no key to merge on")
-        schema = _schema_of(self._parts(manifest, None))
+        schema = _schema_of(self._parts(manifest))
         typed = [F.col(quoted(column.name)).cast(column.dataType) for column in schema]
         return rows.select(*typed, *[quoted(name) for name in rows.columns if name not in schema.names])
 
-    def _partition(self) -> Column:
-        return F.xxhash64(*self.layout.partition_by)
-
-    def _partitions_of(self, rows: DataFrame) -> list[int]:
-        """One number per partition folder, so no more than Spark itself holds when it lists the table."""
-        return sorted(value for (value,) in rows.select(self._partition()).distinct().collect())
-
-    def _touched_by(self, folder: str, schema: StructType) -> list[int]:
-        if not self.layout.partition_by:
-            return []
-        return self._partitions_of(self.spark.read.schema(schema).parquet(self.folder / folder))
-
     def _write(self, operation: str, rows: DataFrame, number: int, notes: dict, audit: Audit | None = None) -> Version:
-        is_merge = operation == MERGE
-        folder = f"{_new_write(CHANGES if is_merge else ROWS)}/{VERSION}={number}"
-        self._save(rows, folder, () if is_merge else self.layout.partition_by)
+        folder = f"{_new_write(operation)}/{VERSION}={number}"
+        (self.layout.for_changes() if operation == MERGE else self.layout).write(rows, self.folder / folder)
         self._own_folders.add(folder)
-        touched = self._touched_by(folder, rows.schema) if is_merge else []
-        version = Version(number, operation, folder, _widen(rows.schema), notes, touched)
+        version = Version(number, operation, folder, _widen(rows.schema), notes)
         if audit:
-            audit(self._scan(version.area, [version]).drop(VERSION))
+            audit(self._rows_of([version]))
+        if operation == MERGE and self.layout.partition_by:
+            return replace(version, touched=self.layout.partitions_of(self._rows_of([version])))
         return version
 
-    def _save(self, rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
-        """Rebalancing splits a crowded partition value over many tasks and packs sparse ones into few files."""
-        layout = self.layout
-        if partition_by:
-            rows = rows.hint("rebalance", max(task_count(self.spark), _LEAST_SPREAD), *partition_by)
-        elif layout.cluster_by:
-            rows = rows.repartition(*layout.cluster_by)
-        else:
-            rows = rows.hint("rebalance", *layout.key)
-        if layout.cluster_by or layout.sort_by:
-            order = dict.fromkeys([*partition_by, *layout.partition_by, *layout.cluster_by, *layout.sort_by])
-            rows = rows.sortWithinPartitions(*order)
-        rows.write.partitionBy(*partition_by).parquet(self.folder / folder)
+    def _publish(self, manifest: Manifest) -> int:
+        self._own_manifests[manifest.save(self.folder)] = manifest.oldest
+        return manifest.latest
 
-    def _add(self, previous: Manifest, *added: Version) -> int:
-        self._publish(Manifest(previous.revision + 1, (*previous.writes, *added), previous.oldest))
-        return added[-1].number
 
-    def _publish(self, manifest: Manifest) -> None:
-        name = f"{MANIFESTS}/{manifest.revision:010d}.json"
-        current = [part.folder for part in manifest.parts_of(manifest.next_number - 1) if part.folder]
-        self.folder.publish_text(name, json.dumps({**asdict(manifest), "current_folders": current}))
-        self._own_manifests[name] = manifest.oldest
+def _area(operation: str) -> str:
+    return CHANGES if operation == MERGE else ROWS
 
 
-def quoted(name: str) -> str:
-    """``name`` as a SQL identifier."""
-    return "`" + name.replace("`", "``") + "`"
+def _new_write(operation: str) -> str:
+    return f"{_area(operation)}/_write=w{uuid.uuid4().hex[:12]}"
 
 
 def _schema_of(parts: Sequence[Version]) -> StructType:
@@ -342,10 +236,6 @@ def _schema_of(parts: Sequence[Version]) -> StructType:
     return StructType.fromJson(defining[-1].schema) if defining else StructType()
 
 
-def _new_write(area: str) -> str:
-    return f"{area}/_write=w{uuid.uuid4().hex[:12]}"
-
-
 def _widen(*schemas: StructType) -> dict:
     """All columns of ``schemas``, in the form that a manifest keeps. A shared column must keep its type."""
     types = {}

@@ -4,7 +4,9 @@ A view looks up the table's manifest each time it is queried and scans only the
 no data, and no writer has to know about it or refresh it.
 """
 
-from tickwarden.sources.tables import CHANGES, MANIFESTS, ROWS, VERSION, Table, quoted
+from tickwarden.sources.manifests import MANIFESTS
+from tickwarden.sources.schemas import quoted
+from tickwarden.sources.tables import CHANGES, ROWS, VERSION, Table
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
