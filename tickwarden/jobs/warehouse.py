@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickwarden.operators import quality
 from tickwarden.operators.analytics import daily_summary
 from tickwarden.operators.bronze import enforce_schema
-from tickwarden.operators.merging import upsert
 from tickwarden.session import run_together
 from tickwarden.settings import REPORT_ONLY
 from tickwarden.sources import schemas
@@ -30,16 +29,16 @@ def load_warehouse(lake: Lake, analytics: DataFrame) -> DataFrame:
         table.create(StructType.fromDDL(schemas.ddl(schemas.WAREHOUSE_ANALYTICS)))
     staging.replace(enforce_schema(analytics, schemas.WAREHOUSE_ANALYTICS).select(*schemas.WAREHOUSE_ANALYTICS))
 
-    staged, key = staging.read(), target.layout.key
+    staged = staging.read()
     fits = F.col("dt").isNotNull() & F.col("symbol").isNotNull() & (F.length("symbol") <= MAX_SYMBOL_LENGTH)
     accepted, rejected = staged.where(fits), staged.where(~fits)
-    repeated = accepted.groupBy(*key).count().where("count > 1")
+    repeated = accepted.groupBy("dt", "symbol").count().where("count > 1")
     run_together(
         lake.spark,
         lambda: quality.enforce(quality.none_of(rejected, "fits_target", "warehouse_staging"), REPORT_ONLY),
         lambda: quality.enforce(quality.none_of(repeated, "unique_key", "warehouse_staging")),
     )
-    target.replace(upsert(target.read(), accepted, key))
+    target.replace(_upserted(target.read(), accepted))
     return rejected
 
 
@@ -48,3 +47,10 @@ def refresh_daily_summary(lake: Lake, analytics: DataFrame) -> DataFrame:
     table = lake["warehouse_daily_summary"]
     table.replace(daily_summary(analytics))
     return table.read()
+
+
+def _upserted(stored: DataFrame, staged: DataFrame) -> DataFrame:
+    """A day's staged row sorts after its stored one and displaces it, in the very shuffle that lays out the target."""
+    both = stored.withColumn("is_staged", F.lit(False)).unionByName(staged.withColumn("is_staged", F.lit(True)))
+    following = F.lead("dt").over(Window.partitionBy("symbol").orderBy("dt", "is_staged"))
+    return both.withColumn("next_dt", following).where("next_dt IS DISTINCT FROM dt").select(*stored.columns)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwarden.operators import alerts, orders, reports
-from tickwarden.operators.analytics import market_analytics, rolling_analytics
-from tickwarden.operators.bars import clean_market, latest_bars
+from tickwarden.operators.analytics import last_bars, market_analytics, rolling_analytics
+from tickwarden.operators.bars import clean_market, latest_bars, usable_bars
 from tickwarden.operators.executions import net_positions
 from tickwarden.operators.fills import build_fills, corrected_fills, fill_changes
 from tickwarden.sources.raw import RawData
@@ -54,7 +54,8 @@ def symbol_trend(spark: SparkSession, folder: str, symbol: str = "XQZETA") -> Da
 def sector_volatility_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Mean volatility and spread per sector on the latest day."""
     raw = RawData(spark, folder)
-    return reports.sector_volatility(market_analytics(latest_bars(raw.market_bars()), raw.securities_master()))
+    analytics = market_analytics(last_bars(latest_bars(raw.market_bars())), raw.securities_master())
+    return reports.sector_volatility(analytics, reports.latest_day(usable_bars(raw.market_bars())))
 
 
 def busted_trades_by_symbol(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,8 @@ from tickwarden.sources.tables import Table
 # Dated tables get a folder per day. Symbols are sorted within the files rather than given folders of their own,
 # which would leave one tiny file per symbol and day.
 _BY_DAY = {"partition_by": ("dt",), "sort_by": ("symbol",)}
+# The warehouse keeps each symbol's days together and in order, which is how dashboards read them.
+_BY_SYMBOL = Layout(cluster_by=("symbol",), sort_by=("dt",))
 
 CURATED = {
     "bronze_market": Layout(partition_by=("dt",)),
@@ -26,10 +28,10 @@ CURATED = {
 
 TABLES = CURATED | {
     "reports_detection": Layout(),
-    "warehouse_market_analytics": Layout(key=("dt", "symbol"), cluster_by=("symbol",), sort_by=("dt",)),
-    "warehouse_staging": Layout(key=("dt", "symbol")),
-    "warehouse_daily_summary": Layout(key=("dt", "symbol"), sort_by=("dt", "symbol")),
-    "live_events": Layout(sort_by=("event_time",)),
+    "warehouse_market_analytics": _BY_SYMBOL,
+    "warehouse_staging": _BY_SYMBOL,
+    "warehouse_daily_summary": _BY_SYMBOL,
+    "live_events": Layout(key=("event_id",), sort_by=("event_time",)),
     "live_file_times": Layout(),
     "live_late_arrivals": Layout(key=("event_id",)),
     "live_order_counts": Layout(key=("window_start", "symbol")),

@@ -59,7 +59,7 @@ class Replay:
     def __init__(self, recorded: DataFrame, delivery: Column):
         spark = recorded.sparkSession
         self._folder = Folder(spark, new_workspace(spark, "replay"))
-        numbered = recorded.withColumn("delivery", delivery.cast("int")).hint("rebalance", "delivery")
+        numbered = recorded.withColumn("delivery", delivery.cast("int"))
         numbered.write.partitionBy("delivery").parquet(self._folder / "waiting")
         self._folder.make("inbox")
         reader = spark.readStream.schema(recorded.schema).option("recursiveFileLookup", True)

@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwarden.functions.events import CANCEL, FILL, final_status, is_type
+from tickwarden.functions.events import CANCEL, FILL, final_status, is_type, total
 from tickwarden.operators.bursts import TRADER
 from tickwarden.operators.merging import stack
 from tickwarden.operators.skew import Groups
@@ -74,19 +74,8 @@ def track_sessions(events: DataFrame, lake: Lake, settings: Settings = DEFAULTS)
         recent = read_sessions(lake).where(F.col("last_time") >= earliest(arrived, "first_time", gap_sec))
         stored = recent.join(arrived.select(*TRADER).distinct(), list(TRADER), "left_semi")
         spans = Groups.of(stack(arrived, stored), *TRADER, like=arrived)
-        placed = with_session_start(spans, ["first_time", "event_id"], "first_time", "last_time", gap_sec).rows()
-        emptied = stored.withColumns({"event_count": F.lit(0), "cancel_count": F.lit(0)})
-        return (
-            placed.withColumn("first_time", F.col("session_start"))
-            .select(*stored.columns)
-            .unionByName(emptied)
-            .groupBy(*TRADER, "first_time")
-            .agg(
-                F.max("last_time").alias("last_time"),
-                F.sum("event_count").alias("event_count"),
-                F.sum("cancel_count").alias("cancel_count"),
-            )
-        )
+        placed = with_session_start(spans, ["first_time", "event_id"], "first_time", "last_time", gap_sec)
+        return placed.transform(_add_up_sessions).rows()
 
     table.create(single_events.drop("event_id").schema)
     return _accumulate(single_events, table, updated)
@@ -97,6 +86,21 @@ def read_sessions(lake: Lake) -> DataFrame:
     return lake["live_sessions"].read().where(F.col("event_count") > 0)
 
 
+def _add_up_sessions(spans: DataFrame) -> DataFrame:
+    """Sum new events and stored sessions by their new start. One that has moved also gives an empty row at its old."""
+    start = F.col("session_start")
+    stored_start = F.when(F.col("event_id").isNull(), F.col("first_time")).otherwise(start)
+    belongs = F.col("first_time") == start
+    return (
+        spans.withColumn("first_time", F.explode(F.array_distinct(F.array(start, stored_start))))
+        .groupBy(*TRADER, "first_time")
+        .agg(
+            F.max("last_time").alias("last_time"),
+            *[total(F.when(belongs, F.col(count))).alias(count) for count in ("event_count", "cancel_count")],
+        )
+    )
+
+
 def _accumulate(stream: DataFrame, table: Table, updated: Callable[[DataFrame], DataFrame]) -> LiveJob:
     """Merge what each batch has ``updated``. The table notes the batch's number, so that none is added twice."""
 
