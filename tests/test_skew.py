@@ -75,8 +75,8 @@ def test_of_tied_rows_the_preferred_one_stays(rows):
 
 
 def test_copies_do_not_lift_a_group_over_a_threshold(rows):
-    large = Groups.of(rows.union(rows), "key").larger_than(40, "size").rows()
-    assert_rows(large.groupBy("key", "size").count(), [(0, ROWS // 3, ROWS // 3), (None, ROWS // 3, ROWS // 3)])
+    large = Groups.of(rows.union(rows), "key").unique(["id"]).having(F.col("size") > 40, size=F.count("*"))
+    assert_rows(large.rows().groupBy("key").count(), [(0, ROWS // 3), (None, ROWS // 3)])
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])

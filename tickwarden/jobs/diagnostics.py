@@ -45,6 +45,6 @@ def explain_burst_plans(events: DataFrame, settings: Settings = DEFAULTS) -> Non
 
 def _load(events: DataFrame, settings: Settings, spread: bool) -> tuple:
     """How the distinct events fall on the tasks that count them."""
-    shuffled = bucketed_traffic(events, settings.rapid_window_sec, "order_id", spread=spread).distinct().rows()
-    per_task = shuffled.groupBy(F.spark_partition_id()).count()
+    traffic = bucketed_traffic(events, settings.rapid_window_sec, "order_id", spread=spread)
+    per_task = traffic.unique(["event_id"]).rows().groupBy(F.spark_partition_id()).count()
     return tuple(per_task.agg(F.count("*"), F.sum("count"), F.max("count"), F.max("count") / F.avg("count")).first())

@@ -8,7 +8,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.jobs.layers import land_market, land_orders, placement_gate, store_market
@@ -23,6 +23,7 @@ from tickwarden.session import run_together
 from tickwarden.settings import DEFAULTS, Settings
 from tickwarden.sources.lake import Lake
 from tickwarden.sources.raw import RawData
+from tickwarden.sources.scratch import materialize
 from tickwarden.sources.tables import Table
 
 
@@ -58,7 +59,8 @@ class OrderLanding:
 
     def merge(self) -> DataFrame:
         """Merge the events into the silver orders, past the same gate as in a full run, and return the changed rows."""
-        changes = resequenced(self._silver.read().where(self._on_days_of_orders), self.events)
+        days = self._silver.read().where(self._silver.layout.beside(self._known_orders))
+        changes = resequenced(events_of_orders(days, self._known_orders), self.events)
         return self._silver.written_by(self._silver.merge(changes, placement_gate(self.settings)))
 
     def add_fills(self) -> DataFrame:
@@ -71,7 +73,7 @@ class OrderLanding:
         """After ``merge``, bring the alerts up to date and return them all. New thresholds take the batch job."""
         table, silver = self.lake["gold_surveillance_alerts"], self._silver.read()
         recent = silver.where(F.col("event_time") >= earliest(self.events, "event_time", span_sec(self.settings)))
-        nearby = silver.where(self._on_days_of_orders | self._silver.layout.beside(recent))
+        nearby = silver.where(self._silver.layout.beside(stack(self._known_orders, recent)))
         table.replace(refreshed_alerts(table.read(), nearby, self.events, self.settings))
         return table.read()
 
@@ -80,10 +82,9 @@ class OrderLanding:
         return self.lake["silver_orders"]
 
     @cached_property
-    def _on_days_of_orders(self) -> Column:
-        """An order may be of any age, so this looks at every stored order id, but at no other column."""
-        stored = events_of_orders(self._silver.read().select("order_id", "dt"), self.events)
-        return self._silver.layout.beside(stack(stored, self.events.select("dt")))
+    def _known_orders(self) -> DataFrame:
+        """The landing's orders that are stored already, with their days. They may be of any age, so all are read."""
+        return materialize(events_of_orders(self._silver.read().select("order_id", "dt"), self.events).distinct())
 
 
 def refresh_analytics(

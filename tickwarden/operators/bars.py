@@ -105,7 +105,7 @@ def missing_days(bars: DataFrame) -> DataFrame:
 def revisions(bars: DataFrame) -> DataFrame:
     """The fetches that restated the close or volume of the fetch before."""
     fetches = usable_bars(bars).select("symbol", "dt", "fetched_at", "close", "volume")
-    days = Groups.of(fetches, "symbol", "dt", like=bars).distinct()
+    days = Groups.of(fetches, "symbol", "dt", like=bars).unique(["fetched_at"])
 
     def with_previous(rows: DataFrame, series: WindowSpec) -> DataFrame:
         return rows.withColumns({"old_close": F.lag("close").over(series), "old_volume": F.lag("volume").over(series)})

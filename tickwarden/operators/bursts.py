@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwarden.functions.clock import MICROS_PER_SECOND, bucket_start
@@ -17,7 +17,7 @@ from tickwarden.settings import DEFAULTS, Settings
 from tickwarden.sources.scratch import materialize
 
 TRADER = ("account_id", "symbol")
-BURST_GROUP = (*TRADER, "bucket_start")
+BURST_GROUP = ("bucket_start", *TRADER)
 
 
 def book_traffic(events: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def bucketed_traffic(events: DataFrame, seconds: int, *columns: str, spread: boo
 def order_bursts(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The account, symbol and time bucket of each burst, with its number of events."""
     bursts = _crowded(bucketed_traffic(events, settings.rapid_window_sec), settings.rapid_count)
-    return bursts.select(*BURST_GROUP, "order_count").distinct()
+    return bursts.select(*TRADER, "bucket_start", "order_count").distinct()
 
 
 def detect_rapid_ordering(events: DataFrame, settings: Settings = DEFAULTS, *, spread: bool = True) -> DataFrame:
@@ -59,26 +59,23 @@ def burst_sizes(events: DataFrame, widths_sec: Sequence[int], more_than: int) ->
     wide = bucketed_traffic(events, math.lcm(*widths_sec), "order_id", "event_time")
     candidates = materialize(_crowded(wide, more_than).select("order_id", *TRADER, "event_time"))
     per_width = in_buckets_of(candidates, widths_sec)
-    counted = Groups.of(per_width, "window_sec", *BURST_GROUP).totals(order_count=F.count("*")).rows()
+    counted = Groups.of(per_width, *BURST_GROUP, "window_sec").totals(order_count=F.count("*")).rows()
     return counted.where(F.col("order_count") > more_than).select("window_sec", "order_id", "order_count")
 
 
 def trailing_bursts(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The placements and cancels that end a stretch of too many, measured back from each event itself."""
-    traffic = book_traffic(events)
-    traders = Groups.of(timed(traffic).select("event_id", "order_id", *TRADER, "event_time"), *TRADER, like=traffic)
+    traders = _in_dense_runs(events, settings.rapid_count, settings.rapid_window_sec)
     # An event exactly one window earlier is left out.
     start_us = 1 - settings.rapid_window_sec * MICROS_PER_SECOND
-    counted = sum_nearby(traders.distinct(), F.lit(True), start_us, 0, trailing_count=F.lit(1)).rows()
-    return counted.where(F.col("trailing_count") > settings.rapid_count)
+    counted = sum_nearby(traders, F.lit(True), start_us, 0, trailing_count=F.lit(1)).rows()
+    return counted.where(F.col("trailing_count") > settings.rapid_count).drop("is_cancel")
 
 
 def burst_sessions(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Unbroken runs of too many placements and cancels. A run ends at a quiet gap, not on the clock."""
-    traffic = book_traffic(events)
-    rows = timed(traffic).select("event_id", "order_id", *TRADER, "event_time", is_type(CANCEL).alias("is_cancel"))
-    in_order = Groups.of(rows, *TRADER, like=traffic).unique(EVENT_ORDER)
-    sessions = with_session_start(in_order, EVENT_ORDER, "event_time", "event_time", settings.rapid_window_sec)
+    traders = _in_dense_runs(events, settings.rapid_count, settings.rapid_count * settings.rapid_window_sec)
+    sessions = with_session_start(traders, EVENT_ORDER, "event_time", "event_time", settings.rapid_window_sec)
     summed = sessions.transform(
         lambda members: members.groupBy(*TRADER, F.col("session_start").alias("first_time")).agg(
             F.max("event_time").alias("last_time"),
@@ -115,9 +112,32 @@ def _layers(events: DataFrame, settings: Settings) -> DataFrame:
     outcomes = {"is_cancelled": F.max(is_type(CANCEL)), "is_filled": F.max(is_type(FILL))}
     pulled = Groups.of(rows, "order_id", like=relevant).having(F.expr("is_cancelled AND NOT is_filled"), **outcomes)
     reach_us = settings.ladder_cancel_sec * MICROS_PER_SECOND
-    counted = sum_nearby(pulled.distinct(), is_type(NEW), 0, reach_us, cancels=F.when(is_type(CANCEL), 1))
+    counted = sum_nearby(pulled.unique(EVENT_ORDER), is_type(NEW), 0, reach_us, cancels=F.when(is_type(CANCEL), 1))
     return counted.rows().where(F.col("cancels") > 0).select("event_time", "placement.*")
 
 
 def _crowded(traffic: Groups, more_than: int) -> DataFrame:
-    return traffic.larger_than(more_than, "order_count").rows()
+    """The distinct events of the buckets that have ``more_than`` of them, with that number as ``order_count``.
+
+    Buckets are first counted with their copies, so that only the few that pass need to be rid of them.
+    """
+    is_crowded = F.col("order_count") > more_than
+    with_copies = F.count("*").over(Window.partitionBy(*BURST_GROUP))
+    likely = traffic.shortcut(lambda rows: rows.withColumn("order_count", with_copies).where(is_crowded))
+    return likely.unique(["event_id"]).totals(order_count=F.count("*")).rows().where(is_crowded)
+
+
+def _in_dense_runs(events: DataFrame, more_than: int, span_sec: int) -> Groups:
+    """Each trader's distinct placements and cancels, but for some that are in no span with ``more_than`` of them."""
+    time, span_us = F.unix_micros("event_time"), span_sec * MICROS_PER_SECOND
+    in_order = Window.partitionBy(*TRADER).orderBy(*EVENT_ORDER)
+
+    def drop_sparse(rows: DataFrame) -> DataFrame:
+        opens_run = F.lead(time, more_than).over(in_order) - time <= span_us
+        latest_run = F.max("run_start").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+        marked = rows.withColumn("run_start", F.when(opens_run, time)).withColumn("run_start", latest_run)
+        return marked.where(time - F.col("run_start") <= span_us).drop("run_start")
+
+    traffic = book_traffic(events)
+    rows = timed(traffic).select("event_id", "order_id", *TRADER, "event_time", is_type(CANCEL).alias("is_cancel"))
+    return Groups.of(rows, *TRADER, like=traffic).shortcut(drop_sparse).unique(EVENT_ORDER)

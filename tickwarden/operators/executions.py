@@ -52,7 +52,7 @@ def fills_vs_prevailing_bar(events: DataFrame, intraday: DataFrame, settings: Se
     bars = latest_bars(intraday, "bar_time").select(
         "symbol", bar_day, ends.alias("at"), F.struct("bar_time", F.col("close").alias("bar_close")).alias("bar")
     )
-    keys = fills.select("symbol", fill_day).union(intraday.select("symbol", bar_day))
+    keys = [fills.select("symbol", fill_day), intraday.select("symbol", bar_day)]
     days = Groups.of(stack(trades, bars), "symbol", "day", like=keys)
     # A bar has no event id, so it sorts before the fills of the instant at which it ends.
     in_order = ("at", "event_id")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickwarden.functions.clock import millis_between
 from tickwarden.functions.events import CANCEL, NEW, is_type
-from tickwarden.operators.bursts import BURST_GROUP, book_traffic, bucketed_traffic
+from tickwarden.operators.bursts import book_traffic, bucketed_traffic
 from tickwarden.operators.timelines import timed
 from tickwarden.settings import DEFAULTS, Settings
 from tickwarden.sources.scratch import materialize
@@ -26,15 +26,15 @@ def symbol_skew(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     Ranks are worked out on the different sizes rather than on the symbols. As n different sizes take at least
     n * n / 2 events, there are few enough of them to order in one task and broadcast.
     """
-    groups = bucketed_traffic(events, settings.rapid_window_sec).distinct()
+    groups = bucketed_traffic(events, settings.rapid_window_sec).unique(["event_id"])
     symbols = materialize(
-        groups.transform(lambda rows: rows.groupBy(*BURST_GROUP).count())
+        groups.totals(group_size=F.count("*"))
         .rows()
         .groupBy("symbol")
         .agg(
-            F.sum("count").alias("event_count"),
+            F.count("*").alias("event_count"),
             F.count_distinct("account_id").alias("account_count"),
-            F.max("count").alias("largest_group"),
+            F.max("group_size").alias("largest_group"),
         )
     )
     largest_first = Window.orderBy(F.desc("event_count"))

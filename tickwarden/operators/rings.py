@@ -22,7 +22,7 @@ from tickwarden.operators.timelines import timed
 from tickwarden.settings import DEFAULTS, Settings
 from tickwarden.sources.scratch import materialize
 
-_TRADE = ("symbol", "price", "quantity", "bucket_start")
+_TRADE = ("bucket_start", "symbol", "price", "quantity")
 
 
 def trade_rings(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

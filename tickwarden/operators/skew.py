@@ -15,7 +15,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickwarden.operators.merging import join_on
+from tickwarden.operators.merging import join_on, stack
 from tickwarden.operators.scans import Scan, scan_groups, scan_in_slices, so_far
 from tickwarden.session import task_count
 
@@ -41,17 +41,19 @@ class Groups:
     slices: int = 1
 
     @classmethod
-    def of(cls, rows: DataFrame, *keys: str, like: DataFrame | None = None, at_most: float = math.inf) -> Groups:
+    def of(
+        cls, rows: DataFrame, *keys: str, like: DataFrame | Sequence[DataFrame] = (), at_most: float = math.inf
+    ) -> Groups:
         """Group ``rows``, with one scan of the key columns to find the hot groups.
 
         A group is hot if it exceeds both the row limit and half an average shuffle partition. So there are at most
         twice as many hot groups as partitions, however large the data is. Where ``rows`` are costly to compute,
         ``like`` names the plainer rows that they come from, to be scanned instead. Rows known to number ``at_most``
-        the limit are not scanned at all.
+        the limit are not scanned at all. Sorting is fastest if the first key is a number or time of many values.
         """
-        spark = rows.sparkSession
-        limit, tasks = _row_limit(spark), task_count(spark)
-        sizes = {} if at_most <= limit else _hot_sizes(rows if like is None else like, keys, limit, 2 * tasks)
+        limit, tasks = _row_limit(rows.sparkSession), task_count(rows.sparkSession)
+        sources = [like] if isinstance(like, DataFrame) else like or [rows]
+        sizes = {} if at_most <= limit else _hot_sizes(sources, keys, limit, 2 * tasks)
         if not sizes:
             return cls(keys, rows)
         is_hot = F.xxhash64(*keys).isin(list(sizes))
@@ -66,9 +68,9 @@ class Groups:
         """Apply a ``step`` that is safe on a hot group as it is, such as a filter or an aggregation."""
         return self._route(step, step)
 
-    def distinct(self) -> Groups:
-        """Drop repeated rows. For ordinary groups, later steps on this grouping reuse the same shuffle."""
-        return self._route(lambda rows: rows.repartition(*self.keys).distinct(), lambda rows: rows.distinct())
+    def shortcut(self, step: Step) -> Groups:
+        """Apply a ``step`` that only saves later work, and that is therefore skipped for hot groups."""
+        return replace(self, ordinary=step(self.ordinary))
 
     def unique(self, order: Sequence[str], prefer: Sequence[str] = ()) -> Groups:
         """Of the rows that tie in ``order``, keep the first by ``prefer``.
@@ -96,19 +98,6 @@ class Groups:
         """Keep the groups whose ``aggregates`` meet ``condition``."""
         return self.totals(**aggregates).transform(lambda rows: rows.where(condition).drop(*aggregates))
 
-    def larger_than(self, count: int, size: str) -> Groups:
-        """Keep the distinct rows of the groups that have more than ``count`` of them, with their number in ``size``.
-
-        Ordinary groups are counted with their copies first, so that only the few that pass are made distinct.
-        """
-        counted, is_large = {size: F.count("*")}, F.col(size) > count
-
-        def ordinary(rows: DataFrame) -> DataFrame:
-            candidates = self._windowed(rows, counted).where(is_large).drop(size)
-            return self._windowed(candidates.distinct(), counted).where(is_large)
-
-        return self._route(ordinary, lambda rows: self._joined(rows.distinct(), counted).where(is_large))
-
     def lookup(self, table: DataFrame, how: str = "left") -> Groups:
         """Join to ``table``, which has at most one row per group. ``how`` is any left or inner join."""
         keys = list(self.keys)
@@ -174,10 +163,12 @@ def _where(rows: DataFrame, windowed_condition: Column) -> DataFrame:
     return rows.withColumn("_keep", windowed_condition).where("_keep").drop("_keep")
 
 
-def _hot_sizes(rows: DataFrame, keys: Sequence[str], limit: int, most: int) -> dict[int, float]:
+def _hot_sizes(sources: Sequence[DataFrame], keys: Sequence[str], limit: int, most: int) -> dict[int, float]:
     """The estimated sizes, by key hash, of the groups that have ``limit`` rows and one part in ``most`` of all."""
     fraction = min(1.0, _SIGHTINGS / limit)
-    seen = rows.sample(fraction, seed=0).select(F.xxhash64(*keys).alias("group")).rollup("group").count()
+    # Sampling each source by itself lets Spark compute the keys of the sampled rows only.
+    samples = [rows.sample(fraction, seed=0).select(F.xxhash64(*keys).alias("group")) for rows in sources]
+    seen = stack(*samples).rollup("group").count()
     largest = dict(seen.where(F.col("count") >= limit * fraction).orderBy(F.desc("count")).take(most + 1))
     everything = largest.pop(None, 0)
     return {group: count / fraction for group, count in largest.items() if count * most >= everything}

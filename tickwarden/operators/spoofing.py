@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.functions.clock import MICROS_PER_SECOND, bucket_start, millis_between
-from tickwarden.functions.events import BUY, CANCEL, FILL, NEW, SELL, is_type, opposite_side
+from tickwarden.functions.events import BUY, CANCEL, EVENT_ORDER, FILL, NEW, SELL, is_type, opposite_side
 from tickwarden.functions.risk import SPOOFING
 from tickwarden.operators.merging import stack
 from tickwarden.operators.scans import overall, so_far
@@ -85,13 +85,12 @@ def with_opposite_fills(events: DataFrame, settings: Settings = DEFAULTS) -> Dat
     reach_sec = settings.opposite_fill_sec
     span = F.unix_seconds(bucket_start("event_time", reach_sec))
     turned = materialize(suspects(events, settings)).withColumn("side", opposite_side())
-    both = stack(
-        turned.withColumn("span", F.explode(F.array(span, span + reach_sec))),
-        events.where(is_type(FILL)).select(*_TRADE, span.alias("span")),
-    ).where(F.col("side").isin(BUY, SELL))
+    reaching = turned.where(F.col("side").isNotNull()).withColumn("span", F.explode(F.array(span, span + reach_sec)))
+    fills = events.where(is_type(FILL) & F.col("side").isin(BUY, SELL)).select(*_TRADE)
+    both = stack(reaching, timed(fills).withColumn("span", span))
+    spans = Groups.of(both, "span", "account_id", "symbol", "side", like=[reaching, fills.withColumn("span", span)])
     is_suspect = F.col("latency_ms").isNotNull()
-    spans = Groups.of(timed(both), "account_id", "symbol", "side", "span", like=both)
-    suspected = spans.having(F.col("is_suspected"), is_suspected=F.max(is_suspect)).distinct()
+    suspected = spans.having(F.col("is_suspected"), is_suspected=F.max(is_suspect)).unique(EVENT_ORDER)
 
     one, quantity = F.when(~is_suspect, 1), F.when(~is_suspect, F.col("quantity"))
     reach_us = reach_sec * MICROS_PER_SECOND

@@ -18,8 +18,8 @@ from tickwarden.operators.timelines import in_buckets_of, sum_nearby, timed
 from tickwarden.settings import DEFAULTS, Settings
 from tickwarden.sources.scratch import materialize
 
-PRICE_LEVEL = ("account_id", "symbol", "price")
-WASH_GROUP = (*PRICE_LEVEL, "bucket_start")
+PRICE_LEVEL = ("price", "account_id", "symbol")
+WASH_GROUP = ("bucket_start", *PRICE_LEVEL)
 
 
 def fill_legs(events: DataFrame, settings: Settings, *columns: str) -> DataFrame:
@@ -43,7 +43,7 @@ def washed_at_widths(events: DataFrame, widths_sec: Sequence[int]) -> DataFrame:
     """For each bucket width, the order of every fill in a wash trade. One pass with wide buckets sets most aside."""
     wide = washed_legs(fill_legs(events, Settings(wash_window_sec=math.lcm(*widths_sec)), "event_time"))
     per_width = in_buckets_of(materialize(wide.rows()), widths_sec)
-    return _two_sided(Groups.of(per_width, "window_sec", *WASH_GROUP)).rows().select("window_sec", "order_id")
+    return _two_sided(Groups.of(per_width, *WASH_GROUP, "window_sec")).rows().select("window_sec", "order_id")
 
 
 def recheck_after_busts(events: DataFrame, corrections: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.functions.clock import bucket_start
-from tickwarden.functions.events import FILL, is_type
+from tickwarden.functions.events import EVENT_ORDER, FILL, is_type
 from tickwarden.operators.securities import current_securities
 from tickwarden.operators.skew import Groups, every_salt, salt
 from tickwarden.operators.timelines import timed
@@ -37,7 +37,7 @@ def backfill_counts(events: DataFrame, settings: Settings = DEFAULTS) -> DataFra
 
     symbols = Groups.of(timed(events).select("event_id", "symbol", "event_time"), "symbol", like=events)
     bounds = ["timestamp_seconds(start) AS window_start", f"timestamp_seconds(start + {length}) AS window_end"]
-    return symbols.distinct().transform(count).rows().selectExpr(*bounds, "symbol", "event_count")
+    return symbols.unique(EVENT_ORDER).transform(count).rows().selectExpr(*bounds, "symbol", "event_count")
 
 
 def count_orders(events: DataFrame, lake: Lake, settings: Settings = DEFAULTS) -> LiveJob:
