@@ -158,4 +158,6 @@ def results(request, spark) -> Iterator[tuple[str, dict]]:
 @pytest.mark.parametrize("query", STATEMENTS)
 def test_query_matches_sql(results, query):
     folder, pending = results
-    assert_matches_sql(pending[query].result(), STATEMENTS[query], folder, ordered=query in SHOWN_IN_ORDER)
+    result = pending[query].result()
+    assert_matches_sql(result, STATEMENTS[query], folder, ordered=query in SHOWN_IN_ORDER)
+    assert result.num_rows, "the tables give this query nothing to find"

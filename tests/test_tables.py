@@ -144,3 +144,10 @@ def test_a_view_follows_every_kind_of_write(spark, table, rows):
     for write, expected in writes:
         write()
         assert_rows(spark.sql("SELECT * FROM followed"), expected)
+
+
+def test_a_view_shows_new_columns_once_it_is_created_again(spark, table, rows):
+    for contents in (rows(FIRST[0]), rows(FIRST[0]).withColumn("added", F.lit(7))):
+        table.replace(contents)
+        create_view(table, "default", "widened")
+    assert_rows(spark.table("widened"), [(*FIRST[0], 7)])

@@ -7,7 +7,7 @@ import pytest
 
 from tests.building import bar, day, frame
 from tests.comparing import assert_rows, tuples
-from tickwarden.jobs.warehouse import load_warehouse
+from tickwarden.jobs.warehouse import load_warehouse, publish_bucketed
 from tickwarden.operators.quality import QualityError
 from tickwarden.sources.schemas import WAREHOUSE_ANALYTICS
 
@@ -46,3 +46,13 @@ def test_a_symbol_lies_together_in_date_order(lake):
     (file,) = lake["warehouse_market_analytics"].read().inputFiles()
     stored = pq.ParquetFile(file.removeprefix("file://")).read(["symbol", "dt"])
     assert tuples(stored) == [(symbol, day(number)) for symbol in "AB" for number in range(3)]
+
+
+def test_the_published_copy_is_grouped_by_symbol_without_a_shuffle(spark, lake, capsys):
+    for number in range(2):
+        load(lake, [bar(number, 1.0)])
+        publish_bucketed(lake, "published", buckets=4)
+    days = spark.sql("SELECT symbol, count(*) FROM published GROUP BY symbol")
+    days.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert_rows(days, [("S", 2)])

@@ -12,6 +12,7 @@ from datetime import date
 from functools import cached_property
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ from tickwarden.jobs.downloads import land_downloads
 from tickwarden.jobs.gates import check_links, check_raw_data
 from tickwarden.jobs.incremental import run_increment
 from tickwarden.jobs.serving import DATABASE, register_tables
-from tickwarden.jobs.warehouse import load_warehouse, refresh_daily_summary
+from tickwarden.jobs.warehouse import load_warehouse, publish_bucketed, refresh_daily_summary
 from tickwarden.operators.quality import QualityError
 from tickwarden.plans.catalog import QUERIES
 from tickwarden.session import LARGE_STATE, start_session
@@ -134,12 +135,19 @@ def register(run: Run) -> DataFrame | None:
     return run.spark.sql(run.options.sql) if run.options.sql else None
 
 
-@command(LAKE, OUTPUT, ("--since", {"type": date.fromisoformat, "help": "load only the days from this one on"}))
+@command(
+    LAKE,
+    OUTPUT,
+    ("--since", {"type": date.fromisoformat, "help": "load only the days from this one on"}),
+    ("--publish", {"metavar": "NAME", "help": "also give the result this SQL name, bucketed by symbol"}),
+)
 def warehouse(run: Run) -> DataFrame:
     """Load the market analytics into the warehouse tables, and show the rows that do not fit."""
     analytics, since = run.lake["gold_market_analytics"].read(), run.options.since
     rejected = load_warehouse(run.lake, analytics.where(F.col("dt") >= since) if since else analytics)
     refresh_daily_summary(run.lake, run.lake["warehouse_market_analytics"].read())
+    if run.options.publish:
+        publish_bucketed(run.lake, run.options.publish)
     return rejected
 
 
@@ -212,7 +220,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 def _execute(run: Run) -> int:
     try:
         result = run.options.function(run)
-    except (QualityError, MissingTable) as problem:
+    except (QualityError, MissingTable, AnalysisException) as problem:
         logger.error("%s", problem)
         return 1
     if result is not None and run.options.output:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,6 +14,7 @@ from tickwarden.operators.bronze import enforce_schema
 from tickwarden.session import run_together
 from tickwarden.settings import REPORT_ONLY
 from tickwarden.sources import schemas
+from tickwarden.sources.folders import Folder
 from tickwarden.sources.lake import Lake
 
 MAX_SYMBOL_LENGTH = 16
@@ -49,6 +52,18 @@ def refresh_daily_summary(lake: Lake, analytics: DataFrame) -> DataFrame:
     return table.read()
 
 
+def publish_bucketed(lake: Lake, name: str, buckets: int = 64) -> None:
+    """Point the view ``name`` at a copy of the warehouse that is bucketed, so that work by symbol needs no shuffle.
+
+    Each copy is a catalog table of its own, so queries on the one before can finish.
+    """
+    copy = uuid.uuid4().hex[:12]
+    folder = Folder(lake.spark, f"{lake.root}/warehouse/bucketed/{copy}")
+    rows = lake["warehouse_market_analytics"].read().repartition(buckets, "symbol")
+    rows.write.bucketBy(buckets, "symbol").sortBy("symbol", "dt").saveAsTable(f"{name}_{copy}", path=folder.uri())
+    lake.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {name}_{copy}")
+
+
 def _upserted(stored: DataFrame, staged: DataFrame) -> DataFrame:
     """A day's staged row sorts after its stored one and displaces it, in the very shuffle that lays out the target."""
     both = stored.withColumn("is_staged", F.lit(False)).unionByName(staged.withColumn("is_staged", F.lit(True)))

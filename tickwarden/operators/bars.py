@@ -52,21 +52,35 @@ def peel_outliers(clean: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     deviation in order of size thus holds the limit of every possible repetition, and one walk down from the largest
     move picks those that apply. No repetition needs another pass over the data.
     """
-    by_size = Window.partitionBy("symbol").orderBy("size", "dt").rowsBetween(Window.unboundedPreceding, 0)
-    returns = (
-        with_daily_returns(clean)
-        .where(F.col("daily_return").isNotNull())
-        .withColumn("size", F.abs("daily_return"))
-        .withColumn("limit", settings.outlier_deviations * F.stddev_samp("daily_return").over(by_size))
-    )
     moves = F.sort_array(F.collect_list(F.struct("size", "dt", "limit", "daily_return")), asc=False)
     start = F.struct(F.lit(True).alias("going"), F.array().cast("array<double>").alias("limits"))
-    per_symbol = returns.groupBy("symbol").agg(moves.alias("moves"))
-    per_symbol = per_symbol.withColumn("limits", F.aggregate("moves", start, _next_limit, lambda walk: walk.limits))
-    flagged = F.filter("moves", lambda move: move["size"] > F.array_min("limits"))
     exceeded = F.transform("limits", lambda limit: F.col("size") > limit)
-    return per_symbol.select("symbol", "limits", F.inline(flagged)).select(
-        "symbol", "dt", "daily_return", F.array_position(exceeded, True).cast("int").alias("flagged_round")
+    return (
+        _largest_moves(clean, settings)
+        .groupBy("symbol")
+        .agg(moves.alias("moves"))
+        .withColumn("limits", F.aggregate("moves", start, _next_limit, lambda walk: walk.limits))
+        .select("symbol", "limits", F.inline("moves"))
+        .select("symbol", "dt", "daily_return", F.array_position(exceeded, True).cast("int").alias("flagged_round"))
+        .where(F.col("flagged_round") > 0)
+    )
+
+
+def _largest_moves(clean: DataFrame, settings: Settings) -> DataFrame:
+    """The few moves that the walk can reach, each with the ``limit`` of a repetition that starts at it.
+
+    The walk never gets past a move that is within its own limit and within those of all larger ones.
+    """
+    to_here = Window.partitionBy("symbol").rowsBetween(Window.unboundedPreceding, 0)
+    rising, falling = to_here.orderBy("size", "dt"), to_here.orderBy(F.desc("size"), F.desc("dt"))
+    return (
+        with_daily_returns(clean)
+        .where(F.col("daily_return").isNotNull())
+        .withColumn("size", F.abs("daily_return"))
+        .withColumn("limit", settings.outlier_deviations * F.stddev_samp("daily_return").over(rising))
+        .withColumn("stands_out", F.col("size") > F.min("limit").over(falling))
+        .withColumn("is_reachable", F.min("stands_out").over(falling))
+        .where("is_reachable")
     )
 
 

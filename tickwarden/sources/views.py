@@ -9,6 +9,7 @@ from tickwarden.sources.schemas import quoted
 from tickwarden.sources.tables import CHANGES, ROWS, VERSION, Table
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_LAST_VERSION = 2**31 - 1
 
 
 def create_view(table: Table, database: str, name: str) -> None:
@@ -50,9 +51,13 @@ def _current_files(table: Table, area: str) -> str:
 
 
 def _declare_columns(table: Table, area: str) -> None:
-    """Leave a file without rows, from which Spark can tell the columns while the folder holds no data."""
+    """Leave a file without rows, from which Spark can tell the columns even while the folder holds no data.
+
+    Spark looks at the file whose path sorts first, so a later version's file gets a lower number.
+    """
     partitions = [f"{name}={_NULL_PARTITION}" for name in table.layout.partition_by] if area == ROWS else []
-    folder = "/".join([area, "_write=columns", f"{VERSION}=-1", *partitions])
+    countdown = _LAST_VERSION - table.versions()[-1].number
+    folder = "/".join([area, f"_write=columns{countdown:010d}", f"{VERSION}=-1", *partitions])
     if not table.folder.exists(f"{folder}/_SUCCESS"):
         in_files = table.read().drop(*table.layout.partition_by) if partitions else table.read()
         in_files.limit(0).write.mode("append").parquet(table.folder / folder)
