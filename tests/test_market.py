@@ -29,6 +29,11 @@ def test_the_latest_usable_fetch_wins_as_a_whole(spark):
     assert_rows(latest.select("dt", "open", "close"), [(day(0), None, 11.0)])
 
 
+def test_a_bar_without_a_fetch_time_counts_as_the_oldest(spark):
+    fetches = [bar(0, 10.0, fetched_at=None), bar(1, 11.0, fetched_at=None), bar(1, 12.0)]
+    assert_rows(latest_bars(frame(spark, fetches, MARKET_BARS)).select("close"), [(10.0,), (12.0,)])
+
+
 def test_a_jump_is_flagged_and_kept(spark):
     clean = clean_market(series(spark, 100.0, 100.0, 100.0, 100.0, 100.0, 200.0), Settings(outlier_deviations=2))
     assert_rows(clean.select("daily_return", "is_outlier"), [(None, False), *[(0.0, False)] * 4, (1.0, True)])

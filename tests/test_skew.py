@@ -48,7 +48,7 @@ def test_running_aggregates_equal_windows_without_gathering_a_hot_group(rows):
     scanned = Groups.of(rows, "key").running(
         ["id"],
         {"total": so_far(F.sum, value), "highest": before(F.max, value), "next": after(F.min, F.col("id"))},
-        {"peak": overall(F.max, F.col("total"))},
+        {"peak": overall(F.max, F.col("total")), "sum": overall(F.sum, value)},
     )
     plain = rows.withColumns(
         {
@@ -57,7 +57,9 @@ def test_running_aggregates_equal_windows_without_gathering_a_hot_group(rows):
             "next": F.lead("id").over(in_order()),
         }
     )
-    assert_same(scanned.rows(), plain.withColumn("peak", F.max("total").over(Window.partitionBy("key"))))
+    group = Window.partitionBy("key")
+    plain = plain.withColumns({"peak": F.max("total").over(group), "sum": F.sum(value).over(group)})
+    assert_same(scanned.rows(), plain)
     assert largest_task(scanned.rows()) < ROWS / 4
 
 
@@ -81,5 +83,5 @@ def test_copies_do_not_lift_a_group_over_a_threshold(rows):
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_lookup_equals_a_join(rows, how):
-    table = rows.sparkSession.range(20).selectExpr("id AS key", "-id AS found")
+    table = rows.sparkSession.range(20).selectExpr("int(id) AS key", "-id AS found")
     assert_same(Groups.of(rows, "key").lookup(table, how).rows(), rows.join(table, "key", how))

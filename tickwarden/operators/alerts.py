@@ -82,9 +82,11 @@ def with_order_dates(alerts: DataFrame, events: DataFrame) -> DataFrame:
     """Add each alert's day: the first on which its order was booked.
 
     Events are reduced to one row per order first. Joining them directly would repeat an alert for every event.
+    ``alerts`` are read more than once and should be stored. If Spark finds them few, it shuffles only their orders.
     """
     dates = events.groupBy("order_id").agg(F.min("dt").alias("dt"))
-    return Groups.of(alerts, "order_id", like=events).lookup(dates).rows()
+    wanted = dates.join(alerts.select("order_id").distinct(), "order_id", "left_semi")
+    return Groups.of(alerts, "order_id").lookup(wanted).rows()
 
 
 def alert_detail(alerts: DataFrame, events: DataFrame) -> DataFrame:

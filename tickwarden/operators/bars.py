@@ -15,6 +15,8 @@ from tickwarden.settings import DEFAULTS, Settings
 
 BAR_VALUES = ("open", "high", "low", "close", "volume")
 
+_BEFORE_ANY_FETCH = -(2**63)
+
 
 def daily_series() -> WindowSpec:
     """A symbol's clean daily bars in date order."""
@@ -28,7 +30,8 @@ def usable_bars(bars: DataFrame, period: str = "dt") -> DataFrame:
 
 def latest_bars(bars: DataFrame, period: str = "dt") -> DataFrame:
     """One bar per symbol and ``period``: the latest usable fetch. A broken refetch never displaces a good bar."""
-    values = [F.max_by(name, "fetched_at").alias(name) for name in BAR_VALUES if name in bars.columns]
+    landed = F.coalesce(F.unix_micros("fetched_at"), F.lit(_BEFORE_ANY_FETCH))
+    values = [F.max_by(name, landed).alias(name) for name in BAR_VALUES if name in bars.columns]
     return usable_bars(bars, period).groupBy("symbol", period).agg(*values, F.max("fetched_at").alias("fetched_at"))
 
 

@@ -128,7 +128,10 @@ def _crowded(traffic: Groups, more_than: int) -> DataFrame:
 
 
 def _in_dense_runs(events: DataFrame, more_than: int, span_sec: int) -> Groups:
-    """Each trader's distinct placements and cancels, but for some that are in no span with ``more_than`` of them."""
+    """Each trader's distinct placements and cancels.
+
+    Most traffic is sparse. So events that lie in no run of ``more_than`` within ``span_sec`` may be left out.
+    """
     time, span_us = F.unix_micros("event_time"), span_sec * MICROS_PER_SECOND
     in_order = Window.partitionBy(*TRADER).orderBy(*EVENT_ORDER)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tickwarden.operators.merging import stack
 from tickwarden.operators.skew import Groups
 from tickwarden.sources.scratch import materialize
 
@@ -42,7 +43,7 @@ def _walk_to_roots(links: DataFrame) -> DataFrame:
     """Let every parent jump to its ancestor's ancestor, so that passes grow with the logarithm of the longest chain.
 
     While any order is on its way to a root, the nearest such order arrives in each pass. So once a pass brings none
-    home, all that are left circle for ever.
+    home, all that are left circle for ever. Orders that have arrived are not written again.
     """
     at_root = F.col("parent").isNull()
     start = (
@@ -56,15 +57,15 @@ def _walk_to_roots(links: DataFrame) -> DataFrame:
             at_root.alias("at_root"),
         )
     )
-    state, walking = _save(start)
-    walked_before = None
+    latest, walking = _save(start)
+    arrived, walked_before = [], None
     while walking not in (0, walked_before):
-        walked_before = walking
-        further = state
+        state, further, walked_before = stack(*arrived, latest), latest.where("NOT at_root"), walking
+        arrived.append(latest.where("at_root"))
         for _ in range(_JUMPS_PER_PASS):
             further = _jump(further, state)
-        state, walking = _save(further)
-    return state
+        latest, walking = _save(further)
+    return stack(*arrived, latest)
 
 
 def _jump(walkers: DataFrame, state: DataFrame) -> DataFrame:

@@ -23,19 +23,23 @@ _COMBINE = {F.sum: lambda one, other: F.coalesce(one + other, one, other), F.min
 
 @dataclass(frozen=True)
 class Scan:
-    """``F.sum``, ``F.min`` or ``F.max`` of a value over a frame of ``rows``, which takes in a frame of ``slices``."""
+    """``F.sum``, ``F.min`` or ``F.max`` of a value over a frame that starts at one end of the group."""
 
     aggregate: Aggregate
     value: Column
-    rows: Frame
-    slices: Frame
+    frame: Frame
     backwards: bool = False
 
     def over(self, keys: Sequence[str], order: Sequence[str]) -> Column:
-        return self.aggregate(self.value).over(self._window(keys, order).rowsBetween(*self.rows))
+        return self.aggregate(self.value).over(self._window(keys, order).rowsBetween(*self.frame))
 
     def over_slices(self, partial: Column, keys: Sequence[str]) -> Column:
-        return self.aggregate(partial).over(self._window(keys, ["_slice"]).rowsBetween(*self.slices))
+        """What a slice is told: the aggregate of the slices before it, or of all if the frame is the whole group."""
+        frame = _ALL if self.frame == _ALL else _EARLIER
+        return self.aggregate(partial).over(self._window(keys, ["_slice"]).rowsBetween(*frame))
+
+    def completed(self, in_slice: Column, told: Column) -> Column:
+        return F.coalesce(told, in_slice) if self.frame == _ALL else _COMBINE[self.aggregate](in_slice, told)
 
     def _window(self, keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
         return Window.partitionBy(*keys).orderBy(*map(F.desc if self.backwards else F.asc, order))
@@ -43,22 +47,22 @@ class Scan:
 
 def so_far(aggregate: Aggregate, value: Column) -> Scan:
     """Over the row itself and all earlier ones."""
-    return Scan(aggregate, value, (Window.unboundedPreceding, Window.currentRow), _EARLIER)
+    return Scan(aggregate, value, (Window.unboundedPreceding, Window.currentRow))
 
 
 def before(aggregate: Aggregate, value: Column) -> Scan:
     """Over all earlier rows."""
-    return Scan(aggregate, value, _EARLIER, _EARLIER)
+    return Scan(aggregate, value, _EARLIER)
 
 
 def after(aggregate: Aggregate, value: Column) -> Scan:
     """Over all later rows. It sorts in reverse, since Spark takes quadratic time for a frame that shrinks."""
-    return Scan(aggregate, value, _EARLIER, _EARLIER, backwards=True)
+    return Scan(aggregate, value, _EARLIER, backwards=True)
 
 
 def overall(aggregate: Aggregate, value: Column) -> Scan:
     """Over the whole group."""
-    return Scan(aggregate, value, _ALL, _ALL)
+    return Scan(aggregate, value, _ALL)
 
 
 def scan_groups(
@@ -87,7 +91,6 @@ def scan_in_slices(
         )
         # Only a slice's first and last group can reach into another, so this is at most two rows per slice.
         cut = F.broadcast(carried.where("_pieces > 1").drop("_pieces"))
-        rest = F.col("_rest")
-        whole = {name: _COMBINE[scan.aggregate](scan.over(piece, order), rest[name]) for name, scan in scans.items()}
+        whole = {name: scan.completed(scan.over(piece, order), F.col("_rest")[name]) for name, scan in scans.items()}
         rows = join_on(rows, cut, piece, "left").withColumns(whole).drop("_rest")
     return rows.drop("_slice")

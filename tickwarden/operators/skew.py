@@ -101,11 +101,13 @@ class Groups:
     def lookup(self, table: DataFrame, how: str = "left") -> Groups:
         """Join to ``table``, which has at most one row per group. ``how`` is any left or inner join."""
         keys = list(self.keys)
-        return self._route(
-            lambda rows: rows.join(table, keys, how),
-            # One row per hot group, so the broadcast is bounded by the number of partitions.
-            lambda rows: rows.join(F.broadcast(table.where(self.is_hot)), keys, how),
-        )
+
+        def hot(rows: DataFrame) -> DataFrame:
+            # A hash depends on the type. What passes is one row per hot group, which bounds the broadcast.
+            alike = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
+            return rows.join(F.broadcast(alike.where(self.is_hot)), keys, how)
+
+        return self._route(lambda rows: rows.join(table, keys, how), hot)
 
     def running(self, order: Sequence[str], *passes: Mapping[str, Scan], within: Sequence[str] = ()) -> Groups:
         """Add running aggregates along each group in ``order``. A later pass may use the columns of an earlier one.

@@ -8,6 +8,7 @@ from tickwarden.operators.bars import clean_market, latest_bars, usable_bars
 from tickwarden.operators.executions import net_positions
 from tickwarden.operators.fills import build_fills, corrected_fills, fill_changes
 from tickwarden.sources.raw import RawData
+from tickwarden.sources.scratch import materialize
 
 
 def alert_volume_by_pattern(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,8 +33,7 @@ def risk_score_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 def alert_detail(spark: SparkSession, folder: str) -> DataFrame:
     """Every alert with the date of its order."""
-    events = RawData(spark, folder).order_events()
-    return alerts.alert_detail(alerts.surveillance_alerts(events), events)
+    return alerts.alert_detail(materialize(_alerts(spark, folder)), RawData(spark, folder).order_events())
 
 
 def alert_daily_trend(spark: SparkSession, folder: str) -> DataFrame:

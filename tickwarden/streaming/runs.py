@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tickwarden.session import is_local
 from tickwarden.sources.folders import Folder
 from tickwarden.sources.scratch import new_workspace
 
@@ -27,12 +28,12 @@ class LiveJob:
     def start(self, **trigger: object) -> StreamingQuery:
         """Start the job with one of Spark's triggers; without one, each batch follows the last at once.
 
-        Two settings that the session leaves open are chosen here. State is split over as many partitions as there
-        are cores, since adaptive execution cannot correct their number later. And no batch runs without new rows,
-        since no result waits for the watermark.
+        Unless the session says otherwise, no batch runs without new rows, since no result waits for the watermark.
+        On one machine, state gets a partition per core, since adaptive execution cannot correct their number later.
         """
-        conf = self.spark.conf
-        defaults = {_PARTITIONS: self.spark.sparkContext.defaultParallelism, _EMPTY_BATCHES: False}
+        conf, defaults = self.spark.conf, {_EMPTY_BATCHES: False}
+        if is_local(self.spark):
+            defaults[_PARTITIONS] = self.spark.sparkContext.defaultParallelism
         with _starting:
             chosen = [name for name in defaults if conf.get(name, None) is None]
             try:
