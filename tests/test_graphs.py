@@ -69,25 +69,27 @@ def test_chains_end_at_their_root_unless_they_reach_a_cycle(spark, either_route)
     assert_rows(chain_roots(frame(spark, events + overruled)), expected)
 
 
-@pytest.mark.parametrize("seed", [0, 1])
-def test_rings_equal_those_found_pair_by_pair(spark, seed):
+@pytest.mark.parametrize("most_accounts, most_fills", [(9, 20), (40, 70)])
+def test_rings_equal_those_found_pair_by_pair(spark, most_accounts, most_fills):
     """Many small markets, each with accounts of its own, range from a few busy accounts to a few crowded trades."""
-    dice = Random(seed)
-    markets = [
-        [
+    dice = Random(0)
+
+    def market(symbol):
+        accounts, buckets = dice.randint(2, most_accounts), dice.randint(2, 5)
+        return [
             event(
                 "O",
                 "FILL",
                 10 * dice.randrange(buckets) + dice.random(),
-                account_id=f"{market}/{dice.randrange(accounts)}",
-                symbol=str(market),
+                account_id=f"{symbol}/{dice.randrange(accounts)}",
+                symbol=symbol,
                 side=dice.choice(["BUY", "SELL", "BUY", "SELL", "sell"]),
                 quantity=dice.choice([100, 100, 100, 100, 200, None]),
             )
-            for _ in range(dice.randint(4, 20))
+            for _ in range(dice.randint(4, most_fills))
         ]
-        for market, accounts, buckets in [(market, dice.randint(2, 9), dice.randint(2, 5)) for market in range(600)]
-    ]
+
+    markets = [market(str(number)) for number in range(600)]
     expected = [member for fills in markets for member in rings_pair_by_pair(fills)]
     assert len(expected) > 100
     assert_rows(trade_rings(frame(spark, [fill for fills in markets for fill in fills])), expected)

@@ -3,10 +3,15 @@
 A trade here is a symbol, price, quantity and time bucket. Two accounts are linked if they face each other in two
 trades of different buckets, and a ring is a set of accounts that links connect.
 
-Pairing all buyers of a popular trade with all its sellers would take quadratic work. But a link is a cycle of two
-accounts and two trades, and it is enough to find it from its busiest corner (Chiba and Nishizeki, "Arboricity and
-Subgraph Listing Algorithms", 1985). So an account's part in a trade is followed only through the quieter of the two:
-a crowded trade is never opened for its casual members, nor a market maker's history for its small trades.
+Pairing all buyers of a popular trade with all its sellers would take quadratic work. Two steps avoid that, and lose
+no ring:
+
+1. Each account is compared with just the busiest account on the other side of each trade. The busiest one that it
+   meets twice becomes its anchor. Accounts with one anchor, such as the regulars of a liquid market, are connected
+   already and are never compared with each other.
+2. Any other link is a cycle of two accounts and two trades, and it is enough to find it from its busiest corner (Chiba
+   and Nishizeki, "Arboricity and Subgraph Listing Algorithms", 1985). So a crowded trade is never opened for its casual
+   members, nor a market maker's history for its small trades.
 """
 
 from __future__ import annotations
@@ -17,6 +22,7 @@ from pyspark.sql import functions as F
 from tickwarden.functions.clock import bucket_start
 from tickwarden.functions.events import BUY, FILL, SELL, is_type, on_side
 from tickwarden.operators.components import connected_components
+from tickwarden.operators.merging import stack
 from tickwarden.operators.skew import Groups
 from tickwarden.operators.timelines import timed
 from tickwarden.settings import DEFAULTS, Settings
@@ -28,13 +34,15 @@ _TRADE = ("bucket_start", "symbol", "price", "quantity")
 def trade_rings(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each linked account with its ring, which is named after its least account, and the ring's size."""
     parts = materialize(_repeated_parts(materialize(contested_parts(events, settings))))
-    links = _links_of_busy_accounts(parts).unionByName(_links_of_busy_trades(parts))
+    anchors = materialize(_anchors(parts))
+    unsettled = materialize(_with_outsiders(parts, anchors))
+    links = stack(anchors, _links_of_busy_accounts(unsettled), _links_of_busy_trades(unsettled))
     members = connected_components(links, "account_id", "partner").toDF("account_id", "ring_id")
     return Groups.of(members, "ring_id").totals(ring_size=F.count("*")).rows()
 
 
 def contested_parts(events: DataFrame, settings: Settings, *columns: str) -> DataFrame:
-    """Each account's part in the trades that have both sides and more than one account, with the trade's size."""
+    """Each account's part in the trades that have both sides and more than one account."""
     fills = events.where(is_type(FILL) & F.col("side").isin(BUY, SELL))
     parts = (
         fills.where("price IS NOT NULL AND quantity IS NOT NULL")
@@ -42,7 +50,7 @@ def contested_parts(events: DataFrame, settings: Settings, *columns: str) -> Dat
         .select(*columns, "account_id", on_side(BUY).alias("buys"), *_TRADE)
     )
     contested = _facing(Groups.of(timed(parts, "bucket_start"), *_TRADE, like=parts))
-    return contested.unique(["account_id", "buys", *columns]).totals(trade_size=F.count("*")).rows()
+    return contested.unique(["account_id", "buys", *columns]).rows()
 
 
 def _repeated_parts(parts: DataFrame) -> DataFrame:
@@ -53,18 +61,38 @@ def _repeated_parts(parts: DataFrame) -> DataFrame:
     return accounts.rows().where("earliest < latest").drop("earliest", "latest")
 
 
+def _anchors(parts: DataFrame) -> DataFrame:
+    """Each account's anchor as its ``partner``, if it has one that is busier than itself."""
+    buys, rank = F.col("buys"), F.struct("account_size", "account_id")
+    trades = Groups.of(parts, *_TRADE).totals(buyer=F.max(F.when(buys, rank)), seller=F.max(F.when(~buys, rank)))
+    faced = trades.rows().withColumn("partner", F.when(buys, F.col("seller")).otherwise(F.col("buyer")))
+    linked = _met_twice(faced.where(F.col("partner") > rank))
+    return linked.groupBy("account_id").agg(F.max("partner")["account_id"].alias("partner"))
+
+
+def _with_outsiders(parts: DataFrame, anchors: DataFrame) -> DataFrame:
+    """The parts of trades that have ``outsiders``: members with another anchor than that of the busiest member."""
+    anchored = Groups.of(parts, "account_id").lookup(anchors).rows()
+    anchor = F.coalesce("partner", "account_id")
+    return (
+        Groups.of(anchored, *_TRADE, like=parts)
+        .totals(lead=F.max_by(anchor, F.struct("account_size", "account_id")))
+        .transform(lambda rows: rows.select(*parts.columns, (anchor != F.col("lead")).alias("is_outsider")))
+        .totals(outsiders=F.count_if("is_outsider"))
+        .rows()
+        .where("outsiders > 0")
+    )
+
+
 def _links_of_busy_accounts(parts: DataFrame) -> DataFrame:
     """Links whose busiest corner is an account: it meets the same partner in two of its smaller trades."""
-    partners = parts.selectExpr(*_TRADE, "NOT buys AS buys", "account_id AS partner", "account_size AS partner_size")
-    return (
-        parts.where("trade_size < account_size")
-        .join(partners, [*_TRADE, "buys"])
-        .where("partner_size <= account_size")
-        .groupBy("account_id", "partner")
-        .agg((F.min("bucket_start") < F.max("bucket_start")).alias("meet_again"))
-        .where("meet_again")
-        .drop("meet_again")
+    partners = parts.selectExpr(
+        *_TRADE, "NOT buys AS buys", "is_outsider AS seeks", "account_id AS partner", "account_size AS partner_size"
     )
+    # Everyone seeks the outsiders, but only they seek the others.
+    seeking = parts.withColumn("seeks", F.expr("explode(if(is_outsider, array(true, false), array(true)))"))
+    meetings = seeking.where("outsiders < account_size").join(partners, [*_TRADE, "buys", "seeks"])
+    return _met_twice(meetings.where("partner_size <= account_size"))
 
 
 def _links_of_busy_trades(parts: DataFrame) -> DataFrame:
@@ -73,18 +101,24 @@ def _links_of_busy_trades(parts: DataFrame) -> DataFrame:
     Among those that keep their side in the second trade, or among those that change it, every buyer is linked to
     every seller. Tying each of them to the least one connects the same accounts with far fewer links.
     """
-    trade = F.struct(*_TRADE, "trade_size")
+    trade = F.struct(*_TRADE, "outsiders")
     second = parts.select("account_id", trade.alias("second"), F.col("buys").alias("buys_too"))
     shared = (
-        parts.where("trade_size >= account_size")
+        parts.where("outsiders >= account_size")
         .join(second, "account_id")
-        .where("second.bucket_start != bucket_start AND second.trade_size <= trade_size")
+        .where("second.bucket_start != bucket_start AND second.outsiders <= outsiders")
         .select(*_TRADE, "second", F.expr("buys = buys_too AS keeps_side"), "account_id", "buys")
     )
     facing = _facing(Groups.of(shared, *_TRADE, "second", "keeps_side"))
     return facing.totals(partner=F.min("account_id")).rows().select("account_id", "partner")
 
 
+def _met_twice(meetings: DataFrame) -> DataFrame:
+    """The accounts and partners that meet in more than one bucket."""
+    again = (F.min("bucket_start") < F.max("bucket_start")).alias("again")
+    return meetings.groupBy("account_id", "partner").agg(again).where("again").drop("again")
+
+
 def _facing(groups: Groups) -> Groups:
     """The groups in which different accounts take both sides."""
     return groups.having(
