@@ -1,4 +1,4 @@
-"""Column expressions: reading text, bucketing time and scoring risk."""
+"""Column expressions: reading text, bucketing time and scoring risk. The damaged text is made up for these tests."""
 
 from __future__ import annotations
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from dataclasses import replace
 from pathlib import Path
 
@@ -50,18 +51,16 @@ def play_with_a_crash(replay, prepare, monkeypatch):
     prepare().drain()
     replay.deliver(1)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-        patch.setattr(sinks, "short_lived_workspaces", PowerCut)
+        patch.setattr(sinks, "short_lived_workspaces", power_cut)
         prepare().drain()
     replay.play_to(prepare())
 
 
-class PowerCut:
-    def __enter__(self):
-        return self
-
-    def __exit__(self, kind, *_):
-        if kind is None:
-            raise OSError("power cut")
+@contextmanager
+def power_cut():
+    """A failure, made up for the test, that strikes right after a batch is written."""
+    yield
+    raise OSError("power cut")
 
 
 @pytest.mark.parametrize("name", OUTCOMES)

@@ -61,6 +61,7 @@ def test_a_table_can_be_replaced_by_rows_read_from_it(merged_twice):
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(table, rows):
+    """The failure is made up for the test."""
     table.replace(rows(*FIRST))
     with pytest.raises(Exception, match="disk full"):
         table.replace(table.read().withColumn("value", F.raise_error("disk full").cast("string")))

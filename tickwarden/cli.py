@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 from pathlib import Path
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -39,10 +40,8 @@ logger = logging.getLogger(__name__)
 # A command's option: its flag or name, and what ``argparse`` needs to know about it.
 Option = tuple[str, dict]
 
-RAW = [
-    ("--raw", {"required": True, "help": "the folder of raw tables"}),
-    ("--format", {"choices": FORMATS, "default": "parquet", "help": "the format of the raw tables"}),
-]
+RAW_FOLDER = ("--raw", {"required": True, "help": "the folder of raw tables"})
+RAW = [RAW_FOLDER, ("--format", {"choices": FORMATS, "default": "parquet", "help": "the format of the raw tables"})]
 LAKE = ("--lake", {"required": True, "help": "the root folder of the stored tables"})
 OUTPUT = ("--output", {"help": "write the whole result to this new Parquet folder instead of showing its first rows"})
 SETTINGS = [
@@ -70,14 +69,20 @@ class Run:
         return Lake(self.spark, self.options.lake)
 
 
-COMMANDS: dict[str, tuple[Callable[[Run], DataFrame | None], Sequence[Option]]] = {}
+class Command(NamedTuple):
+    function: Callable[[Run], DataFrame | None]
+    options: Sequence[Option]
+    epilog: str | None
+
+
+COMMANDS: dict[str, Command] = {}
 
 
-def command(*options: Option) -> Callable:
+def command(*options: Option, epilog: str | None = None) -> Callable:
     """Make a function a command of its name. A DataFrame that it returns is shown or written."""
 
     def register(function: Callable[[Run], DataFrame | None]) -> Callable:
-        COMMANDS[function.__name__] = (function, options)
+        COMMANDS[function.__name__] = Command(function, options, epilog)
         return function
 
     return register
@@ -196,7 +201,12 @@ def skew(run: Run) -> DataFrame | None:
     return compare(run.raw.order_events(), run.settings)
 
 
-@command(("name", {"choices": QUERIES, "metavar": "NAME", "help": "one of %(choices)s"}), RAW[0], OUTPUT)
+@command(
+    ("name", {"choices": QUERIES, "metavar": "NAME", "help": "one of the queries below"}),
+    RAW_FOLDER,
+    OUTPUT,
+    epilog="\n".join(f"{name}\n    {function.__doc__}" for name, function in QUERIES.items()),
+)
 def query(run: Run) -> DataFrame:
     """Run a ready-made query straight on a folder of raw Parquet tables."""
     return QUERIES[run.options.name](run.spark, run.options.raw)
@@ -234,8 +244,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tickwarden", description=__doc__)
     parser.set_defaults(config=None, set=[], output=None)
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
-    for name, (function, options) in COMMANDS.items():
-        own = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
+    for name, (function, options, epilog) in COMMANDS.items():
+        texts = {"help": function.__doc__, "description": function.__doc__, "epilog": epilog}
+        own = commands.add_parser(name, formatter_class=argparse.RawDescriptionHelpFormatter, **texts)
         own.set_defaults(function=function)
         for flag, details in options:
             own.add_argument(flag, **details)
