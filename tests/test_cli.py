@@ -90,12 +90,12 @@ def test_a_stream_resumes_instead_of_counting_again(run, output_of, root, awkwar
     assert_matches_sql(output_of("read", "live_order_counts", "--lake", root), live_sql.LIVE_COUNTS, awkward_folder)
 
 
-def test_a_purge_lists_the_folders_of_earlier_runs(spark, run, lake, capsys):
+def test_a_purge_lists_what_earlier_runs_left_unused(spark, run, lake, capsys):
     for size in (1, 2):
         lake["reports_detection"].replace(spark.range(size))
     assert run("purge", "--lake", lake.root, "--tables", "reports_detection") == 0
-    (unused,) = [line.removeprefix("unused ") for line in capsys.readouterr().out.splitlines() if "unused" in line]
-    assert Path(unused).is_dir() and unused.endswith("_version=0")
+    unused = [Path(line.removeprefix("unused ")) for line in capsys.readouterr().out.splitlines() if "unused" in line]
+    assert [path.name for path in unused if path.exists()] == ["0000000001.json", "0000000002.json", "_version=0"]
 
 
 def test_a_ready_made_query(output_of, awkward_folder):

@@ -34,6 +34,11 @@ def test_a_bar_without_a_fetch_time_counts_as_the_oldest(spark):
     assert_rows(latest_bars(frame(spark, fetches, MARKET_BARS)).select("close"), [(10.0,), (12.0,)])
 
 
+def test_the_last_line_of_a_download_wins(spark):
+    lines = [bar(0, float(number), line_no=number) for number in (3, 9, 2)]
+    assert_rows(latest_bars(frame(spark, lines, MARKET_BARS | {"line_no": "int"})).select("close"), [(9.0,)])
+
+
 def test_a_jump_is_flagged_and_kept(spark):
     clean = clean_market(series(spark, 100.0, 100.0, 100.0, 100.0, 100.0, 200.0), Settings(outlier_deviations=2))
     assert_rows(clean.select("daily_return", "is_outlier"), [(None, False), *[(0.0, False)] * 4, (1.0, True)])

@@ -125,11 +125,11 @@ def corrections(run: Run) -> DataFrame | None:
     ("--tables", {"nargs": "+", "choices": TABLES, "default": list(CURATED), "metavar": "TABLE"}),
 )
 def purge(run: Run) -> DataFrame:
-    """Give up old versions, and list the folders that can now be deleted."""
+    """Give up old versions, and list the paths that can now be deleted."""
     outcomes = maintenance.purge(run.lake, run.options.keep, run.options.tables)
     for table in outcomes:
-        for folder in table.unused_folders:
-            print(f"unused {folder}")
+        for path in table.unused_paths:
+            print(f"unused {path}")
     return maintenance.purge_report(run.spark, outcomes)
 
 

@@ -17,20 +17,20 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Purge:
-    """What became of a table. ``unused_folders`` were written by other runs and can now be deleted."""
+    """What became of a table. ``unused_paths`` were written by other runs and can now be deleted."""
 
     table_name: str
     status: str
     row_count: int | None = None
     versions_left: int | None = None
-    unused_folders: tuple[str, ...] = ()
+    unused_paths: tuple[str, ...] = ()
 
 
 def purge(lake: Lake, keep: int = 0, tables: Iterable[str] = CURATED) -> list[Purge]:
     """Reduce each stored one of ``tables`` to its current version and the ``keep`` before it. No current row changes.
 
     Storage that ``lake`` itself wrote in this run is freed at once. The job never deletes what it merely finds
-    under the given root: those folders are reported, for whoever owns the storage.
+    under the given root: those paths are reported, for whoever owns the storage.
     """
     if keep < 0:
         raise ValueError(f"cannot keep {keep} versions")

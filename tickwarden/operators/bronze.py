@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +27,10 @@ def enforce_schema(rows: DataFrame, schema: schemas.Schema) -> DataFrame:
 
 def with_lineage(rows: DataFrame) -> DataFrame:
     """Record when each row landed and which file it came from; the file is empty for rows built in memory."""
-    source = F.col("_metadata.file_path") if rows.inputFiles() else F.lit("")
+    try:
+        source = rows.metadataColumn("_metadata")["file_path"]
+    except AnalysisException:
+        source = F.lit("")
     return rows.withColumns({INGESTED_AT: F.current_timestamp(), SOURCE_FILE: source})
 
 

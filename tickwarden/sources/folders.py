@@ -36,6 +36,11 @@ class Folder:
         entries = (status.getPath().getName() for status in self._files.listStatus(self._at(name)))
         return sorted(entry for entry in entries if not entry.startswith("."))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The name that sorts last among the matches. However many there are, only this one leaves the JVM."""
+        matches = self._files.globStatus(self._at(pattern))
+        return matches[-1].getPath().getName() if matches else None
+
     def make(self, name: str = "") -> None:
         self._files.mkdirs(self._at(name))
 

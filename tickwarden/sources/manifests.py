@@ -41,10 +41,10 @@ class Manifest:
 
     @classmethod
     def load(cls, table: Folder) -> Manifest:
-        names = table.names(MANIFESTS)
-        if not names:
+        name = table.last_name(f"{MANIFESTS}/*.json")
+        if name is None:
             return cls()
-        stored = json.loads(table.read_text(f"{MANIFESTS}/{names[-1]}"))
+        stored = json.loads(table.read_text(f"{MANIFESTS}/{name}"))
         return cls(stored["revision"], tuple(Version(**write) for write in stored["writes"]), stored["oldest"])
 
     def save(self, table: Folder) -> str:

@@ -24,7 +24,7 @@ from tickwarden.operators.merging import upsert
 from tickwarden.session import small_frame
 from tickwarden.sources.folders import Folder
 from tickwarden.sources.layouts import Layout
-from tickwarden.sources.manifests import APPEND, CREATE, MERGE, WRITE, Manifest, Version
+from tickwarden.sources.manifests import APPEND, CREATE, MANIFESTS, MERGE, WRITE, Manifest, Version
 from tickwarden.sources.schemas import quoted
 
 ROWS = "rows"
@@ -154,7 +154,7 @@ class Table:
     def reclaim(self) -> list[str]:
         """Delete what this object wrote and no readable version uses any more.
 
-        Unused folders from other runs are never deleted. Their paths are returned, for whoever owns the storage.
+        What other runs left unused is never deleted. Its paths are returned, for whoever owns the storage.
         """
         manifest = Manifest.load(self.folder)
         used = {write.folder for write in manifest.writes}
@@ -164,15 +164,18 @@ class Table:
         for name in [name for name, oldest in self._own_manifests.items() if oldest < manifest.oldest]:
             self.folder.remove(name)
             del self._own_manifests[name]
-        stored = {
-            f"{area}/{write}/{name}": int(number)
+        superseded = {f"{MANIFESTS}/{name}" for name in self.folder.names(MANIFESTS)[:-1]} - set(self._own_manifests)
+        # A folder beyond the latest version may belong to a write that is still under way.
+        return [self.folder / name for name in sorted(superseded | (self._folders_up_to(manifest.latest) - used))]
+
+    def _folders_up_to(self, version: int) -> set[str]:
+        return {
+            f"{area}/{write}/{name}"
             for area in (ROWS, CHANGES)
             for write in self.folder.names(area)
             for name in self.folder.names(f"{area}/{write}")
-            if (number := name.removeprefix(f"{VERSION}=")).isdigit()
+            if (number := name.removeprefix(f"{VERSION}=")).isdigit() and int(number) <= version
         }
-        # A folder beyond the latest version may belong to a write that is still under way.
-        return [self.folder / name for name, number in stored.items() if name not in used and number <= manifest.latest]
 
     def _parts(self, manifest: Manifest, version: int | None = None) -> list[Version]:
         if not manifest.writes:
