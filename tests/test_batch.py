@@ -14,16 +14,18 @@ from tickwarden.jobs import layers
 from tickwarden.jobs.batch import run_batch
 from tickwarden.jobs.corrections import apply_corrections
 from tickwarden.jobs.downloads import land_downloads
-from tickwarden.jobs.incremental import OrderLanding, run_increment
+from tickwarden.jobs.incremental import OrderLanding, refresh_analytics, run_increment
+from tickwarden.operators.analytics import rolling_analytics
+from tickwarden.operators.bars import latest_bars
 from tickwarden.operators.bronze import INGESTED_AT, SOURCE_FILE, to_bronze_market, to_bronze_orders
 from tickwarden.operators.fills import FILL_COLUMNS
 from tickwarden.operators.quality import QualityError
 from tickwarden.plans import layers_sql, surveillance_sql
 from tickwarden.session import small_frame
-from tickwarden.settings import REPORT_ONLY
-from tickwarden.sources import schemas
+from tickwarden.settings import REPORT_ONLY, Settings
 from tickwarden.sources.lake import CURATED, Lake
 from tickwarden.sources.raw import RawData
+from tickwarden.sources.schemas import MARKET_BARS, ORDER_EVENTS, TRADE_CORRECTIONS, ddl
 
 DERIVED = [name for name in CURATED if not name.startswith("bronze")]
 
@@ -37,7 +39,7 @@ def built(spark, awkward_folder, tmp_path_factory):
 
 def test_bronze_types_text_and_lets_other_columns_through(spark):
     names = ["symbol", "dt", "open", "high", "low", "close", "volume", "venue"]
-    all_text = schemas.ddl(dict.fromkeys(names, "string"))
+    all_text = ddl(dict.fromkeys(names, "string"))
     raw = small_frame(spark, [(" s", "2024-03-04", "1.5", "x", None, "2", "100", "X")], all_text)
     landed = to_bronze_market(raw)
     assert_rows(landed.select(*names), [(" s", day(0), 1.5, None, None, 2.0, 100, "X")])
@@ -57,7 +59,7 @@ def test_bronze_keeps_every_landing_with_its_source(spark, lake, tmp_path):
 
 def test_an_empty_delivery_is_not_landed(spark, lake):
     with pytest.raises(QualityError, match="non_empty on bronze_market"):
-        layers.land_market(lake, frame(spark, [], schemas.MARKET_BARS))
+        layers.land_market(lake, frame(spark, [], MARKET_BARS))
     assert not lake["bronze_market"].exists()
 
 
@@ -65,10 +67,10 @@ def test_an_empty_delivery_is_not_landed(spark, lake):
 def test_other_formats_read_like_parquet(spark, tmp_path, file_format):
     deliver(tmp_path, "order_events", [event('say "O", twice', "NEW", 0.25), event("O", "FILL", None, price=None)])
     parquet, other = RawData(spark, str(tmp_path)), RawData(spark, str(tmp_path), file_format)
-    other.append("order_events", parquet.as_delivered("order_events").select(*sorted(schemas.ORDER_EVENTS)))
+    other.append("order_events", parquet.as_delivered("order_events").select(*sorted(ORDER_EVENTS)))
     assert_same(other.order_events(), parquet.order_events())
     landed = to_bronze_orders(other.as_delivered("order_events"))
-    assert_same(landed.select(*schemas.ORDER_EVENTS), parquet.order_events())
+    assert_same(landed.select(*ORDER_EVENTS), parquet.order_events())
 
 
 def test_downloads_become_raw_bars_and_empty_ones_are_listed(spark, awkward_folder, tmp_path):
@@ -81,8 +83,8 @@ def test_downloads_become_raw_bars_and_empty_ones_are_listed(spark, awkward_fold
 
 def test_a_run_stores_the_rows_of_every_layer(built, awkward_folder):
     contents = {
-        layers_sql.TYPED_BARS: built["bronze_market"].read().select(*schemas.MARKET_BARS),
-        layers_sql.TYPED_EVENTS: built["bronze_orders"].read().select(*schemas.ORDER_EVENTS),
+        layers_sql.TYPED_BARS: built["bronze_market"].read().select(*MARKET_BARS),
+        layers_sql.TYPED_EVENTS: built["bronze_orders"].read().select(*ORDER_EVENTS),
         layers_sql.CLEAN_BARS: built["silver_market"].read().drop("fetched_at"),
         layers_sql.SEQUENCED_EVENTS: built["silver_orders"].read().drop("is_placed"),
         layers_sql.SECURITIES_AFTER_LATEST_SNAPSHOT: built["silver_securities"].read(),
@@ -140,6 +142,17 @@ def test_increments_give_the_tables_of_one_full_run(spark, lake, built, awkward_
         assert lake[name].written_by(2).isEmpty()
 
 
+@pytest.mark.parametrize("vwap_window, volatility_window", [(6, 2), (1, 4)])
+def test_a_refresh_equals_a_rebuild_whichever_window_is_longer(spark, lake, vwap_window, volatility_window):
+    settings = Settings(vwap_window=vwap_window, volatility_window=volatility_window)
+    stored = frame(spark, [bar(number, 10.0 + number**2 % 7) for number in range(40) if number != 25], MARKET_BARS)
+    fetches = frame(spark, [bar(12, 30.0, fetched_at=at(1)), bar(25, 9.0), bar(2, 1.0, fetched_at=at(-1))], MARKET_BARS)
+    table = lake["gold_market_analytics"]
+    table.replace(rolling_analytics(stored, settings))
+    assert refresh_analytics(lake, fetches, settings=settings).count() == 2 * max(vwap_window, volatility_window + 1)
+    assert_same(table.read(), rolling_analytics(latest_bars(stored.union(fetches)), settings))
+
+
 def test_a_landing_may_refer_to_orders_of_earlier_days_but_not_to_unknown_ones(spark, lake):
     layers.store_orders(lake, frame(spark, [event("old", "NEW", 0)]))
     OrderLanding(lake, frame(spark, [event("old", "FILL", 9, dt=day(30))])).merge()
@@ -157,6 +170,6 @@ def test_a_late_placement_adopts_the_orphans_of_its_order(spark, lake):
 def test_corrections_outlast_a_redelivery_and_a_rebuild(spark, lake):
     events = frame(spark, [event("O", "FILL", 0, event_id="F")])
     layers.store_fills(lake, events)
-    apply_corrections(lake, frame(spark, [correction(1, 1, "F", None, True)], schemas.TRADE_CORRECTIONS))
+    apply_corrections(lake, frame(spark, [correction(1, 1, "F", None, True)], TRADE_CORRECTIONS))
     assert OrderLanding(lake, events).add_fills().isEmpty()
     assert_rows(layers.store_fills(lake, events).select("quantity", "is_busted"), [(None, True)])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
 from random import Random
 
 from tests.building import at, event, frame
@@ -111,6 +112,22 @@ def test_a_burst_across_a_bucket_boundary_shows_in_trailing_counts_and_sessions(
     assert_rows(burst_sessions(events), [("A", "S", at(-2), at(46.5), 10, 4, 6)])
 
 
+def test_trailing_counts_and_sessions_equal_brute_force_at_other_thresholds(spark):
+    """The traffic is about as dense as the thresholds, so runs keep falling just short of them and just over."""
+    dice, settings = Random(2), Settings(rapid_window_sec=5, rapid_count=3)
+    times = sorted(dice.randrange(2000) for _ in range(600))
+    events = frame(spark, [event("O", "NEW", time) for time in times])
+
+    counts = [(at(time), sum(time - 5 < other <= time for other in times)) for time in times]
+    trailing = trailing_bursts(events, settings).select("event_time", "trailing_count")
+    assert_rows(trailing, [row for row in counts if row[1] > 3])
+
+    starts = [index for index, time in enumerate(times) if index == 0 or time - times[index - 1] > 5]
+    runs = [(at(times[start]), end - start) for start, end in pairwise([*starts, len(times)])]
+    sessions = burst_sessions(events, settings).select("first_time", "event_count")
+    assert_rows(sessions, [row for row in runs if row[1] > 3])
+
+
 def test_a_ladder_takes_four_prices_pulled_unfilled(spark, either_route):
     layers = [pulled(f"layer {price}", 1, 11, price=price) for price in (1.0, 2.0, 3.0, 4.0)]
     filled = [*pulled("filled", 1, 2, price=5.0), event("filled", "FILL", 99)]

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from contextlib import contextmanager
-from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -11,23 +10,23 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.building import at, deliver, event, frame
-from tests.comparing import assert_matches_sql, assert_rows, run_sql, tuples
+from tests.comparing import assert_matches_sql, assert_rows, assert_same, run_sql, tuples
 from tickwarden.jobs.layers import store_fills
 from tickwarden.plans import live, live_sql
-from tickwarden.settings import DEFAULTS
+from tickwarden.settings import Settings
 from tickwarden.sources.raw import RawData
 from tickwarden.sources.schemas import ORDER_STREAM
 from tickwarden.streaming import sinks
 from tickwarden.streaming.alerts import spoofing_alerts
 from tickwarden.streaming.catalog import STREAM_JOBS
 from tickwarden.streaming.corrections import correct_fills
-from tickwarden.streaming.counts import count_orders
+from tickwarden.streaming.counts import backfill_counts, count_orders, sliding_counts
 from tickwarden.streaming.inputs import read_stream
 from tickwarden.streaming.landing import land_events, watch_late_arrivals
 from tickwarden.streaming.runs import Replay
 from tickwarden.streaming.tracking import read_sessions
 
-NEVER_LATE = replace(DEFAULTS, lateness_sec=86_400)
+NEVER_LATE = Settings(lateness_sec=86_400)
 
 OUTCOMES = {
     "order_counts": (lambda lake: lake["live_order_counts"].read(), live_sql.LIVE_COUNTS),
@@ -67,6 +66,7 @@ def power_cut():
 def test_a_job_ends_the_same_despite_disorder_and_a_crash(spark, lake, awkward_folder, monkeypatch, name):
     raw = RawData(spark, awkward_folder)
     lake["silver_securities"].replace(raw.securities_master())
+    monkeypatch.setattr(sinks, "VERSIONS_BEFORE_FOLDING", 3)
     replay = scattered(raw.order_stream())
     play_with_a_crash(replay, lambda: STREAM_JOBS[name].prepare(replay.stream, lake, NEVER_LATE), monkeypatch)
     read, statement = OUTCOMES[name]
@@ -116,6 +116,11 @@ def test_counting_file_by_file_drops_only_late_rows(spark, sample_folder):
     assert all(least.get(window, 1) <= count <= most[window] for window, count in counted.items())
 
 
+def test_the_backfill_has_the_windows_of_the_stream_also_for_an_uneven_slide(spark, awkward_folder):
+    events, uneven = RawData(spark, awkward_folder).order_events(), Settings(count_window_sec=50, count_slide_sec=20)
+    assert_same(backfill_counts(events, uneven), sliding_counts(events.distinct(), uneven))
+
+
 def test_late_arrivals_are_the_same_file_by_file(spark, lake, awkward_folder):
     replay = Replay(RawData(spark, awkward_folder).order_stream(), F.col("file_no"))
     replay.play_to(watch_late_arrivals(replay.stream, lake))

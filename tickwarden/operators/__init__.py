@@ -2,4 +2,6 @@
 
 Operators on order events take typed events as they were delivered. Each drops redelivered copies itself, after
 narrowing to the rows and columns it needs and, where it can, within a shuffle that it has to make anyway.
+
+Calling an operator may already start Spark jobs: to sample for hot groups, or to store a step that is read twice.
 """
