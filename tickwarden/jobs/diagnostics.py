@@ -23,7 +23,8 @@ def compare_burst_plans(events: DataFrame, settings: Settings = DEFAULTS) -> Dat
     """Run the detector both ways, and report each way's run time and how evenly its tasks were loaded.
 
     ``imbalance`` is the largest task's rows over the mean. Both ways flag the same orders. The unspread one sends a
-    hot group to a single task on purpose, so try it on a day's log before a year's.
+    hot group to a single task on purpose, so try it on a day's log before a year's. Spreading shows least on a small
+    log, where adaptive execution packs the pieces of a hot group into few tasks again.
     """
     spark = events.sparkSession
     # Measuring the loads first also warms up the cluster, which would otherwise count against the first variant.
@@ -46,5 +47,5 @@ def explain_burst_plans(events: DataFrame, settings: Settings = DEFAULTS) -> Non
 def _load(events: DataFrame, settings: Settings, spread: bool) -> tuple:
     """How the distinct events fall on the tasks that count them."""
     traffic = bucketed_traffic(events, settings.rapid_window_sec, "order_id", spread=spread)
-    per_task = traffic.unique(["event_id"]).rows().groupBy(F.spark_partition_id()).count()
-    return tuple(per_task.agg(F.count("*"), F.sum("count"), F.max("count"), F.max("count") / F.avg("count")).first())
+    per_task = traffic.unique(["event_id"]).rows().groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"))
+    return tuple(per_task.agg(F.count("*"), F.sum("n"), F.max("n"), F.try_divide(F.max("n"), F.avg("n"))).first())

@@ -46,8 +46,7 @@ def store_market(lake: Lake, bars: DataFrame, settings: Settings = DEFAULTS) ->
 
 def store_orders(lake: Lake, events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Replace the silver orders, unless the gate on events without a placement stops the job."""
-    sequenced = sequence_events(events.select(*schemas.ORDER_EVENTS))
-    return _replace(lake["silver_orders"], sequenced, placement_gate(settings))
+    return _replace(lake["silver_orders"], sequence_events(events), placement_gate(settings))
 
 
 def placement_gate(settings: Settings) -> Audit:

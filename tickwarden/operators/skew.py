@@ -73,7 +73,7 @@ class Groups:
         return replace(self, ordinary=step(self.ordinary))
 
     def unique(self, order: Sequence[str], prefer: Sequence[str] = ()) -> Groups:
-        """Of the rows that tie in ``order``, keep the first by ``prefer``.
+        """Of the rows that tie in ``order``, keep the first by ``prefer``. Without it, such rows must be copies.
 
         For ordinary groups this shares its shuffle and its sort with a later step in the same order.
         """
@@ -84,8 +84,10 @@ class Groups:
             return _where(rows, ~place.eqNullSafe(previous))
 
         def hot(rows: DataFrame) -> DataFrame:
-            # Spark applies this limit in every task before the shuffle, so a flood of copies never meets in one.
-            tied = Window.partitionBy(*order, *self.keys).orderBy(*prefer or order)
+            # Either way each task thins out its rows before the shuffle, so a flood of copies never meets in one.
+            if not prefer:
+                return rows.distinct()
+            tied = Window.partitionBy(*order, *self.keys).orderBy(*prefer)
             return _where(rows, F.row_number().over(tied) == 1)
 
         return self._route(ordinary, hot)
