@@ -29,6 +29,10 @@ class Folder:
     def is_file(self) -> bool:
         return self._files.isFile(self._at(""))
 
+    def size(self, name: str = "") -> int:
+        """The bytes of an entry and of everything below it."""
+        return self._files.getContentSummary(self._at(name)).getLength()
+
     def names(self, name: str = "") -> list[str]:
         """The sorted entries of a subfolder, hidden ones left out; none if it does not exist."""
         if not self.exists(name):
@@ -45,9 +49,12 @@ class Folder:
         self._files.mkdirs(self._at(name))
 
     def read_text(self, name: str) -> str:
+        return self.read_bytes(name).decode()
+
+    def read_bytes(self, name: str = "") -> bytes:
         stream = self._files.open(self._at(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
