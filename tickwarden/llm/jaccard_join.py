@@ -93,7 +93,7 @@ class _Join:
         self._similarity, self._shingler = similarity, _Shingler(similarity.words, rarity)
         self.rows = store(_with_prefixes(rows, self._shingler, similarity.percent))
         self.nodes = store(_different_sets(self.rows))
-        self.members = store(_blocks(self.nodes))
+        self.members = store(_blocks(self.nodes, similarity.percent))
         compared = self.nodes.join(self.members.select("node").distinct(), "node", "left_semi")
         texts = rows.join(compared.select("node", *(f"first.{name}" for name in KEY)), KEY)
         self._texts = store(texts.select("node", "text").dropDuplicates(["node"]))
@@ -162,11 +162,26 @@ def _different_sets(rows: DataFrame) -> DataFrame:
     return collapsed.withColumn("node", F.monotonically_increasing_id())
 
 
-def _blocks(nodes: DataFrame) -> DataFrame:
-    postings = nodes.select("node", "n_shingles", F.explode("prefix").alias("shingle"))
-    holders = postings.groupBy("shingle").agg(F.min("node").alias("block"), F.count("*").alias("holders"))
-    shared = store(holders.where("holders > 1").select("shingle", "block"))
-    return postings.join(shared, "shingle").select("block", "node", "n_shingles").distinct()
+def _blocks(nodes: DataFrame, percent: int) -> DataFrame:
+    """The members of each block. A node is left out where the sizes of the others show that it can match none.
+
+    Prefix shingles that no other node has can never overlap, which limits the size of a partner to the node's
+    ``reach``. The smaller set of a link reaches its own size at least, as texts that merely share a line do not.
+    """
+    postings = nodes.select("node", F.explode("prefix").alias("shingle"))
+    repeated = store(postings.groupBy("shingle").count().where("count > 1").select("shingle"))
+    by_node = postings.join(repeated, "shingle", "left_semi").groupBy("node").agg(F.collect_list("shingle").alias("shared"))
+    size = F.col("n_shingles")
+    reach = F.floor((size - F.col("prefix_size") + F.size("shared")) * (100 + percent) / percent) - size
+    sized = by_node.join(nodes.select("node", size, F.size("prefix").alias("prefix_size")), "node")
+    holders = store(sized.select("node", size, reach.alias("reach"), F.explode("shared").alias("shingle")))
+
+    limits = F.min("node").alias("block"), F.min(size).alias("smallest"), F.max("reach").alias("farthest")
+    of_smaller_sets = store(holders.where("n_shingles <= reach").groupBy("shingle").agg(*limits))
+    within_limits = holders.join(of_smaller_sets, "shingle").where("n_shingles <= farthest AND smallest <= reach")
+    guests = store(within_limits.where("node != block").select("block", "node", size).distinct())
+    hosts = nodes.select(F.col("node").alias("block"), "node", size)
+    return guests.union(hosts.join(guests.select("block").distinct(), "block", "left_semi"))
 
 
 def _spanning(links: Iterable[Link], labels: tuple[int, ...]) -> Iterator[Link]:
