@@ -37,7 +37,8 @@ def exchange(bigrams: np.ndarray, count: int, sweeps: int) -> np.ndarray:
             before[old] -= itself
             _add_word(pairs, old, -after, -before, -itself)
             gains = _pair_gains(pairs, after, before, itself)
-            gains -= _growth(pairs.sum(axis=1), leading[word]) + _growth(pairs.sum(axis=0), following[word])
+            gains -= _growth(pairs.sum(axis=1) + before, leading[word])
+            gains -= _growth(pairs.sum(axis=0) + after, following[word])
             classes[word] = 1 + np.argmax(gains[1:])
             _add_word(pairs, classes[word], after, before, itself)
         if np.array_equal(classes, earlier):
