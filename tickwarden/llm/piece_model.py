@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import re
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from tokenizers import Regex, Tokenizer, decoders, models, normalizers
+from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
 MARKER = "▁"
 
@@ -73,6 +74,8 @@ class PieceModel:
         if self.adds_prefix:
             steps.append(normalizers.Prepend(MARKER))
         tokenizer.normalizer = normalizers.Sequence([*steps, normalizers.Replace(" ", MARKER)])
+        if self.kind == UNIGRAM:
+            tokenizer.pre_tokenizer = self._name_breaker()
         unmarking = [decoders.Replace(MARKER, " "), decoders.ByteFallback(), decoders.Fuse()]
         tokenizer.decoder = decoders.Sequence([*unmarking, decoders.Strip(" ", left=int(self.adds_prefix))])
         return tokenizer
@@ -82,14 +85,19 @@ class PieceModel:
 
     def _unigram(self) -> models.Unigram:
         scores = [piece.score for piece in self.pieces if piece.kind == NORMAL]
-        # Text must never match the name of a control or byte piece, so those score worse than any spelling of it.
-        barred, best = 1000 * min(*scores, -1.0), max(*scores, 0.0)
+        worst, best = min(scores), max(*scores, 0.0)
 
         def score(piece: Piece) -> float:
-            return {NORMAL: piece.score, USER_DEFINED: len(piece.text) * best - 0.1}.get(piece.kind, barred)
+            return {NORMAL: piece.score, USER_DEFINED: len(piece.text) * best - 0.1}.get(piece.kind, worst)
 
         return models.Unigram([(p.text, score(p)) for p in self.pieces], self._unknown_id(), self.byte_fallback)
 
+    def _name_breaker(self) -> pre_tokenizers.Split:
+        """Cuts into the name of a control or byte piece in a text, which the unigram search would otherwise match."""
+        names = (piece.text for piece in self.pieces if piece.kind not in (NORMAL, USER_DEFINED))
+        first_letters = "|".join(f"{re.escape(name[0])}(?={re.escape(name[1:])})" for name in names)
+        return pre_tokenizers.Split(Regex(first_letters), "merged_with_previous")
+
     def _pair_merges(self) -> models.BPE:
         """Every way to join two pieces into a third is a merge, ranked by the score of the third.
 

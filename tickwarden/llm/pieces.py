@@ -86,20 +86,23 @@ class PieceCodec:
         return *words.distinct(), words.offsets
 
     def _encode_words(self, words: pa.Array) -> pa.Table:
-        """Encode words in phrases, which spreads the cost of a call, or one by one if that leaves any doubt."""
+        ids, parity = self._encode_in_phrases(words) if self._by_words else None, np.ones(len(words), bool)
+        if ids is None:
+            ids, theirs = (_in_batches(encode, words) for encode in (self._encode_ours, self._encode_theirs))
+            parity = [one == other for one, other in zip(ids.to_pylist(), theirs.to_pylist())]
+        return pa.table([words, ids, parity], schema=self._known.schema)
+
+    def _encode_in_phrases(self, words: pa.Array) -> pa.Array | None:
+        """Spread the cost of a call over many words. Gives nothing unless every word's ids are beyond doubt."""
         edges = np.append(np.arange(0, len(words), _WORDS_PER_PHRASE), len(words))
-        if self._by_words:
-            phrases = pc.binary_join(lists(edges, words), " ")
-            ours, theirs = (_in_batches(encode, phrases).values for encode in (self._encode_ours, self._encode_theirs))
-            ids = ours.to_numpy()
-            starts = np.flatnonzero(self._is_marked[ids] & ~np.append(False, self._is_blank[ids])[:-1])
-            if ours.equals(theirs) and len(starts) == len(words):
-                apart = lists(np.append(starts, len(ids)), ours)
-                if self.decode(apart).equals(words):
-                    return pa.table([words, apart, np.ones(len(words), bool)], schema=self._known.schema)
-        ours, theirs = (_in_batches(encode, words) for encode in (self._encode_ours, self._encode_theirs))
-        parity = [one == other for one, other in zip(ours.to_pylist(), theirs.to_pylist())]
-        return pa.table([words, ours, parity], schema=self._known.schema)
+        phrases = pc.binary_join(lists(edges, words), " ")
+        ours, theirs = (_in_batches(encode, phrases).values for encode in (self._encode_ours, self._encode_theirs))
+        if not ours.equals(theirs):
+            return None
+        ids = ours.to_numpy()
+        starts = np.flatnonzero(self._is_marked[ids] & ~np.append(False, self._is_blank[ids])[:-1])
+        apart = lists(np.append(starts, len(ids)), ours)
+        return apart if self.decode(apart).equals(words) else None
 
     def _encode_ours(self, texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
