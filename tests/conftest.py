@@ -49,6 +49,8 @@ def either_route(request: pytest.FixtureRequest, spark: SparkSession) -> Iterato
 @pytest.fixture(scope="session")
 def sample_folder() -> str:
     """Raw tables of realistic shape."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
