@@ -5,7 +5,7 @@ text counts as much as in a short one. Each word enters the network as an embedd
 embeddings of its character n-grams, which lets an unseen inflection or compound inherit from its stem.
 
 Labels are given for documents, not for windows. Training therefore alternates between choosing the worst windows of
-each document and fitting the network to them.
+each document and fitting the network to them, with extra weight on the clean windows that it finds most toxic.
 """
 
 from __future__ import annotations
@@ -29,11 +29,11 @@ WINDOW_STRIDE = 24
 _CHARACTER_WIDTHS = (4, 5)
 _EMBEDDING, _HIDDEN = 8, 12
 _TELLING_FEATURES, _COMMON_WORDS = 8192, 256
-_LEAST_EVIDENCE = 0.7
+_STANDARD_ERRORS, _LEAST_EVIDENCE, _EXCEPTION_RATIO = 2.0, 0.9, 2.0
 _FALSE_LABEL_RATE = 0.15
 _SIEVE_BITS = 20
 _WINDOWS_AT_ONCE = 512
-_ALTERNATIONS, _STEPS, _WINDOWS_PER_STEP = 3, 80, 32
+_ALTERNATIONS, _STEPS, _WINDOWS_PER_POOL, _HARD_WINDOWS = 3, 80, 20, 64
 
 
 @dataclass(frozen=True)
@@ -132,14 +132,15 @@ class ToxicityModel:
         model, optimizer = cls(vocabulary, weights), Adam(weights, rate=0.01, decay=0.01)
 
         toxic = sample.labels == 1
-        clean_windows = np.flatnonzero(~toxic[windows.owners])
-        targets = np.repeat(np.float32([1, 0, 0]), _WINDOWS_PER_STEP)
+        clean, hardest = np.flatnonzero(~toxic[windows.owners]), np.zeros(0, np.int64)
+        targets = np.repeat(np.float32([1, 1, 0, 0, 0]), _WINDOWS_PER_POOL)
         for turn in range(_ALTERNATIONS):
             scores = model._logits(windows, spelling) if turn else spelling.embed(evidence / 8)[windows.indices].max(0)
             worst = windows.worst(scores)
-            pools = worst[toxic], worst[~toxic], clean_windows
+            hardest = np.union1d(hardest, clean[np.argsort(-scores[clean], kind="stable")[:_HARD_WINDOWS]])
+            pools = worst[toxic], worst[toxic], worst[~toxic], hardest, clean
             for _ in range(_STEPS):
-                indices = windows.indices[:, np.concatenate([random.choice(pool, _WINDOWS_PER_STEP) for pool in pools])]
+                indices = windows.indices[:, np.concatenate([random.choice(pool, _WINDOWS_PER_POOL) for pool in pools])]
                 gradients = model._gradients(spelling.take(indices.ravel()), windows.present(indices), targets)
                 gradients["embedding"] *= own_half
                 optimizer.step(gradients)
@@ -168,8 +169,9 @@ class ToxicityModel:
 def _choose_vocabulary(windows: _Windows, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The features that get an embedding, and the evidence of toxicity that it starts from.
 
-    Evidence is a lower confidence bound on the log ratio of a feature's rates in toxic and in clean texts. The
-    commonest words are added as context. An embedding for every rare word would only memorize the sample.
+    Evidence is a lower confidence bound on the log ratio of a feature's rates in toxic and in clean texts. Words
+    with a telling n-gram are added, so that harmless ones can be learned as exceptions, and the commonest words as
+    context. An embedding for every rare word would only memorize the sample.
     """
     size = len(windows.words) + 1
     uses = np.sort((windows.indices + size * windows.owners).ravel())
@@ -179,12 +181,19 @@ def _choose_vocabulary(windows: _Windows, labels: np.ndarray) -> tuple[np.ndarra
     clean, toxic = (
         np.bincount(feature, np.bincount(word[labels[text] == label], minlength=size)[owners]) + 0.5 for label in (0, 1)
     )
-    evidence = np.log(toxic / toxic.sum()) - np.log(clean / clean.sum()) - 2 * np.sqrt(1 / toxic + 1 / clean)
-    evidence[evidence < _LEAST_EVIDENCE] = 0
-    telling = np.argsort(-evidence, kind="stable")[: min(_TELLING_FEATURES, np.count_nonzero(evidence))]
-    common = np.argsort(-clean * (features & 1), kind="stable")[:_COMMON_WORDS]
-    chosen = np.union1d(telling, common)
-    return features[chosen], evidence[chosen]
+    log_ratio = np.log(toxic / toxic.sum()) - np.log(clean / clean.sum())
+    evidence = log_ratio - _STANDARD_ERRORS * np.sqrt(1 / toxic + 1 / clean)
+    telling = _best(evidence * (evidence >= _LEAST_EVIDENCE), _TELLING_FEATURES)
+    is_suspect = np.zeros(len(features), bool)
+    is_suspect[feature[owners[np.isin(feature, telling)]]] = True
+    others = _best(is_suspect * (clean + toxic), _TELLING_FEATURES), _best(clean * (features & 1), _COMMON_WORDS)
+    chosen = np.unique(np.concatenate([telling, *others]))
+    exceptions = np.minimum(log_ratio - _EXCEPTION_RATIO, 0) * is_suspect * (clean > 1)
+    return features[chosen], np.where(np.isin(chosen, telling), evidence[chosen], exceptions[chosen])
+
+
+def _best(merits: np.ndarray, count: int) -> np.ndarray:
+    return np.argsort(-merits, kind="stable")[: min(count, np.count_nonzero(merits))]
 
 
 def train_toxicity(
