@@ -1,4 +1,4 @@
-"""An opt-in measurement of what spreading hot keys does for the burst detector on a given log."""
+"""An opt-in measurement of what spreading large groups does for the burst detector on a given log."""
 
 from __future__ import annotations
 
@@ -8,44 +8,56 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwarden.operators.bursts import bucketed_traffic, detect_rapid_ordering
-from tickwarden.session import run_together, small_frame
+from tickwarden.functions.events import is_timed
+from tickwarden.operators.bursts import BURST_GROUP, bucketed_traffic, burst_group, detect_rapid_ordering
+from tickwarden.operators.skew import HotSizes
+from tickwarden.session import run_together, small_frame, task_count
 from tickwarden.settings import DEFAULTS, Settings
 
-_VARIANTS = {"spread": True, "unspread": False}
 _REPORT = (
-    "variant string, flagged_orders bigint, seconds double, "
-    "tasks bigint, task_rows bigint, largest_task_rows bigint, imbalance double"
+    "variant string, spread_groups int, flagged_orders bigint, seconds double, "
+    "tasks bigint, task_rows bigint, largest_task_rows bigint, largest_piece_rows bigint, imbalance double"
 )
 
 
+def burst_variants(events: DataFrame, settings: Settings = DEFAULTS) -> dict[str, HotSizes]:
+    """The groups that each variant spreads: as many of the largest as could ever be hot, however small, or none."""
+    sizes = events.where(is_timed()).groupBy(burst_group(settings).alias("group")).count().where("group IS NOT NULL")
+    largest = sizes.orderBy(F.desc("count"), "group").take(2 * task_count(events.sparkSession))
+    return {"spread": dict(largest), "unspread": {}}
+
+
 def compare_burst_plans(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Run the detector both ways, and report each way's run time and how evenly its tasks were loaded.
+    """Run the detector both ways, and report each way's run time and how evenly it loads the shuffle's tasks.
 
-    ``imbalance`` is the largest task's rows over the mean. Both ways flag the same orders. The unspread one sends a
-    hot group to a single task on purpose, so try it on a day's log before a year's. Spreading shows least on a small
-    log, where adaptive execution packs the pieces of a hot group into few tasks again.
+    ``imbalance`` is the largest task's rows over the mean, and ``largest_piece_rows`` the most rows that no number of
+    tasks could part. Both ways flag the same orders. The unspread one sends a hot group to a single task on purpose,
+    so try it on a day's log before a year's.
     """
-    spark = events.sparkSession
+    spark, variants = events.sparkSession, burst_variants(events, settings)
     # Measuring the loads first also warms up the cluster, which would otherwise count against the first variant.
-    loads = run_together(spark, *[partial(_load, events, settings, spread) for spread in _VARIANTS.values()])
+    loads = run_together(spark, *[partial(_load, events, settings, hot) for hot in variants.values()])
     report = []
-    for (variant, spread), load in zip(_VARIANTS.items(), loads, strict=True):
+    for (variant, hot), load in zip(variants.items(), loads, strict=True):
         started = time.perf_counter()
-        flagged = detect_rapid_ordering(events, settings, spread=spread).count()
-        report.append((variant, flagged, time.perf_counter() - started, *load))
+        flagged = detect_rapid_ordering(events, settings, hot).count()
+        report.append((variant, len(hot), flagged, time.perf_counter() - started, *load))
     return small_frame(spark, report, _REPORT)
 
 
 def explain_burst_plans(events: DataFrame, settings: Settings = DEFAULTS) -> None:
-    """Print the physical plan of both ways. They differ only if the log has a hot group."""
-    for variant, spread in _VARIANTS.items():
+    """Print the physical plan of both ways."""
+    for variant, hot in burst_variants(events, settings).items():
         print(f"== {variant} ==")
-        detect_rapid_ordering(events, settings, spread=spread).explain("formatted")
-
-
-def _load(events: DataFrame, settings: Settings, spread: bool) -> tuple:
-    """How the distinct events fall on the tasks that count them."""
-    traffic = bucketed_traffic(events, settings.rapid_window_sec, "order_id", spread=spread)
-    per_task = traffic.unique(["event_id"]).rows().groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"))
-    return tuple(per_task.agg(F.count("*"), F.sum("n"), F.max("n"), F.try_divide(F.max("n"), F.avg("n"))).first())
+        detect_rapid_ordering(events, settings, hot).explain("formatted")
+
+
+def _load(events: DataFrame, settings: Settings, hot: HotSizes) -> tuple:
+    """How the distinct events hash to shuffle partitions, before adaptive execution packs small ones together."""
+    traffic = bucketed_traffic(events, settings.rapid_window_sec, hot=hot)
+    piece = F.hash(*BURST_GROUP, F.when(traffic.is_hot, F.col("event_id"))) if hot else F.hash(*BURST_GROUP)
+    pieces = traffic.unique(["event_id"]).rows().groupBy(*BURST_GROUP, piece.alias("piece")).count()
+    tasks = pieces.groupBy(F.pmod("piece", F.lit(task_count(events.sparkSession))))
+    per_task = tasks.agg(F.sum("count").alias("n"), F.max("count").alias("piece"))
+    figures = F.count("*"), F.sum("n"), F.max("n"), F.max("piece"), F.try_divide(F.max("n"), F.avg("n"))
+    return tuple(per_task.agg(*figures).first())

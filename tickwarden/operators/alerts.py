@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 
 from tickwarden.functions.clock import bucket_start
 from tickwarden.functions.risk import SPOOFING, risk_score
-from tickwarden.operators.bursts import TRADER, detect_rapid_ordering
+from tickwarden.operators.bursts import TRADER, burst_group, detect_rapid_ordering
 from tickwarden.operators.merging import stack
-from tickwarden.operators.orders import events_of_orders
-from tickwarden.operators.skew import Groups
-from tickwarden.operators.spoofing import detect_spoofing, may_spoof
-from tickwarden.operators.wash import detect_wash_trades
+from tickwarden.operators.skew import Groups, find_hot, group_of
+from tickwarden.operators.spoofing import detect_spoofing, may_spoof, spoofing_group
+from tickwarden.operators.wash import detect_wash_trades, wash_group
 from tickwarden.session import run_together
 from tickwarden.settings import DEFAULTS, Settings
 from tickwarden.sources.schemas import EVENT
@@ -30,8 +29,9 @@ Scorer = Callable[[Column, Column, Column, Settings], Column]
 def findings(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """What the three detectors flag, unscored. An order may be flagged by several, each with its own evidence."""
     detectors = (detect_spoofing, detect_wash_trades, detect_rapid_ordering)
-    found = run_together(events.sparkSession, *[partial(detect, events, settings) for detect in detectors])
-    return stack(*found).select(*FINDING_COLUMNS)
+    hot = find_hot([events], *_detector_groups(settings))
+    runs = [partial(detect, events, settings, sizes) for detect, sizes in zip(detectors, hot, strict=True)]
+    return stack(*run_together(events.sparkSession, *runs)).select(*FINDING_COLUMNS)
 
 
 def scored(found: DataFrame, settings: Settings = DEFAULTS, scorer: Scorer = risk_score) -> DataFrame:
@@ -62,20 +62,24 @@ def refreshed_alerts(
     span = bucket_start("event_time", span_sec(settings)).alias("span")
     spans = landing.select(*TRADER, span).distinct()
     orders = landing.where(may_spoof(settings)).select("order_id").distinct()
+    groupings = group_of(*TRADER, span), *_detector_groups(settings)
+    hot_spans, hot_orders, hot_levels, hot_buckets = find_hot([events], *groupings)
+    by_order = Groups.of(events.select(*EVENT).where(may_spoof(settings)), "order_id", hot=hot_orders)
+    by_span = Groups.of(events.select(*EVENT, span), *TRADER, "span", hot=hot_spans)
     of_orders, of_spans = run_together(
         events.sparkSession,
-        lambda: materialize(events_of_orders(events.select(*EVENT).where(may_spoof(settings)), orders)),
-        lambda: materialize(Groups.of(events.select(*EVENT, span), *TRADER, "span").lookup(spans, "left_semi").rows()),
+        lambda: materialize(by_order.lookup(orders, "left_semi").rows()),
+        lambda: materialize(by_span.lookup(spans, "left_semi").rows()),
     )
     is_spoofing = F.col("pattern") == SPOOFING
     untouched = stored.where(is_spoofing).join(orders, "order_id", "left_anti")
-    found = [detect(of_spans, settings) for detect in (detect_wash_trades, detect_rapid_ordering)]
+    found = detect_wash_trades(of_spans, settings, hot_levels), detect_rapid_ordering(of_spans, settings, hot_buckets)
     others = (
         stack(stored.where(~is_spoofing), *found)
         .groupBy("order_id", *TRADER, "pattern")
         .agg(F.max("order_count").alias("order_count"))
     )
-    return scored(stack(untouched, detect_spoofing(of_orders, settings), others), settings)
+    return scored(stack(untouched, detect_spoofing(of_orders, settings, hot_orders), others), settings)
 
 
 def with_order_dates(alerts: DataFrame, events: DataFrame) -> DataFrame:
@@ -93,3 +97,7 @@ def alert_detail(alerts: DataFrame, events: DataFrame) -> DataFrame:
     """Every scored alert with its day, as the dashboards take it."""
     columns = ["order_id", "account_id", "symbol", "pattern", "risk_score", "latency_ms", "order_count", "dt"]
     return with_order_dates(alerts, events).select(*columns)
+
+
+def _detector_groups(settings: Settings) -> tuple[Column, Column, Column]:
+    return spoofing_group(settings), wash_group(settings), burst_group(settings)

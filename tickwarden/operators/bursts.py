@@ -5,13 +5,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwarden.functions.clock import MICROS_PER_SECOND, bucket_start
 from tickwarden.functions.events import CANCEL, EVENT_ORDER, FILL, NEW, is_type, total
 from tickwarden.functions.risk import RAPID_ORDERING
-from tickwarden.operators.skew import Groups
+from tickwarden.operators.skew import Groups, HotSizes, group_of
 from tickwarden.operators.timelines import in_buckets_of, sum_nearby, timed, with_session_start
 from tickwarden.settings import DEFAULTS, Settings
 from tickwarden.sources.scratch import materialize
@@ -25,12 +25,17 @@ def book_traffic(events: DataFrame) -> DataFrame:
     return events.where(is_type(NEW, CANCEL))
 
 
-def bucketed_traffic(events: DataFrame, seconds: int, *columns: str, spread: bool = True) -> Groups:
-    """Placements and cancels by account, symbol and time bucket. ``spread`` is off only to measure its effect."""
+def burst_group(settings: Settings) -> Column:
+    """The group in which the burst detector counts an event, if it does."""
+    return F.when(is_type(NEW, CANCEL), group_of(bucket_start("event_time", settings.rapid_window_sec), *TRADER))
+
+
+def bucketed_traffic(events: DataFrame, seconds: int, *columns: str, hot: HotSizes | None = None) -> Groups:
+    """Placements and cancels by account, symbol and time bucket."""
     bucket = bucket_start("event_time", seconds).alias("bucket_start")
     traffic = book_traffic(events)
     rows = timed(traffic).select("event_id", *columns, *TRADER, bucket)
-    return Groups.of(rows, *BURST_GROUP, like=traffic.select(*TRADER, bucket)) if spread else Groups(BURST_GROUP, rows)
+    return Groups.of(rows, *BURST_GROUP, like=traffic.select(*TRADER, bucket), hot=hot)
 
 
 def order_bursts(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -39,9 +44,9 @@ def order_bursts(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return bursts.select(*TRADER, "bucket_start", "order_count").distinct()
 
 
-def detect_rapid_ordering(events: DataFrame, settings: Settings = DEFAULTS, *, spread: bool = True) -> DataFrame:
+def detect_rapid_ordering(events: DataFrame, settings: Settings = DEFAULTS, hot: HotSizes | None = None) -> DataFrame:
     """One alert per order with an event in a burst, with the size of the largest burst that it took part in."""
-    traffic = bucketed_traffic(events, settings.rapid_window_sec, "order_id", spread=spread)
+    traffic = bucketed_traffic(events, settings.rapid_window_sec, "order_id", hot=hot)
     return (
         _crowded(traffic, settings.rapid_count)
         .groupBy("order_id", *TRADER)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tickwarden.operators.merging import join_on, stack
 from tickwarden.operators.scans import Scan, scan_groups, scan_in_slices, so_far
 from tickwarden.session import task_count
+from tickwarden.sources.scratch import materialize, shared_folder
 
 HOT_ROWS_SETTING = "spark.tickwarden.hotGroupRows"
 DEFAULT_HOT_ROWS = 50_000
@@ -28,6 +29,8 @@ _SIGHTINGS = 100
 _SLICES_PER_TASK = 4
 
 Step = Callable[[DataFrame], DataFrame]
+# The estimated rows of each hot group, by the hash of its keys.
+HotSizes = Mapping[int, float]
 
 
 @dataclass(frozen=True)
@@ -39,25 +42,32 @@ class Groups:
     hot: DataFrame | None = None
     is_hot: Column | None = None
     slices: int = 1
+    is_stored: bool = False
 
     @classmethod
     def of(
-        cls, rows: DataFrame, *keys: str, like: DataFrame | Sequence[DataFrame] = (), at_most: float = math.inf
+        cls,
+        rows: DataFrame,
+        *keys: str,
+        like: DataFrame | Sequence[DataFrame] = (),
+        at_most: float = math.inf,
+        hot: HotSizes | None = None,
     ) -> Groups:
-        """Group ``rows``, with one scan of the key columns to find the hot groups.
+        """Group ``rows``, with one scan of the key columns to find the hot groups unless ``hot`` names them already.
 
-        A group is hot if it exceeds both the row limit and half an average shuffle partition. So there are at most
-        twice as many hot groups as partitions, however large the data is. Where ``rows`` are costly to compute,
-        ``like`` names the plainer rows that they come from, to be scanned instead. Rows known to number ``at_most``
-        the limit are not scanned at all. Sorting is fastest if the first key is a number or time of many values.
+        Where ``rows`` are costly to compute, ``like`` names the plainer rows that they come from, to be scanned
+        instead. Rows known to number ``at_most`` the row limit are not scanned at all. Sorting is fastest if the
+        first key is a number or time of many values.
         """
+        # Hot groups need the shared folder. Asking for it now makes a job fail on any data, not when a key grows hot.
+        shared_folder(rows.sparkSession)
         limit, tasks = _row_limit(rows.sparkSession), task_count(rows.sparkSession)
-        sources = [like] if isinstance(like, DataFrame) else like or [rows]
-        sizes = {} if at_most <= limit else _hot_sizes(sources, keys, limit, 2 * tasks)
-        if not sizes:
+        if hot is None and at_most > limit:
+            (hot,) = find_hot([like] if isinstance(like, DataFrame) else like or [rows], group_of(*keys))
+        if not hot:
             return cls(keys, rows)
-        is_hot = F.xxhash64(*keys).isin(list(sizes))
-        slices = _SLICES_PER_TASK * min(tasks, math.ceil(sum(sizes.values()) / limit))
+        is_hot = group_of(*keys).isin(list(hot))
+        slices = _SLICES_PER_TASK * min(tasks, math.ceil(sum(hot.values()) / limit))
         return cls(keys, rows.where(~is_hot), rows.where(is_hot), is_hot, slices)
 
     def rows(self) -> DataFrame:
@@ -93,7 +103,9 @@ class Groups:
         return self._route(ordinary, hot)
 
     def totals(self, **aggregates: Column) -> Groups:
-        """Add to each row aggregates over its whole group."""
+        """Add to each row aggregates over its whole group. Hot rows are read twice for it, so they are stored first."""
+        if self.hot is not None and not self.is_stored:
+            return replace(self, hot=materialize(self.hot), is_stored=True).totals(**aggregates)
         return self._route(lambda rows: self._windowed(rows, aggregates), lambda rows: self._joined(rows, aggregates))
 
     def having(self, condition: Column, **aggregates: Column) -> Groups:
@@ -153,30 +165,36 @@ class Groups:
         return join_on(rows, F.broadcast(per_group), self.keys)
 
 
-def salt(column: str, buckets: int) -> Column:
-    """A number below ``buckets`` taken from ``column``. Unlike a random one, it is the same when a task is retried."""
-    return F.pmod(F.xxhash64(column), F.lit(buckets)).cast("int")
+def group_of(*keys: Column | str) -> Column:
+    """The hash by which a row's group is known."""
+    return F.xxhash64(*keys)
 
 
-def every_salt(buckets: int) -> Column:
-    """One row for each value of ``salt``, for the other side of a salted join."""
-    return F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)))
+def find_hot(sources: Sequence[DataFrame], *groupings: Column) -> list[HotSizes]:
+    """The hot groups of each grouping, all from one sample. A grouping is ``group_of`` its keys, or null for no group.
+
+    A group is hot if it exceeds both the row limit and half an average shuffle partition. So there are at most twice
+    as many hot groups as partitions, however large the data is.
+    """
+    spark = sources[0].sparkSession
+    limit, most = _row_limit(spark), 2 * task_count(spark)
+    fraction = min(1.0, _SIGHTINGS / limit)
+    # Sampling each source by itself lets Spark compute the keys of the sampled rows only.
+    groups = F.posexplode(F.array(*groupings)).alias("way", "group")
+    sampled = stack(*[rows.sample(fraction, seed=0).select(groups) for rows in sources]).where("group IS NOT NULL")
+    seen = sampled.groupingSets([["way", "group"], ["way"]], "way", "group").count()
+    largest = seen.where(F.col("count") >= limit * fraction).orderBy(F.desc("count")).take(len(groupings) * (most + 1))
+    totals = {way: count for way, group, count in largest if group is None}
+    found: list[dict[int, float]] = [{} for _ in groupings]
+    for way, group, count in largest:
+        if group is not None and count * most >= totals.get(way, 0):
+            found[way][group] = count / fraction
+    return found
 
 
 def _where(rows: DataFrame, windowed_condition: Column) -> DataFrame:
     return rows.withColumn("_keep", windowed_condition).where("_keep").drop("_keep")
 
 
-def _hot_sizes(sources: Sequence[DataFrame], keys: Sequence[str], limit: int, most: int) -> dict[int, float]:
-    """The estimated sizes, by key hash, of the groups that have ``limit`` rows and one part in ``most`` of all."""
-    fraction = min(1.0, _SIGHTINGS / limit)
-    # Sampling each source by itself lets Spark compute the keys of the sampled rows only.
-    samples = [rows.sample(fraction, seed=0).select(F.xxhash64(*keys).alias("group")) for rows in sources]
-    seen = stack(*samples).rollup("group").count()
-    largest = dict(seen.where(F.col("count") >= limit * fraction).orderBy(F.desc("count")).take(most + 1))
-    everything = largest.pop(None, 0)
-    return {group: count / fraction for group, count in largest.items() if count * most >= everything}
-
-
 def _row_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))

@@ -10,7 +10,7 @@ from tickwarden.functions.events import BUY, CANCEL, EVENT_ORDER, FILL, NEW, SEL
 from tickwarden.functions.risk import SPOOFING
 from tickwarden.operators.merging import stack
 from tickwarden.operators.scans import overall, so_far
-from tickwarden.operators.skew import Groups
+from tickwarden.operators.skew import Groups, HotSizes, group_of
 from tickwarden.operators.timelines import sum_nearby, timed
 from tickwarden.settings import DEFAULTS, Settings
 from tickwarden.sources.scratch import materialize
@@ -32,8 +32,19 @@ def may_spoof(settings: Settings) -> Column:
     return is_large_placement(settings) | is_type(CANCEL)
 
 
-def detect_spoofing(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """One alert for each large placement and each cancel of its order that is stamped no later than the time limit.
+def spoofing_group(settings: Settings) -> Column:
+    """The group in which the spoofing detector looks at an event, if it does."""
+    return F.when(may_spoof(settings), group_of("order_id"))
+
+
+def detect_spoofing(events: DataFrame, settings: Settings = DEFAULTS, hot: HotSizes | None = None) -> DataFrame:
+    """One alert for each large placement and each cancel of its order that is stamped no later than the time limit."""
+    pairs = quick_cancels(events, settings, hot)
+    return pairs.select("order_id", "account_id", "symbol", "latency_ms", F.lit(SPOOFING).alias("pattern"))
+
+
+def quick_cancels(events: DataFrame, settings: Settings = DEFAULTS, hot: HotSizes | None = None) -> DataFrame:
+    """The pairs of placement and cancel behind the spoofing alerts, with both event ids.
 
     An order's events are sorted with each placement at its deadline, so a placement matches just the cancels before
     it. The work therefore follows the number of alerts and not the number of possible pairs.
@@ -47,17 +58,18 @@ def detect_spoofing(events: DataFrame, settings: Settings = DEFAULTS) -> DataFra
         "placements": so_far(F.sum, placed),
         "all_placements": overall(F.sum, placed),
     }
-    timelines = Groups.of(marked, "order_id", like=relevant).unique(in_order).running(in_order, counts)
+    timelines = Groups.of(marked, "order_id", like=relevant, hot=hot).unique(in_order).running(in_order, counts)
     return (
         timelines.transform(_candidate_pairs)
         .rows()
-        .where(F.unix_micros("cancel_time") <= F.col("at"))
+        .where(F.unix_micros("cancel.event_time") <= F.col("at"))
         .select(
+            F.col("event_id").alias("new_event_id"),
+            F.col("cancel.event_id").alias("cancel_event_id"),
             "order_id",
             "account_id",
             "symbol",
-            millis_between("event_time", "cancel_time").alias("latency_ms"),
-            F.lit(SPOOFING).alias("pattern"),
+            millis_between("event_time", "cancel.event_time").alias("latency_ms"),
         )
     )
 
@@ -122,11 +134,11 @@ def _candidate_pairs(timelines: DataFrame) -> DataFrame:
         .withColumn("tile_column", F.explode(columns))
         .groupBy("order_id", "tile_row", "tile_column")
         .agg(
-            F.collect_list(F.when(is_new, F.struct("account_id", "symbol", "event_time", "at"))).alias("placed"),
-            F.collect_list(F.when(~is_new, F.col("event_time"))).alias("cancel_times"),
+            F.collect_list(F.when(is_new, F.struct("account_id", "symbol", *EVENT_ORDER, "at"))).alias("placed"),
+            F.collect_list(F.when(~is_new, F.struct(*EVENT_ORDER))).alias("pulled"),
         )
-        .select("order_id", "cancel_times", F.inline("placed"))
-        .withColumn("cancel_time", F.explode("cancel_times"))
+        .select("order_id", "pulled", F.inline("placed"))
+        .withColumn("cancel", F.explode("pulled"))
     )
 
 

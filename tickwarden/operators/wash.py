@@ -13,7 +13,7 @@ from tickwarden.functions.events import BUY, EVENT_ORDER, FILL, SELL, is_type, o
 from tickwarden.functions.risk import WASH_TRADE
 from tickwarden.operators.fills import RANK, last_corrections
 from tickwarden.operators.scans import after, before
-from tickwarden.operators.skew import Groups
+from tickwarden.operators.skew import Groups, HotSizes, group_of
 from tickwarden.operators.timelines import in_buckets_of, sum_nearby, timed
 from tickwarden.settings import DEFAULTS, Settings
 from tickwarden.sources.scratch import materialize
@@ -28,14 +28,19 @@ def fill_legs(events: DataFrame, settings: Settings, *columns: str) -> DataFrame
     return _priced_fills(events).select(*columns, "order_id", "side", *PRICE_LEVEL, bucket.alias("bucket_start"))
 
 
-def washed_legs(legs: DataFrame) -> Groups:
+def wash_group(settings: Settings) -> Column:
+    """The group in which the wash-trade detector looks at an event, if it does."""
+    return F.when(is_type(FILL), group_of(bucket_start("event_time", settings.wash_window_sec), *PRICE_LEVEL))
+
+
+def washed_legs(legs: DataFrame, hot: HotSizes | None = None) -> Groups:
     """The groups of legs that hold both a buy and a sell. Copies stay."""
-    return _two_sided(Groups.of(timed(legs, "bucket_start"), *WASH_GROUP, like=legs))
+    return two_sided(Groups.of(timed(legs, "bucket_start"), *WASH_GROUP, like=legs, hot=hot))
 
 
-def detect_wash_trades(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def detect_wash_trades(events: DataFrame, settings: Settings = DEFAULTS, hot: HotSizes | None = None) -> DataFrame:
     """One alert per order that has a fill at a price where its account took both sides within one time bucket."""
-    orders = washed_legs(fill_legs(events, settings)).rows().select("order_id", "account_id", "symbol").distinct()
+    orders = washed_legs(fill_legs(events, settings), hot).rows().select("order_id", "account_id", "symbol").distinct()
     return orders.withColumn("pattern", F.lit(WASH_TRADE))
 
 
@@ -43,7 +48,7 @@ def washed_at_widths(events: DataFrame, widths_sec: Sequence[int]) -> DataFrame:
     """For each bucket width, the order of every fill in a wash trade. One pass with wide buckets sets most aside."""
     wide = washed_legs(fill_legs(events, Settings(wash_window_sec=math.lcm(*widths_sec)), "event_time"))
     per_width = in_buckets_of(materialize(wide.rows()), widths_sec)
-    return _two_sided(Groups.of(per_width, *WASH_GROUP, "window_sec")).rows().select("window_sec", "order_id")
+    return two_sided(Groups.of(per_width, *WASH_GROUP, "window_sec")).rows().select("window_sec", "order_id")
 
 
 def recheck_after_busts(events: DataFrame, corrections: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -67,7 +72,7 @@ def wash_trades_by_distance(events: DataFrame, settings: Settings = DEFAULTS) ->
     """
     fills = _priced_fills(events).where(F.col("side").isin(BUY, SELL))
     rows = timed(fills).select("event_id", "order_id", *PRICE_LEVEL, "side", "event_time")
-    levels = _two_sided(Groups.of(rows, *PRICE_LEVEL, like=fills)).unique(EVENT_ORDER)
+    levels = two_sided(Groups.of(rows, *PRICE_LEVEL, like=fills)).unique(EVENT_ORDER)
 
     reach_us = settings.wash_window_sec * MICROS_PER_SECOND
     counted = sum_nearby(
@@ -99,7 +104,8 @@ def wash_trades_by_distance(events: DataFrame, settings: Settings = DEFAULTS) ->
     )
 
 
-def _two_sided(fills: Groups) -> Groups:
+def two_sided(fills: Groups) -> Groups:
+    """The groups that hold both a buy and a sell."""
     return fills.having(F.col("bought") & F.col("sold"), bought=F.max(on_side(BUY)), sold=F.max(on_side(SELL)))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -43,8 +44,8 @@ def start_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether the whole session runs on one machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether the whole session runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def task_count(spark: SparkSession) -> int:
@@ -65,5 +66,5 @@ def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     All steps end before the first failure, if any, is raised.
     """
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

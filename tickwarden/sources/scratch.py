@@ -18,6 +18,20 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _short_lived: ContextVar[list[tuple[Folder, str]]] = ContextVar("short_lived")
 
 
+class NoSharedFolder(RuntimeError):
+    """A cluster has named no folder for intermediate results."""
+
+
+def require_shared_folder(spark: SparkSession, fallback: str | None = None) -> None:
+    """Make sure before a job starts that there is a shared folder. A cluster that names none gets ``fallback``."""
+    try:
+        shared_folder(spark)
+    except NoSharedFolder:
+        if not fallback:
+            raise
+        spark.sparkContext.setCheckpointDir(fallback)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach and that outlives any one of them.
 
@@ -27,7 +41,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder:
         return folder
     if not is_local(spark):
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+        raise NoSharedFolder(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     return tempfile.gettempdir()
 
 
