@@ -53,7 +53,8 @@ def vectorized_risk_score(
         flat = (patterns == WASH_TRADE) * WASH_TRADE_SCORE
         return graded.where(patterns.isin([SPOOFING, RAPID_ORDERING]), flat)
 
-    return score(pattern, latency_ms, order_count)
+    # Otherwise Spark copies the call into a filter on the score, and runs it twice for every row.
+    return score.asNondeterministic()(pattern, latency_ms, order_count)
 
 
 def _graded(severity: Column) -> Column:

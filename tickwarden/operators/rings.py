@@ -109,7 +109,7 @@ def _links_of_busy_trades(parts: DataFrame) -> DataFrame:
         .where("second.bucket_start != bucket_start AND second.outsiders <= outsiders")
         .select(*_TRADE, "second", F.expr("buys = buys_too AS keeps_side"), "account_id", "buys")
     )
-    facing = _facing(Groups.of(shared, *_TRADE, "second", "keeps_side"))
+    facing = _facing(Groups.of(materialize(shared), *_TRADE, "second", "keeps_side"))
     return facing.totals(partner=F.min("account_id")).rows().select("account_id", "partner")
 
 
