@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, fields, replace
+from datetime import date, datetime, timezone
+
+from tickwarden.sources.schemas import SECURITIES_LIST
 
 _SWITCH_WORDS = {"true": True, "false": False}
 _POSITIVE = (
@@ -15,7 +18,6 @@ _POSITIVE = (
     "wash_window_sec",
     "rapid_window_sec",
     "rapid_count",
-    "salt_buckets",
     "count_window_sec",
     "count_slide_sec",
 )
@@ -50,17 +52,24 @@ class Settings:
     # Alerts scoring below this are not kept.
     alert_threshold: float = 0.7
 
-    # How many ways a key is split where a job salts it.
-    salt_buckets: int = 8
-
     # Whether a failed quality gate stops the job or is only reported.
     fail_on_error: bool = True
 
+    # Whether unnumbered corrections that contradict each other stop the job or are only reported.
+    fail_on_conflict: bool = True
+
+    # Securities without dates, as rows of symbol, name, sector and status, and the day from which they hold.
+    securities: tuple[tuple[str | None, ...], ...] = ()
+    run_date: date | None = None
+
     # Streaming: the lateness allowance, and the length and step of the sliding count windows.
     lateness_sec: int = 600
     count_window_sec: int = 60
     count_slide_sec: int = 30
 
+    # How many earlier versions of the fills a stream keeps readable, at least.
+    audit_versions: int = 200
+
     def __post_init__(self) -> None:
         for name in _POSITIVE:
             if getattr(self, name) <= 0:
@@ -73,20 +82,34 @@ class Settings:
         """The spoofing time limit in whole microseconds, the resolution of event times."""
         return round(self.spoof_cancel_ms * 1000)
 
+    @property
+    def run_day(self) -> date:
+        """The day of the run: today in UTC unless it is set."""
+        return self.run_date or datetime.now(timezone.utc).date()
+
     def override(self, values: Mapping[str, object]) -> Settings:
         """Return a copy with ``values`` applied; they may be text, as on a command line."""
-        known = {field.name: type(field.default) for field in fields(self)}
+        known = {field.name: type(field.default) for field in fields(self)} | {"run_date": date}
         unknown = sorted(set(values) - set(known))
         if unknown:
             raise ValueError(f"unknown settings: {', '.join(unknown)}")
-        return replace(self, **{name: _read(name, str(value), known[name]) for name, value in values.items()})
+        return replace(self, **{name: read_value(name, value, known[name]) for name, value in values.items()})
 
 
-def _read(name: str, text: str, kind: type) -> object:
+def read_value(name: str, value: object, kind: type) -> object:
+    """``value``, which may be text, as a value of type ``kind``. A time without a zone is in UTC."""
     try:
-        return _SWITCH_WORDS[text.lower()] if kind is bool else kind(text)
-    except (KeyError, ValueError):
-        raise ValueError(f"setting {name} needs a value of type {kind.__name__}, not {text!r}") from None
+        if kind is tuple:
+            return tuple((symbol, *map(known.get, list(SECURITIES_LIST)[1:])) for symbol, known in value.items())
+        if kind is datetime:
+            moment = datetime.fromisoformat(str(value))
+            return moment.replace(tzinfo=moment.tzinfo or timezone.utc)
+        if kind is date:
+            return date.fromisoformat(str(value))
+        return _SWITCH_WORDS[str(value).lower()] if kind is bool else kind(str(value))
+    except (AttributeError, KeyError, ValueError):
+        wanted = "a table by symbol" if kind is tuple else f"a value of type {kind.__name__}"
+        raise ValueError(f"{name} needs {wanted}, not {value!r}") from None
 
 
 DEFAULTS = Settings()

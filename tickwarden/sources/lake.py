@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 from tickwarden.sources.layouts import Layout
@@ -13,15 +15,17 @@ from tickwarden.sources.tables import Table
 _BY_DAY = {"partition_by": ("dt",), "sort_by": ("symbol",)}
 # The warehouse keeps each symbol's days together and in order, which is how dashboards read them.
 _BY_SYMBOL = Layout(cluster_by=("symbol",), sort_by=("dt",))
+# The events that a streaming job has seen. A batch opens only the hours that it brings.
+_LEDGER = Layout(partition_by=("hour",), sort_by=("event_time",))
 
 CURATED = {
-    "bronze_market": Layout(partition_by=("dt",)),
+    "bronze_market": Layout(**_BY_DAY, yearly=True),
     "bronze_orders": Layout(partition_by=("dt",)),
-    "silver_market": Layout(key=("symbol", "dt"), **_BY_DAY),
+    "silver_market": Layout(key=("symbol", "dt"), **_BY_DAY, yearly=True),
     # Every detector wants only some types of event, and skips the pages that hold the others.
     "silver_orders": Layout(key=("event_id",), partition_by=("dt",), sort_by=("event_type", "symbol")),
     "silver_securities": Layout(sort_by=("symbol", "valid_from")),
-    "gold_market_analytics": Layout(key=("symbol", "dt"), **_BY_DAY),
+    "gold_market_analytics": Layout(key=("symbol", "dt"), **_BY_DAY, yearly=True),
     "gold_fills": Layout(key=("event_id",), **_BY_DAY),
     "gold_surveillance_alerts": Layout(partition_by=("pattern",)),
 }
@@ -31,27 +35,39 @@ TABLES = CURATED | {
     "warehouse_market_analytics": _BY_SYMBOL,
     "warehouse_staging": _BY_SYMBOL,
     "warehouse_daily_summary": _BY_SYMBOL,
-    "live_events": Layout(key=("event_id",), sort_by=("event_time",)),
+    "live_events": _LEDGER,
     "live_file_times": Layout(),
     "live_late_arrivals": Layout(key=("event_id",)),
     "live_order_counts": Layout(key=("window_start", "symbol")),
-    "live_sessions": Layout(key=("account_id", "symbol", "first_time"), sort_by=("last_time",)),
-    "live_order_status": Layout(key=("order_id",)),
-    "live_sector_turnover": Layout(key=("minute_start", "sector")),
+    "live_sessions": Layout(sort_by=("account_id", "symbol")),
+    "live_order_status": Layout(sort_by=("order_id",)),
+    "live_sector_turnover": Layout(sort_by=("minute_start",)),
     "live_spoofing": Layout(key=("new_event_id", "cancel_event_id")),
     "live_bursts": Layout(key=("account_id", "symbol", "bucket_start")),
-    "live_fill_legs": Layout(sort_by=("bucket_start",)),
     "live_wash_trades": Layout(key=("order_id", "account_id", "symbol", "bucket_start", "price")),
+    "seen_sessions": _LEDGER,
+    "seen_order_status": _LEDGER,
+    "seen_sector_turnover": _LEDGER,
+    "seen_spoofing": _LEDGER,
+    "seen_bursts": _LEDGER,
+    "seen_wash_trades": _LEDGER,
 }
 
 
 class Lake:
-    """A root folder of tables. ``lake["gold_fills"]`` lies at ``<root>/gold/fills``."""
+    """A root folder of tables. ``lake["gold_fills"]`` lies at ``<root>/gold/fills``.
+
+    ``layer_roots`` puts layers elsewhere: with ``{"gold": "s3a://curated"}`` it lies at ``s3a://curated/fills``.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, layer_roots: Mapping[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._layer_roots = {layer: path.rstrip("/") for layer, path in (layer_roots or {}).items()}
         self._tables: dict[str, Table] = {}
+        unknown = self._layer_roots.keys() - {name.partition("_")[0] for name in TABLES}
+        if unknown:
+            raise ValueError(f"unknown layers: {', '.join(sorted(unknown))}")
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Lake:
@@ -65,4 +81,5 @@ class Lake:
 
     def path(self, name: str) -> str:
         layer, _, table = name.partition("_")
-        return f"{self.root}/{layer}/{table}"
+        layer_root = self._layer_roots.get(layer, f"{self.root}/{layer}")
+        return f"{layer_root}/{table}"

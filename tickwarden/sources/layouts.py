@@ -11,6 +11,7 @@ from tickwarden.session import task_count
 
 # With fewer shuffle partitions than this, several days would often hash to one and load the writing tasks unevenly.
 _LEAST_SPREAD = 200
+_YEAR = "_year"
 
 
 @dataclass(frozen=True)
@@ -19,29 +20,38 @@ class Layout:
 
     ``key`` is needed for merges. ``partition_by`` makes a folder per value, and a merge must leave a row in its
     partition. ``cluster_by`` keeps the rows of one value in one file of an unpartitioned table. ``sort_by`` orders
-    each file, so that readers can skip parts of it.
+    each file, so that readers can skip parts of it. A table with few rows a day is ``yearly``: its days share a folder
+    per year and lie in order within the files, so that a long history does not become a swarm of tiny ones.
     """
 
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    yearly: bool = False
+
+    @property
+    def folders(self) -> tuple[str, ...]:
+        """The columns that name folders."""
+        return (_YEAR,) if self.yearly else self.partition_by
 
     def write(self, rows: DataFrame, path: str) -> None:
         """Write a new folder. Rebalancing splits a crowded partition over many tasks and gives a quiet one one file."""
+        if self.yearly:
+            rows = rows.withColumn(_YEAR, F.year(*self.partition_by))
         if self.partition_by:
-            rows = rows.hint("rebalance", max(task_count(rows.sparkSession), _LEAST_SPREAD), *self.partition_by)
+            rows = rows.hint("rebalance", max(task_count(rows.sparkSession), _LEAST_SPREAD), *self.folders)
         elif self.cluster_by:
             rows = rows.repartition(*self.cluster_by)
         else:
             rows = rows.hint("rebalance", *self.key)
         if self.cluster_by or self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.cluster_by, *self.sort_by)
-        rows.write.partitionBy(*self.partition_by).parquet(path)
+        rows.write.partitionBy(*self.folders).parquet(path)
 
     def for_changes(self, *partition_by: str) -> Layout:
         """The layout for a few rows from many partitions: sorted by partition instead of split into tiny files."""
-        return replace(self, partition_by=partition_by, sort_by=(*self.partition_by, *self.sort_by))
+        return replace(self, partition_by=partition_by, sort_by=(*self.partition_by, *self.sort_by), yearly=False)
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """A hash for each partition that ``rows`` fall in. They are no more than the folders that a read lists."""

@@ -31,6 +31,11 @@ class Version:
     touched: list[int] = field(default_factory=list)
 
 
+def touched_by(parts: Sequence[Version]) -> list[int]:
+    """The partitions that any merge among ``parts`` touched."""
+    return sorted({partition for part in parts for partition in part.touched})
+
+
 @dataclass(frozen=True)
 class Manifest:
     """A table's writes, and the oldest version that may still be read. The highest ``revision`` is in force."""
@@ -50,8 +55,9 @@ class Manifest:
     def save(self, table: Folder) -> str:
         """Publish this revision and return its file's name. It fails if another writer has taken the number."""
         name = f"{MANIFESTS}/{self.revision:010d}.json"
-        current = [part.folder for part in self.parts_of(self.latest) if part.folder]
-        table.publish_text(name, json.dumps({**asdict(self), "current_folders": current}))
+        parts = self.parts_of(self.latest)
+        for_views = {"current_folders": [part.folder for part in parts if part.folder], "touched": touched_by(parts)}
+        table.publish_text(name, json.dumps(asdict(self) | for_views))
         return name
 
     @property

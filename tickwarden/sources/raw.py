@@ -1,8 +1,9 @@
-"""Typed readers for a folder of raw tables, each a file or folder called ``<table>.<format>``."""
+"""Typed readers for a folder of raw tables, each by default a file or folder called ``<table>.<format>``."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,18 +23,25 @@ FORMATS = {
 
 @dataclass(frozen=True)
 class RawData:
-    """The raw inputs. Rows come as delivered: repeats stay, and unreadable dates and times are null."""
+    """The raw inputs. Rows come as delivered: repeats stay, and unreadable dates and times are null.
+
+    ``paths`` names the place of any table that does not lie in ``folder`` under its own name.
+    """
 
     spark: SparkSession
     folder: str
     format: str = "parquet"
+    paths: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if self.format not in FORMATS:
             raise ValueError(f"the formats are {', '.join(FORMATS)}, not {self.format}")
+        unknown = self.paths.keys() - schemas.RAW_TABLES.keys()
+        if unknown:
+            raise ValueError(f"unknown raw tables: {', '.join(sorted(unknown))}")
 
     def path(self, table: str) -> str:
-        return f"{self.folder.rstrip('/')}/{table}.{self.format}"
+        return self.paths.get(table) or f"{self.folder.rstrip('/')}/{table}.{self.format}"
 
     def has(self, table: str) -> bool:
         return Folder(self.spark, self.path(table)).exists()

@@ -34,6 +34,7 @@ TRADE_CORRECTIONS = {
     "is_busted": "boolean",
     "reason": "string",
 }
+PLAIN_CORRECTIONS = {"event_id": "string", "quantity": "bigint", "is_busted": "boolean"}
 
 SECURITIES_MASTER = {
     "symbol": "string",
@@ -43,6 +44,7 @@ SECURITIES_MASTER = {
     "is_current": "boolean",
 }
 SECURITIES_FEED = {"symbol": "string", "as_of": "date", **_ATTRIBUTES}
+SECURITIES_LIST = {"symbol": "string", **_ATTRIBUTES}
 
 RAW_TABLES = {
     "market_bars": MARKET_BARS,
@@ -54,6 +56,7 @@ RAW_TABLES = {
     "trade_corrections": TRADE_CORRECTIONS,
     "securities_master": SECURITIES_MASTER,
     "securities_feed": SECURITIES_FEED,
+    "securities_list": SECURITIES_LIST,
 }
 
 # The columns that feeds deliver as text even in a typed file format.

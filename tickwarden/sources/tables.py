@@ -24,7 +24,7 @@ from tickwarden.operators.merging import upsert
 from tickwarden.session import small_frame
 from tickwarden.sources.folders import Folder
 from tickwarden.sources.layouts import Layout
-from tickwarden.sources.manifests import APPEND, CREATE, MANIFESTS, MERGE, WRITE, Manifest, Version
+from tickwarden.sources.manifests import APPEND, CREATE, MANIFESTS, MERGE, WRITE, Manifest, Version, touched_by
 from tickwarden.sources.schemas import quoted
 
 ROWS = "rows"
@@ -52,6 +52,10 @@ class Table:
     def exists(self) -> bool:
         return bool(self.versions())
 
+    def is_written(self) -> bool:
+        """Whether anything was ever written, rather than the table just created."""
+        return any(write.folder for write in Manifest.load(self.folder).writes)
+
     def versions(self) -> list[Version]:
         """The readable versions, oldest first."""
         manifest = Manifest.load(self.folder)
@@ -62,17 +66,24 @@ class Table:
         versions = self.versions()
         return versions[-1].notes if versions else {}
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as it stood at ``version``, by default the latest. Later writes do not affect the result."""
-        parts = self._parts(Manifest.load(self.folder), version)
-        base = self._scan(ROWS, parts).drop(VERSION)
+    def read(self, version: int | None = None, within: Column | None = None) -> DataFrame:
+        """The table as it stood at ``version``, by default the latest. Later writes do not affect the result.
+
+        ``within`` is a condition on the partitions. Rows and changes of the others are left out before any join.
+        """
+        parts, within = self._parts(Manifest.load(self.folder), version), F.lit(True) if within is None else within
+        base = self._scan(ROWS, parts).drop(VERSION).where(within)
         if all(part.operation != MERGE for part in parts):
             return base
         # Partitions that no merge touched stay out of the join.
-        is_touched = self.layout.in_partitions(sorted({value for part in parts for value in part.touched}))
-        merged = upsert(base.where(is_touched), self._latest_changes(parts), self.layout.key)
+        is_touched = self.layout.in_partitions(touched_by(parts))
+        merged = upsert(base.where(is_touched), self._latest_changes(parts).where(within), self.layout.key)
         return merged.unionByName(base.where(~is_touched))
 
+    def read_beside(self, rows: DataFrame) -> DataFrame:
+        """The current rows of just the partitions that ``rows`` fall in."""
+        return self.read(within=self.layout.beside(rows))
+
     def history(self) -> DataFrame:
         """The rows that each version wrote, with its number in ``_version``, back to the last full write."""
         parts = self._parts(Manifest.load(self.folder))
@@ -126,30 +137,37 @@ class Table:
             self._own_folders.add(version.folder)
         return self._publish(manifest.plus(*added))
 
-    def compact(self, version: int | None = None) -> None:
+    def compact(self, version: int | None = None, rewrite: bool = True) -> None:
         """Make ``version``, by default the latest, the oldest one. It and later versions read as before.
 
-        Merges up to it become part of a new base. Appended rows stay where they are.
+        With ``rewrite``, merges up to it become part of a new base. Appended rows stay where they are.
         """
         manifest = Manifest.load(self.folder)
         parts = self._parts(manifest, version)
         last = parts[-1]
-        if any(part.operation == MERGE for part in parts):
+        if rewrite and any(part.operation == MERGE for part in parts):
             parts = [self._write(WRITE, self.read(last.number), last.number, last.notes)]
+        elif last.number == manifest.oldest:
+            return
         self._publish(manifest.starting_from(parts))
 
-    def fold(self) -> None:
-        """Rewrite the appends or merges after the oldest version as a single one, which becomes the oldest.
+    def fold(self, keep: int = 0) -> None:
+        """Rewrite the appends or merges before the last ``keep`` as a single one, which becomes the oldest version.
 
-        Earlier rows stay where they are, so a stream that folds as it goes rewrites each row only once.
+        An earlier fold is taken in only if it stands for no more versions than the new one. So after n versions a
+        table has about log n parts, and a row was rewritten about as often.
         """
         manifest = Manifest.load(self.folder)
-        parts = self._parts(manifest)
-        last = parts[-1]
-        recent = [part for part in parts if part.number > manifest.oldest and part.operation == last.operation]
-        if len(recent) > 1:
-            folded = self._write(last.operation, self._rows_of(recent), last.number, last.notes)
-            self._publish(manifest.starting_from([part for part in parts if part not in recent] + [folded]))
+        parts = self._parts(manifest, max(manifest.oldest, manifest.latest - keep))
+        last, numbers = parts[-1], [-1, *(part.number for part in parts)]
+        first = len(parts) - 1
+        while first and parts[first - 1].operation == last.operation:
+            if numbers[first] - numbers[first - 1] > last.number - numbers[first]:
+                break
+            first -= 1
+        if first < len(parts) - 1:
+            parts[first:] = [self._write(last.operation, self._rows_of(parts[first:]), last.number, last.notes)]
+        self._publish(manifest.starting_from(parts))
 
     def reclaim(self) -> list[str]:
         """Delete what this object wrote and no readable version uses any more.
@@ -195,7 +213,9 @@ class Table:
     def _latest_changes(self, parts: Sequence[Version]) -> DataFrame:
         changes = self._scan(CHANGES, parts)
         if sum(part.operation == MERGE for part in parts) > 1:
-            newest_first = Window.partitionBy(*self.layout.key).orderBy(F.desc(VERSION))
+            # A row keeps its partition. Naming that too lets a filter on partitions pass the window.
+            same_row = dict.fromkeys([*self.layout.key, *self.layout.partition_by])
+            newest_first = Window.partitionBy(*same_row).orderBy(F.desc(VERSION))
             changes = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
         return changes.drop(VERSION, "_age")
 

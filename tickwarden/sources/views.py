@@ -20,17 +20,21 @@ def create_view(table: Table, database: str, name: str) -> None:
 
 
 def _current_rows(table: Table) -> str:
-    schema = table.read().schema
-    columns = ", ".join(
-        f"CAST({quoted(column.name)} AS {column.dataType.simpleString()}) AS {quoted(column.name)}" for column in schema
-    )
+    """As in ``Table.read``, only the partitions that a merge touched are joined with the changes."""
+    types = dict(table.read().dtypes)
+    columns = ", ".join(f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in types.items())
     if not table.layout.key:
         return f"SELECT {columns} FROM ({_current_files(table, ROWS)})"
     key = [quoted(name) for name in table.layout.key]
     same_key = " AND ".join(f"base.{name} <=> changes.{name}" for name in key)
+    partition = ", ".join(f"CAST({quoted(name)} AS {types[name]})" for name in table.layout.partition_by)
+    touched = _stated(table, "touched", "bigint")
+    is_touched = f"coalesce(array_contains({touched}, xxhash64({partition})), true)" if partition else "true"
     return f"""
         WITH base AS ({_current_files(table, ROWS)}), changes AS ({_current_files(table, CHANGES)})
-        SELECT {columns} FROM base LEFT ANTI JOIN changes ON {same_key}
+        SELECT {columns} FROM base WHERE NOT {is_touched}
+        UNION ALL
+        SELECT {columns} FROM (SELECT * FROM base WHERE {is_touched}) AS base LEFT ANTI JOIN changes ON {same_key}
         UNION ALL
         SELECT {columns}
         FROM (SELECT *, row_number() OVER (PARTITION BY {", ".join(key)} ORDER BY {VERSION} DESC) AS _age FROM changes)
@@ -40,24 +44,29 @@ def _current_rows(table: Table) -> str:
 
 def _current_files(table: Table, area: str) -> str:
     """The condition is on folder names alone, so the files of superseded versions are never opened."""
-    root = table.folder.uri()
     return f"""
-        SELECT * FROM parquet.{quoted(f"{root}/{area}")}
+        SELECT * FROM parquet.{quoted(f"{table.folder.uri()}/{area}")}
         WHERE array_contains(
-            (SELECT max(from_json(value, 'revision bigint, current_folders array<string>')).current_folders
-             FROM text.{quoted(f"{root}/{MANIFESTS}")}),
-            concat('{area}/_write=', _write, '/{VERSION}=', {VERSION}))
+            {_stated(table, "current_folders", "string")}, concat('{area}/_write=', _write, '/{VERSION}=', {VERSION}))
     """
 
 
+def _stated(table: Table, name: str, kind: str) -> str:
+    """A list that the latest manifest states. No other manifest is parsed."""
+    return f"""(
+        SELECT from_json(max_by(value, _metadata.file_name), '{name} array<{kind}>').{name}
+        FROM text.{quoted(f"{table.folder.uri()}/{MANIFESTS}")}
+    )"""
+
+
 def _declare_columns(table: Table, area: str) -> None:
     """Leave a file without rows, from which Spark can tell the columns even while the folder holds no data.
 
     Spark looks at the file whose path sorts first, so a later version's file gets a lower number.
     """
-    partitions = [f"{name}={_NULL_PARTITION}" for name in table.layout.partition_by] if area == ROWS else []
+    partitions = [f"{name}={_NULL_PARTITION}" for name in table.layout.folders] if area == ROWS else []
     countdown = _LAST_VERSION - table.versions()[-1].number
     folder = "/".join([area, f"_write=columns{countdown:010d}", f"{VERSION}=-1", *partitions])
     if not table.folder.exists(f"{folder}/_SUCCESS"):
-        in_files = table.read().drop(*table.layout.partition_by) if partitions else table.read()
+        in_files = table.read().drop(*table.layout.folders) if partitions else table.read()
         in_files.limit(0).write.mode("append").parquet(table.folder / folder)
