@@ -5,19 +5,22 @@ Each leaves the table equal to a full rebuild, and changes nothing if it is give
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwarden.jobs.layers import land_market, land_orders, placement_gate, store_market
+from tickwarden.jobs.deliveries import land_delivery
+from tickwarden.jobs.layers import placement_gate, store_alerts, store_fills, store_market, store_orders
 from tickwarden.operators.alerts import refreshed_alerts, span_sec
 from tickwarden.operators.analytics import refreshed_analytics
+from tickwarden.operators.bronze import accepted
 from tickwarden.operators.fills import build_fills
 from tickwarden.operators.merging import stack
 from tickwarden.operators.orders import events_of_orders, resequenced
 from tickwarden.operators.securities import with_current_security
+from tickwarden.operators.skew import HotSizes, find_hot, group_of
 from tickwarden.operators.timelines import earliest
 from tickwarden.session import run_together
 from tickwarden.settings import DEFAULTS, Settings
@@ -34,46 +37,58 @@ def run_increment(raw: RawData, lake: Lake, settings: Settings = DEFAULTS) -> No
     completed by starting it again.
     """
 
-    def orders() -> None:
-        landing = OrderLanding(lake, land_orders(lake, raw.as_delivered("order_events"), settings), settings)
-        landing.merge()
-        run_together(lake.spark, landing.add_fills, landing.refresh_alerts)
+    def orders(events: DataFrame) -> None:
+        OrderLanding(lake, events, replace(settings, fail_on_error=False)).carry_to_gold()
 
-    def market() -> None:
-        fetches = land_market(lake, raw.as_delivered("market_bars"), settings)
+    def market(fetches: DataFrame) -> None:
         # One new return can move any of its symbol's outlier flags, so the silver bars are cleaned anew.
-        store_market(lake, stack(lake["silver_market"].read(), fetches), settings)
+        store_market(lake, accepted(lake["bronze_market"].read()), settings)
         refresh_analytics(lake, fetches, lake["silver_securities"].read(), settings)
 
-    steps = {"order_events": orders, "market_bars": market}
-    run_together(lake.spark, *[step for table, step in steps.items() if raw.has(table)])
+    steps = {table: step for table, step in {"order_events": orders, "market_bars": market}.items() if raw.has(table)}
+    run_together(lake.spark, *map(partial, steps.values(), land_delivery(raw, lake, settings, list(steps))))
 
 
 @dataclass(frozen=True)
 class OrderLanding:
-    """New ``events`` on their way into a lake. Whole stored rows are read only for the days that they can affect."""
+    """New ``events`` on their way into a lake. Whole stored rows are read only for the days that they can affect.
+
+    A table that is not stored yet is built instead of updated.
+    """
 
     lake: Lake
     events: DataFrame
     settings: Settings = DEFAULTS
 
+    def carry_to_gold(self) -> None:
+        """Bring the silver orders, the fills and the alerts up to date."""
+        run_together(self.lake.spark, self.add_fills, lambda: (self.merge(), self.refresh_alerts()))
+
     def merge(self) -> DataFrame:
         """Merge the events into the silver orders, past the same gate as in a full run, and return the changed rows."""
-        days = self._silver.read().where(self._silver.layout.beside(self._known_orders))
-        changes = resequenced(events_of_orders(days, self._known_orders), self.events)
+        if not self._silver.is_written():
+            return store_orders(self.lake, self.events, self.settings).withColumn("change_type", F.lit("insert"))
+        days = self._silver.read_beside(self._known_orders)
+        changes = resequenced(events_of_orders(days, self._known_orders, self._hot), self.events, self._hot)
         return self._silver.written_by(self._silver.merge(changes, placement_gate(self.settings)))
 
     def add_fills(self) -> DataFrame:
         """Add the new fills, and return them. A fill that is delivered again keeps its corrections."""
         table = self.lake["gold_fills"]
-        known = table.read().where(table.layout.beside(self.events))
+        if not table.is_written():
+            return store_fills(self.lake, self.events)
+        known = table.read_beside(self.events)
         return table.written_by(table.merge(build_fills(self.events).join(known, "event_id", "left_anti")))
 
     def refresh_alerts(self) -> DataFrame:
         """After ``merge``, bring the alerts up to date and return them all. New thresholds take the batch job."""
-        table, silver = self.lake["gold_surveillance_alerts"], self._silver.read()
-        recent = silver.where(F.col("event_time") >= earliest(self.events, "event_time", span_sec(self.settings)))
-        nearby = silver.where(self._silver.layout.beside(stack(self._known_orders, recent)))
+        table = self.lake["gold_surveillance_alerts"]
+        if not table.is_written():
+            return store_alerts(self.lake, self._silver.read(), self.settings)
+        # A merge only renumbers events, and detectors ignore copies. So they can read all versions without a join.
+        written = self._silver.history()
+        recent = written.where(F.col("event_time") >= earliest(self.events, "event_time", span_sec(self.settings)))
+        nearby = written.where(self._silver.layout.beside(stack(self._known_orders, recent)))
         table.replace(refreshed_alerts(table.read(), nearby, self.events, self.settings))
         return table.read()
 
@@ -83,8 +98,13 @@ class OrderLanding:
 
     @cached_property
     def _known_orders(self) -> DataFrame:
-        """The landing's orders that are stored already, with their days. They may be of any age, so all are read."""
-        return materialize(events_of_orders(self._silver.read().select("order_id", "dt"), self.events).distinct())
+        """The landing's orders that are stored already, with their days. Those two columns are read for all days."""
+        days = self._silver.history().select("order_id", "dt")
+        return materialize(events_of_orders(days, self.events, self._hot).distinct())
+
+    @cached_property
+    def _hot(self) -> HotSizes:
+        return find_hot([self._silver.history(), self.events], group_of("order_id"))[0]
 
 
 def refresh_analytics(

@@ -16,7 +16,7 @@ from tickwarden.operators import quality
 from tickwarden.operators.alerts import surveillance_alerts
 from tickwarden.operators.analytics import market_analytics
 from tickwarden.operators.bars import clean_market
-from tickwarden.operators.bronze import to_bronze_market, to_bronze_orders
+from tickwarden.operators.bronze import rejected, to_bronze_market, to_bronze_orders
 from tickwarden.operators.fills import build_fills, corrected_fills
 from tickwarden.operators.orders import sequence_events
 from tickwarden.operators.securities import merge_snapshots
@@ -29,14 +29,18 @@ from tickwarden.sources.tables import Audit, Table
 logger = logging.getLogger(__name__)
 
 
-def land_market(lake: Lake, delivered: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Append raw daily bars to bronze, typed and with lineage."""
-    return _land(lake, "bronze_market", to_bronze_market(delivered), settings)
+def land_market(
+    lake: Lake, delivered: DataFrame, settings: Settings = DEFAULTS, failure: str | None = None
+) -> DataFrame:
+    """Append raw daily bars to bronze, typed, with lineage, and with the ``failure`` of a rejected delivery."""
+    return _land(lake, "bronze_market", rejected(to_bronze_market(delivered), failure), settings)
 
 
-def land_orders(lake: Lake, delivered: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Append raw order events to bronze, typed and with lineage."""
-    return _land(lake, "bronze_orders", to_bronze_orders(delivered), settings)
+def land_orders(
+    lake: Lake, delivered: DataFrame, settings: Settings = DEFAULTS, failure: str | None = None
+) -> DataFrame:
+    """Append raw order events to bronze, typed, with lineage, and with the ``failure`` of a rejected delivery."""
+    return _land(lake, "bronze_orders", rejected(to_bronze_orders(delivered), failure), settings)
 
 
 def store_market(lake: Lake, bars: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -32,8 +32,8 @@ def latest_bars(bars: DataFrame, period: str = "dt") -> DataFrame:
     """One bar per symbol and ``period``: the latest usable fetch. A broken refetch never displaces a good bar."""
     landed = F.coalesce(F.unix_micros("fetched_at"), F.lit(_BEFORE_ANY_FETCH))
     if "line_no" in bars.columns:
-        # A downloaded file may state a day more than once, and its last word counts.
-        landed = F.struct(landed, "line_no")
+        # Of fetches at one instant the regular feed's counts, or else the last word of the last downloaded file.
+        landed = F.struct(landed, F.col("line_no").isNull(), *sorted({"download_id", "line_no"} & set(bars.columns)))
     values = [F.max_by(name, landed).alias(name) for name in BAR_VALUES if name in bars.columns]
     return usable_bars(bars, period).groupBy("symbol", period).agg(*values, F.max("fetched_at").alias("fetched_at"))
 

@@ -11,6 +11,7 @@ from tickwarden.sources import schemas
 
 INGESTED_AT = "_ingested_at"
 SOURCE_FILE = "_source_file"
+REJECTED_BY = "_rejected_by"
 
 
 def enforce_schema(rows: DataFrame, schema: schemas.Schema) -> DataFrame:
@@ -50,6 +51,16 @@ def to_bronze_orders(raw: DataFrame) -> DataFrame:
     return enforce_schema(landed, schemas.ORDER_EVENTS)
 
 
+def rejected(rows: DataFrame, failure: str | None) -> DataFrame:
+    """Mark a landing with the ``failure`` of its delivery, if there is one."""
+    return rows.withColumn(REJECTED_BY, F.lit(failure)) if failure else rows
+
+
+def accepted(bronze: DataFrame) -> DataFrame:
+    """The landed rows whose delivery was not rejected."""
+    return bronze.where(F.col(REJECTED_BY).isNull()) if REJECTED_BY in bronze.columns else bronze
+
+
 def _convert(value: Column, delivered: str, wanted: str) -> Column:
     if wanted == "timestamp" and delivered in ("string", "timestamp_ntz"):
         return iso_instant(value.cast("string"))
