@@ -3,16 +3,29 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwarden.operators.fills import before_and_after, fill_changes, last_corrections
-from tickwarden.session import small_frame
+from tickwarden.operators import quality
+from tickwarden.operators.bronze import enforce_schema
+from tickwarden.operators.fills import (
+    APPLIED,
+    CONFLICT,
+    UNMATCHED,
+    before_and_after,
+    fill_changes,
+    judge_plain_corrections,
+    last_corrections,
+)
+from tickwarden.session import run_together, small_frame
+from tickwarden.settings import DEFAULTS, REPORT_ONLY, Settings
 from tickwarden.sources.lake import Lake
 from tickwarden.sources.manifests import WRITE
-from tickwarden.sources.tables import VERSION, Table
+from tickwarden.sources.schemas import PLAIN_CORRECTIONS
+from tickwarden.sources.scratch import materialize
+from tickwarden.sources.tables import VERSION, MissingTable, Table
 
 logger = logging.getLogger(__name__)
 
@@ -31,30 +44,72 @@ class CorrectionRun:
         return before_and_after(self.table.read(self.version_before), last_corrections(written))
 
 
-def apply_corrections(lake: Lake, corrections: DataFrame) -> CorrectionRun | None:
-    """Merge ``corrections`` into the lake's fills, or say why there is nothing to correct."""
+def stored_fills(lake: Lake) -> Table:
+    """The table that corrections go into."""
     table = lake["gold_fills"]
     if not table.exists():
-        logger.error("there is no fills table at %s: run the batch job first", table.folder.path)
-        return None
-    if table.read().isEmpty():
+        raise MissingTable(f"there is no fills table at {table.folder.path}: run the batch job first")
+    return table
+
+
+def fills_named_by(table: Table, corrections: DataFrame) -> DataFrame:
+    """The fills of the days that ``corrections`` name one of. Of the other days, only ids are read."""
+    days = table.history().select("event_id", "dt")
+    return table.read_beside(days.join(corrections.select("event_id").distinct(), "event_id", "left_semi"))
+
+
+def apply_corrections(lake: Lake, corrections: DataFrame) -> CorrectionRun | None:
+    """Merge ``corrections`` into the lake's fills, or say why there is nothing to correct."""
+    table = stored_fills(lake)
+    if table.history().isEmpty():
         logger.warning("the fills table at %s is empty: there is nothing to correct", table.folder.path)
         return None
     return merge_corrections(table, corrections)
 
 
+def apply_plain_batch(lake: Lake, corrections: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Merge rows of just ``event_id``, ``quantity`` and ``is_busted`` as the next version of the fills.
+
+    Returns each named event's ``outcome`` and its values as stored. Unless the settings say otherwise, rows that
+    contradict each other stop the run before anything is changed.
+    """
+    table, typed = stored_fills(lake), enforce_schema(corrections, PLAIN_CORRECTIONS)
+    judged = materialize(judge_plain_corrections(fills_named_by(table, typed), typed))
+    conflicts, unmatched, applied = (judged.where(F.col("outcome") == name) for name in (CONFLICT, UNMATCHED, APPLIED))
+    strictness = replace(settings, fail_on_error=settings.fail_on_conflict)
+    run_together(
+        lake.spark,
+        lambda: quality.enforce(quality.none_of(conflicts, "no_conflicts", "corrections"), strictness),
+        lambda: quality.enforce(quality.none_of(unmatched, "names_a_fill", "corrections"), REPORT_ONLY),
+    )
+    table.merge(applied.drop("outcome"), unmatched=unmatched.count())
+    stored = table.read_beside(judged).select(*PLAIN_CORRECTIONS)
+    return judged.select("event_id", "outcome").join(stored, "event_id", "left")
+
+
 def merge_corrections(table: Table, corrections: DataFrame) -> CorrectionRun:
-    """Merge each batch of ``corrections`` as a version of the fills.
+    """Merge each batch of ``corrections`` as a version of the fills, unless just that batch is a version already.
 
     A correction states a fill's values in full, so no batch depends on the one before. All batches therefore share
     one join against the table.
     """
+    named = corrections.groupBy("batch_no", "event_id").agg(F.max("correction_id").alias("correction_id"))
+    days = table.history().select("event_id", F.xxhash64(*table.layout.partition_by).alias("day"))
+    found = named.join(days, "event_id", "left").distinct().groupBy("batch_no")
+    digest = F.bit_xor(F.xxhash64("event_id", "correction_id"))
     # One row per delivery of the feed, each of which becomes an entry in the table's manifest.
-    named = corrections.groupBy("batch_no").agg(F.count_distinct("event_id")).collect()
-    batches = {batch_no: {"batch_no": batch_no, "events_named": count} for batch_no, count in named}
-    before = after = table.versions()[-1].number
+    deliveries = found.agg(digest, F.count_if(F.col("day").isNull()), F.collect_set("day")).collect()
+
+    versions = table.versions()
+    last_write = max((version.number for version in versions if version.operation == WRITE), default=-1)
+    merged = [version.notes for version in versions if version.number > last_write]
+    notes = {row[0]: dict(zip(("batch_no", "digest", "unmatched"), row)) for row in deliveries}
+    batches = {batch_no: note for batch_no, note in notes.items() if note not in merged}
+    before = after = versions[-1].number
     if batches:
-        after = table.merge_batches(fill_changes(table.read(), corrections, "batch_no"), F.col("batch_no"), batches)
+        fills = table.read(within=table.layout.in_partitions(sorted({day for row in deliveries for day in row[3]})))
+        changes = fill_changes(fills, corrections.where(F.col("batch_no").isin(list(batches))), "batch_no")
+        after = table.merge_batches(changes, F.col("batch_no"), batches)
     logger.info("fills went from version %d to version %d", before, after)
     return CorrectionRun(table, before, after)
 
@@ -65,15 +120,15 @@ def version_history(table: Table) -> DataFrame:
     The number of busted fills follows from the flags that each version flips, so no version is read as a whole.
     """
     versions = table.versions()
-    base = max(version.number for version in versions if version.operation == WRITE)
+    base = max((version.number for version in versions if version.operation == WRITE), default=-1)
     described = small_frame(
         table.spark,
         [
-            (version.number, version.operation, version.notes.get("batch_no"), version.notes.get("events_named"))
+            (version.number, version.operation, version.notes.get("batch_no"), version.notes.get("unmatched", 0))
             for version in versions
             if version.number >= base
         ],
-        "version int, operation string, batch_no int, events_named bigint",
+        "version int, operation string, batch_no int, rows_unmatched bigint",
     )
     written = table.history().select("event_id", F.col(VERSION).alias("version"), "is_busted")
     sizes = written.groupBy("version").agg(F.count("*").alias("rows_written"))
@@ -81,10 +136,9 @@ def version_history(table: Table) -> DataFrame:
     flips = (
         written.where(F.col("is_busted") | (F.col("version") > base))
         .withColumn("flip", busted - F.lag(busted, 1, 0).over(Window.partitionBy("event_id").orderBy("version")))
-        .groupBy("version")
+        .groupBy(F.greatest("version", F.lit(versions[0].number)).alias("version"))
         .agg(F.sum("flip").alias("flips"))
     )
-    unmatched = F.when(F.col("version") > base, F.col("events_named") - F.col("rows_written")).otherwise(0)
     return (
         described.join(sizes, "version", "left")
         .join(flips, "version", "left")
@@ -94,7 +148,7 @@ def version_history(table: Table) -> DataFrame:
             "operation",
             "batch_no",
             "rows_written",
-            unmatched.alias("rows_unmatched"),
+            "rows_unmatched",
             F.sum("flips").over(Window.orderBy("version")).alias("busted_rows"),
         )
     )

@@ -16,12 +16,15 @@ FILL_COLUMNS = (*TRADE_COLUMNS, "is_busted")
 # A fill also names the correction in force, which is null until there is one.
 RANK = ("batch_no", "correction_id")
 _CORRECTED = (*RANK, "quantity", "is_busted")
+_LAST_OF_ITS_BATCH = 2**63 - 1
+
+APPLIED, CONFLICT, UNMATCHED = "applied", "conflict", "unmatched"
 
 
 def build_fills(events: DataFrame, *, are_distinct: bool = False) -> DataFrame:
     """Each executed trade once, as yet uncorrected. Events that ``are_distinct`` already need no shuffle."""
     trades = events.where(is_type(FILL)).select(*TRADE_COLUMNS)
-    return (trades if are_distinct else trades.dropDuplicates(["event_id"])).withColumns(
+    return (trades if are_distinct else trades.distinct()).withColumns(
         {"is_busted": F.lit(False), "batch_no": F.lit(None).cast("int"), "correction_id": F.lit(None).cast("bigint")}
     )
 
@@ -64,6 +67,27 @@ def fill_changes(fills: DataFrame, corrections: DataFrame, *per: str) -> DataFra
     )
 
 
+def judge_plain_corrections(fills: DataFrame, corrections: DataFrame) -> DataFrame:
+    """One row per event that unnumbered ``corrections`` name: its ``outcome``, and the fill as it is to stand.
+
+    Nothing ranks such rows, so a fill with different ones is a ``conflict`` and stays as it is. An ``applied`` row
+    outranks the whole batch of the correction that it replaces, so that only a later batch can override it.
+    """
+    values = corrections.select("event_id", "quantity", "is_busted").distinct().groupBy("event_id")
+    offers = values.agg(F.count("*").alias("offers"), F.max("quantity").alias("size"), F.max("is_busted").alias("bust"))
+    outcome = F.when(F.col("is_fill").isNull(), UNMATCHED).when(F.col("offers") > 1, CONFLICT).otherwise(APPLIED)
+    judged = offers.join(fills.withColumn("is_fill", F.lit(True)), "event_id", "left").withColumn("outcome", outcome)
+    replaced = {
+        "quantity": F.col("size"),
+        "is_busted": F.col("bust"),
+        "batch_no": F.coalesce("batch_no", F.lit(0)),
+        "correction_id": F.lit(_LAST_OF_ITS_BATCH),
+    }
+    is_applied = F.col("outcome") == APPLIED
+    changes = {name: F.when(is_applied, new).otherwise(F.col(name)) for name, new in replaced.items()}
+    return judged.withColumns(changes).select(*fills.columns, "outcome")
+
+
 def before_and_after(before: DataFrame, after: DataFrame) -> DataFrame:
     """The quantity and bust flag of each fill in ``after`` next to those it had in ``before``."""
     old = before.selectExpr("event_id", "quantity AS quantity_before", "is_busted AS busted_before")
