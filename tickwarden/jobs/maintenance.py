@@ -10,44 +10,56 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwarden.session import run_together, small_frame
+from tickwarden.sources.folders import Folder
 from tickwarden.sources.lake import CURATED, Lake
 
 logger = logging.getLogger(__name__)
 
+_REPORT = "table_name string, status string, row_count bigint, versions_left int, bytes_to_reclaim bigint"
+
 
 @dataclass(frozen=True)
 class Purge:
-    """What became of a table. ``unused_paths`` were written by other runs and can now be deleted."""
+    """What became of a table.
+
+    It is ``purged`` if all superseded storage was freed, and ``listed`` if ``unused_paths`` of other runs are left for
+    their owner to delete. It is ``clean`` if it had nothing to give up, and ``skipped`` if it is not stored.
+    """
 
     table_name: str
     status: str
     row_count: int | None = None
     versions_left: int | None = None
+    bytes_to_reclaim: int = 0
     unused_paths: tuple[str, ...] = ()
 
 
-def purge(lake: Lake, keep: int = 0, tables: Iterable[str] = CURATED) -> list[Purge]:
+def purge(lake: Lake, keep: int = 0, tables: Iterable[str] = CURATED, compact: bool = False) -> list[Purge]:
     """Reduce each stored one of ``tables`` to its current version and the ``keep`` before it. No current row changes.
 
     Storage that ``lake`` itself wrote in this run is freed at once. The job never deletes what it merely finds
-    under the given root: those paths are reported, for whoever owns the storage.
+    under the given root: those paths are reported, for whoever owns the storage. Rows that merges have replaced share
+    their files with current ones, so they become unused only if the table is written anew with ``compact``.
     """
     if keep < 0:
         raise ValueError(f"cannot keep {keep} versions")
-    return run_together(lake.spark, *[partial(_purge_table, lake, name, keep) for name in tables])
+    return run_together(lake.spark, *[partial(_purge_table, lake, name, keep, compact) for name in tables])
 
 
 def purge_report(spark: SparkSession, outcomes: Iterable[Purge]) -> DataFrame:
     """One row for each table that a purge visited."""
-    rows = [(table.table_name, table.status, table.row_count, table.versions_left) for table in outcomes]
-    return small_frame(spark, rows, "table_name string, status string, row_count bigint, versions_left int")
+    rows = [(one.table_name, one.status, one.row_count, one.versions_left, one.bytes_to_reclaim) for one in outcomes]
+    return small_frame(spark, rows, _REPORT)
 
 
-def _purge_table(lake: Lake, name: str, keep: int) -> Purge:
+def _purge_table(lake: Lake, name: str, keep: int, compact: bool) -> Purge:
     table = lake[name]
     if not table.exists():
         logger.info("%s: not written yet, skipped", name)
         return Purge(name, "skipped")
-    table.compact(table.versions()[-1 - keep :][0].number)
+    table.compact(table.versions()[-1 - keep :][0].number, rewrite=compact)
+    size_before = table.folder.size()
     unused = tuple(table.reclaim())
-    return Purge(name, "purged", table.read().count(), len(table.versions()), unused)
+    status = "listed" if unused else "purged" if table.folder.size() < size_before else "clean"
+    to_reclaim = sum(Folder(lake.spark, path).size() for path in unused)
+    return Purge(name, status, table.read().count(), len(table.versions()), to_reclaim, unused)
