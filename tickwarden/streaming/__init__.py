@@ -2,4 +2,5 @@
 
 Results are written as soon as they change, not when their window closes. Progress and state are saved beside the
 table, and every sink is safe against a replayed batch, so a job can stop at any time and be started again.
+Only the sliding counts use a watermark. No other result depends on how late events are or how they fall into batches.
 """

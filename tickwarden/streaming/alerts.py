@@ -1,88 +1,87 @@
-"""The detectors on the live stream. An alert is stored by the batch that completes its evidence."""
+"""The detectors on the live stream. An alert is stored by the batch that completes its evidence, however late.
+
+Each batch runs a batch detector on the stored events of just the orders or time buckets that its new events touch.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tickwarden.functions.clock import MICROS_PER_SECOND, millis_between
-from tickwarden.functions.events import CANCEL, is_timed, is_type
+from tickwarden.functions.clock import bucket_start
 from tickwarden.functions.risk import WASH_TRADE_SCORE, burst_score, spoofing_score
-from tickwarden.operators.bursts import TRADER, book_traffic
-from tickwarden.operators.skew import every_salt, salt
-from tickwarden.operators.spoofing import is_large_placement
-from tickwarden.operators.timelines import earliest
-from tickwarden.operators.wash import fill_legs, washed_legs
+from tickwarden.operators.bursts import BURST_GROUP, TRADER, book_traffic
+from tickwarden.operators.skew import Groups, find_hot
+from tickwarden.operators.spoofing import may_spoof, quick_cancels, spoofing_group
+from tickwarden.operators.wash import WASH_GROUP, fill_legs, two_sided
 from tickwarden.settings import DEFAULTS, Settings
 from tickwarden.sources.lake import Lake
-from tickwarden.streaming.inputs import first_deliveries
+from tickwarden.streaming.ledger import Ledger, on_first_deliveries
 from tickwarden.streaming.runs import LiveJob
-from tickwarden.streaming.sinks import each_batch, fold_versions, upsert_into
+
+_TRADER = "account_id string, symbol string"
 
 
 def spoofing_alerts(events: DataFrame, lake: Lake, settings: Settings = DEFAULTS) -> LiveJob:
-    """Keep ``live_spoofing`` by joining large placements to the cancels of their orders, whichever arrives first.
+    """Keep ``live_spoofing`` by matching large placements with the cancels of their orders, whichever arrives first.
 
-    A cancel may be stamped up to the lateness allowance before its placement. That bound lets Spark release both
-    sides' state. The join is salted by cancel, so that an order with very many is spread over several tasks.
+    A cancel may be stamped up to the lateness allowance before its placement.
     """
-    placements = first_deliveries(events.where(is_large_placement(settings)), "order_id", *TRADER, settings=settings)
-    placements = placements.withColumn("salt", every_salt(settings.salt_buckets)).alias("new")
-    cancels = first_deliveries(events.where(is_type(CANCEL)), "order_id", settings=settings)
-    cancels = cancels.withColumn("salt", salt("event_id", settings.salt_buckets)).alias("cancel")
-
-    placed, cancelled = F.col("new.event_time"), F.col("cancel.event_time")
-    matches = (
-        F.expr("new.order_id = cancel.order_id AND new.salt = cancel.salt")
-        & (cancelled >= placed - _micros(settings.lateness_sec * MICROS_PER_SECOND))
-        & (cancelled <= placed + _micros(settings.spoof_cancel_us))
-    )
-    alerts = placements.join(cancels, matches).select(
-        F.col("new.event_id").alias("new_event_id"),
-        F.col("cancel.event_id").alias("cancel_event_id"),
-        "new.order_id",
-        *TRADER,
-        millis_between(placed, cancelled).alias("latency_ms"),
-    )
-    scored = alerts.withColumn("risk_score", spoofing_score(F.col("latency_ms"), settings))
-    return upsert_into(lake["live_spoofing"], scored, "append")
+    reach_sec = max(settings.lateness_sec, math.ceil(settings.spoof_cancel_ms / 1000))
+
+    def detect(arrived: DataFrame, ledger: Ledger) -> DataFrame:
+        nearby = ledger.around(arrived, reach_sec)
+        (hot,) = find_hot([nearby], spoofing_group(settings))
+        touched = _touched(Groups.of(nearby, "order_id", hot=hot), arrived)
+        pairs = quick_cancels(touched.rows(), settings, hot).where(F.col("latency_ms") >= -1000 * settings.lateness_sec)
+        return pairs.withColumn("risk_score", spoofing_score(F.col("latency_ms"), settings))
+
+    relevant = events.where(may_spoof(settings)).drop("side", "price", "file_no")
+    columns = ["new_event_id string", "cancel_event_id string", "order_id string", _TRADER, "latency_ms double"]
+    return _keep_alerts(relevant, lake, "spoofing", columns, detect)
 
 
 def burst_alerts(events: DataFrame, lake: Lake, settings: Settings = DEFAULTS) -> LiveJob:
     """Keep ``live_bursts``. A burst's count and score are raised as more of its events arrive."""
-    bursts = (
-        first_deliveries(book_traffic(events), *TRADER, settings=settings)
-        .groupBy(*TRADER, F.window("event_time", f"{settings.rapid_window_sec} seconds"))
-        .agg(F.count("*").alias("order_count"))
-        .where(F.col("order_count") > settings.rapid_count)
-        .select(*TRADER, F.col("window.start").alias("bucket_start"), "order_count")
-        .withColumn("risk_score", burst_score(F.col("order_count"), settings))
-    )
-    return upsert_into(lake["live_bursts"], bursts)
+
+    def detect(arrived: DataFrame, ledger: Ledger) -> DataFrame:
+        counted = ledger.around(arrived, settings.rapid_window_sec).groupBy(*BURST_GROUP).count()
+        bursts = counted.where(F.col("count") > settings.rapid_count).withColumnRenamed("count", "order_count")
+        touched = bursts.join(arrived.select(*BURST_GROUP).distinct(), list(BURST_GROUP), "left_semi")
+        return touched.withColumn("risk_score", burst_score(F.col("order_count"), settings))
+
+    bucket = bucket_start("event_time", settings.rapid_window_sec).alias("bucket_start")
+    traffic = book_traffic(events).select("event_id", "event_time", *TRADER, bucket)
+    return _keep_alerts(traffic, lake, "bursts", [_TRADER, "bucket_start timestamp", "order_count bigint"], detect)
 
 
 def wash_trade_alerts(events: DataFrame, lake: Lake, settings: Settings = DEFAULTS) -> LiveJob:
-    """Keep ``live_wash_trades``, with one alert per order and wash trade.
+    """Keep ``live_wash_trades``, with one alert per order and wash trade."""
+
+    def detect(arrived: DataFrame, ledger: Ledger) -> DataFrame:
+        levels = _touched(Groups.of(ledger.around(arrived, settings.wash_window_sec), *WASH_GROUP), arrived)
+        orders = two_sided(levels).rows().select("order_id", *WASH_GROUP).distinct()
+        return orders.withColumn("risk_score", F.lit(WASH_TRADE_SCORE))
+
+    columns = ["order_id string", _TRADER, "bucket_start timestamp", "price double"]
+    return _keep_alerts(fill_legs(events, settings, "event_id", "event_time"), lake, "wash_trades", columns, detect)
 
-    One fill can turn any number of earlier orders into wash trades. So they wait in the table ``live_fill_legs``
-    rather than in a list in one task's state, and each batch examines the buckets from its own earliest on.
-    """
-    table, waiting = lake["live_wash_trades"], lake["live_fill_legs"]
-    key = list(table.layout.key)
 
-    def scored(legs: DataFrame) -> DataFrame:
-        return legs.select(*key, F.lit(WASH_TRADE_SCORE).alias("risk_score"))
+def _touched(groups: Groups, arrived: DataFrame) -> Groups:
+    return groups.lookup(arrived.select(*groups.keys).distinct(), "left_semi")
 
-    def raise_alerts(batch: DataFrame, _: int) -> None:
-        is_recent = F.col("bucket_start") >= earliest(waiting.written_by(waiting.append(batch)), "bucket_start")
-        alerts = scored(washed_legs(waiting.read().where(is_recent)).rows()).distinct()
-        table.merge(alerts.join(table.read().where(is_recent), key, "left_anti"))
-        fold_versions(waiting)
 
-    arriving = fill_legs(events.where(is_timed()), settings)
-    table.create(scored(arriving).schema)
-    return each_batch(arriving, table, raise_alerts)
+def _keep_alerts(
+    events: DataFrame, lake: Lake, name: str, columns: Sequence[str], detect: Callable[[DataFrame, Ledger], DataFrame]
+) -> LiveJob:
+    table, schema = lake[f"live_{name}"], StructType.fromDDL(", ".join([*columns, "risk_score double"]))
+    table.create(schema)
 
+    def raise_alerts(arrived: DataFrame, ledger: Ledger, _: int) -> None:
+        table.merge(detect(arrived, ledger).select(*schema.names))
 
-def _micros(length: int) -> Column:
-    return F.expr(f"INTERVAL {length} MICROSECONDS")
+    return on_first_deliveries(events, lake, name, raise_alerts)

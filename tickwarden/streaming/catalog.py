@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from tickwarden.settings import Settings
 from tickwarden.sources import schemas
 from tickwarden.sources.lake import Lake
-from tickwarden.streaming import alerts, corrections, counts, landing, tracking
+from tickwarden.streaming import alerts, corrections, counts, landing, layers, tracking
 from tickwarden.streaming.runs import LiveJob
 
 
@@ -22,22 +22,26 @@ class StreamJob:
     schema: schemas.Schema = field(default_factory=schemas.ORDER_STREAM.copy)
 
 
-def _sector_turnover(events: DataFrame, lake: Lake, settings: Settings) -> LiveJob:
-    return counts.sector_turnover(events, lake["silver_securities"].read(), lake, settings)
-
-
 STREAM_JOBS = {
+    "gold": StreamJob(layers.feed_to_gold),
     "order_counts": StreamJob(counts.count_orders),
     "console_counts": StreamJob(lambda events, lake, settings: counts.print_counts(events, settings)),
     "events": StreamJob(lambda events, lake, settings: landing.land_events(events, lake)),
     "late_arrivals": StreamJob(landing.watch_late_arrivals),
     "sessions": StreamJob(tracking.track_sessions),
-    "order_status": StreamJob(tracking.track_orders),
+    "order_status": StreamJob(lambda events, lake, settings: tracking.track_orders(events, lake)),
     "spoofing": StreamJob(alerts.spoofing_alerts),
     "wash_trades": StreamJob(alerts.wash_trade_alerts),
     "bursts": StreamJob(alerts.burst_alerts),
-    "sector_turnover": StreamJob(_sector_turnover),
-    "corrections": StreamJob(
-        lambda feed, lake, settings: corrections.correct_fills(feed, lake), schemas.TRADE_CORRECTIONS
+    "sector_turnover": StreamJob(
+        lambda events, lake, settings: counts.sector_turnover(events, lake["silver_securities"].read, lake)
     ),
+    "corrections": StreamJob(corrections.correct_fills, schemas.TRADE_CORRECTIONS),
+}
+
+# The tables that hold a summary per batch, and how to read them as they stand.
+COMBINED_READS: dict[str, Callable[[Lake, Settings], DataFrame]] = {
+    "live_sessions": tracking.read_sessions,
+    "live_order_status": lambda lake, settings: tracking.read_order_status(lake),
+    "live_sector_turnover": lambda lake, settings: counts.read_sector_turnover(lake),
 }

@@ -4,19 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tickwarden.jobs.corrections import fills_named_by, stored_fills
 from tickwarden.operators.fills import fill_changes
+from tickwarden.settings import DEFAULTS, Settings
 from tickwarden.sources.lake import Lake
-from tickwarden.sources.tables import MissingTable
 from tickwarden.streaming.runs import LiveJob
 from tickwarden.streaming.sinks import each_batch
 
 
-def correct_fills(corrections: DataFrame, lake: Lake) -> LiveJob:
-    """Merge each portion of ``corrections`` into the gold fills as a version, all of which are kept for audit.
+def correct_fills(corrections: DataFrame, lake: Lake, settings: Settings = DEFAULTS) -> LiveJob:
+    """Merge each portion of ``corrections`` into the gold fills as a version. The latest ones stay readable for audit.
 
     A fill names the correction in force, so portions may come in any order and any number of times.
     """
-    table = lake["gold_fills"]
-    if not table.exists():
-        raise MissingTable(f"there is no fills table at {table.folder.path}: run the batch job first")
-    return each_batch(corrections, table, lambda batch, _: table.merge(fill_changes(table.read(), batch)), fold=False)
+    table = stored_fills(lake)
+
+    def merge(batch: DataFrame, _: int) -> None:
+        table.merge(fill_changes(fills_named_by(table, batch), batch))
+
+    return each_batch(corrections, table, merge, keep=settings.audit_versions)

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.functions.clock import bucket_start
 from tickwarden.functions.events import EVENT_ORDER, FILL, is_type
-from tickwarden.operators.securities import current_securities
-from tickwarden.operators.skew import Groups, every_salt, salt
+from tickwarden.operators.securities import with_current_security
+from tickwarden.operators.skew import Groups
 from tickwarden.operators.timelines import timed
 from tickwarden.settings import DEFAULTS, Settings
 from tickwarden.sources.lake import Lake
 from tickwarden.sources.scratch import new_workspace
-from tickwarden.streaming.inputs import first_deliveries, with_lateness
+from tickwarden.streaming.inputs import with_lateness
+from tickwarden.streaming.ledger import add_up_batches
 from tickwarden.streaming.runs import LiveJob
 from tickwarden.streaming.sinks import upsert_into
 
@@ -52,24 +55,28 @@ def print_counts(events: DataFrame, settings: Settings = DEFAULTS) -> LiveJob:
     return LiveJob(spark, writer.format("console").option("checkpointLocation", new_workspace(spark, "console")))
 
 
-def sector_turnover(events: DataFrame, securities: DataFrame, lake: Lake, settings: Settings = DEFAULTS) -> LiveJob:
-    """Keep ``live_sector_turnover``, the traded value per minute and current sector.
+def sector_turnover(events: DataFrame, securities: Callable[[], DataFrame], lake: Lake) -> LiveJob:
+    """Keep ``live_sector_turnover``, the traded value per minute and sector, of every fill however late.
 
-    Spark broadcasts the sectors only while they are small, and does not split a skewed join of a stream. So the
-    join is salted.
+    The ``securities`` are read anew for each batch, so a fill counts for the sector that is current when it arrives.
+    Fills are summed per symbol before they meet it, which leaves no hot key in the join.
     """
-    valued = events.where(is_type(FILL) & F.col("price").isNotNull() & F.col("quantity").isNotNull())
-    sectors = current_securities(securities).select("symbol", "sector", every_salt(settings.salt_buckets).alias("salt"))
-    per_minute = (
-        first_deliveries(valued, "symbol", "price", "quantity", settings=settings)
-        .withColumn("salt", salt("event_id", settings.salt_buckets))
-        .join(sectors, ["symbol", "salt"], "left")
-        .groupBy(F.window("event_time", "1 minute"), "sector")
-        .agg(
-            F.count("*").alias("fill_count"),
-            F.sum("quantity").alias("quantity"),
-            F.sum(F.col("price") * F.col("quantity")).alias("turnover"),
-        )
-        .selectExpr("window.start AS minute_start", "sector", "fill_count", "quantity", "turnover")
-    )
-    return upsert_into(lake["live_sector_turnover"], per_minute)
+
+    def summarize(fills: DataFrame) -> DataFrame:
+        minute, turnover = bucket_start("event_time", 60), F.col("price") * F.col("quantity")
+        valued = fills.withColumns({"minute_start": minute, "fill_count": F.lit(1), "turnover": turnover})
+        return _turnover_per("sector", with_current_security(_turnover_per("symbol", valued), securities()))
+
+    priced = events.where(is_type(FILL) & F.col("price").isNotNull() & F.col("quantity").isNotNull())
+    needed = priced.select("event_id", "event_time", "symbol", "price", "quantity")
+    return add_up_batches(needed, lake, "sector_turnover", summarize)
+
+
+def read_sector_turnover(lake: Lake) -> DataFrame:
+    """The turnover per minute and sector as it stands."""
+    return _turnover_per("sector", lake["live_sector_turnover"].read())
+
+
+def _turnover_per(key: str, rows: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("fill_count", "quantity", "turnover")]
+    return rows.groupBy("minute_start", key).agg(*sums)

@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwarden.functions.events import is_timed
@@ -26,20 +22,3 @@ def read_stream(spark: SparkSession, path: str, schema: Schema, files_per_batch:
 def with_lateness(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The events that have a time. State older than the lateness allowance is released, and rows that old dropped."""
     return events.where(is_timed()).withWatermark("event_time", f"{settings.lateness_sec} seconds")
-
-
-def first_deliveries(events: DataFrame, *columns: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The id, time and ``columns`` of each event, once however often it is delivered within the lateness allowance.
-
-    Spark shuffles all rows of a stream before it drops copies. So each task thins out its own first, or a feed stuck
-    on one event would flood a single task.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes = batch.column("event_id").dictionary_encode(null_encoding="encode").indices
-            yield batch.take(np.unique(codes, return_index=True)[1])
-
-    narrow = events.where(is_timed()).select("event_id", "event_time", *columns)
-    thinned = narrow.mapInArrow(thin_out, narrow.schema)
-    return with_lateness(thinned, settings).dropDuplicates(["event_id", "event_time"])

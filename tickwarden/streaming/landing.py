@@ -7,32 +7,22 @@ from pyspark.sql import functions as F
 
 from tickwarden.functions.clock import millis_between
 from tickwarden.functions.events import is_timed
-from tickwarden.operators.timelines import earliest
 from tickwarden.settings import DEFAULTS, Settings
 from tickwarden.sources.lake import Lake
+from tickwarden.streaming.ledger import Ledger, with_hour
 from tickwarden.streaming.runs import LiveJob
 from tickwarden.streaming.sinks import each_batch, fold_versions
 
 
 def land_events(events: DataFrame, lake: Lake) -> LiveJob:
-    """Append each event that has a time to ``live_events``, exactly once.
-
-    A copy has the time of its original. So a batch is checked against only the stored events from its own earliest
-    time on, which also makes replaying it harmless.
-    """
-    table = lake["live_events"]
-    timed_events = events.where(is_timed()).drop("file_no")
-    table.create(timed_events.schema)
-
-    def append_new(batch: DataFrame, _: int) -> None:
-        known = table.read().where(F.col("event_time") >= earliest(batch, "event_time"))
-        table.append(batch.distinct().join(known.select("event_id"), "event_id", "left_anti"))
-
-    return each_batch(timed_events, table, append_new)
+    """Append each event that has a time to ``live_events``, exactly once, in a folder for its ``hour``."""
+    table, hourly = lake["live_events"], with_hour(events.drop("file_no"))
+    table.create(hourly.schema)
+    return each_batch(hourly, table, Ledger(table).add)
 
 
 def watch_late_arrivals(events: DataFrame, lake: Lake, settings: Settings = DEFAULTS) -> LiveJob:
-    """Keep in ``live_late_arrivals`` the events that the jobs with a watermark may drop, for a backfill.
+    """Keep in ``live_late_arrivals`` the events that the sliding counts may drop, for a backfill.
 
     An event is late if it is at least the lateness allowance older than the newest event of all lower-numbered
     files. Files must arrive in order, but a batch may hold several or only part of one.

@@ -15,28 +15,35 @@ VERSIONS_BEFORE_FOLDING = 50
 
 
 def each_batch(
-    stream: DataFrame, table: Table, write: Callable[[DataFrame, int], object], mode: str = "append", fold: bool = True
+    stream: DataFrame, table: Table, write: Callable[[DataFrame, int], object], mode: str = "append", keep: int = 1
 ) -> LiveJob:
-    """Hand every batch and its number to ``write``. A table whose versions are an audit trail should not ``fold``."""
+    """Hand every batch and its number to ``write``. At least the last ``keep`` versions of ``table`` stay unfolded."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
         with short_lived_workspaces():
             write(batch, batch_id)
-        if fold:
-            fold_versions(table)
+        fold_versions(table, keep)
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(run)
     return LiveJob(table.spark, writer.option("checkpointLocation", table.folder / "progress"))
 
 
-def upsert_into(table: Table, results: DataFrame, mode: str = "update") -> LiveJob:
+def upsert_into(table: Table, results: DataFrame) -> LiveJob:
     """Keep the latest of ``results`` for each key of ``table``."""
     table.create(results.schema)
-    return each_batch(results, table, lambda batch, _: table.merge(batch), mode)
+    return each_batch(results, table, lambda batch, _: table.merge(batch), "update")
 
 
-def fold_versions(table: Table) -> None:
+def append_once(table: Table, batch_id: int, rows: Callable[[], DataFrame]) -> DataFrame:
+    """Append a batch's ``rows`` unless the table notes that it has them, and return them as stored."""
+    if table.notes().get("batch_id") != batch_id:
+        fold_versions(table)
+        table.append(rows(), batch_id=batch_id)
+    return table.written_by(table.versions()[-1].number)
+
+
+def fold_versions(table: Table, keep: int = 1) -> None:
     """Fold a long run of versions into one. Their folders stay until the next folding, for readers under way."""
-    if len(table.versions()) >= VERSIONS_BEFORE_FOLDING:
+    if len(table.versions()) >= VERSIONS_BEFORE_FOLDING + keep:
         table.reclaim()
-        table.fold()
+        table.fold(keep)

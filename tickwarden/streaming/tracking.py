@@ -1,113 +1,87 @@
 """Jobs that follow things with no fixed end: orders, and sessions of activity.
 
-An order may rest for days and a session may never pause, so holding them in Spark's state would either grow without
-bound or forget some. Each batch is added to the stored rows instead. The state holds only recent event ids.
+An order may rest for days and a late event may join two old sessions, so no stored row is ever final. But summaries
+of either combine into a summary again. Each batch therefore stores that of its own events, and reading combines them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwarden.functions.events import CANCEL, FILL, final_status, is_type, total
+from tickwarden.functions.events import CANCEL, FILL, final_status, is_type
 from tickwarden.operators.bursts import TRADER
-from tickwarden.operators.merging import stack
 from tickwarden.operators.skew import Groups
-from tickwarden.operators.timelines import earliest, with_session_start
+from tickwarden.operators.timelines import with_session_start
 from tickwarden.settings import DEFAULTS, Settings
 from tickwarden.sources.lake import Lake
-from tickwarden.sources.scratch import materialize
-from tickwarden.sources.tables import Table
-from tickwarden.streaming.inputs import first_deliveries
+from tickwarden.streaming.ledger import add_up_batches
 from tickwarden.streaming.runs import LiveJob
-from tickwarden.streaming.sinks import each_batch
 
 
-def track_orders(events: DataFrame, lake: Lake, settings: Settings = DEFAULTS) -> LiveJob:
+def track_orders(events: DataFrame, lake: Lake) -> LiveJob:
     """Keep ``live_order_status``: each order's status by its latest event, with its events and filled quantity."""
-    table = lake["live_order_status"]
-    single_events = first_deliveries(events, "order_id", "event_type", "quantity", settings=settings).select(
-        "order_id",
-        F.col("event_time").alias("last_time"),
-        F.col("event_id").alias("last_event_id"),
-        final_status(F.col("event_type")).alias("final_status"),
-        F.lit(1).cast("bigint").alias("event_count"),
-        F.coalesce(F.when(is_type(FILL), F.col("quantity")), F.lit(0)).alias("filled_quantity"),
-    )
-
-    def updated(arrived: DataFrame) -> DataFrame:
-        stored = table.read().join(arrived.select("order_id").distinct(), "order_id", "left_semi")
-        return (
-            arrived.unionByName(stored)
-            .groupBy("order_id")
-            .agg(
-                F.max(F.struct("last_time", "last_event_id", "final_status")).alias("last"),
-                F.sum("event_count").alias("event_count"),
-                F.sum("filled_quantity").alias("filled_quantity"),
-            )
-            .select("order_id", "last.*", "event_count", "filled_quantity")
+
+    def summarize(arrived: DataFrame) -> DataFrame:
+        single_events = arrived.select(
+            "order_id",
+            F.col("event_time").alias("last_time"),
+            F.col("event_id").alias("last_event_id"),
+            final_status(F.col("event_type")).alias("final_status"),
+            F.lit(1).alias("event_count"),
+            F.coalesce(F.when(is_type(FILL), F.col("quantity")), F.lit(0)).alias("filled_quantity"),
         )
+        return _combine_orders(single_events)
+
+    needed = events.select("event_id", "event_time", "order_id", "event_type", "quantity")
+    return add_up_batches(needed, lake, "order_status", summarize)
 
-    table.create(single_events.schema)
-    return _accumulate(single_events, table, updated)
+
+def read_order_status(lake: Lake) -> DataFrame:
+    """The latest state of each order. A filter on ``order_id`` reaches the stored files, which are sorted by it."""
+    return _combine_orders(lake["live_order_status"].read()).drop("last_event_id")
 
 
 def track_sessions(events: DataFrame, lake: Lake, settings: Settings = DEFAULTS) -> LiveJob:
-    """Keep ``live_sessions``: each account's runs of activity in a symbol, those still going on included.
-
-    An event that arrives out of order can move a session's start or join two into one. A session that no longer
-    starts where it did is left with no events, and ``read_sessions`` leaves it out.
-    """
-    table, gap_sec = lake["live_sessions"], settings.rapid_window_sec
-    single_events = first_deliveries(events, *TRADER, "event_type", settings=settings).select(
-        "event_id",
-        *TRADER,
-        F.col("event_time").alias("first_time"),
-        F.col("event_time").alias("last_time"),
-        F.lit(1).cast("bigint").alias("event_count"),
-        is_type(CANCEL).cast("bigint").alias("cancel_count"),
-    )
-
-    def updated(arrived: DataFrame) -> DataFrame:
-        recent = read_sessions(lake).where(F.col("last_time") >= earliest(arrived, "first_time", gap_sec))
-        stored = recent.join(arrived.select(*TRADER).distinct(), list(TRADER), "left_semi")
-        spans = Groups.of(stack(arrived, stored), *TRADER, like=arrived)
-        placed = with_session_start(spans, ["first_time", "event_id"], "first_time", "last_time", gap_sec)
-        return placed.transform(_add_up_sessions).rows()
-
-    table.create(single_events.drop("event_id").schema)
-    return _accumulate(single_events, table, updated)
-
-
-def read_sessions(lake: Lake) -> DataFrame:
-    """The sessions as they stand."""
-    return lake["live_sessions"].read().where(F.col("event_count") > 0)
-
-
-def _add_up_sessions(spans: DataFrame) -> DataFrame:
-    """Sum new events and stored sessions by their new start. One that has moved also gives an empty row at its old."""
-    start = F.col("session_start")
-    stored_start = F.when(F.col("event_id").isNull(), F.col("first_time")).otherwise(start)
-    belongs = F.col("first_time") == start
-    return (
-        spans.withColumn("first_time", F.explode(F.array_distinct(F.array(start, stored_start))))
-        .groupBy(*TRADER, "first_time")
-        .agg(
-            F.max("last_time").alias("last_time"),
-            *[total(F.when(belongs, F.col(count))).alias(count) for count in ("event_count", "cancel_count")],
+    """Keep ``live_sessions``: each account's runs of activity in a symbol, those still going on included."""
+
+    def summarize(arrived: DataFrame) -> DataFrame:
+        single_events = arrived.select(
+            *TRADER,
+            "event_id",
+            F.col("event_time").alias("first_time"),
+            F.col("event_time").alias("last_time"),
+            F.lit(1).alias("event_count"),
+            is_type(CANCEL).cast("int").alias("cancel_count"),
         )
-    )
+        return _combine_spans(single_events, settings)
+
+    return add_up_batches(events.select("event_id", "event_time", *TRADER, "event_type"), lake, "sessions", summarize)
+
+
+def read_sessions(lake: Lake, settings: Settings = DEFAULTS) -> DataFrame:
+    """The sessions as they stand, given the settings that the job runs with."""
+    return _combine_spans(lake["live_sessions"].read(), settings).drop("event_id")
+
+
+def _combine_orders(summaries: DataFrame) -> DataFrame:
+    last = F.max(F.struct("last_time", "last_event_id", "final_status")).alias("last")
+    combined = summaries.groupBy("order_id").agg(last, *_sums("event_count", "filled_quantity"))
+    return combined.select("order_id", "last.*", "event_count", "filled_quantity")
+
+
+def _combine_spans(spans: DataFrame, settings: Settings) -> DataFrame:
+    """Join spans of activity that no quiet gap parts. A span keeps one of its ids, which tells it from all others."""
 
+    def add_up(placed: DataFrame) -> DataFrame:
+        sessions = placed.groupBy(*TRADER, F.col("session_start").alias("first_time"))
+        ends = F.max("last_time").alias("last_time"), F.min("event_id").alias("event_id")
+        return sessions.agg(*ends, *_sums("event_count", "cancel_count"))
 
-def _accumulate(stream: DataFrame, table: Table, updated: Callable[[DataFrame], DataFrame]) -> LiveJob:
-    """Merge what each batch has ``updated``. The table notes the batch's number, so that none is added twice."""
+    traders, order = Groups.of(spans, *TRADER), ["first_time", "event_id"]
+    placed = with_session_start(traders, order, "first_time", "last_time", settings.rapid_window_sec)
+    return placed.transform(add_up).rows()
 
-    def add(batch: DataFrame, batch_id: int) -> None:
-        # This runs the stateful part exactly once, which Spark needs even of a batch that is then passed over.
-        arrived = materialize(batch, table.spark)
-        if batch_id > table.notes().get("batch_id", -1):
-            table.merge(updated(arrived), batch_id=batch_id)
 
-    return each_batch(stream, table, add)
+def _sums(*names: str) -> list:
+    return [F.sum(name).alias(name) for name in names]
