@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 import tomllib
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tickwarden.jobs import diagnostics, maintenance, reports
 from tickwarden.jobs.batch import LAYERS, run_batch
-from tickwarden.jobs.corrections import apply_corrections
+from tickwarden.jobs.corrections import apply_corrections, apply_plain_batch
 from tickwarden.jobs.downloads import land_downloads
 from tickwarden.jobs.gates import check_links, check_raw_data
 from tickwarden.jobs.incremental import run_increment
@@ -28,11 +29,12 @@ from tickwarden.jobs.warehouse import load_warehouse, publish_bucketed, refresh_
 from tickwarden.operators.quality import QualityError
 from tickwarden.plans.catalog import QUERIES
 from tickwarden.session import LARGE_STATE, start_session
-from tickwarden.settings import DEFAULTS, Settings
+from tickwarden.settings import DEFAULTS, Settings, read_value
 from tickwarden.sources.lake import CURATED, TABLES, Lake
 from tickwarden.sources.raw import FORMATS, RawData
+from tickwarden.sources.scratch import NoSharedFolder, require_shared_folder
 from tickwarden.sources.tables import MissingTable
-from tickwarden.streaming.catalog import STREAM_JOBS
+from tickwarden.streaming.catalog import COMBINED_READS, STREAM_JOBS
 from tickwarden.streaming.inputs import read_stream
 
 logger = logging.getLogger(__name__)
@@ -40,18 +42,31 @@ logger = logging.getLogger(__name__)
 # A command's option: its flag or name, and what ``argparse`` needs to know about it.
 Option = tuple[str, dict]
 
+_PAIRS = {"action": "append", "default": []}
+
 RAW_FOLDER = ("--raw", {"required": True, "help": "the folder of raw tables"})
-RAW = [RAW_FOLDER, ("--format", {"choices": FORMATS, "default": "parquet", "help": "the format of the raw tables"})]
-LAKE = ("--lake", {"required": True, "help": "the root folder of the stored tables"})
+RAW = [
+    RAW_FOLDER,
+    ("--format", {"choices": FORMATS, "default": "parquet", "help": "the format of the raw tables"}),
+    ("--input", {**_PAIRS, "metavar": "TABLE=PATH", "help": "a raw table that lies elsewhere, or under another name"}),
+]
+LAKE = [
+    ("--lake", {"required": True, "help": "the root folder of the stored tables"}),
+    ("--layer", {**_PAIRS, "metavar": "LAYER=PATH", "help": "a layer, such as gold, that lies elsewhere"}),
+]
 OUTPUT = ("--output", {"help": "write the whole result to this new Parquet folder instead of showing its first rows"})
 SETTINGS = [
-    ("--config", {"type": Path, "help": "a TOML file of settings"}),
-    ("--set", {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a setting; overrides the file"}),
+    ("--config", {"type": Path, "help": "a TOML file of settings, and of paths under [inputs] and [layers]"}),
+    ("--set", {**_PAIRS, "metavar": "NAME=VALUE", "help": "a setting; overrides the file"}),
 ]
 
 ROWS_SHOWN = 50
 
 
+class UsageError(ValueError):
+    """The options do not fit together."""
+
+
 @dataclass(frozen=True)
 class Run:
     """What a command works with."""
@@ -59,14 +74,16 @@ class Run:
     spark: SparkSession
     options: argparse.Namespace
     settings: Settings
+    inputs: Mapping[str, str]
+    layers: Mapping[str, str]
 
     @cached_property
     def raw(self) -> RawData:
-        return RawData(self.spark, self.options.raw, self.options.format)
+        return RawData(self.spark, self.options.raw, self.options.format, self.inputs)
 
     @cached_property
     def lake(self) -> Lake:
-        return Lake(self.spark, self.options.lake)
+        return Lake(self.spark, self.options.lake, self.layers)
 
 
 class Command(NamedTuple):
@@ -82,19 +99,19 @@ def command(*options: Option, epilog: str | None = None) -> Callable:
     """Make a function a command of its name. A DataFrame that it returns is shown or written."""
 
     def register(function: Callable[[Run], DataFrame | None]) -> Callable:
-        COMMANDS[function.__name__] = Command(function, options, epilog)
+        COMMANDS[function.__name__] = Command(function, [*options, *SETTINGS], epilog)
         return function
 
     return register
 
 
-@command(*RAW, LAKE, *SETTINGS, ("--until", {"choices": LAYERS, "default": "gold", "help": "the last layer to build"}))
+@command(*RAW, *LAKE, ("--until", {"choices": LAYERS, "default": "gold", "help": "the last layer to build"}))
 def batch(run: Run) -> None:
-    """Land raw bars and events, and rebuild silver and gold from everything landed so far."""
+    """Land raw bars and events, and rebuild silver and gold from every delivery accepted so far."""
     run_batch(run.raw, run.lake, run.settings, run.options.until)
 
 
-@command(*RAW, LAKE, *SETTINGS)
+@command(*RAW, *LAKE)
 def increment(run: Run) -> None:
     """Land a further delivery, and update only what it affects."""
     run_increment(run.raw, run.lake, run.settings)
@@ -106,34 +123,38 @@ def downloads(run: Run) -> None:
     land_downloads(run.raw.bar_downloads(), RawData(run.spark, run.options.into, run.options.format))
 
 
-@command(*RAW, *SETTINGS, OUTPUT, ("--links", {"action": "store_true", "help": "check the keys between tables"}))
+@command(*RAW, OUTPUT, ("--links", {"action": "store_true", "help": "check the keys between tables"}))
 def gates(run: Run) -> DataFrame:
     """Check a delivery before it is landed."""
     return (check_links if run.options.links else check_raw_data)(run.raw, run.settings)
 
 
-@command(*RAW, LAKE, OUTPUT)
+@command(*RAW, *LAKE, OUTPUT)
 def corrections(run: Run) -> DataFrame | None:
-    """Merge busts and amendments into the fills, and show those fills before and after."""
+    """Merge busts and amendments into the fills, and show what became of those fills."""
+    delivered = run.raw.as_delivered("trade_corrections")
+    if "batch_no" not in delivered.columns:
+        return apply_plain_batch(run.lake, delivered, run.settings)
     outcome = apply_corrections(run.lake, run.raw.trade_corrections())
     return outcome.corrected() if outcome else None
 
 
 @command(
-    LAKE,
+    *LAKE,
     ("--keep", {"type": int, "default": 0, "help": "how many versions before the current one stay readable"}),
     ("--tables", {"nargs": "+", "choices": TABLES, "default": list(CURATED), "metavar": "TABLE"}),
+    ("--compact", {"action": "store_true", "help": "write merged tables anew, without their replaced rows"}),
 )
 def purge(run: Run) -> DataFrame:
     """Give up old versions, and list the paths that can now be deleted."""
-    outcomes = maintenance.purge(run.lake, run.options.keep, run.options.tables)
+    outcomes = maintenance.purge(run.lake, run.options.keep, run.options.tables, run.options.compact)
     for table in outcomes:
         for path in table.unused_paths:
             print(f"unused {path}")
     return maintenance.purge_report(run.spark, outcomes)
 
 
-@command(LAKE, OUTPUT, ("--database", {"default": DATABASE}), ("--sql", {"help": "a query to run on the views"}))
+@command(*LAKE, OUTPUT, ("--database", {"default": DATABASE}), ("--sql", {"help": "a query to run on the views"}))
 def register(run: Run) -> DataFrame | None:
     """Give the served tables SQL names in the session's catalog."""
     register_tables(run.lake, run.options.database)
@@ -141,7 +162,7 @@ def register(run: Run) -> DataFrame | None:
 
 
 @command(
-    LAKE,
+    *LAKE,
     OUTPUT,
     ("--since", {"type": date.fromisoformat, "help": "load only the days from this one on"}),
     ("--publish", {"metavar": "NAME", "help": "also give the result this SQL name, bucketed by symbol"}),
@@ -156,30 +177,31 @@ def warehouse(run: Run) -> DataFrame:
     return rejected
 
 
-@command(("name", {"choices": reports.REPORTS}), LAKE, OUTPUT)
+@command(("name", {"choices": reports.REPORTS}), *LAKE, OUTPUT)
 def report(run: Run) -> DataFrame:
     """Answer one of the analysts' questions from the stored tables."""
     return reports.REPORTS[run.options.name](run.lake)
 
 
-@command(("symbol", {}), LAKE, OUTPUT)
+@command(("symbol", {}), *LAKE, OUTPUT)
 def trend(run: Run) -> DataFrame:
     """Show one symbol's daily close, VWAP, volatility and spread."""
     return reports.symbol_trend(run.lake, run.options.symbol)
 
 
-@command(("table", {"choices": TABLES, "metavar": "TABLE"}), LAKE, OUTPUT, ("--version", {"type": int}))
+@command(("table", {"choices": TABLES, "metavar": "TABLE"}), *LAKE, OUTPUT, ("--version", {"type": int}))
 def read(run: Run) -> DataFrame:
     """Read a stored table, as it is or as it stood at an earlier version."""
+    if run.options.version is None and run.options.table in COMBINED_READS:
+        return COMBINED_READS[run.options.table](run.lake, run.settings)
     return run.lake[run.options.table].read(run.options.version)
 
 
 @command(
     ("job", {"choices": STREAM_JOBS}),
     ("--feed", {"required": True, "help": "the folder in which Parquet files arrive"}),
-    LAKE,
-    *SETTINGS,
-    ("--files-per-batch", {"type": int, "help": "paces the work on a backlog"}),
+    *LAKE,
+    ("--files-per-batch", {"type": int, "help": "paces a backlog; only the sliding counts can then miss late rows"}),
     ("--every", {"default": "10 seconds", "help": "how often to look for new files"}),
     ("--once", {"action": "store_true", "help": "process what is waiting, then stop"}),
 )
@@ -194,22 +216,36 @@ def stream(run: Run) -> None:
         job.start(processingTime=options.every).awaitTermination()
 
 
-@command(*RAW, *SETTINGS, ("--explain", {"action": "store_true", "help": "only print both plans"}))
+@command(*RAW, ("--explain", {"action": "store_true", "help": "only print both plans"}))
 def skew(run: Run) -> DataFrame | None:
     """Compare the burst detector with and without spreading hot keys."""
     compare = diagnostics.explain_burst_plans if run.options.explain else diagnostics.compare_burst_plans
     return compare(run.raw.order_events(), run.settings)
 
 
+def _parameters(function: Callable) -> dict[str, object]:
+    """What a ready-made query takes besides the session and the folder, with the defaults."""
+    return {own.name: own.default for own in list(inspect.signature(function).parameters.values())[2:]}
+
+
 @command(
     ("name", {"choices": QUERIES, "metavar": "NAME", "help": "one of the queries below"}),
     RAW_FOLDER,
     OUTPUT,
-    epilog="\n".join(f"{name}\n    {function.__doc__}" for name, function in QUERIES.items()),
+    ("--param", {**_PAIRS, "metavar": "NAME=VALUE", "help": "one of the query's own parameters"}),
+    epilog="\n".join(f"{' '.join([name, *_parameters(run)])}\n    {run.__doc__}" for name, run in QUERIES.items()),
 )
 def query(run: Run) -> DataFrame:
     """Run a ready-made query straight on a folder of raw Parquet tables."""
-    return QUERIES[run.options.name](run.spark, run.options.raw)
+    function, given = QUERIES[run.options.name], _pairs(run.options.param)
+    defaults, tuned = _parameters(function), {} if run.settings == DEFAULTS else {"settings": run.settings}
+    if unknown := (given | tuned).keys() - defaults.keys():
+        raise UsageError(f"{run.options.name} does not take {', '.join(sorted(unknown))}")
+    try:
+        values = {name: read_value(name, text, type(defaults[name])) for name, text in given.items()}
+    except ValueError as problem:
+        raise UsageError(problem) from None
+    return function(run.spark, run.options.raw, **values, **tuned)
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -217,20 +253,21 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     parser = _parser()
     options = parser.parse_args(arguments)
     try:
-        settings = _settings(options)
+        configured = _configuration(options)
     except (OSError, ValueError) as problem:
         parser.error(str(problem))
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tickwarden").setLevel(logging.INFO)
     with nullcontext(spark) if spark else start_session(f"tickwarden {options.command}", LARGE_STATE) as session:
-        return _execute(Run(session, options, settings))
+        return _execute(Run(session, options, *configured))
 
 
 def _execute(run: Run) -> int:
     try:
+        require_shared_folder(run.spark, run.options.lake and f"{run.options.lake}/scratch")
         result = run.options.function(run)
-    except (QualityError, MissingTable, AnalysisException) as problem:
+    except (QualityError, MissingTable, NoSharedFolder, UsageError, AnalysisException) as problem:
         logger.error("%s", problem)
         return 1
     if result is not None and run.options.output:
@@ -242,7 +279,7 @@ def _execute(run: Run) -> int:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tickwarden", description=__doc__)
-    parser.set_defaults(config=None, set=[], output=None)
+    parser.set_defaults(lake=None, output=None)
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
     for name, (function, options, epilog) in COMMANDS.items():
         texts = {"help": function.__doc__, "description": function.__doc__, "epilog": epilog}
@@ -253,7 +290,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _settings(options: argparse.Namespace) -> Settings:
+def _configuration(options: argparse.Namespace) -> tuple[Settings, dict[str, str], dict[str, str]]:
+    """The settings, and the paths of raw tables and of layers. The command line overrides the file."""
     from_file = tomllib.loads(options.config.read_text()) if options.config else {}
-    given = {name: value for name, _, value in (pair.partition("=") for pair in options.set)}
-    return DEFAULTS.override(from_file | given)
+    inputs = from_file.pop("inputs", {}) | _pairs(getattr(options, "input", []))
+    layers = from_file.pop("layers", {}) | _pairs(getattr(options, "layer", []))
+    return DEFAULTS.override(from_file | _pairs(options.set)), inputs, layers
+
+
+def _pairs(given: Sequence[str]) -> dict[str, str]:
+    return {name: value for name, _, value in (pair.partition("=") for pair in given)}

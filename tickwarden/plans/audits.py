@@ -7,7 +7,7 @@ from tickwarden.jobs.gates import check_links, check_raw_data
 from tickwarden.operators import bars, profiles, quality
 from tickwarden.operators.orders import lifecycle_violations
 from tickwarden.operators.securities import audit_history
-from tickwarden.settings import REPORT_ONLY
+from tickwarden.settings import DEFAULTS, REPORT_ONLY, Settings
 from tickwarden.sources.raw import RawData
 
 
@@ -52,14 +52,14 @@ def securities_master_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audit_history(RawData(spark, folder).securities_master())
 
 
-def symbol_skew_profile(spark: SparkSession, folder: str) -> DataFrame:
+def symbol_skew_profile(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How unevenly the burst detector's input falls on symbols, accounts and time buckets."""
-    return profiles.symbol_skew(RawData(spark, folder).order_events())
+    return profiles.symbol_skew(RawData(spark, folder).order_events(), settings)
 
 
-def burst_skew_diagnostic(spark: SparkSession, folder: str) -> DataFrame:
+def burst_skew_diagnostic(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The burst detector's run time and task balance, with and without spreading hot keys."""
-    return compare_burst_plans(RawData(spark, folder).order_events())
+    return compare_burst_plans(RawData(spark, folder).order_events(), settings)
 
 
 def approx_active_accounts(spark: SparkSession, folder: str) -> DataFrame:

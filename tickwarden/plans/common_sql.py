@@ -75,8 +75,7 @@ def millis(start: str, end: str) -> str:
     return f"((epoch_us({end}) - epoch_us({start})) / 1000)"
 
 
-WITH_COMMON = f"""
-WITH RECURSIVE typed_events AS (
+TYPED_LOG = f"""
     SELECT * REPLACE (
         CASE
             WHEN regexp_full_match(event_time, '{_DATE}{_TIME}') THEN try_cast(event_time || 'Z' AS TIMESTAMPTZ)
@@ -85,7 +84,10 @@ WITH RECURSIVE typed_events AS (
         {iso_date("dt")} AS dt
     )
     FROM order_events
-),
+"""
+_BOOKED_FEED = "SELECT * EXCLUDE (file_no), event_time::DATE AS dt, NULL AS parent_order_id FROM order_stream"
+
+_DERIVED = f"""
 distinct_events AS (SELECT DISTINCT * FROM typed_events),
 timed AS (SELECT * FROM distinct_events WHERE event_time IS NOT NULL),
 traffic AS (SELECT *, {bucket(45)} AS bucket_start FROM timed WHERE event_type IN ('NEW', 'CANCEL')),
@@ -146,3 +148,12 @@ current_securities AS (
 analytics AS (FROM measures LEFT JOIN current_securities USING (symbol)),
 live AS (SELECT DISTINCT * FROM order_stream WHERE event_time IS NOT NULL)
 """
+
+
+def with_events(events: str) -> str:
+    """All shared subqueries, with ``events`` as the typed order log."""
+    return f"WITH RECURSIVE typed_events AS ({events}), {_DERIVED}"
+
+
+WITH_COMMON = with_events(TYPED_LOG)
+WITH_FEED_AS_LOG = with_events(_BOOKED_FEED)

@@ -7,54 +7,57 @@ from tickwarden.operators.analytics import last_bars, market_analytics, rolling_
 from tickwarden.operators.bars import clean_market, latest_bars, usable_bars
 from tickwarden.operators.executions import net_positions
 from tickwarden.operators.fills import build_fills, corrected_fills, fill_changes
+from tickwarden.settings import DEFAULTS, Settings
 from tickwarden.sources.raw import RawData
 from tickwarden.sources.scratch import materialize
 
 
-def alert_volume_by_pattern(spark: SparkSession, folder: str) -> DataFrame:
+def alert_volume_by_pattern(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many alerts each pattern raised."""
-    return reports.alert_volume(_alerts(spark, folder))
+    return reports.alert_volume(_alerts(spark, folder, settings))
 
 
-def top_flagged_accounts(spark: SparkSession, folder: str) -> DataFrame:
+def top_flagged_accounts(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The twenty accounts with the most alerts."""
-    return reports.top_accounts(_alerts(spark, folder))
+    return reports.top_accounts(_alerts(spark, folder, settings))
 
 
-def top_severity_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def top_severity_alerts(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The fifty alerts with the highest risk score."""
-    return reports.top_alerts(_alerts(spark, folder))
+    return reports.top_alerts(_alerts(spark, folder, settings))
 
 
-def risk_score_distribution(spark: SparkSession, folder: str) -> DataFrame:
+def risk_score_distribution(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How risk scores are distributed within each pattern."""
-    return reports.score_distribution(_alerts(spark, folder))
+    return reports.score_distribution(_alerts(spark, folder, settings))
 
 
-def alert_detail(spark: SparkSession, folder: str) -> DataFrame:
+def alert_detail(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every alert with the date of its order."""
-    return alerts.alert_detail(materialize(_alerts(spark, folder)), RawData(spark, folder).order_events())
+    return alerts.alert_detail(materialize(_alerts(spark, folder, settings)), RawData(spark, folder).order_events())
 
 
-def alert_daily_trend(spark: SparkSession, folder: str) -> DataFrame:
+def alert_daily_trend(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Alerts by day, pattern and symbol."""
-    return reports.daily_trend(alert_detail(spark, folder))
+    return reports.daily_trend(alert_detail(spark, folder, settings))
 
 
-def alerts_on_outlier_days(spark: SparkSession, folder: str) -> DataFrame:
+def alerts_on_outlier_days(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Abnormal price moves, with the alerts raised in that symbol on that day."""
-    return reports.alerts_on_outliers(clean_market(RawData(spark, folder).market_bars()), alert_detail(spark, folder))
+    market = clean_market(RawData(spark, folder).market_bars(), settings)
+    return reports.alerts_on_outliers(market, alert_detail(spark, folder, settings))
 
 
-def symbol_trend(spark: SparkSession, folder: str, symbol: str = "XQZETA") -> DataFrame:
+def symbol_trend(spark: SparkSession, folder: str, symbol: str = "XQZETA", settings: Settings = DEFAULTS) -> DataFrame:
     """The daily close, VWAP, volatility and spread of one ``symbol``. Only its own bars are read."""
-    return reports.symbol_trend(rolling_analytics(latest_bars(RawData(spark, folder).market_bars())), symbol)
+    return reports.symbol_trend(rolling_analytics(latest_bars(RawData(spark, folder).market_bars()), settings), symbol)
 
 
-def sector_volatility_latest(spark: SparkSession, folder: str) -> DataFrame:
+def sector_volatility_latest(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Mean volatility and spread per sector on the latest day."""
     raw = RawData(spark, folder)
-    analytics = market_analytics(last_bars(latest_bars(raw.market_bars())), raw.securities_master())
+    recent = last_bars(latest_bars(raw.market_bars()), settings)
+    analytics = market_analytics(recent, raw.securities_master(), settings)
     return reports.sector_volatility(analytics, reports.latest_day(usable_bars(raw.market_bars())))
 
 
@@ -80,5 +83,5 @@ def account_net_positions(spark: SparkSession, folder: str) -> DataFrame:
     return net_positions(corrected_fills(build_fills(raw.order_events()), raw.trade_corrections()))
 
 
-def _alerts(spark: SparkSession, folder: str) -> DataFrame:
-    return alerts.surveillance_alerts(RawData(spark, folder).order_events())
+def _alerts(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return alerts.surveillance_alerts(RawData(spark, folder).order_events(), settings)

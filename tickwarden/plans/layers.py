@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 from tickwarden.jobs import layers
 from tickwarden.jobs.batch import run_batch
 from tickwarden.jobs.downloads import land_downloads
-from tickwarden.jobs.incremental import OrderLanding
+from tickwarden.jobs.incremental import OrderLanding, run_increment
 from tickwarden.jobs.reports import curated_sizes
-from tickwarden.operators.alerts import refreshed_alerts
 from tickwarden.operators.bars import latest_bars
 from tickwarden.operators.bronze import enforce_schema
 from tickwarden.operators.fills import FILL_COLUMNS
 from tickwarden.operators.orders import sequence_events
 from tickwarden.operators.securities import latest_snapshot
-from tickwarden.settings import REPORT_ONLY
+from tickwarden.session import run_together
+from tickwarden.settings import DEFAULTS, REPORT_ONLY, Settings
 from tickwarden.sources import schemas
 from tickwarden.sources.lake import Lake
 from tickwarden.sources.raw import RawData
@@ -60,9 +60,10 @@ def bronze_orders(spark: SparkSession, folder: str) -> DataFrame:
     return layers.land_orders(Lake.temporary(spark), delivered).select(*schemas.ORDER_EVENTS)
 
 
-def silver_market(spark: SparkSession, folder: str) -> DataFrame:
+def silver_market(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The latest usable bar of each symbol and day, with its return and whether that is an outlier."""
-    return layers.store_market(Lake.temporary(spark), RawData(spark, folder).market_bars()).drop("fetched_at")
+    stored = layers.store_market(Lake.temporary(spark), RawData(spark, folder).market_bars(), settings)
+    return stored.drop("fetched_at")
 
 
 def silver_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,10 +85,10 @@ def securities_history_replay(spark: SparkSession, folder: str) -> DataFrame:
     return layers.store_securities(Lake.temporary(spark), raw.securities_feed(), raw.securities_master())
 
 
-def gold_market_analytics(spark: SparkSession, folder: str) -> DataFrame:
+def gold_market_analytics(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rolling VWAP, volatility and spread per symbol and day, with the security's name and sector."""
-    raw = RawData(spark, folder)
-    stored = layers.store_analytics(Lake.temporary(spark), latest_bars(raw.market_bars()), raw.securities_master())
+    raw, lake = RawData(spark, folder), Lake.temporary(spark)
+    stored = layers.store_analytics(lake, latest_bars(raw.market_bars()), raw.securities_master(), settings)
     return stored.drop("fetched_at")
 
 
@@ -96,9 +97,9 @@ def gold_fills(spark: SparkSession, folder: str) -> DataFrame:
     return layers.store_fills(Lake.temporary(spark), RawData(spark, folder).order_events()).select(*FILL_COLUMNS)
 
 
-def gold_surveillance_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def gold_surveillance_alerts(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The scored alerts of the spoofing, wash-trade and rapid-ordering detectors."""
-    return layers.store_alerts(Lake.temporary(spark), RawData(spark, folder).order_events())
+    return layers.store_alerts(Lake.temporary(spark), RawData(spark, folder).order_events(), settings)
 
 
 def incremental_silver_orders(spark: SparkSession, folder: str, second_from: date = date(2024, 3, 18)) -> DataFrame:
@@ -113,11 +114,34 @@ def incremental_silver_orders(spark: SparkSession, folder: str, second_from: dat
 def incremental_surveillance_alerts(
     spark: SparkSession, folder: str, second_from: date = date(2024, 3, 28)
 ) -> DataFrame:
-    """The alerts of the whole log, got by adding what the events booked from ``second_from`` on change in them."""
-    raw = RawData(spark, folder)
-    first, second = _two_landings(raw, second_from)
-    stored = layers.store_alerts(Lake.temporary(spark), first)
-    return refreshed_alerts(stored, raw.order_events(), materialize(second))
+    """The stored alerts, after the events booked from ``second_from`` on were added to a lake of the earlier ones."""
+    (first, second), lake = _two_landings(RawData(spark, folder), second_from), Lake.temporary(spark)
+    layers.store_alerts(lake, layers.store_orders(lake, first, REPORT_ONLY))
+    landing = OrderLanding(lake, materialize(second), REPORT_ONLY)
+    landing.merge()
+    return landing.refresh_alerts()
+
+
+def price_history_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored bars and measures, after downloaded price files have extended each symbol's history."""
+    raw, lake = RawData(spark, folder), Lake.temporary(spark)
+    inbox = new_workspace(spark, "raw")
+    downloaded = RawData(spark, inbox, paths={"market_bars": f"{inbox}/price_history"})
+
+    def store_regular_bars() -> None:
+        clean = layers.store_market(lake, layers.land_market(lake, raw.as_delivered("market_bars")))
+        layers.store_analytics(lake, clean, raw.securities_master())
+
+    run_together(
+        spark,
+        store_regular_bars,
+        lambda: lake["silver_securities"].replace(raw.securities_master()),
+        lambda: land_downloads(raw.bar_downloads(), downloaded),
+    )
+    run_increment(downloaded, lake, REPORT_ONLY)
+    bars = lake["silver_market"].read().select("symbol", "dt", "close", "volume", "daily_return", "is_outlier")
+    analytics = lake["gold_market_analytics"].read()
+    return bars.join(analytics.select("symbol", "dt", "vwap", "volatility", "spread_proxy", "sector"), ["symbol", "dt"])
 
 
 def _two_landings(raw: RawData, second_from: date) -> tuple[DataFrame, DataFrame]:

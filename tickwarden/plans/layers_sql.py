@@ -1,11 +1,11 @@
 """The contents of the curated tables in DuckDB SQL."""
 
-from tickwarden.plans.common_sql import WITH_COMMON, iso_date, sequenced
+from tickwarden.plans.common_sql import WITH_COMMON, iso_date, measured, sequenced
 
 _SPACE = r"E' \t\r\n\f'"
 
 
-def _merged_securities(snapshots: str) -> str:
+def merged_securities(snapshots: str) -> str:
     """Subqueries, ending in ``securities``, that merge ``snapshots`` one date after the other."""
     return f""",
     snapshots AS (SELECT DISTINCT *, dense_rank() OVER (ORDER BY as_of) AS step FROM {snapshots}),
@@ -58,7 +58,7 @@ def _number(name: str, form: str = r"[+-]?(\d+\.?\d*|\.\d+)", kind: str = "DOUBL
     return f"CASE WHEN regexp_full_match({text}, '{form}') THEN try_cast({text} AS {kind}) END AS {name}"
 
 
-_WITH_LATEST_SNAPSHOT = WITH_COMMON + _merged_securities(
+_WITH_LATEST_SNAPSHOT = WITH_COMMON + merged_securities(
     "(FROM securities_feed WHERE as_of = (SELECT max(as_of) FROM securities_feed))"
 )
 _DOWNLOAD_DATE = _field("coalesce(list_position(names, 'date'), list_position(names, 'datetime'))")
@@ -80,6 +80,23 @@ SELECT download_id, line_no, symbol, {iso_date(f"left({_DOWNLOAD_DATE}, 10)")} A
 FROM (SELECT *, string_split(line, ',') AS fields FROM numbered WHERE line_no > 1 AND trim(line, {_SPACE}) <> '')
 """
 
+BACKFILLED_BARS = f"""{WITH_COMMON},
+extended AS (
+    FROM (
+        FROM typed_bars UNION ALL BY NAME
+        SELECT bars.*, fetched_at FROM ({DOWNLOADED_BARS}) bars JOIN bar_downloads USING (download_id)
+    )
+    WHERE dt IS NOT NULL AND close IS NOT NULL AND volume IS NOT NULL
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY symbol, dt ORDER BY fetched_at DESC, download_id DESC NULLS FIRST, line_no DESC)
+)
+SELECT symbol, dt, close, volume, daily_return,
+    coalesce(abs(daily_return) > 3 * stddev_samp(daily_return) OVER (PARTITION BY symbol), false) AS is_outlier,
+    vwap, volatility, spread_proxy, sector
+FROM (SELECT *, (close - prev_close) / nullif(prev_close, 0) AS daily_return FROM {measured("extended")})
+LEFT JOIN current_securities USING (symbol)
+"""
+
 TYPED_BARS = f"{WITH_COMMON} FROM typed_bars"
 
 TYPED_EVENTS = f"{WITH_COMMON} FROM typed_events"
@@ -90,7 +107,7 @@ SEQUENCED_EVENTS = f"{WITH_COMMON} FROM {sequenced('distinct_events')}"
 
 SECURITIES_AFTER_LATEST_SNAPSHOT = f"{_WITH_LATEST_SNAPSHOT} FROM securities"
 
-SECURITIES_AFTER_ALL_SNAPSHOTS = f"{WITH_COMMON} {_merged_securities('securities_feed')} FROM securities"
+SECURITIES_AFTER_ALL_SNAPSHOTS = f"{WITH_COMMON} {merged_securities('securities_feed')} FROM securities"
 
 MARKET_ANALYTICS = f"""{WITH_COMMON}
 SELECT symbol, dt, open, high, low, close, volume, vwap, prev_close, log_return, volatility, spread_proxy, name, sector

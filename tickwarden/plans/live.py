@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from tickwarden.functions.clock import instant
 from tickwarden.jobs.layers import store_fills
+from tickwarden.jobs.reports import order_outcomes
 from tickwarden.sources import schemas
 from tickwarden.sources.lake import Lake
 from tickwarden.sources.raw import RawData
 from tickwarden.streaming import alerts, counts, landing, tracking
 from tickwarden.streaming.corrections import correct_fills
 from tickwarden.streaming.inputs import read_stream
+from tickwarden.streaming.layers import feed_to_gold
 from tickwarden.streaming.runs import Replay
 
 
@@ -60,7 +62,7 @@ def stream_dedup_events(spark: SparkSession, folder: str) -> DataFrame:
     """Each live event exactly once."""
     lake = Lake.temporary(spark)
     landing.land_events(_order_feed(spark, folder), lake).drain()
-    return lake["live_events"].read()
+    return lake["live_events"].read().drop("hour")
 
 
 def stream_activity_sessions(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +76,7 @@ def stream_order_status(spark: SparkSession, folder: str) -> DataFrame:
     """Every live order's current status and filled quantity."""
     lake = Lake.temporary(spark)
     tracking.track_orders(_order_feed(spark, folder), lake).drain()
-    return lake["live_order_status"].read().drop("last_event_id")
+    return tracking.read_order_status(lake)
 
 
 def stream_spoofing_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,8 +103,8 @@ def stream_rapid_order_bursts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_sector_turnover(spark: SparkSession, folder: str) -> DataFrame:
     """Live traded value per sector and minute."""
     lake = Lake.temporary(spark)
-    counts.sector_turnover(_order_feed(spark, folder), RawData(spark, folder).securities_master(), lake).drain()
-    return lake["live_sector_turnover"].read()
+    counts.sector_turnover(_order_feed(spark, folder), RawData(spark, folder).securities_master, lake).drain()
+    return counts.read_sector_turnover(lake)
 
 
 def stream_trade_corrections(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,5 +116,14 @@ def stream_trade_corrections(spark: SparkSession, folder: str) -> DataFrame:
     return corrected.select("event_id", "symbol", "quantity", "is_busted", "correction_id")
 
 
+def stream_feed_to_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order's events, status, fills and alerts after the feed went to gold file by file, with one restart."""
+    replay, lake = Replay(RawData(spark, folder).order_stream(), F.col("file_no")), Lake.temporary(spark)
+    replay.deliver(min(replay.waiting(), default=0))
+    feed_to_gold(replay.stream, lake).drain()
+    replay.play_to(feed_to_gold(replay.stream, lake))
+    return order_outcomes(lake)
+
+
 def _order_feed(spark: SparkSession, folder: str) -> DataFrame:
     return read_stream(spark, RawData(spark, folder).path("order_stream"), schemas.ORDER_STREAM)

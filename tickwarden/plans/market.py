@@ -15,6 +15,7 @@ from tickwarden.operators.analytics import intraday_analytics, rolling_analytics
 from tickwarden.operators.bars import daily_rollup, latest_bars, peel_outliers
 from tickwarden.operators.fills import build_fills, corrected_fills
 from tickwarden.operators.securities import with_security_on_day
+from tickwarden.settings import DEFAULTS, Settings
 from tickwarden.sources.lake import Lake
 from tickwarden.sources.raw import RawData
 
@@ -24,15 +25,15 @@ def daily_ohlcv_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return daily_rollup(RawData(spark, folder).intraday_bars())
 
 
-def intraday_rolling_analytics(spark: SparkSession, folder: str) -> DataFrame:
+def intraday_rolling_analytics(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rolling VWAP, volatility and spread along each symbol's intraday bars."""
-    measures = intraday_analytics(RawData(spark, folder).intraday_bars())
+    measures = intraday_analytics(RawData(spark, folder).intraday_bars(), settings)
     return measures.select("symbol", "bar_time", "close", "log_return", "vwap", "volatility", "spread_proxy")
 
 
-def iterative_return_outliers(spark: SparkSession, folder: str) -> DataFrame:
+def iterative_return_outliers(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Abnormal returns, including those that a larger one masks in a single test."""
-    return peel_outliers(latest_bars(RawData(spark, folder).market_bars()))
+    return peel_outliers(latest_bars(RawData(spark, folder).market_bars()), settings)
 
 
 def incremental_market_analytics(
@@ -54,10 +55,10 @@ def executed_vwap_vs_market(spark: SparkSession, folder: str) -> DataFrame:
     return executions.executions_vs_market(fills, latest_bars(raw.market_bars()), like=events.where(is_type(FILL)))
 
 
-def fills_vs_prevailing_bar(spark: SparkSession, folder: str) -> DataFrame:
+def fills_vs_prevailing_bar(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How far each fill's price lies from the last completed intraday bar, which exposes off-market trades."""
     raw = RawData(spark, folder)
-    return executions.fills_vs_prevailing_bar(raw.order_events(), raw.intraday_bars())
+    return executions.fills_vs_prevailing_bar(raw.order_events(), raw.intraday_bars(), settings)
 
 
 def fills_point_in_time_securities(spark: SparkSession, folder: str) -> DataFrame:

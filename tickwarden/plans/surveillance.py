@@ -7,57 +7,58 @@ from tickwarden.operators import bursts, evaluation, spoofing, wash
 from tickwarden.operators.alerts import surveillance_alerts
 from tickwarden.operators.chains import chain_roots
 from tickwarden.operators.rings import trade_rings
+from tickwarden.settings import DEFAULTS, Settings
 from tickwarden.sources.raw import RawData
 
 
-def detect_spoofing(spark: SparkSession, folder: str) -> DataFrame:
+def detect_spoofing(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Large orders that are cancelled almost at once."""
-    return spoofing.detect_spoofing(RawData(spark, folder).order_events())
+    return spoofing.detect_spoofing(RawData(spark, folder).order_events(), settings)
 
 
-def spoofing_with_opposite_fill(spark: SparkSession, folder: str) -> DataFrame:
+def spoofing_with_opposite_fill(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Such orders where the account then really traded on the other side."""
-    return spoofing.with_opposite_fills(RawData(spark, folder).order_events())
+    return spoofing.with_opposite_fills(RawData(spark, folder).order_events(), settings)
 
 
-def detect_wash_trades(spark: SparkSession, folder: str) -> DataFrame:
+def detect_wash_trades(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Orders of an account that bought and sold at one price within one time bucket."""
-    return wash.detect_wash_trades(RawData(spark, folder).order_events())
+    return wash.detect_wash_trades(RawData(spark, folder).order_events(), settings)
 
 
-def wash_trades_by_distance(spark: SparkSession, folder: str) -> DataFrame:
+def wash_trades_by_distance(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Fills with a counterpart of the same account and price close in time, whatever the buckets."""
-    return wash.wash_trades_by_distance(RawData(spark, folder).order_events())
+    return wash.wash_trades_by_distance(RawData(spark, folder).order_events(), settings)
 
 
-def detect_rapid_ordering(spark: SparkSession, folder: str) -> DataFrame:
+def detect_rapid_ordering(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Orders that take part in a burst of placing and cancelling."""
-    return bursts.detect_rapid_ordering(RawData(spark, folder).order_events())
+    return bursts.detect_rapid_ordering(RawData(spark, folder).order_events(), settings)
 
 
-def rapid_order_bursts(spark: SparkSession, folder: str) -> DataFrame:
+def rapid_order_bursts(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The bursts themselves, by account, symbol and time bucket."""
-    return bursts.order_bursts(RawData(spark, folder).order_events())
+    return bursts.order_bursts(RawData(spark, folder).order_events(), settings)
 
 
-def rapid_ordering_trailing(spark: SparkSession, folder: str) -> DataFrame:
+def rapid_ordering_trailing(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Events that end a burst measured back from themselves, which no bucket boundary can hide."""
-    return bursts.trailing_bursts(RawData(spark, folder).order_events())
+    return bursts.trailing_bursts(RawData(spark, folder).order_events(), settings)
 
 
-def order_burst_sessions(spark: SparkSession, folder: str) -> DataFrame:
+def order_burst_sessions(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Bursts as sessions, which end at a quiet gap."""
-    return bursts.burst_sessions(RawData(spark, folder).order_events())
+    return bursts.burst_sessions(RawData(spark, folder).order_events(), settings)
 
 
-def layering_price_ladders(spark: SparkSession, folder: str) -> DataFrame:
+def layering_price_ladders(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Orders stacked at several prices on one side and pulled unfilled."""
-    return bursts.price_ladders(RawData(spark, folder).order_events())
+    return bursts.price_ladders(RawData(spark, folder).order_events(), settings)
 
 
-def alerts_scored_in_pandas(spark: SparkSession, folder: str) -> DataFrame:
+def alerts_scored_in_pandas(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """All alerts, scored on Arrow batches in Python: the route for a score that column expressions cannot state."""
-    return surveillance_alerts(RawData(spark, folder).order_events(), scorer=vectorized_risk_score)
+    return surveillance_alerts(RawData(spark, folder).order_events(), settings, vectorized_risk_score)
 
 
 def order_chain_roots(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,21 +66,21 @@ def order_chain_roots(spark: SparkSession, folder: str) -> DataFrame:
     return chain_roots(RawData(spark, folder).order_events())
 
 
-def matched_trade_rings(spark: SparkSession, folder: str) -> DataFrame:
+def matched_trade_rings(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Groups of accounts that repeatedly take opposite sides of identical trades."""
-    return trade_rings(RawData(spark, folder).order_events())
+    return trade_rings(RawData(spark, folder).order_events(), settings)
 
 
-def detection_precision_recall(spark: SparkSession, folder: str) -> DataFrame:
+def detection_precision_recall(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each detector's precision and recall."""
     raw = RawData(spark, folder)
-    return evaluation.precision_recall(surveillance_alerts(raw.order_events()), raw.order_labels())
+    return evaluation.precision_recall(surveillance_alerts(raw.order_events(), settings), raw.order_labels())
 
 
-def detection_errors(spark: SparkSession, folder: str) -> DataFrame:
+def detection_errors(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The orders that each detector flags wrongly or misses, for review when tuning it."""
     raw = RawData(spark, folder)
-    return evaluation.detection_errors(surveillance_alerts(raw.order_events()), raw.order_labels())
+    return evaluation.detection_errors(surveillance_alerts(raw.order_events(), settings), raw.order_labels())
 
 
 def spoofing_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
