@@ -158,8 +158,14 @@ def train_class_model(documents: DataFrame, settings: ClassSettings = ClassSetti
     texts = documents.select(F.col("text").cast("string"))
     counted = map_batches(texts, _count_words, "word string, unit int, count long")
     vocabulary = store(counted.groupBy("word", "unit").agg(F.sum("count").alias("count")))
-    common = vocabulary.orderBy(F.desc("count"), "word").limit(max(settings.shipped_words, settings.own_words)).toArrow()
-    lexicon = _Lexicon(common["word"].combine_chunks(), common["count"].to_numpy(), min(settings.own_words, len(common)))
+    octave = F.floor(F.log2("count")).alias("octave")
+    census = vocabulary.groupBy("unit", octave).count().toArrow()
+    units, octaves, words = (column.to_numpy() for column in census.columns)
+    candidates = vocabulary.where(octave >= _lowest_octave(np.bincount(octaves, words, 1), settings))
+    ranked = candidates.orderBy(F.desc("count"), "word")
+    common = ranked.limit(max(settings.shipped_words, settings.own_words)).toArrow()
+    own_words = min(settings.own_words, len(common))
+    lexicon = _Lexicon(common["word"].combine_chunks(), common["count"].to_numpy(), own_words)
 
     def count_bigrams(table: np.ndarray, batches: Batches) -> None:
         for batch in slices(batches, size=_SLICE_BYTES):
@@ -168,13 +174,18 @@ def train_class_model(documents: DataFrame, settings: ClassSettings = ClassSetti
             np.add.at(table, previous * lexicon.units + current, 1.0)
 
     bigrams = total_vector(texts, count_bigrams, lexicon.units**2, np.float64).reshape(lexicon.units, -1)
-    by_ending = vocabulary.groupBy("unit").count().toArrow()
-    types = np.bincount(by_ending["unit"].to_numpy(), by_ending["count"].to_numpy(), _FIRST_WORD_UNIT)
-    pooled_types = types - np.bincount(common["unit"][: lexicon.own_words].to_numpy(), minlength=_FIRST_WORD_UNIT)
+    types = np.bincount(units, words, _FIRST_WORD_UNIT)
+    pooled_types = types - np.bincount(common["unit"][:own_words].to_numpy(), minlength=_FIRST_WORD_UNIT)
     tables = _estimate(lexicon, bigrams, pooled_types, settings)
     return ClassModel(vocabulary, tables, int(bigrams.sum()), int(types.sum()) + (tables.ends > 0))
 
 
+def _lowest_octave(words_per_octave: np.ndarray, settings: ClassSettings) -> int:
+    """The power of two from which counts are worth ranking, so that the long tail never goes to the task that ranks."""
+    from_there_on = np.cumsum(words_per_octave[::-1])[::-1]
+    return int(min(np.sum(from_there_on > settings.shipped_words), np.sum(from_there_on >= settings.own_words) - 1))
+
+
 def _estimate(lexicon: _Lexicon, bigrams: np.ndarray, pooled_types: np.ndarray, settings: ClassSettings) -> _Tables:
     """Cluster the units, and smooth the transitions towards the classes' shares in the manner of Witten and Bell."""
     classes = exchange(bigrams, settings.classes, settings.sweeps)
@@ -209,7 +220,8 @@ def score_with_classes(documents: DataFrame, model: ClassModel) -> DataFrame:
         F.sum(F.log10(F.col("count") + 1)).alias("rare_log_counts"),
         F.sum(F.log10(weight)).alias("rare_partial"),
     )
-    known, log_counts, score = (F.col(name) + F.zeroifnull(f"rare_{name}") for name in ("known", "log_counts", "partial"))
+    sums = ("known", "log_counts", "partial")
+    known, log_counts, score = (F.col(name) + F.zeroifnull(f"rare_{name}") for name in sums)
     return rows.join(rare, "row", "left").select(
         "doc_id",
         "n_tokens",
