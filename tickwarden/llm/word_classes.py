@@ -19,13 +19,13 @@ def log_likelihood(pairs: np.ndarray) -> float:
 def exchange(bigrams: np.ndarray, count: int, sweeps: int) -> np.ndarray:
     """A class below ``count`` for each word. Word 0, the boundary between texts, keeps class 0 to itself.
 
-    The commonest words start in classes of their own. Then each word in turn moves to the class where the corpus is
+    The words are first dealt out in order of frequency. Then each in turn moves to the class where the corpus is
     likeliest, until none moves or the ``sweeps`` are used up. No move lowers the likelihood.
     """
     leading, following = bigrams.sum(axis=1), bigrams.sum(axis=0)
     by_frequency = 1 + np.argsort(-leading[1:], kind="stable")
     classes = np.zeros(len(bigrams), np.int64)
-    classes[by_frequency] = np.minimum(np.arange(1, len(bigrams)), count - 1)
+    classes[by_frequency] = 1 + np.arange(len(by_frequency)) % (count - 1)
     pairs = class_bigrams(bigrams, classes, count)
 
     for _ in range(sweeps):
