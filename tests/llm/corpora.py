@@ -39,7 +39,7 @@ def documents(spark: SparkSession, rows: Iterable[Row]) -> DataFrame:
     return frame.withColumns(dict.fromkeys(CLASHING, F.lit("theirs")))
 
 
-def labelled(spark: SparkSession, examples: Sequence[tuple[str, int | None]], label: str) -> tuple[DataFrame, DataFrame]:
+def labelled(spark: SparkSession, examples: Sequence[tuple], label: str) -> tuple[DataFrame, DataFrame]:
     """Documents and their labels."""
     labels = small_frame(spark, [(i, mark) for i, (_, mark) in enumerate(examples)], f"doc_id long, {label} int")
     return documents(spark, enumerate(text for text, _ in examples)), labels

@@ -37,13 +37,15 @@ def test_no_single_move_improves_a_finished_clustering():
 
 def test_classes_recover_the_grammar_and_prefer_its_word_order(spark):
     rng = random.Random(0)
-    model = train_class_model(documents(spark, [(i, sentences(rng, 20)) for i in range(100)]), replace(SMALL, classes=4))
+    corpus = documents(spark, [(i, sentences(rng, 20)) for i in range(100)])
+    model = train_class_model(corpus, replace(SMALL, classes=4))
     classes = {row.word: row.word_class for row in model.word_classes().collect()}
     assert sorted([*{classes[word] for word in part}] for part in PARTS_OF_SPEECH) == [[1], [2], [3]]
     text = sentences(rng, 30)
     held_out = documents(spark, [(1, text), (2, " ".join(reversed(text.split())))])
     fluent, backwards = score_with_classes(held_out, model).orderBy("doc_id").collect()
-    assert backwards.score < backwards.base_score == pytest.approx(fluent.base_score) and fluent.score > fluent.base_score
+    assert backwards.score < backwards.base_score == pytest.approx(fluent.base_score)
+    assert fluent.score > fluent.base_score
     assert fluent.perplexity == pytest.approx((4 * 10 * 6) ** (1 / 3), rel=0.1)
 
 

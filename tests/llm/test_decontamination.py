@@ -43,19 +43,22 @@ def test_hits_match_brute_force_where_few_words_make_many_near_misses(spark, siz
     rng = random.Random(size)
 
     def text(words):
-        return "".join(rng.choice(["a", "B", "b", "é", "7"]) + rng.choice([" ", "_", ", ", "\n"]) for _ in range(words))
+        return "".join(rng.choice("aBbé7") + rng.choice([" ", "_", ", ", "\n"]) for _ in range(words))
 
     items = [(i, text(words)) for i, words in enumerate([5, 6, 12, 13, 14, 30, 40])]
-    items += [(7, "x"), (8, "7 7"), (9, "é é é"), (10, None), (11, "?"), (None, text(15)), (3, text(15)), (12, items[5][1])]
+    items += [(7, "x"), (8, "7 7"), (9, "é é é"), (10, None), (11, "?")]
+    items += [(None, text(15)), (3, text(15)), (12, items[5][1])]
     quoting = [text(rng.randint(0, 30)) + (rng.choice(items)[1] or "")[rng.randint(0, 9) :] for _ in range(150)]
     rows = [*enumerate(quoting), *odd_rows()]
-    assert_rows(find_contamination(documents(spark, rows), benchmark(spark, items), size), brute_force(rows, items, size))
+    found = find_contamination(documents(spark, rows), benchmark(spark, items), size)
+    assert_rows(found, brute_force(rows, items, size))
 
 
 def test_a_twentieth_of_the_words_contaminates(spark):
     rng = random.Random(0)
     item = prose(rng, 13)
-    docs = documents(spark, [(1, f"{prose(rng, 247)} {item}"), (2, f"{prose(rng, 248)} {item}"), (3, None), (None, item)])
+    rows = [(1, f"{prose(rng, 247)} {item}"), (2, f"{prose(rng, 248)} {item}"), (3, None), (None, item)]
+    docs = documents(spark, rows)
     assert_same(drop_contaminated(docs, benchmark(spark, [(1, item)])), docs.where("doc_id > 1"))
 
 

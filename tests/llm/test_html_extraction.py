@@ -41,11 +41,13 @@ def test_a_page_without_telling_markup_is_judged_by_its_text():
 
 
 def test_everything_around_and_inside_an_article_that_is_not_its_text_goes():
-    page = f"""<!DOCTYPE html><html><head><title>Site</title><style>p {{}}</style><script>a = "</p><p>x";</script></head>
+    page = f"""<!DOCTYPE html><html><head><title>Site</title><style>p {{}}</style>
+        <script>a = "</p><p>x";</script></head>
         <body class="has-sidebar"><header>{LONG}</header><div id="cookieBar">{LONG}</div><nav>{LINKS}</nav>
         <article><header><h1>Mills</h1></header><!-- <p>draft</p> --><p title="a > b">{LONG}
         <div class="ad-slot">{LONG}</div><p>{KEYWORDS}</p>{LINKS}<p hidden>{LONG}<form><p>{LONG}</form>
-        <p>End<span class="share">Share</span>.</p><section class="comments"><article>{LONG}</article></section></article>
+        <p>End<span class="share">Share</span>.</p>
+        <section class="comments"><article>{LONG}</article></section></article>
         <div>{LONG}</div><aside>{LONG}</aside><footer>{LONG}</footer>"""
     assert main_text(page) == f"Mills\n\n{LONG}\n\n{KEYWORDS}\n\nEnd."
 

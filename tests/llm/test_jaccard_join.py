@@ -66,7 +66,8 @@ def test_groups_match_brute_force(spark, similarity):
 
 
 def test_the_threshold_short_texts_and_case(spark):
-    texts = ["a b c d e f g", "a b c d e f g h", "i j k l m n", "i j k l m n o", "One\ttwo", " one two ", "one", "É", "é"]
+    texts = ["a b c d e f g", "a b c d e f g h", "i j k l m n", "i j k l m n o"]
+    texts += ["One\ttwo", " one two ", "one", "É", "é"]
     expected = [(0, 3, 0), (1, 4, 0), (2, 2, 2), (3, 3, 3), (4, 1, 4), (5, 1, 4), (6, 1, 6), (7, 1, 7), (8, 1, 8)]
     assert_rows(near_duplicate_groups(documents(spark, enumerate(texts))), expected)
 
@@ -76,7 +77,8 @@ def test_every_link_between_different_sets_is_listed_once(spark):
     sets = [shingles(text) for _, text in rows]
     first = [sets.index(own) for own in sets]
     links, members = similar_pairs(documents(spark, rows), Similarity(chunk_sets=7))
-    assert_rows(links, [(i, j, n, len(sets[i] | sets[j])) for i, j, n in all_links(sets) if (i, j) == (first[i], first[j])])
+    expected = [(i, j, n, len(sets[i] | sets[j])) for i, j, n in all_links(sets) if (i, j) == (first[i], first[j])]
+    assert_rows(links, expected)
     assert_rows(members, enumerate(first))
 
 

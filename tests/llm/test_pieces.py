@@ -16,7 +16,7 @@ from tickwarden.llm.pieces import PieceCodec, decode_pieces, encode_pieces
 from tickwarden.llm.queries import PIECE_MODEL, standard_codec
 from tickwarden.session import small_frame
 
-PARTS = [" ", " ", " " * 7, "a", "ab", "the", "c", "-", "--", ".", "\n", "\t", "é", "😀", "<s>", "<0x41>", "7", "ﬁ", "Á"]
+PARTS = [*"  ac-.7\n\té😀ﬁÁ", " " * 7, "ab", "the", "--", "<s>", "<0x41>"]
 
 
 def random_texts(parts, count=1500):
@@ -41,8 +41,8 @@ def unigram_model(normalizer):
     rng = random.Random(1)
     pieces = [("<unk>", UNKNOWN), ("<s>", CONTROL), *((f"<0x{code:02X}>", BYTE) for code in range(256))]
     pieces += [(text, NORMAL) for text in "▁ a b c t h e f i - . é ab ▁a ▁ab bc abc the ▁the he -- fi".split()]
-    written = (field(1, field(1, text.encode()) + field(2, -rng.uniform(1, 9)) + field(3, kind)) for text, kind in pieces)
-    return b"".join(written) + field(2, field(3, 1) + field(35, 1)) + normalizer
+    written = (field(1, text.encode()) + field(2, -rng.uniform(1, 9)) + field(3, kind) for text, kind in pieces)
+    return b"".join(field(1, piece) for piece in written) + field(2, field(3, 1) + field(35, 1)) + normalizer
 
 
 @pytest.fixture(scope="module")

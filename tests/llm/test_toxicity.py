@@ -24,7 +24,7 @@ def insulting(rng, words):
 @pytest.fixture(scope="module")
 def model(spark):
     rng = random.Random(0)
-    examples = [(make(rng, rng.randint(5, 300)), mark) for _ in range(150) for make, mark in ((prose, 0), (insulting, 1))]
+    examples = [(make(rng, rng.randint(5, 300)), mark) for make, mark in [(prose, 0), (insulting, 1)] * 150]
     mislabelled = [(prose(rng, 200), 1) for _ in range(10)]
     return train_toxicity(*labelled(spark, [*examples, *mislabelled, (None, 0), ("", None)], "toxic"))
 

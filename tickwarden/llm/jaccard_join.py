@@ -158,7 +158,7 @@ def _different_sets(rows: DataFrame) -> DataFrame:
     """One node for each set that is not empty, with its ``first`` document. Its number holds only once it is stored."""
     document = F.struct(F.col("doc_id").isNull().alias("has_no_id"), "doc_id", *KEY)
     sets = rows.where("n_shingles > 0").groupBy(*_SET, "n_shingles")
-    collapsed = sets.agg(F.min(document).alias("first"), F.count("*").alias("copies"), F.first("prefix").alias("prefix"))
+    collapsed = sets.agg(F.min(document).alias("first"), F.first("prefix").alias("prefix"))
     return collapsed.withColumn("node", F.monotonically_increasing_id())
 
 
@@ -170,7 +170,8 @@ def _blocks(nodes: DataFrame, percent: int) -> DataFrame:
     """
     postings = nodes.select("node", F.explode("prefix").alias("shingle"))
     repeated = store(postings.groupBy("shingle").count().where("count > 1").select("shingle"))
-    by_node = postings.join(repeated, "shingle", "left_semi").groupBy("node").agg(F.collect_list("shingle").alias("shared"))
+    shared = postings.join(repeated, "shingle", "left_semi")
+    by_node = shared.groupBy("node").agg(F.collect_list("shingle").alias("shared"))
     size = F.col("n_shingles")
     reach = F.floor((size - F.col("prefix_size") + F.size("shared")) * (100 + percent) / percent) - size
     sized = by_node.join(nodes.select("node", size, F.size("prefix").alias("prefix_size")), "node")

@@ -20,7 +20,8 @@ from tickwarden.llm.spans import let, matches, replace_spans
 KINDS = ("email", "ip", "card", "phone")
 DISCOVERED = "identifier"
 
-# The forms of the seeds. Look-behinds and possessive loops change no match, but keep long runs linear and off the stack.
+# The forms of the seeds. Look-behinds and possessive loops change no match.
+# They keep the search in long runs linear, and off the stack.
 _FORMS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}",
@@ -43,7 +44,7 @@ _CONTEXT_CHARACTERS = 48
 
 @dataclass(frozen=True)
 class Bootstrap:
-    """A pattern is reliable with a confidence of ``min_confidence``: its instances' sum over their number plus ``doubt``.
+    """A pattern's confidence is the sum of its instances' over their number plus ``doubt``.
 
     An instance inherits ``decay`` times its pattern's confidence, so trust fades with the distance from a seed.
     """
@@ -171,7 +172,7 @@ def _with_spans(documents: DataFrame, settings: Bootstrap) -> DataFrame:
 
 
 def learn_patterns(documents: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame:
-    """The reliable contexts for review: ``pattern``, with ``_`` for the identifier, ``confidence`` and ``instances``."""
+    """The reliable contexts for review: each ``pattern`` with its ``confidence`` and ``instances``."""
     return _reliable_patterns(_scan(documents), settings)
 
 

@@ -17,7 +17,8 @@ links AS (
     GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 100 * count(*) >= 75 * (a.size + b.size - count(*))),
 reached(doc_id, target) AS (
     SELECT doc_id, doc_id FROM documents UNION SELECT one, target FROM links JOIN reached ON other = doc_id)
-SELECT doc_id, len(shingles) AS n_shingles, min(target) AS component_id FROM sets JOIN reached USING (doc_id) GROUP BY ALL
+SELECT doc_id, len(shingles) AS n_shingles, min(target) AS component_id
+FROM sets JOIN reached USING (doc_id) GROUP BY ALL
 """
 
 BENCHMARK_OVERLAP = f"""

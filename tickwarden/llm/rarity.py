@@ -27,7 +27,9 @@ class Rarity:
     classes: np.ndarray
 
     @classmethod
-    def count(cls, documents: DataFrame, shingles: Callable[[pa.Array], np.ndarray], bits: int = COUNTER_BITS) -> Rarity:
+    def count(
+        cls, documents: DataFrame, shingles: Callable[[pa.Array], np.ndarray], bits: int = COUNTER_BITS
+    ) -> Rarity:
         """Count the hashes that ``shingles`` finds in the texts of all documents."""
 
         def fill(counters: np.ndarray, batches: Batches) -> None:

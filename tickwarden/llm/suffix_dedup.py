@@ -193,7 +193,9 @@ def _remove_ranges(batches: Batches) -> Iterator[Columns]:
         yield batch["doc_id"], np.diff(texts.offsets), n_removed, spans, kept
 
 
-def remove_repeats(documents: DataFrame, length: int = REPEAT_BYTES, bucket_segments: int = BUCKET_SEGMENTS) -> DataFrame:
+def remove_repeats(
+    documents: DataFrame, length: int = REPEAT_BYTES, bucket_segments: int = BUCKET_SEGMENTS
+) -> DataFrame:
     """Remove each byte that lies in a string of ``length`` bytes which also starts anywhere else in the corpus.
 
     Gives for every row ``doc_id``, ``n_bytes``, ``n_removed``, the maximal removed ``spans`` of its UTF-8 bytes, and
