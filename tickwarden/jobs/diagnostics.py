@@ -16,7 +16,7 @@ from tickwarden.settings import DEFAULTS, Settings
 
 _REPORT = (
     "variant string, spread_groups int, flagged_orders bigint, seconds double, "
-    "tasks bigint, task_rows bigint, largest_task_rows bigint, largest_piece_rows bigint, imbalance double"
+    "tasks bigint, task_rows bigint, largest_task_rows bigint, largest_whole_group bigint, imbalance double"
 )
 
 
@@ -28,11 +28,11 @@ def burst_variants(events: DataFrame, settings: Settings = DEFAULTS) -> dict[str
 
 
 def compare_burst_plans(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Run the detector both ways, and report each way's run time and how evenly it loads the shuffle's tasks.
+    """Run the detector both ways, and report each way's run time and how evenly its tasks were loaded.
 
-    ``imbalance`` is the largest task's rows over the mean, and ``largest_piece_rows`` the most rows that no number of
+    ``imbalance`` is the largest task's rows over the mean, and ``largest_whole_group`` the most rows that no number of
     tasks could part. Both ways flag the same orders. The unspread one sends a hot group to a single task on purpose,
-    so try it on a day's log before a year's.
+    so try it on a day's log before a year's. On a small log, adaptive execution packs everything into few tasks.
     """
     spark, variants = events.sparkSession, burst_variants(events, settings)
     # Measuring the loads first also warms up the cluster, which would otherwise count against the first variant.
@@ -53,11 +53,10 @@ def explain_burst_plans(events: DataFrame, settings: Settings = DEFAULTS) -> Non
 
 
 def _load(events: DataFrame, settings: Settings, hot: HotSizes) -> tuple:
-    """How the distinct events hash to shuffle partitions, before adaptive execution packs small ones together."""
-    traffic = bucketed_traffic(events, settings.rapid_window_sec, hot=hot)
-    piece = F.hash(*BURST_GROUP, F.when(traffic.is_hot, F.col("event_id"))) if hot else F.hash(*BURST_GROUP)
-    pieces = traffic.unique(["event_id"]).rows().groupBy(*BURST_GROUP, piece.alias("piece")).count()
-    tasks = pieces.groupBy(F.pmod("piece", F.lit(task_count(events.sparkSession))))
-    per_task = tasks.agg(F.sum("count").alias("n"), F.max("count").alias("piece"))
-    figures = F.count("*"), F.sum("n"), F.max("n"), F.max("piece"), F.try_divide(F.max("n"), F.avg("n"))
+    """How the distinct events fall on the tasks that count them, and the largest group that is left whole."""
+    traffic = bucketed_traffic(events, settings.rapid_window_sec, "order_id", hot=hot)
+    pieces = traffic.unique(["event_id"]).rows().groupBy(*BURST_GROUP, F.spark_partition_id().alias("task")).count()
+    whole = F.when(~traffic.is_hot, F.col("count")) if hot else F.col("count")
+    per_task = pieces.groupBy("task").agg(F.sum("count").alias("n"), F.max(whole).alias("whole"))
+    figures = F.count("*"), F.sum("n"), F.max("n"), F.max("whole"), F.try_divide(F.max("n"), F.avg("n"))
     return tuple(per_task.agg(*figures).first())
