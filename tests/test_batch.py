@@ -17,7 +17,7 @@ from tickwarden.jobs.downloads import land_downloads
 from tickwarden.jobs.incremental import OrderLanding, refresh_analytics, run_increment
 from tickwarden.operators.analytics import rolling_analytics
 from tickwarden.operators.bars import latest_bars
-from tickwarden.operators.bronze import INGESTED_AT, SOURCE_FILE, to_bronze_market, to_bronze_orders
+from tickwarden.operators.bronze import INGESTED_AT, REJECTED_BY, SOURCE_FILE, to_bronze_market, to_bronze_orders
 from tickwarden.operators.fills import FILL_COLUMNS
 from tickwarden.operators.quality import QualityError
 from tickwarden.plans import layers_sql, surveillance_sql
@@ -103,11 +103,46 @@ def test_the_analytics_take_their_sectors_from_the_merged_securities(built):
     assert sectors and all(sector == current.get(symbol) for symbol, sector in sectors)
 
 
-def test_tables_are_laid_out_by_day_or_pattern_with_one_file_each(built):
+def test_tables_are_laid_out_by_date_or_pattern_with_one_file_each(built):
     for name in set(CURATED) - {"silver_securities"}:
         folders = [Path(file).parent.name for file in built[name].read().inputFiles()]
-        assert len(folders) == len(set(folders)) > 1
-        assert all(folder.startswith("pattern=" if name.endswith("alerts") else "dt=") for folder in folders)
+        if "market" in name:
+            assert "_year=2024" in folders and len(folders) == len(set(folders))
+        else:
+            assert len(folders) == len(set(folders)) > 1
+            assert all(folder.startswith("pattern=" if name.endswith("alerts") else "dt=") for folder in folders)
+
+
+def test_a_corrected_delivery_ends_as_if_the_rejected_one_had_never_come(spark, lake, tmp_path):
+    sound = [event("O", "NEW", 0, quantity=5000), event("O", "CANCEL", 0.1), event("O", "FILL", 0.05)]
+    deliver(tmp_path / "dirty", "market_bars", [bar(0, 99.0, fetched_at=at(9)), bar(1, 99.0)])
+    deliver(tmp_path / "dirty", "order_events", [*sound, event("orphan", "FILL", 1)])
+    deliver(tmp_path / "corrected", "market_bars", [bar(0, 10.0)])
+    deliver(tmp_path / "corrected", "order_events", sound)
+    with pytest.raises(QualityError, match="has_new_parent"):
+        run_batch(RawData(spark, str(tmp_path / "dirty")), lake)
+    assert [name for name in CURATED if not lake[name].exists()] == DERIVED
+
+    clean = Lake(spark, str(tmp_path / "clean"))
+    for target in (Lake(spark, lake.root), clean):
+        run_batch(RawData(spark, str(tmp_path / "corrected")), target)
+    for name in DERIVED:
+        assert_same(lake[name].read(), clean[name].read())
+    assert lake["bronze_orders"].read().where(F.col(REJECTED_BY).contains("has_new_parent")).count() == 4
+
+
+def test_a_delivery_without_bars_stores_not_even_its_events(spark, lake, tmp_path):
+    deliver(tmp_path, "order_events", [event("O", "NEW", 0)])
+    with pytest.raises(QualityError, match="non_empty on market_bars"):
+        run_batch(RawData(spark, str(tmp_path)), lake)
+    assert not any(lake[name].exists() for name in CURATED)
+
+
+def test_of_fetches_at_one_instant_the_feed_wins_and_then_the_last_line_of_the_last_download(spark):
+    rows = [bar(0, 1.0), bar(0, 2.0, download_id=9, line_no=9), bar(1, 3.0, download_id=1, line_no=9)]
+    rows += [bar(1, 4.0, download_id=2, line_no=3), bar(1, 5.0, download_id=2, line_no=2)]
+    fetches = frame(spark, rows, {**MARKET_BARS, "download_id": "bigint", "line_no": "int"})
+    assert_rows(latest_bars(fetches).select("close"), [(1.0,), (4.0,)])
 
 
 def test_a_run_that_a_gate_stopped_is_completed_by_the_next(spark, lake, tmp_path):

@@ -6,7 +6,8 @@ from pathlib import Path
 
 import pytest
 
-from tests.comparing import assert_matches_sql
+from tests.building import bar, day, deliver, event
+from tests.comparing import assert_matches_sql, assert_rows
 from tickwarden.cli import main
 from tickwarden.jobs.reports import REPORTS
 from tickwarden.plans import corrections_sql, dashboards_sql, layers_sql, live_sql, surveillance_sql
@@ -94,7 +95,7 @@ def test_a_purge_lists_what_earlier_runs_left_unused(spark, run, lake, capsys):
     for size in (1, 2):
         lake["reports_detection"].replace(spark.range(size))
     assert run("purge", "--lake", lake.root, "--tables", "reports_detection") == 0
-    unused = [Path(line.removeprefix("unused ")) for line in capsys.readouterr().out.splitlines() if "unused" in line]
+    unused = [Path(line.removeprefix("unused ")) for line in capsys.readouterr().out.splitlines() if "unused /" in line]
     assert [path.name for path in unused if path.exists()] == ["0000000001.json", "0000000002.json", "_version=0"]
 
 
@@ -103,6 +104,48 @@ def test_a_ready_made_query(output_of, awkward_folder):
     assert_matches_sql(spoofed, surveillance_sql.SPOOFED_ORDERS, awkward_folder)
 
 
+@pytest.mark.parametrize(
+    ("name", "option", "value"),
+    [
+        ("spoofing_with_opposite_fill", "--set", "opposite_fill_sec=1"),
+        ("layering_price_ladders", "--set", "ladder_levels=2"),
+        ("layering_price_ladders", "--set", "ladder_cancel_sec=1"),
+        ("fills_vs_prevailing_bar", "--set", "bar_length_sec=60"),
+        ("symbol_trend", "--param", "symbol=UNKNOWN"),
+        ("abuse_classifier", "--param", "score_from=2024-03-27"),
+    ],
+)
+def test_settings_and_parameters_reach_a_query(spark, run, sample_folder, tmp_path, name, option, value):
+    for output, extra in (("plain", ()), ("tuned", (option, value))):
+        assert run("query", name, "--raw", sample_folder, "--output", tmp_path / output, *extra) == 0
+    assert spark.read.parquet(str(tmp_path / "plain")).count() != spark.read.parquet(str(tmp_path / "tuned")).count()
+
+
+def test_a_query_refuses_what_it_would_ignore(run, tmp_path, caplog):
+    assert run("query", "bronze_market", "--raw", tmp_path, "--set", "rapid_count=3", "--param", "symbol=S") == 1
+    assert "does not take settings, symbol" in caplog.text
+
+
+def test_inputs_and_layers_may_lie_anywhere_and_securities_come_from_the_settings(spark, run, output_of, tmp_path):
+    events = deliver(tmp_path / "desk", "order_events", [event("O", "NEW", 0), event("O", "FILL", 1, event_id="F")])
+    config = tmp_path / "desk.toml"
+    config.write_text(f"""
+        run_date = {day(2)}
+        securities.S = {{ name = "Sample", sector = "tech" }}
+        inputs.market_bars = "{deliver(tmp_path / "vendor", "market_bars", [bar(0, 10.0)])}"
+        layers.gold = "{tmp_path / "curated"}"
+    """)
+    places = ("--lake", tmp_path / "lake", "--config", config)
+    assert run("batch", "--raw", tmp_path, "--input", f"order_events={events}", *places) == 0
+    assert (tmp_path / "curated" / "fills").is_dir() and not (tmp_path / "lake" / "gold").exists()
+    assert_rows(output_of("read", "silver_securities", *places), [("S", "Sample", "tech", None, day(2), None, True)])
+
+    (tmp_path / "busts.csv").write_text("event_id,quantity,is_busted\nF,,true\n")
+    plain = ("--format", "csv", "--input", f"trade_corrections={tmp_path / 'busts.csv'}")
+    assert run("corrections", "--raw", tmp_path, *plain, *places, "--output", tmp_path / "outcomes") == 0
+    assert_rows(spark.read.parquet(str(tmp_path / "outcomes")), [("F", "applied", None, True)])
+
+
 def test_both_burst_plans_can_be_printed(run, awkward_folder, capsys):
     assert run("skew", "--raw", awkward_folder, "--explain") == 0
     assert capsys.readouterr().out.count("== Physical Plan ==") == 2
@@ -113,6 +156,7 @@ def test_failed_gates_and_missing_tables_end_with_a_message(run, awkward_folder,
     assert "has_new_parent on order_events failed" in caplog.records[-1].message
     assert run("report", "top_alerts", "--lake", tmp_path) == 1
     assert "no table is stored" in caplog.records[-1].message
+    assert run("corrections", "--raw", awkward_folder, "--lake", tmp_path) == 1
 
 
 def test_a_bad_setting_is_refused_before_any_work(run, tmp_path, capsys):

@@ -6,12 +6,17 @@ from pathlib import Path
 
 import pytest
 
-from tests.building import correction, event, frame
+from tests.building import correction, day, event, frame
 from tests.comparing import assert_rows
-from tickwarden.jobs.corrections import apply_corrections, version_history
+from tickwarden.jobs.corrections import apply_corrections, apply_plain_batch, fills_named_by, version_history
 from tickwarden.jobs.layers import store_fills
 from tickwarden.jobs.maintenance import Purge, purge
-from tickwarden.sources.schemas import TRADE_CORRECTIONS
+from tickwarden.operators.quality import QualityError
+from tickwarden.session import small_frame
+from tickwarden.settings import Settings
+from tickwarden.sources.lake import Lake
+from tickwarden.sources.schemas import PLAIN_CORRECTIONS, TRADE_CORRECTIONS, ddl
+from tickwarden.sources.tables import MissingTable
 
 FEED = [
     correction(9, 1, "lifted", 100, True),
@@ -55,14 +60,46 @@ def test_an_old_batch_sent_again_undoes_nothing(lake, fills):
     assert_rows(values(fills), CORRECTED)
 
 
+def test_a_resent_batch_adds_no_version_and_an_overtaken_one_is_not_unmatched(lake, fills):
+    apply(lake, FEED)
+    apply(lake, [*FEED, correction(7, 2, "lifted", 1), correction(8, 2, "unknown", 1)])
+    history = version_history(fills).where("version > 0").select("batch_no", "rows_written", "rows_unmatched")
+    assert_rows(history, [(1, 2, 0), (4, 0, 1), (6, 1, 0), (2, 0, 1)])
+
+
+def test_a_plain_batch_never_chooses_between_contradictions(spark, lake, fills):
+    rows = [("lifted", None, True)] * 2 + [("amended", 1, False), ("amended", None, False), ("unknown", 1, True)]
+    batch = small_frame(spark, rows, ddl(PLAIN_CORRECTIONS))
+    with pytest.raises(QualityError, match="no_conflicts"):
+        apply_plain_batch(lake, batch)
+    assert len(fills.versions()) == 1
+    expected = [("lifted", "applied", None, True), ("amended", "conflict", 100, False)]
+    expected += [("unknown", "unmatched", None, None)]
+    assert_rows(apply_plain_batch(lake, batch, Settings(fail_on_conflict=False)), expected)
+    assert_rows(values(fills, 0), [(name, 100, False) for name, *_ in CORRECTED])
+
+
+def test_a_plain_batch_overrides_earlier_corrections_and_outlasts_their_replay(spark, lake, fills):
+    apply(lake, FEED)
+    apply_plain_batch(lake, small_frame(spark, [("amended", 3, False)], ddl(PLAIN_CORRECTIONS)))
+    apply(lake, FEED[1:3])
+    assert_rows(values(fills).where("event_id = 'amended'"), [("amended", 3, False)])
+
+
+def test_whole_fills_are_read_only_for_the_days_that_corrections_name(spark, lake):
+    store_fills(lake, frame(spark, [event("O", "FILL", 0, event_id=f"F{i}", dt=day(i // 2)) for i in range(8)]))
+    named = fills_named_by(lake["gold_fills"], frame(spark, [correction(1, 1, "F4", 1)], TRADE_CORRECTIONS))
+    assert_rows(named.select("event_id"), [("F4",), ("F5",)])
+
+
 def test_an_empty_feed_adds_no_version(lake, fills):
     assert apply(lake, []).corrected().isEmpty()
     assert len(fills.versions()) == 1
 
 
 def test_the_job_ends_with_a_message_if_there_are_no_fills(spark, lake, caplog):
-    assert apply(lake, FEED) is None
-    assert "run the batch job first" in caplog.text
+    with pytest.raises(MissingTable, match="run the batch job first"):
+        apply(lake, FEED)
     store_fills(lake, frame(spark, []))
     assert apply(lake, FEED) is None
     assert "nothing to correct" in caplog.text
@@ -70,11 +107,22 @@ def test_the_job_ends_with_a_message_if_there_are_no_fills(spark, lake, caplog):
 
 def test_a_purge_frees_old_versions_and_skips_unwritten_tables(lake, fills):
     apply(lake, FEED)
-    assert Purge("gold_fills", "purged", 3, 2) in purge(lake, keep=1)
+    assert Purge("gold_fills", "purged", 3, 2) in purge(lake, keep=1, compact=True)
     assert_rows(values(fills, 2), [("lifted", 100, True), *CORRECTED[1:]])
 
-    outcomes = purge(lake)
+    outcomes = purge(lake, compact=True)
     assert [table for table in outcomes if table.status != "skipped"] == [Purge("gold_fills", "purged", 3, 1)]
     assert len(outcomes) == 8
     assert len(list(Path(lake.root).rglob("*.parquet"))) == 1
     assert_rows(values(fills), CORRECTED)
+
+
+def test_a_purge_of_another_runs_files_says_that_it_only_listed_them(spark, lake, fills):
+    assert purge(Lake(spark, lake.root), tables=["gold_fills"]) == [Purge("gold_fills", "clean", 3, 1)]
+    fills.replace(fills.read())
+    apply(lake, FEED)
+    before = {path: path.stat().st_size for path in Path(lake.root).rglob("*.parquet")}
+    (outcome,) = purge(Lake(spark, lake.root), tables=["gold_fills"])
+    assert (outcome.status, outcome.versions_left) == ("listed", 1)
+    assert outcome.bytes_to_reclaim >= sum(size for path, size in before.items() if "_version=0" in path.parts) > 0
+    assert {path: path.stat().st_size for path in Path(lake.root).rglob("*.parquet")} == before

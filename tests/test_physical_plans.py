@@ -9,11 +9,16 @@ import pytest
 from tests.building import day, event, frame
 from tickwarden.jobs.diagnostics import compare_burst_plans
 from tickwarden.jobs.layers import store_fills
+from tickwarden.operators import rings
 from tickwarden.operators.alerts import surveillance_alerts
+from tickwarden.operators.fills import build_fills
 from tickwarden.operators.orders import sequence_events
 from tickwarden.operators.skew import HOT_ROWS_SETTING
-from tickwarden.plans import audits, dashboards, live, surveillance
+from tickwarden.operators.wash import detect_wash_trades
+from tickwarden.plans import audits, dashboards, layers, live, surveillance
+from tickwarden.settings import DEFAULTS
 from tickwarden.sources.raw import RawData
+from tickwarden.sources.views import create_view
 
 
 @pytest.fixture
@@ -58,6 +63,39 @@ def test_the_detectors_filter_in_the_scan_and_use_neither_joins_nor_python(spark
     assert not re.search("Join|Cartesian|Python|parent_order_id", plan)
 
 
+def test_the_detectors_share_one_sample_of_the_log(spark, sample_folder, monkeypatch):
+    events, samples = RawData(spark, sample_folder).order_events(), []
+    sample = type(events).sample
+    monkeypatch.setattr(type(events), "sample", lambda *given, **named: samples.append(1) or sample(*given, **named))
+    surveillance_alerts(events)
+    assert len(samples) == 1
+
+
+def test_hot_rows_are_stored_rather_than_read_from_the_log_again(spark, sample_folder, plan_of):
+    events = RawData(spark, sample_folder).order_events()
+    plan = plan_of(detect_wash_trades(events, hot={0: 1}))
+    assert len(re.findall(r"PushedFilters: .*event_type", plan)) == 1
+
+
+def test_pandas_scores_each_alert_once(spark, sample_folder, plan_of):
+    assert steps(plan_of(surveillance.alerts_scored_in_pandas(spark, sample_folder)), "ArrowEvalPython") <= 3
+
+
+def test_fills_are_rid_of_copies_without_a_sort(spark, sample_folder, plan_of):
+    assert "Sort" not in plan_of(build_fills(RawData(spark, sample_folder).order_events()))
+
+
+def test_shared_trades_are_joined_once_and_then_read_back(spark, sample_folder, plan_of):
+    parts = rings.contested_parts(RawData(spark, sample_folder).order_events(), DEFAULTS)
+    links = rings._links_of_busy_trades(parts.selectExpr("*", "1 AS outsiders", "1 AS account_size"))
+    assert "Join" not in plan_of(links)
+
+
+def test_refreshed_alerts_are_read_from_the_stored_table(spark, awkward_folder):
+    files = layers.incremental_surveillance_alerts(spark, awkward_folder).inputFiles()
+    assert files and all(re.search("gold/surveillance_alerts/.*_version=1", file) for file in files)
+
+
 def test_a_trend_reads_only_its_own_symbol(spark, sample_folder, plan_of):
     plan = plan_of(dashboards.symbol_trend(spark, sample_folder, "ANY"))
     assert re.search(r"PushedFilters: .*EqualTo\(symbol,ANY\)", plan)
@@ -68,6 +106,16 @@ def test_days_without_merges_stay_out_of_the_join(spark, lake, plan_of):
     lake["gold_fills"].merge(fills.limit(1))
     plan = plan_of(lake["gold_fills"].read())
     assert re.search(r"PartitionFilters: \[\(xxhash64\(dt", plan) and re.search(r"PartitionFilters: \[NOT", plan)
+    create_view(lake["gold_fills"], "default", "merged_fills")
+    assert len(re.findall(r"PartitionFilters: .*xxhash64\(dt", plan_of(spark.table("merged_fills")))) == 2
+
+
+def test_the_diagnostic_compares_two_plans_also_where_no_group_is_hot(spark, sample_folder):
+    spread, unspread = compare_burst_plans(RawData(spark, sample_folder).order_events()).collect()
+    assert spread.spread_groups > unspread.spread_groups == 0
+    assert spread.largest_whole_group < unspread.largest_whole_group
+    assert spread.largest_task_rows < unspread.largest_task_rows
+    assert spread.flagged_orders == unspread.flagged_orders > 0
 
 
 def test_the_diagnostic_shows_what_spreading_does_for_a_hot_bucket(spark):

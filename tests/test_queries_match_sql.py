@@ -34,6 +34,7 @@ STATEMENTS = {
     layers.batch_run_all_layers: layers_sql.SIZES_AFTER_ONE_RUN,
     layers.batch_rerun_after_stop: layers_sql.SIZES_AFTER_A_RERUN,
     layers.conform_bar_downloads: layers_sql.DOWNLOADED_BARS,
+    layers.price_history_backfill: layers_sql.BACKFILLED_BARS,
     layers.bronze_market: layers_sql.TYPED_BARS,
     layers.bronze_orders: layers_sql.TYPED_EVENTS,
     layers.silver_market: layers_sql.CLEAN_BARS,
@@ -113,6 +114,7 @@ STATEMENTS = {
     live.stream_rapid_order_bursts: live_sql.LIVE_BURSTS,
     live.stream_sector_turnover: live_sql.SECTOR_TURNOVER,
     live.stream_trade_corrections: live_sql.CORRECTIONS_IN_FORCE,
+    live.stream_feed_to_gold: live_sql.ORDER_OUTCOMES,
     learning.volatility_forecast_model: learning_sql.VOLATILITY_FIT,
 }
 

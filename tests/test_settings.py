@@ -9,7 +9,13 @@ import pytest
 
 from tickwarden.session import run_together
 from tickwarden.settings import DEFAULTS, Settings
-from tickwarden.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder, short_lived_workspaces
+from tickwarden.sources.scratch import (
+    CHECKPOINT_SETTING,
+    materialize,
+    require_shared_folder,
+    shared_folder,
+    short_lived_workspaces,
+)
 
 
 def test_overrides_may_be_text():
@@ -33,6 +39,13 @@ def test_a_cluster_must_name_a_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_cluster_that_names_none_can_be_given_a_fallback_at_the_start():
+    chosen = []
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    require_shared_folder(SimpleNamespace(conf={}, sparkContext=context), "lake/scratch")
+    assert chosen == ["lake/scratch"]
+
+
 def test_only_short_lived_workspaces_go_with_their_block(spark):
     kept = materialize(spark.range(3))
     with short_lived_workspaces():

@@ -9,34 +9,79 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.building import at, deliver, event, frame
+from tests.building import START, at, correction, day, deliver, event, frame
 from tests.comparing import assert_matches_sql, assert_rows, assert_same, run_sql, tuples
+from tickwarden.jobs.corrections import version_history
 from tickwarden.jobs.layers import store_fills
+from tickwarden.jobs.reports import order_outcomes
+from tickwarden.operators.bronze import SOURCE_FILE
 from tickwarden.plans import live, live_sql
-from tickwarden.settings import Settings
+from tickwarden.settings import DEFAULTS, Settings
+from tickwarden.sources.lake import Lake
+from tickwarden.sources.manifests import Manifest
 from tickwarden.sources.raw import RawData
-from tickwarden.sources.schemas import ORDER_STREAM
+from tickwarden.sources.schemas import ORDER_STREAM, RAW_TABLES, SECURITIES_MASTER, TRADE_CORRECTIONS
 from tickwarden.streaming import sinks
 from tickwarden.streaming.alerts import spoofing_alerts
-from tickwarden.streaming.catalog import STREAM_JOBS
+from tickwarden.streaming.catalog import COMBINED_READS, STREAM_JOBS
 from tickwarden.streaming.corrections import correct_fills
 from tickwarden.streaming.counts import backfill_counts, count_orders, sliding_counts
 from tickwarden.streaming.inputs import read_stream
 from tickwarden.streaming.landing import land_events, watch_late_arrivals
 from tickwarden.streaming.runs import Replay
-from tickwarden.streaming.tracking import read_sessions
-
-NEVER_LATE = Settings(lateness_sec=86_400)
-
-OUTCOMES = {
-    "order_counts": (lambda lake: lake["live_order_counts"].read(), live_sql.LIVE_COUNTS),
-    "events": (lambda lake: lake["live_events"].read(), live_sql.DISTINCT_LIVE_EVENTS),
-    "sessions": (read_sessions, live_sql.ACTIVITY_SESSIONS),
-    "order_status": (lambda lake: lake["live_order_status"].read().drop("last_event_id"), live_sql.ORDER_STATUS),
-    "wash_trades": (lambda lake: lake["live_wash_trades"].read(), live_sql.LIVE_WASH_TRADES),
-    "bursts": (lambda lake: lake["live_bursts"].read(), live_sql.LIVE_BURSTS),
-    "sector_turnover": (lambda lake: lake["live_sector_turnover"].read(), live_sql.SECTOR_TURNOVER),
+
+# Only the sliding counts have a watermark, so only they need an allowance to see every event.
+SETTINGS = {"order_counts": Settings(lateness_sec=86_400)}
+
+STATEMENTS = {
+    "order_counts": live_sql.LIVE_COUNTS,
+    "events": live_sql.DISTINCT_LIVE_EVENTS,
+    "sessions": live_sql.ACTIVITY_SESSIONS,
+    "order_status": live_sql.ORDER_STATUS,
+    "spoofing": live_sql.LIVE_SPOOFING,
+    "wash_trades": live_sql.LIVE_WASH_TRADES,
+    "bursts": live_sql.LIVE_BURSTS,
+    "sector_turnover": live_sql.SECTOR_TURNOVER,
+    "gold": live_sql.ORDER_OUTCOMES,
 }
+WITH_LEDGER = ["sessions", "order_status", "spoofing", "wash_trades", "bursts", "sector_turnover"]
+DAY = 86_400
+
+
+def outcome(lake, name):
+    table = f"live_{name}"
+    if name == "gold":
+        return order_outcomes(lake)
+    return COMBINED_READS[table](lake, DEFAULTS) if table in COMBINED_READS else lake[table].read().drop("hour")
+
+
+def drain(lake, name, feed, files_per_batch=None):
+    job = STREAM_JOBS[name]
+    job.prepare(read_stream(lake.spark, feed, job.schema, files_per_batch), lake, DEFAULTS).drain()
+
+
+def abusive_order(name, start):
+    """An order that raises every kind of alert, as the events that come first and those that complete the evidence."""
+    first = [event(name, "NEW", start, quantity=2000), event(name, "FILL", start + 1)]
+    first += [event(name, "CANCEL", start + 2) for _ in range(5)]
+    return first, [event(name, "CANCEL", start + 0.1), event(name, "FILL", start + 3, side="SELL")]
+
+
+def listed_in(sector, spark):
+    version = {"symbol": "S", "sector": sector, "valid_from": day(0), "is_current": True}
+    return frame(spark, [version], SECURITIES_MASTER)
+
+
+@contextmanager
+def unreadable(files):
+    """Damage files on purpose for a while, so that any job which opens one fails."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
 
 
 def scattered(recorded):
@@ -62,15 +107,69 @@ def power_cut():
     raise OSError("power cut")
 
 
-@pytest.mark.parametrize("name", OUTCOMES)
+@pytest.mark.parametrize("name", STATEMENTS)
 def test_a_job_ends_the_same_despite_disorder_and_a_crash(spark, lake, awkward_folder, monkeypatch, name):
     raw = RawData(spark, awkward_folder)
     lake["silver_securities"].replace(raw.securities_master())
     monkeypatch.setattr(sinks, "VERSIONS_BEFORE_FOLDING", 3)
-    replay = scattered(raw.order_stream())
-    play_with_a_crash(replay, lambda: STREAM_JOBS[name].prepare(replay.stream, lake, NEVER_LATE), monkeypatch)
-    read, statement = OUTCOMES[name]
-    assert_matches_sql(read(lake), statement, awkward_folder)
+    replay, settings = scattered(raw.order_stream()), SETTINGS.get(name, DEFAULTS)
+    play_with_a_crash(replay, lambda: STREAM_JOBS[name].prepare(replay.stream, lake, settings), monkeypatch)
+    assert_matches_sql(outcome(lake, name), STATEMENTS[name], awkward_folder)
+    if name == "gold":
+        landed = lake["bronze_orders"].read().where(F.col(SOURCE_FILE).contains("inbox"))
+        assert_same(landed.select(*ORDER_STREAM), raw.order_stream())
+
+
+@pytest.mark.parametrize("name", WITH_LEDGER)
+def test_no_event_is_lost_however_late_and_whatever_the_batches(spark, tmp_path, name):
+    orders = [abusive_order("now", 0), abusive_order("late", -4 * 3600), abusive_order("epoch", -START.timestamp())]
+    (now, late, epoch), completions = zip(*orders)
+    for events in (now, now + late + epoch, sum(completions, [])):
+        feed = deliver(tmp_path, "order_stream", events)
+    for table in RAW_TABLES.keys() - {"order_stream"}:
+        deliver(tmp_path, table, [])
+    for files_per_batch in (None, 1):
+        lake = Lake(spark, str(tmp_path / f"lake{files_per_batch}"))
+        lake["silver_securities"].replace(frame(spark, [], SECURITIES_MASTER))
+        drain(lake, name, feed, files_per_batch)
+        result = outcome(lake, name).toArrow()
+        assert len(result) == 3
+        assert_matches_sql(result, STATEMENTS[name], str(tmp_path))
+
+
+@pytest.mark.parametrize("name", WITH_LEDGER)
+def test_a_batch_opens_no_file_of_other_days(spark, lake, tmp_path, name):
+    lake["silver_securities"].replace(listed_in("tech", spark))
+    month = [abusive_order(f"O{number}", number * DAY) for number in range(31)]
+    feed = deliver(tmp_path, "order_stream", [one for first, rest in month[:30] for one in first + rest])
+    drain(lake, name, feed)
+    deliver(tmp_path, "order_stream", month[30][0] + month[30][1])
+    with unreadable(file for layer in ("live", "seen") for file in Path(lake.root, layer).rglob("*.parquet")):
+        drain(lake, name, feed)
+    assert outcome(lake, name).count() == 31
+
+
+def test_turnover_follows_a_change_of_sector(spark, lake, tmp_path):
+    lake["silver_securities"].replace(listed_in("tech", spark))
+    feed = deliver(tmp_path, "order_stream", [event("O", "FILL", 0)])
+    job = STREAM_JOBS["sector_turnover"].prepare(read_stream(spark, feed, ORDER_STREAM), lake, DEFAULTS)
+    job.drain()
+    lake["silver_securities"].replace(listed_in("energy", spark))
+    deliver(tmp_path, "order_stream", [event("O", "FILL", 1, quantity=7)])
+    job.drain()
+    assert_rows(outcome(lake, "sector_turnover"), [(at(0), "tech", 1, 100, 1000.0), (at(0), "energy", 1, 7, 70.0)])
+
+
+def test_corrections_keep_the_latest_versions_and_fold_the_rest(spark, lake, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "VERSIONS_BEFORE_FOLDING", 3)
+    store_fills(lake, frame(spark, [event("O", "FILL", 0, event_id="F")]))
+    feed = frame(spark, [correction(number, number, "F", number, True) for number in range(1, 7)], TRADE_CORRECTIONS)
+    replay = Replay(feed, F.col("batch_no"))
+    replay.play_to(correct_fills(replay.stream, lake, Settings(audit_versions=2)))
+    table = lake["gold_fills"]
+    assert [table.read(version.number).first().quantity for version in table.versions()] == [4, 5, 6]
+    assert len(Manifest.load(table.folder).writes) == 4
+    assert_rows(version_history(table).select("version", "busted_rows"), [(4, 1), (5, 1), (6, 1)])
 
 
 def test_an_older_correction_never_overrides_a_newer_one(spark, lake, awkward_folder, monkeypatch):
@@ -135,6 +234,7 @@ def test_a_long_run_piles_up_neither_versions_nor_files(spark, lake, tmp_path, m
 
     table = lake["live_events"]
     assert_rows(table.read().select("event_time"), [(at(second),) for second in range(9)])
-    assert (len(table.versions()), len(table.read().inputFiles())) == (1, 3)
-    assert len(list(Path(table.folder.path).rglob("*.parquet"))) == 6
-    assert len(table.folder.names("manifests")) == 5
+    # Six batches are one file by now and three came since. What the last fold replaced stays until the next.
+    assert (len(table.versions()), len(table.read().inputFiles())) == (4, 4)
+    assert len(list(Path(table.folder.path).rglob("*.parquet"))) == 8
+    assert len(table.folder.names("manifests")) == 7

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_rows
 from tickwarden.session import small_frame
 from tickwarden.sources.layouts import Layout
+from tickwarden.sources.manifests import Manifest
 from tickwarden.sources.tables import MissingTable, Table
 from tickwarden.sources.views import create_view
 
@@ -126,6 +127,14 @@ def test_folding_rewrites_only_the_recent_writes(merged_twice):
     assert_rows(merged_twice.read(), THIRD)
 
 
+def test_a_table_that_is_folded_as_it_grows_keeps_few_parts(table, rows):
+    for number in range(12):
+        table.append(rows((number, "a", None)))
+        table.fold()
+    assert len(Manifest.load(table.folder).writes) == 2
+    assert_rows(table.read().select("id"), [(number,) for number in range(12)])
+
+
 def test_scattered_rows_make_one_file_per_partition(spark, table):
     table.replace(spark.range(0, 600, numPartitions=12).selectExpr("id", "string(id % 3) AS part"))
     assert sorted(file.parent.name for file in files(table)) == ["part=0", "part=1", "part=2"]
