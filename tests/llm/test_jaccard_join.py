@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from tests.comparing import assert_rows
 from tests.llm.corpora import WORDS, documents, odd_rows, prose
+from tests.test_recovery import lose_executors
 from tickwarden.llm.jaccard_join import Similarity, drop_near_duplicates, near_duplicate_groups, similar_pairs
 from tickwarden.llm.set_trie import similar_sets
 
@@ -65,11 +66,23 @@ def test_groups_match_brute_force(spark, similarity):
     assert_rows(near_duplicate_groups(documents(spark, rows), similarity), brute_force(rows))
 
 
-def test_the_threshold_short_texts_and_case(spark):
+def test_the_threshold_short_texts_and_case_also_after_executors_are_lost(spark):
     texts = ["a b c d e f g", "a b c d e f g h", "i j k l m n", "i j k l m n o"]
     texts += ["One\ttwo", " one two ", "one", "É", "é"]
     expected = [(0, 3, 0), (1, 4, 0), (2, 2, 2), (3, 3, 3), (4, 1, 4), (5, 1, 4), (6, 1, 6), (7, 1, 7), (8, 1, 8)]
-    assert_rows(near_duplicate_groups(documents(spark, enumerate(texts))), expected)
+    groups = near_duplicate_groups(documents(spark, enumerate(texts)))
+    assert_rows(groups, expected)
+    lose_executors(spark)
+    assert_rows(groups, expected)
+
+
+def test_extensions_link_just_up_to_the_threshold_although_their_prefixes_hardly_meet(spark):
+    rng, rows = random.Random(0), []
+    for _ in range(40):
+        size = 3 * rng.randint(1, 60)
+        text = prose(rng, size + 4)
+        rows += [text] * rng.choice([1, 6]) + [f"{text} {prose(rng, size // 3 + more)}" for more in (0, 1)]
+    assert_rows(near_duplicate_groups(documents(spark, enumerate(rows))), brute_force([*enumerate(rows)]))
 
 
 def test_every_link_between_different_sets_is_listed_once(spark):

@@ -13,7 +13,7 @@ time. Only the nodes left outside that crowd are then compared with the whole bl
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -26,10 +26,12 @@ from tickwarden.llm.batches import Batches, Columns, annotate, lists, map_batche
 from tickwarden.llm.corpus import KEY, join_by_key, key_values, keyed, store, unused_name
 from tickwarden.llm.rarity import COUNTER_BITS, Rarity
 from tickwarden.llm.set_trie import similar_sets
-from tickwarden.llm.text import Texts, expand, mix, offsets_of, sum_groups
+from tickwarden.llm.text import Texts, expand, mix, offsets_of, sum_groups, top_bits
 from tickwarden.operators.components import connected_components
 
 _SET = ["set_sum", "set_check"]
+# The shingles below this number come first in the global order, and every set lists all that it has of them.
+_LISTED_BY_ALL = 1 << 59
 
 Link = tuple[int, int, int]
 
@@ -56,6 +58,7 @@ class Similarity:
 @dataclass(frozen=True)
 class _Shingler:
     words: int
+    percent: int
     rarity: Rarity | None = None
 
     def shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -70,11 +73,12 @@ class _Shingler:
     def ordered_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's different shingles as numbers that ascend in the global order, and the texts' offsets.
 
-        Among equally rare shingles the long ones come first, since they are less likely to be shared by chance.
+        Among equally rare shingles, a share about as large as a prefix is drawn by hash to come first. Those of very
+        short words never are, since texts have them in common by chance.
         """
         hashes, lengths, offsets = self.shingles(texts)
-        shortness = (15 - np.minimum(lengths >> 2, 15)).view(np.uint64)
-        tokens = self.rarity.of(hashes) << 60 | shortness << 56 | hashes >> 8
+        comes_later = (lengths < 4 * self.words) | (top_bits(mix(hashes), 10) >= 12 * (100 - self.percent))
+        tokens = self.rarity.of(hashes) << 60 | comes_later * np.uint64(_LISTED_BY_ALL) | hashes >> 5
         for start, stop in pairwise(offsets.tolist()):
             tokens[start:stop].sort()
         is_new = np.ones(len(tokens) + 1, bool)
@@ -88,10 +92,10 @@ class _Join:
     """The stored steps that both results start from."""
 
     def __init__(self, documents: DataFrame, similarity: Similarity):
-        rows, plain = keyed(documents), _Shingler(similarity.words)
+        rows, plain = keyed(documents), _Shingler(similarity.words, similarity.percent)
         rarity = Rarity.count(rows, lambda texts: plain.shingles(texts)[0], similarity.counter_bits)
-        self._similarity, self._shingler = similarity, _Shingler(similarity.words, rarity)
-        self.rows = store(_with_prefixes(rows, self._shingler, similarity.percent))
+        self._similarity, self._shingler = similarity, replace(plain, rarity=rarity)
+        self.rows = store(_with_prefixes(rows, self._shingler))
         self.nodes = store(_different_sets(self.rows))
         self.members = store(_blocks(self.nodes, similarity.percent))
         compared = self.nodes.join(self.members.select("node").distinct(), "node", "left_semi")
@@ -139,50 +143,65 @@ class _Join:
         return map_batches(loaded.repartition("tile").sortWithinPartitions("tile", "node"), join_tiles, schema)
 
 
-def _with_prefixes(rows: DataFrame, shingler: _Shingler, percent: int) -> DataFrame:
-    """The size and a 128-bit fingerprint of each set, and the prefix in which any similar set must meet it."""
+def _with_prefixes(rows: DataFrame, shingler: _Shingler) -> DataFrame:
+    """The size and a 128-bit fingerprint of each set, and a prefix in which any similar set must meet it."""
 
     def describe(texts: pa.Array) -> Columns:
         tokens, offsets = shingler.ordered_sets(texts)
-        sizes = np.diff(offsets)
-        lengths = np.minimum(sizes, sizes * (100 - percent) // 100 + 1)
+        sizes, listed = np.diff(offsets), sum_groups(tokens < _LISTED_BY_ALL, offsets, np.int64)
+        lengths = np.clip(sizes * (100 - shingler.percent) // 100 + 1, listed, sizes)
         text, place = expand(lengths)
         prefixes = lists(offsets_of(lengths), tokens[offsets[text] + place].view(np.int64))
-        return [sizes, *(sum_groups(terms, offsets).view(np.int64) for terms in (tokens, mix(tokens))), prefixes]
+        fingerprint = (sum_groups(terms, offsets).view(np.int64) for terms in (tokens, mix(tokens)))
+        return [sizes, listed, *fingerprint, prefixes]
 
-    schema = "n_shingles long, set_sum long, set_check long, prefix array<long>"
+    schema = "n_shingles long, n_listed long, set_sum long, set_check long, prefix array<long>"
     return annotate(rows, "text", describe, schema, [*KEY, "doc_id"])
 
 
 def _different_sets(rows: DataFrame) -> DataFrame:
     """One node for each set that is not empty, with its ``first`` document. Its number holds only once it is stored."""
     document = F.struct(F.col("doc_id").isNull().alias("has_no_id"), "doc_id", *KEY)
-    sets = rows.where("n_shingles > 0").groupBy(*_SET, "n_shingles")
+    sets = rows.where("n_shingles > 0").groupBy(*_SET, "n_shingles", "n_listed")
     collapsed = sets.agg(F.min(document).alias("first"), F.first("prefix").alias("prefix"))
     return collapsed.withColumn("node", F.monotonically_increasing_id())
 
 
-def _blocks(nodes: DataFrame, percent: int) -> DataFrame:
-    """The members of each block. A node is left out where the sizes of the others show that it can match none.
+def _holders(nodes: DataFrame, percent: int) -> DataFrame:
+    """Each node with every ``shingle`` of its prefix that another prefix has too, and its ``reach``.
 
-    Prefix shingles that no other node has can never overlap, which limits the size of a partner to the node's
-    ``reach``. The smaller set of a link reaches its own size at least, as texts that merely share a line do not.
+    A shingle that all sets would list, but only one does, can overlap with nothing. So many of them limit the overlap
+    of their set, and with it the size of any partner: that is the reach.
     """
     postings = nodes.select("node", F.explode("prefix").alias("shingle"))
     repeated = store(postings.groupBy("shingle").count().where("count > 1").select("shingle"))
-    shared = postings.join(repeated, "shingle", "left_semi")
-    by_node = shared.groupBy("node").agg(F.collect_list("shingle").alias("shared"))
-    size = F.col("n_shingles")
-    reach = F.floor((size - F.col("prefix_size") + F.size("shared")) * (100 + percent) / percent) - size
-    sized = by_node.join(nodes.select("node", size, F.size("prefix").alias("prefix_size")), "node")
-    holders = store(sized.select("node", size, reach.alias("reach"), F.explode("shared").alias("shingle")))
+    by_node = postings.join(repeated, "shingle", "left_semi").groupBy("node")
+    met = F.count_if(F.col("shingle").between(0, _LISTED_BY_ALL - 1)).alias("n_met")
+    shared = by_node.agg(F.collect_list("shingle").alias("shared"), met).join(nodes.drop("prefix"), "node")
+    reach = F.expr(f"(n_shingles - n_listed + n_met) * {100 + percent} div {percent} - n_shingles").alias("reach")
+    return shared.select("node", "n_shingles", reach, F.explode("shared").alias("shingle"))
+
+
+def _blocks(nodes: DataFrame, percent: int) -> DataFrame:
+    """The members of each block.
+
+    The smaller set of a link reaches its own size at least, as texts that merely share a line do not. So only such
+    nodes found blocks, one per shingle and class of size, and others join only where a partner of theirs could be.
+    """
+
+    def size_class(size: Column) -> Column:
+        return F.floor(2 * F.log2(size))
 
+    holders, size = store(_holders(nodes, percent)), F.col("n_shingles")
+    founders = holders.where(size <= F.col("reach")).groupBy("shingle", size_class(size).alias("class"))
     limits = F.min("node").alias("block"), F.min(size).alias("smallest"), F.max("reach").alias("farthest")
-    of_smaller_sets = store(holders.where("n_shingles <= reach").groupBy("shingle").agg(*limits))
-    within_limits = holders.join(of_smaller_sets, "shingle").where("n_shingles <= farthest AND smallest <= reach")
-    guests = store(within_limits.where("node != block").select("block", "node", size).distinct())
-    hosts = nodes.select(F.col("node").alias("block"), "node", size)
-    return guests.union(hosts.join(guests.select("block").distinct(), "block", "left_semi"))
+    least, most = F.ceil(size * percent / 100), F.least(size, "reach")
+    seekers = holders.where(least <= most).withColumn("class", F.explode(F.sequence(*map(size_class, (least, most)))))
+    fitting = seekers.join(store(founders.agg(*limits)), ["shingle", "class"])
+    guests = fitting.where((size <= F.col("farthest")) & (F.col("smallest") <= most) & F.expr("node != block"))
+    # A host's size only weighs its block, and is within a class of its guests'.
+    members = guests.select("block", F.explode(F.array("node", "block")).alias("node"), size)
+    return members.groupBy("block", "node").agg(F.max(size).alias("n_shingles"))
 
 
 def _spanning(links: Iterable[Link], labels: tuple[int, ...]) -> Iterator[Link]:
