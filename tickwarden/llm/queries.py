@@ -132,6 +132,23 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select(*judged.drop("probability").columns, "probability")
 
 
+QUERIES = {
+    query.__name__: query
+    for query in (
+        page_texts,
+        quality_verdicts,
+        quality_scores,
+        toxicity_scores,
+        near_duplicates,
+        repeated_strings,
+        benchmark_overlap,
+        personal_data_spans,
+        language_model_scores,
+        encoded_documents,
+    )
+}
+
+
 def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
