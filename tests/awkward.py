@@ -37,6 +37,7 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
         "bar_downloads": _downloads(),
         "securities_master": _securities_master(dice),
         "securities_feed": _with_copies(dice, _securities_feed(dice)),
+        "order_deliveries": [event | {"delivery_no": dice.randint(1, 3)} for event in _with_copies(dice, events)],
     }
     for table, rows in tables.items():
         deliver(folder, table, rows[::2])

@@ -46,6 +46,7 @@ STATEMENTS = {
     layers.gold_surveillance_alerts: layers_sql.SCORED_ALERTS,
     layers.incremental_silver_orders: layers_sql.CHANGES_OF_SECOND_LANDING,
     layers.incremental_surveillance_alerts: layers_sql.SCORED_ALERTS,
+    layers.incremental_order_deliveries: layers_sql.OUTCOMES_OF_ALL_DELIVERIES,
     surveillance.detect_spoofing: surveillance_sql.SPOOFED_ORDERS,
     surveillance.spoofing_with_opposite_fill: surveillance_sql.SUSPECTS_WITH_OPPOSITE_FILLS,
     surveillance.detect_wash_trades: surveillance_sql.WASH_TRADE_ORDERS,

@@ -10,7 +10,7 @@ from tickwarden.jobs.gates import check_links
 from tickwarden.models.forecast import fit_by_sector
 from tickwarden.operators import executions, profiles, reports
 from tickwarden.operators.analytics import intraday_analytics
-from tickwarden.operators.fills import audit_trail, build_fills
+from tickwarden.operators.fills import audit_trail, build_fills, earliest_fills
 from tickwarden.operators.orders import daily_activity
 from tickwarden.operators.quality import reconcile_orders
 from tickwarden.operators.securities import audit_history
@@ -85,6 +85,12 @@ def test_the_audit_trail_chains_batches_through_a_null_quantity(spark):
     assert_rows(trail.drop("reason"), [*expected, ("?", 2, 4, False, None, None, None, None)])
 
 
+def test_the_earliest_fills_have_a_time_and_ties_go_by_id(spark):
+    times = {"A": None, "C": 1, "B": 1, "D": 0, "E": 2}
+    fills = frame(spark, [event("O", "FILL", seconds, event_id=name) for name, seconds in times.items()])
+    assert_rows(earliest_fills(fills, 3).select("fill_rank", "event_id"), [(1, "D"), (2, "B"), (3, "C")])
+
+
 def test_a_wash_alert_falls_with_its_own_fill_or_with_the_whole_other_side(spark):
     legs = {"busted": ("BUY", 10.0), "left": ("BUY", 10.0), "lifted": ("SELL", 10.0), "alone": ("BUY", 9.0)}
     legs["only sell"] = ("SELL", 9.0)

@@ -13,22 +13,36 @@ from pyspark.sql import functions as F
 
 from tickwarden.jobs.deliveries import land_delivery
 from tickwarden.jobs.layers import placement_gate, store_alerts, store_fills, store_market, store_orders
-from tickwarden.operators.alerts import refreshed_alerts, span_sec
+from tickwarden.operators.alerts import refreshed_alerts, span_sec, surveillance_alerts
 from tickwarden.operators.analytics import refreshed_analytics
 from tickwarden.operators.bronze import accepted
 from tickwarden.operators.fills import build_fills
 from tickwarden.operators.merging import stack
-from tickwarden.operators.orders import events_of_orders, resequenced
+from tickwarden.operators.orders import events_of_orders, resequenced, sequence_events
 from tickwarden.operators.securities import with_current_security
 from tickwarden.operators.skew import HotSizes, find_hot, group_of
 from tickwarden.operators.timelines import earliest
-from tickwarden.session import run_together
+from tickwarden.session import run_together, small_frame
 from tickwarden.settings import DEFAULTS, Settings
 from tickwarden.sources.lake import Lake
 from tickwarden.sources.raw import RawData
+from tickwarden.sources.schemas import ORDER_EVENTS, ddl
 from tickwarden.sources.scratch import materialize
 from tickwarden.sources.tables import Table
 
+ORDER_TABLES = {
+    "silver_orders": sequence_events,
+    "gold_fills": build_fills,
+    "gold_surveillance_alerts": surveillance_alerts,
+}
+
+
+def create_order_tables(lake: Lake) -> None:
+    """Make the curated tables of the order log readable before anything has landed."""
+    for name, build in ORDER_TABLES.items():
+        if not lake[name].exists():
+            lake[name].create(build(small_frame(lake.spark, [], ddl(ORDER_EVENTS))).schema)
+
 
 def run_increment(raw: RawData, lake: Lake, settings: Settings = DEFAULTS) -> None:
     """Land a delivery of events, bars or both in a lake that the batch job has built, and carry it through to gold.

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tickwarden.jobs import layers
 from tickwarden.jobs.batch import run_batch
 from tickwarden.jobs.downloads import land_downloads
-from tickwarden.jobs.incremental import OrderLanding, run_increment
-from tickwarden.jobs.reports import curated_sizes
+from tickwarden.jobs.incremental import OrderLanding, create_order_tables, run_increment
+from tickwarden.jobs.reports import curated_sizes, order_outcomes
 from tickwarden.operators.bars import latest_bars
 from tickwarden.operators.bronze import enforce_schema
 from tickwarden.operators.fills import FILL_COLUMNS
@@ -122,6 +122,16 @@ def incremental_surveillance_alerts(
     return landing.refresh_alerts()
 
 
+def incremental_order_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order's events, status, fills and alerts after the log's deliveries went to gold one after the other."""
+    deliveries, lake = RawData(spark, folder).as_delivered("order_deliveries"), Lake.temporary(spark)
+    create_order_tables(lake)
+    for (number,) in sorted(deliveries.select("delivery_no").distinct().collect()):
+        landed = layers.land_orders(lake, deliveries.where(F.col("delivery_no") == number))
+        OrderLanding(lake, landed, REPORT_ONLY).carry_to_gold()
+    return order_outcomes(lake)
+
+
 def price_history_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """The stored bars and measures, after downloaded price files have extended each symbol's history."""
     raw, lake = RawData(spark, folder), Lake.temporary(spark)

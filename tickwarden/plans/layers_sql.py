@@ -1,6 +1,14 @@
 """The contents of the curated tables in DuckDB SQL."""
 
-from tickwarden.plans.common_sql import WITH_COMMON, iso_date, measured, sequenced
+from tickwarden.plans.common_sql import (
+    OUTCOMES_BY_ORDER,
+    TYPED_LOG,
+    WITH_COMMON,
+    iso_date,
+    measured,
+    sequenced,
+    with_events,
+)
 
 _SPACE = r"E' \t\r\n\f'"
 
@@ -61,6 +69,7 @@ def _number(name: str, form: str = r"[+-]?(\d+\.?\d*|\.\d+)", kind: str = "DOUBL
 _WITH_LATEST_SNAPSHOT = WITH_COMMON + merged_securities(
     "(FROM securities_feed WHERE as_of = (SELECT max(as_of) FROM securities_feed))"
 )
+_DELIVERED_LOG = "(SELECT * EXCLUDE (delivery_no) FROM order_deliveries)"
 _DOWNLOAD_DATE = _field("coalesce(list_position(names, 'date'), list_position(names, 'datetime'))")
 _DOWNLOAD_VOLUME = _number("volume", r"[+-]?\d+", "BIGINT")
 
@@ -118,6 +127,8 @@ FILLS = f"{WITH_COMMON} FROM fills"
 
 SCORED_ALERTS = f"{WITH_COMMON} FROM alerts"
 
+OUTCOMES_OF_ALL_DELIVERIES = with_events(TYPED_LOG.replace("order_events", _DELIVERED_LOG)) + OUTCOMES_BY_ORDER
+
 CHANGES_OF_SECOND_LANDING = f"""{WITH_COMMON}
 SELECT event_id, now.order_id, now.sequence_no, now.final_status,
     if(was.sequence_no IS NULL, 'insert', 'update') AS change_type

@@ -1,6 +1,15 @@
 """What the streaming jobs arrive at, in DuckDB SQL."""
 
-from tickwarden.plans.common_sql import WITH_COMMON, WITH_FEED_AS_LOG, bucket, in_sessions, millis, sequenced, washed
+from tickwarden.plans.common_sql import (
+    OUTCOMES_BY_ORDER,
+    WITH_COMMON,
+    WITH_FEED_AS_LOG,
+    bucket,
+    in_sessions,
+    millis,
+    sequenced,
+    washed,
+)
 
 
 def _sliding_counts(events: str) -> str:
@@ -75,9 +84,4 @@ CORRECTIONS_IN_FORCE = f"""{WITH_COMMON}
 SELECT event_id, symbol, quantity, is_busted, correction_id FROM final_fills WHERE version > 0
 """
 
-ORDER_OUTCOMES = f"""{WITH_FEED_AS_LOG}
-SELECT order_id, count(final_status) AS event_count, max(final_status) AS final_status, count(is_busted) AS fill_count,
-    count(*) FILTER (pattern = 'spoofing') AS spoofing_alerts, count(*) FILTER (pattern = 'wash_trade') AS wash_alerts,
-    count(*) FILTER (pattern = 'rapid_ordering') AS rapid_alerts, max(risk_score) AS max_risk_score
-FROM (FROM {sequenced("distinct_events")} UNION ALL BY NAME FROM fills UNION ALL BY NAME FROM alerts) GROUP BY order_id
-"""
+ORDER_OUTCOMES = WITH_FEED_AS_LOG + OUTCOMES_BY_ORDER

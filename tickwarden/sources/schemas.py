@@ -24,6 +24,7 @@ INTRADAY_BARS = {"symbol": "string", "bar_time": "timestamp", **_PRICES, "fetche
 BAR_DOWNLOADS = {"download_id": "bigint", "symbol": "string", "fetched_at": "timestamp", "body": "string"}
 
 ORDER_EVENTS = {**EVENT, "dt": "date", "parent_order_id": "string"}
+ORDER_DELIVERIES = {**ORDER_EVENTS, "delivery_no": "bigint"}
 ORDER_STREAM = {**EVENT, "file_no": "int"}
 ORDER_LABELS = {"order_id": "string", "label": "string", "pattern": "string"}
 TRADE_CORRECTIONS = {
@@ -51,6 +52,7 @@ RAW_TABLES = {
     "intraday_bars": INTRADAY_BARS,
     "bar_downloads": BAR_DOWNLOADS,
     "order_events": ORDER_EVENTS,
+    "order_deliveries": ORDER_DELIVERIES,
     "order_stream": ORDER_STREAM,
     "order_labels": ORDER_LABELS,
     "trade_corrections": TRADE_CORRECTIONS,
@@ -60,7 +62,11 @@ RAW_TABLES = {
 }
 
 # The columns that feeds deliver as text even in a typed file format.
-DELIVERED_AS_TEXT = {"order_events": ("event_time", "dt"), "market_bars": ("dt",)}
+DELIVERED_AS_TEXT = {
+    "order_events": ("event_time", "dt"),
+    "order_deliveries": ("event_time", "dt"),
+    "market_bars": ("dt",),
+}
 
 WAREHOUSE_ANALYTICS = {
     "dt": "date",

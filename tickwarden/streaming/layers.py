@@ -7,24 +7,13 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from tickwarden.functions.clock import utc_date
-from tickwarden.jobs.incremental import OrderLanding
-from tickwarden.operators.alerts import surveillance_alerts
+from tickwarden.jobs.incremental import ORDER_TABLES, OrderLanding, create_order_tables
 from tickwarden.operators.bronze import to_bronze_orders
-from tickwarden.operators.fills import build_fills
-from tickwarden.operators.orders import sequence_events
-from tickwarden.session import small_frame
 from tickwarden.settings import DEFAULTS, Settings
 from tickwarden.sources.lake import Lake
-from tickwarden.sources.schemas import ORDER_EVENTS, ddl
 from tickwarden.streaming.runs import LiveJob
 from tickwarden.streaming.sinks import append_once, each_batch, fold_versions
 
-_BUILDERS = {
-    "silver_orders": sequence_events,
-    "gold_fills": build_fills,
-    "gold_surveillance_alerts": surveillance_alerts,
-}
-
 
 def feed_to_gold(events: DataFrame, lake: Lake, settings: Settings = DEFAULTS) -> LiveJob:
     """Land every arriving row, and keep the curated order tables as the batch job would build them from all so far.
@@ -33,19 +22,11 @@ def feed_to_gold(events: DataFrame, lake: Lake, settings: Settings = DEFAULTS) -
     on its way, so events without one are reported and never stop the stream.
     """
     bronze, lenient = lake["bronze_orders"], replace(settings, fail_on_error=False)
-    if not lake["gold_surveillance_alerts"].exists():
-        _create_tables(lake)
+    create_order_tables(lake)
 
     def carry(batch: DataFrame, batch_id: int) -> None:
         OrderLanding(lake, append_once(bronze, batch_id, lambda: batch), lenient).carry_to_gold()
-        for name in _BUILDERS:
+        for name in ORDER_TABLES:
             fold_versions(lake[name], settings.audit_versions if name == "gold_fills" else 1)
 
     return each_batch(to_bronze_orders(events.withColumn("dt", utc_date("event_time"))), bronze, carry)
-
-
-def _create_tables(lake: Lake) -> None:
-    """Make the tables readable before the first file arrives."""
-    no_events = small_frame(lake.spark, [], ddl(ORDER_EVENTS))
-    for name, build in _BUILDERS.items():
-        lake[name].create(build(no_events).schema)
