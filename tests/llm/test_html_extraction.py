@@ -52,6 +52,11 @@ def test_everything_around_and_inside_an_article_that_is_not_its_text_goes():
     assert main_text(page) == f"Mills\n\n{LONG}\n\n{KEYWORDS}\n\nEnd."
 
 
+def test_in_an_article_the_caption_of_links_goes_but_a_short_block_beside_an_advert_stays():
+    page = f"<article><p>{LONG}<p>Like so<div class=ad>Buy</div><p>{LONG}<p>Quite.<h3>More</h3>{LINKS}</article>"
+    assert main_text(page) == f"{LONG}\n\nLike so\n\n{LONG}\n\nQuite."
+
+
 @pytest.mark.parametrize(
     ("inner", "text"),
     [

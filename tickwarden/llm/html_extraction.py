@@ -2,15 +2,14 @@
 
 The first pass judges each block alone, by its link density, length and stop-word density. That leaves short and
 middling blocks undecided, and the second pass gives them the label of their nearest decided neighbours. Where the
-markup says which part of the page is the article, its edges count as such neighbours: good seen from inside, bad from
-outside. That keeps an article whole that is very short, or in a language without a stop list.
+markup says which part of the page is the article, the second pass runs within that part, and its edges count as good
+neighbours. That keeps an article whole that is very short, or in a language without a stop list.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -52,7 +51,9 @@ def classify(block: Block, rules: BlockRules = BlockRules()) -> str:
     if block.region == FURNITURE or block.link_density > most_links:
         return BAD
     if len(block.text) < rules.short_length:
-        return BAD if not in_article and (block.link_density or "©" in block.text) else SHORT
+        if in_article:
+            return NEAR_GOOD if block.text.endswith((".", "!", "?")) else SHORT
+        return BAD if block.link_density or "©" in block.text else SHORT
     words = block.text.lower().split()
     stop_density = sum(map(rules.stop_words.__contains__, words)) / len(words)
     if stop_density >= rules.high_stop_density and len(block.text) >= rules.long_length:
@@ -90,19 +91,16 @@ def main_text(html: str | None, rules: BlockRules = BlockRules()) -> str:
     blocks = read_blocks(html or "")
     labels = [classify(block, rules) for block in blocks]
     for place, block in enumerate(blocks):
-        if block.is_heading and labels[place] == SHORT and BAD not in labels[place + 1 : place + 2]:
+        if block.is_heading and labels[place] == SHORT and labels[place + 1 : place + 2] != [BAD]:
             labels[place] = NEAR_GOOD
 
     in_article = sum(len(b.text) for b, label in zip(blocks, labels) if b.region == ARTICLE and label != BAD)
     elsewhere = sum(len(b.text) for b, label in zip(blocks, labels) if b.region != ARTICLE and label == GOOD)
     has_article = in_article > rules.min_article_share * (in_article + elsewhere)
-    texts = []
-    for inside, stretch in groupby(zip(blocks, labels), lambda pair: pair[0].region == ARTICLE):
-        if inside or not has_article:
-            its_blocks, its_labels = zip(*stretch)
-            verdicts = inherit(its_labels, GOOD if has_article else BAD)
-            texts += [block.text for block, kept in zip(its_blocks, verdicts) if kept]
-    return "\n\n".join(texts)
+    if has_article:
+        blocks, labels = zip(*((block, label) for block, label in zip(blocks, labels) if block.region == ARTICLE))
+    verdicts = inherit(labels, GOOD if has_article else BAD)
+    return "\n\n".join(block.text for block, kept in zip(blocks, verdicts) if kept)
 
 
 def extract_main_text(
