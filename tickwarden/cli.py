@@ -63,10 +63,6 @@ SETTINGS = [
 ROWS_SHOWN = 50
 
 
-class UsageError(ValueError):
-    """The options do not fit together."""
-
-
 @dataclass(frozen=True)
 class Run:
     """What a command works with."""
@@ -240,11 +236,8 @@ def query(run: Run) -> DataFrame:
     function, given = QUERIES[run.options.name], _pairs(run.options.param)
     defaults, tuned = _parameters(function), {} if run.settings == DEFAULTS else {"settings": run.settings}
     if unknown := (given | tuned).keys() - defaults.keys():
-        raise UsageError(f"{run.options.name} does not take {', '.join(sorted(unknown))}")
-    try:
-        values = {name: read_value(name, text, type(defaults[name])) for name, text in given.items()}
-    except ValueError as problem:
-        raise UsageError(problem) from None
+        raise ValueError(f"{run.options.name} does not take {', '.join(sorted(unknown))}")
+    values = {name: read_value(name, text, type(defaults[name])) for name, text in given.items()}
     return function(run.spark, run.options.raw, **values, **tuned)
 
 
@@ -267,7 +260,7 @@ def _execute(run: Run) -> int:
     try:
         require_shared_folder(run.spark, run.options.lake and f"{run.options.lake}/scratch")
         result = run.options.function(run)
-    except (QualityError, MissingTable, NoSharedFolder, UsageError, AnalysisException) as problem:
+    except (QualityError, MissingTable, NoSharedFolder, ValueError, AnalysisException) as problem:
         logger.error("%s", problem)
         return 1
     if result is not None and run.options.output:
