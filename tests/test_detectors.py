@@ -101,7 +101,7 @@ def test_a_burst_flags_each_of_its_orders_once(spark, either_route):
     assert_rows(order_bursts(events), [("A", "S", at(0), 8)])
     flagged = detect_rapid_ordering(events)
     assert_rows(flagged, [(f"burst {number}", "A", "S", 8, "rapid_ordering") for number in range(4)])
-    assert_same(detect_rapid_ordering(events, spread=False), flagged)
+    assert_same(detect_rapid_ordering(events, hot={}), flagged)
 
 
 def test_a_burst_across_a_bucket_boundary_shows_in_trailing_counts_and_sessions(spark, either_route):
