@@ -82,8 +82,8 @@ def test_patterns_learned_from_seeds_discover_identifiers_that_teach_further_pat
         rows = find_personal_data(docs, settings).collect()
         return {row.doc_id for row in rows if any(span.kind == "identifier" for span in row.spans)}
 
-    assert discovered(Bootstrap(iterations=1, min_confidence=0.6)) == set(range(160, 184, 2))
-    assert discovered(Bootstrap(min_confidence=0.6)) == {0, *range(160, 184)}
+    assert discovered(Bootstrap(iterations=1)) == set(range(160, 184, 2))
+    assert discovered(Bootstrap()) == {0, *range(160, 184)}
     assert {row.pattern for row in learn_patterns(docs, Bootstrap(iterations=1)).collect()} == {"me: _", "ring me: _"}
 
 

@@ -44,14 +44,17 @@ _CONTEXT_CHARACTERS = 48
 
 @dataclass(frozen=True)
 class Bootstrap:
-    """A pattern's confidence is the sum of its instances' over their number plus ``doubt``.
+    """A pattern's confidence is what speaks for it, over that plus what speaks against it and a fixed ``doubt``.
 
-    An instance inherits ``decay`` times its pattern's confidence, so trust fades with the distance from a seed.
+    Each different instance speaks for it as far as it is believed. For the rest it speaks against it: fully if it is
+    known to be harmless, and with ``unknown_weight`` otherwise. An instance inherits ``decay`` times its pattern's
+    confidence, so trust fades with the distance from a seed.
     """
 
     iterations: int = 3
-    min_confidence: float = 0.7
+    min_confidence: float = 0.75
     doubt: float = 2.0
+    unknown_weight: float = 0.5
     decay: float = 0.95
 
 
@@ -147,7 +150,9 @@ def _reliable_patterns(scanned: DataFrame, settings: Bootstrap) -> DataFrame:
 
     def score_patterns(edges: DataFrame) -> DataFrame:
         belief = F.coalesce(F.col("verdict").cast("double"), "belief", F.lit(0.0)).cast("decimal(7, 6)")
-        confidence = F.sum(belief).cast("double") / (F.count("*") + settings.doubt)
+        support, refuted = F.sum(belief).cast("double"), F.count_if(~F.col("verdict"))
+        against = refuted + settings.unknown_weight * (F.count("*") - refuted - support)
+        confidence = support / (support + against + settings.doubt)
         scores = edges.groupBy("pattern").agg(confidence.alias("confidence"), F.count("*").alias("instances"))
         return store(scores.where(F.col("confidence") >= settings.min_confidence))
 
