@@ -138,7 +138,8 @@ class ToxicityModel:
             scores = model._logits(windows, spelling) if turn else spelling.embed(evidence / 8)[windows.indices].max(0)
             worst = windows.worst(scores)
             hardest = np.union1d(hardest, clean[np.argsort(-scores[clean], kind="stable")[:_HARD_WINDOWS]])
-            pools = worst[toxic], worst[toxic], worst[~toxic], hardest, clean
+            credible = worst[toxic][_stand_out(scores[worst[toxic]], scores[worst[~toxic]])]
+            pools = credible, credible, worst[~toxic], hardest, clean
             for _ in range(_STEPS):
                 indices = windows.indices[:, np.concatenate([random.choice(pool, _WINDOWS_PER_POOL) for pool in pools])]
                 gradients = model._gradients(spelling.take(indices.ravel()), windows.present(indices), targets)
@@ -157,7 +158,7 @@ class ToxicityModel:
         inputs = steps.embed(self.weights["embedding"])
         run = Pass(self.weights, inputs.reshape(*present.shape, -1), present, learning=True)
         likely = sigmoid(run.logits)
-        # A toxic label is believed only as far as the window bears it out. Else wrong labels would be memorized.
+        # A toxic label is believed only as far as the window bears it out. Wrong labels are thus not memorized.
         believed = targets * likely / (likely + _FALSE_LABEL_RATE * (1 - likely))
         gradients, d_inputs = run.gradients((likely - believed) / len(targets))
         d_sums = d_inputs.reshape(inputs.shape) * (1 - inputs**2)
@@ -166,6 +167,11 @@ class ToxicityModel:
         return gradients
 
 
+def _stand_out(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
+    """The toxic texts to learn from in this turn: all that score unlike clean ones, and at least the worse half."""
+    return (toxic > np.quantile(clean, 0.99)) | (toxic >= np.median(toxic))
+
+
 def _choose_vocabulary(windows: _Windows, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The features that get an embedding, and the evidence of toxicity that it starts from.
 
