@@ -37,7 +37,7 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
         "bar_downloads": _downloads(),
         "securities_master": _securities_master(dice),
         "securities_feed": _with_copies(dice, _securities_feed(dice)),
-        "order_deliveries": [event | {"delivery_no": dice.randint(1, 3)} for event in _with_copies(dice, events)],
+        "order_deliveries": [_delivered(event, dice.randint(1, 3)) for event in _with_copies(dice, events)],
     }
     for table, rows in tables.items():
         deliver(folder, table, rows[::2])
@@ -45,6 +45,11 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
     return str(folder)
 
 
+def _delivered(event: dict, number: int) -> dict:
+    """The last delivery states every event as a fill, also those that an earlier one brought as something else."""
+    return event | {"delivery_no": number} | ({"event_type": "FILL"} if number == 3 else {})
+
+
 def _with_copies(dice: Random, rows: list[dict]) -> list[dict]:
     repeated = rows + dice.sample(rows, len(rows) // 10) + rows[:1] * (len(rows) // 8)
     dice.shuffle(repeated)

@@ -123,12 +123,13 @@ def incremental_surveillance_alerts(
 
 
 def incremental_order_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """Each order's events, status, fills and alerts after the log's deliveries went to gold one after the other."""
+    """Each order's events, status, fills and alerts as deliveries go to gold in turn. An event's first one counts."""
     deliveries, lake = RawData(spark, folder).as_delivered("order_deliveries"), Lake.temporary(spark)
     create_order_tables(lake)
     for (number,) in sorted(deliveries.select("delivery_no").distinct().collect()):
         landed = layers.land_orders(lake, deliveries.where(F.col("delivery_no") == number))
-        OrderLanding(lake, landed, REPORT_ONLY).carry_to_gold()
+        earlier = deliveries.where(F.col("delivery_no") < number).select("event_id").distinct()
+        OrderLanding(lake, materialize(landed.join(earlier, "event_id", "left_anti")), REPORT_ONLY).carry_to_gold()
     return order_outcomes(lake)
 
 

@@ -69,7 +69,7 @@ def _number(name: str, form: str = r"[+-]?(\d+\.?\d*|\.\d+)", kind: str = "DOUBL
 _WITH_LATEST_SNAPSHOT = WITH_COMMON + merged_securities(
     "(FROM securities_feed WHERE as_of = (SELECT max(as_of) FROM securities_feed))"
 )
-_DELIVERED_LOG = "(SELECT * EXCLUDE (delivery_no) FROM order_deliveries)"
+_DELIVERED_LOG = "(FROM order_deliveries QUALIFY delivery_no = min(delivery_no) OVER (PARTITION BY event_id))"
 _DOWNLOAD_DATE = _field("coalesce(list_position(names, 'date'), list_position(names, 'datetime'))")
 _DOWNLOAD_VOLUME = _number("volume", r"[+-]?\d+", "BIGINT")
 
