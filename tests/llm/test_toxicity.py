@@ -9,18 +9,23 @@ import pytest
 from tests.llm.corpora import documents, labelled, odd_rows, prose
 from tests.llm.gradients import assert_gradient
 from tickwarden.llm.recurrent import Pass, new_network
-from tickwarden.llm.toxicity import score_toxicity, train_toxicity
+from tickwarden.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from tickwarden.llm.training import Sample
 
 INSULTS = [stem + ending for stem in ("zorx", "quabw") for ending in ("el", "ing", "ers", "ish")]
 
 
-def insulting(rng, words):
+def sprinkled(rng, words, extras, count):
     tokens = prose(rng, words).split()
-    for _ in range(rng.randint(1, 3)):
-        tokens.insert(rng.randrange(len(tokens) + 1), rng.choice(INSULTS))
+    for _ in range(count or rng.randint(1, 3)):
+        tokens.insert(rng.randrange(len(tokens) + 1), rng.choice(extras))
     return " ".join(tokens)
 
 
+def insulting(rng, words):
+    return sprinkled(rng, words, INSULTS, None)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     rng = random.Random(0)
@@ -55,6 +60,28 @@ def test_an_unseen_inflection_inherits_from_its_characters(model):
     assert model.score(pa.array([prose(random.Random(4), 20) + " quabwous quabwant"]))[0] >= 0.7
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_rare_insults_are_told_from_harmless_words_of_the_same_stem(seed):
+    rng = random.Random(seed)
+    rare, harmless = (["vexum" + ending for ending in endings] for endings in (["ol", "ats", "ique"], ["", "er", "ix"]))
+    examples = [
+        *((insulting(rng, 150), 1) for _ in range(150)),
+        *((sprinkled(rng, 150, rare, 3), 1) for _ in range(15)),
+        *((sprinkled(rng, 150, harmless, 2), 0) for _ in range(40)),
+        *((prose(rng, 150), 0) for _ in range(600)),
+    ]
+    texts, labels = zip(*examples)
+    model = ToxicityModel.fit(Sample(pa.array(texts), np.array(labels), np.ones(len(texts))), seed)
+    assert model.score(pa.array([sprinkled(rng, 150, rare, 2) for _ in range(30)])).min() >= 0.7
+    assert model.score(pa.array([sprinkled(rng, 150, harmless, 2) for _ in range(30)])).max() < 0.7
+
+
+def test_length_alone_does_not_make_a_text_toxic(model):
+    passage = prose(random.Random(5), 48) + " "
+    short, long = model.score(pa.array([passage * 10, passage * 2000]))
+    assert long == pytest.approx(short, abs=1e-5) and long < 0.7
+
+
 def test_odd_rows_each_get_the_score_that_they_get_alone(spark, model):
     scored = score_toxicity(documents(spark, odd_rows()), model).collect()
     assert len(scored) == len(odd_rows())

@@ -1,17 +1,19 @@
 """Toxicity scores from a bidirectional GRU with attention pooling, over word and character inputs.
 
-A text is read in overlapping windows of words and is as toxic as its worst window, so one insult at the end of a long
-text counts as much as in a short one. Each word enters the network as an embedding of the word beside the summed
+A text is read in overlapping windows of words. All are scored, and the text is toxic unless its few worst windows are
+all harmless. So one clear insult at the end of a long text counts as much as in a short one, and several doubtful ones
+add up, while mere length does not. Each word enters the network as an embedding of the word beside the summed
 embeddings of its character n-grams, which lets an unseen inflection or compound inherit from its stem.
 
 Labels are given for documents, not for windows. Training therefore alternates between choosing the worst windows of
-each document and fitting the network to them, with extra weight on the clean windows that it finds most toxic.
+each document and fitting the network to them, with extra weight on the clean documents that it finds most toxic.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -25,15 +27,18 @@ from tickwarden.llm.training import Adam, BaseRate, Sample, Weights, labelled_sa
 
 WINDOW_WORDS = 32
 WINDOW_STRIDE = 24
+DECIDING_WINDOWS = 4
 
 _CHARACTER_WIDTHS = (4, 5)
 _EMBEDDING, _HIDDEN = 8, 12
 _TELLING_FEATURES, _COMMON_WORDS = 8192, 256
-_STANDARD_ERRORS, _LEAST_EVIDENCE, _EXCEPTION_RATIO = 2.0, 0.9, 2.0
-_FALSE_LABEL_RATE = 0.15
+_STANDARD_ERRORS, _LEAST_EVIDENCE = 2.0, 0.5
+_BLAME_STEPS, _BLAME_PENALTY, _BLAMELESS_LOGIT = 60, 0.5, -8.0
+# The hazard that a harmless text is labelled toxic. It explains wrong labels, which are thus not memorized.
+_FALSE_LABEL_HAZARD = 0.02
 _SIEVE_BITS = 20
 _WINDOWS_AT_ONCE = 512
-_ALTERNATIONS, _STEPS, _WINDOWS_PER_POOL, _HARD_WINDOWS = 3, 80, 20, 64
+_ALTERNATIONS, _STEPS, _TEXTS_PER_POOL, _HARD_TEXTS = 3, 80, 8, 256
 
 
 @dataclass(frozen=True)
@@ -58,13 +63,22 @@ class _Windows:
     def owners(self) -> np.ndarray:
         return expand(np.diff(self.offsets))[0]
 
+    @cached_property
+    def uses(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each different pair of a text and a word in it."""
+        size = len(self.words) + 1
+        pairs = np.sort((self.indices + size * self.owners).ravel())
+        return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], size)
+
     def present(self, indices: np.ndarray) -> np.ndarray:
         """The steps to attend to. The only window of a text without words attends to its first padding."""
         return (indices < len(self.words)) | (np.arange(WINDOW_WORDS) == 0)[:, None]
 
     def worst(self, scores: np.ndarray) -> np.ndarray:
-        """The window of each text with the highest score; the first of equals."""
-        return np.lexsort((-scores, self.owners))[self.offsets[:-1]]
+        """For each text, its deciding windows: those with the highest scores, the first of equals, then -1 for none."""
+        ranked = np.append(np.lexsort((-scores, self.owners)), -1)
+        places = self.offsets[:-1, None] + np.arange(DECIDING_WINDOWS)
+        return ranked[np.where(places < self.offsets[1:, None], places, -1)]
 
 
 def _features(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -102,8 +116,11 @@ class _Spelling:
         word, place = expand(counts)
         return _Spelling(self.rows[self.offsets[words][word] + place], offsets_of(counts))
 
+    def total(self, table: np.ndarray) -> np.ndarray:
+        return sum_groups(table[self.rows], self.offsets)
+
     def embed(self, table: np.ndarray) -> np.ndarray:
-        return np.tanh(sum_groups(table[self.rows], self.offsets))
+        return np.tanh(self.total(table))
 
 
 @dataclass(frozen=True)
@@ -114,37 +131,38 @@ class ToxicityModel:
     weights: Weights
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        """For each text, the probability that its worst window is toxic."""
+        """For each text, the probability that any of its deciding windows is toxic."""
         windows = _Windows.of(texts)
         logits = self._logits(windows, _Spelling.of(windows.words, self.vocabulary))
-        return sigmoid(np.maximum.reduceat(logits, windows.offsets[:-1]).astype(np.float64))
+        worst = windows.worst(logits)
+        return -np.expm1(-_hazard(logits[worst].astype(np.float64), worst))
 
     @classmethod
     def fit(cls, sample: Sample, seed: int = 0) -> ToxicityModel:
         random = np.random.default_rng(seed)
         windows = _Windows.of(sample.texts)
-        vocabulary, evidence = _choose_vocabulary(windows, sample.labels)
+        vocabulary = _choose_vocabulary(windows, sample.labels)
         spelling = _Spelling.of(windows.words, vocabulary)
+        blame = _share_blame(windows, spelling, len(vocabulary), sample.labels, random)
         # Words feed the first half of the network's inputs and character n-grams the second.
         own_half = np.repeat(np.column_stack([vocabulary & 1 == 1, vocabulary & 1 == 0]), _EMBEDDING, axis=1)
-        start = 0.02 * random.standard_normal(own_half.shape) + 0.1 * evidence[:, None]
-        weights = new_network(random, 2 * _EMBEDDING, _HIDDEN) | {"embedding": (own_half * start).astype(np.float32)}
-        model, optimizer = cls(vocabulary, weights), Adam(weights, rate=0.01, decay=0.01)
+        start = 0.01 * random.standard_normal(own_half.shape) + 0.1 * blame[:, None]
+        network, embedding = new_network(random, 2 * _EMBEDDING, _HIDDEN), (own_half * start).astype(np.float32)
+        model = cls(vocabulary, network | {"embedding": embedding})
+        fast, slow = Adam(network, rate=0.005, decay=0.01), Adam({"embedding": embedding}, rate=0.002)
 
-        toxic = sample.labels == 1
-        clean, hardest = np.flatnonzero(~toxic[windows.owners]), np.zeros(0, np.int64)
-        targets = np.repeat(np.float32([1, 1, 0, 0, 0]), _WINDOWS_PER_POOL)
+        scores = spelling.total(blame)[windows.indices].max(axis=0)
+        toxic, clean = _credible(np.maximum.reduceat(scores, windows.offsets[:-1]), sample.labels)
         for turn in range(_ALTERNATIONS):
-            scores = model._logits(windows, spelling) if turn else spelling.embed(evidence / 8)[windows.indices].max(0)
+            scores = model._logits(windows, spelling) if turn else scores
             worst = windows.worst(scores)
-            hardest = np.union1d(hardest, clean[np.argsort(-scores[clean], kind="stable")[:_HARD_WINDOWS]])
-            credible = worst[toxic][_stand_out(scores[worst[toxic]], scores[worst[~toxic]])]
-            pools = credible, credible, worst[~toxic], hardest, clean
+            hardest = clean[np.argsort(-scores[worst[clean, 0]], kind="stable")[:_HARD_TEXTS]]
+            pools = toxic, toxic, hardest, hardest, clean
             for _ in range(_STEPS):
-                indices = windows.indices[:, np.concatenate([random.choice(pool, _WINDOWS_PER_POOL) for pool in pools])]
-                gradients = model._gradients(spelling.take(indices.ravel()), windows.present(indices), targets)
-                gradients["embedding"] *= own_half
-                optimizer.step(gradients)
+                texts = np.concatenate([random.choice(pool, _TEXTS_PER_POOL) for pool in pools])
+                gradients = model._gradients(windows, spelling, worst[texts], sample.labels[texts])
+                slow.step({"embedding": own_half * gradients.pop("embedding")})
+                fast.step(gradients)
         return model
 
     def _logits(self, windows: _Windows, spelling: _Spelling) -> np.ndarray:
@@ -153,35 +171,39 @@ class ToxicityModel:
         passes = (Pass(self.weights, inputs.take(block, axis=0), windows.present(block)) for block in blocks)
         return np.concatenate([run.logits for run in passes])
 
-    def _gradients(self, steps: _Spelling, present: np.ndarray, targets: np.ndarray) -> Weights:
-        """The gradients of the mean cross-entropy of some windows, whose words are spelled out in ``steps``."""
+    def _gradients(self, windows: _Windows, spelling: _Spelling, deciding: np.ndarray, labels: np.ndarray) -> Weights:
+        """The gradients of the mean cross-entropy of some texts, given by their ``deciding`` windows."""
+        indices = windows.indices[:, deciding.ravel()]
+        steps = spelling.take(indices.ravel())
         inputs = steps.embed(self.weights["embedding"])
-        run = Pass(self.weights, inputs.reshape(*present.shape, -1), present, learning=True)
-        likely = sigmoid(run.logits)
-        # A toxic label is believed only as far as the window bears it out. Wrong labels are thus not memorized.
-        believed = targets * likely / (likely + _FALSE_LABEL_RATE * (1 - likely))
-        gradients, d_inputs = run.gradients((likely - believed) / len(targets))
+        run = Pass(self.weights, inputs.reshape(*indices.shape, -1), windows.present(indices), learning=True)
+        logits = run.logits.reshape(deciding.shape)
+        d_logits = _loss_slope(_hazard(logits, deciding), labels)[:, None] * sigmoid(logits) * (deciding >= 0)
+        gradients, d_inputs = run.gradients(d_logits.ravel().astype(logits.dtype) / len(labels))
         d_sums = d_inputs.reshape(inputs.shape) * (1 - inputs**2)
         gradients["embedding"] = np.zeros_like(self.weights["embedding"])
         np.add.at(gradients["embedding"], steps.rows, np.repeat(d_sums, np.diff(steps.offsets), axis=0))
         return gradients
 
 
-def _stand_out(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
-    """The toxic texts to learn from in this turn: all that score unlike clean ones, and at least the worse half."""
-    return (toxic > np.quantile(clean, 0.99)) | (toxic >= np.median(toxic))
+def _hazard(logits: np.ndarray, deciding: np.ndarray) -> np.ndarray:
+    """For each text, minus the log of the probability that all of its deciding windows are harmless."""
+    return (np.logaddexp(0, logits) * (deciding >= 0)).sum(axis=1)
+
+
+def _loss_slope(hazard: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The derivative of each text's cross-entropy by its hazard."""
+    return np.where(labels == 1, 1 + 1 / np.expm1(-hazard - _FALSE_LABEL_HAZARD), 1)
 
 
-def _choose_vocabulary(windows: _Windows, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The features that get an embedding, and the evidence of toxicity that it starts from.
+def _choose_vocabulary(windows: _Windows, labels: np.ndarray) -> np.ndarray:
+    """The sorted features that get an embedding.
 
-    Evidence is a lower confidence bound on the log ratio of a feature's rates in toxic and in clean texts. Words
-    with a telling n-gram are added, so that harmless ones can be learned as exceptions, and the commonest words as
-    context. An embedding for every rare word would only memorize the sample.
+    A feature is telling if a lower confidence bound on the log ratio of its rates in toxic and in clean texts is high.
+    The other features of words with a telling one are added, so that harmless words can be learned as exceptions, and
+    the commonest words as context. An embedding for every rare word would only memorize the sample.
     """
-    size = len(windows.words) + 1
-    uses = np.sort((windows.indices + size * windows.owners).ravel())
-    text, word = np.divmod(uses[np.diff(uses, prepend=-1) > 0], size)
+    size, (text, word) = len(windows.words) + 1, windows.uses
     hashes, owners = _features(windows.words)
     features, feature = np.unique(hashes, return_inverse=True)
     clean, toxic = (
@@ -191,11 +213,38 @@ def _choose_vocabulary(windows: _Windows, labels: np.ndarray) -> tuple[np.ndarra
     evidence = log_ratio - _STANDARD_ERRORS * np.sqrt(1 / toxic + 1 / clean)
     telling = _best(evidence * (evidence >= _LEAST_EVIDENCE), _TELLING_FEATURES)
     is_suspect = np.zeros(len(features), bool)
-    is_suspect[feature[owners[np.isin(feature, telling)]]] = True
+    is_suspect[feature[np.isin(owners, owners[np.isin(feature, telling)])]] = True
     others = _best(is_suspect * (clean + toxic), _TELLING_FEATURES), _best(clean * (features & 1), _COMMON_WORDS)
-    chosen = np.unique(np.concatenate([telling, *others]))
-    exceptions = np.minimum(log_ratio - _EXCEPTION_RATIO, 0) * is_suspect * (clean > 1)
-    return features[chosen], np.where(np.isin(chosen, telling), evidence[chosen], exceptions[chosen])
+    return features[np.unique(np.concatenate([telling, *others]))]
+
+
+def _share_blame(
+    windows: _Windows, spelling: _Spelling, features: int, labels: np.ndarray, random: np.random.Generator
+) -> np.ndarray:
+    """What the embeddings start from: a weight per feature, such that a toxic text needs just one word to blame.
+
+    Features compete for the texts. Those that only stand beside insults, as all words of a much copied toxic text
+    do, get little weight, and those of a rare language get as much as its few texts need. Each step sees only half
+    of the words, so that an insult which always comes with others is blamed too.
+    """
+    texts, words = windows.uses
+    spelled = np.flatnonzero(np.diff(spelling.offsets)[words])
+    blame = np.zeros(features)
+    optimizer = Adam({"blame": blame}, rate=0.1)
+    for _ in range(_BLAME_STEPS):
+        seen = spelled[np.flatnonzero(random.integers(2, size=len(spelled), dtype=bool))]
+        text, word, logits = texts[seen], words[seen], spelling.total(blame) + _BLAMELESS_LOGIT
+        slopes = _loss_slope(np.bincount(text, np.logaddexp(0, logits)[word], len(labels)), labels)
+        d_logits = np.bincount(word, slopes[text], len(logits)) * sigmoid(logits)
+        gradient = np.bincount(spelling.rows, np.repeat(d_logits, np.diff(spelling.offsets)), features)
+        optimizer.step({"blame": gradient + _BLAME_PENALTY * blame})
+    return blame
+
+
+def _credible(blame: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The toxic and the clean texts to learn from. Toxic ones that look like clean ones are left out, half at most."""
+    toxic, clean = np.flatnonzero(labels == 1), np.flatnonzero(labels == 0)
+    return toxic[blame[toxic] >= min(np.quantile(blame[clean], 0.9), np.median(blame[toxic]))], clean
 
 
 def _best(merits: np.ndarray, count: int) -> np.ndarray:
