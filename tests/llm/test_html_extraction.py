@@ -52,6 +52,19 @@ def test_everything_around_and_inside_an_article_that_is_not_its_text_goes():
     assert main_text(page) == f"Mills\n\n{LONG}\n\n{KEYWORDS}\n\nEnd."
 
 
+@pytest.mark.parametrize("frame", ["<form id=page>{}</form>", "<div class=sidebar-left><div id=menuPush>{}"])
+@pytest.mark.parametrize("body", ["<article>{}</article>", "<div>{}</div>"])
+def test_a_frame_around_the_whole_page_is_no_furniture(frame, body):
+    article = body.format(f"<h1>Mills</h1><p>{LONG}</p>")
+    page = f"<nav>{LINKS}</nav>{article}<div class=comments><p>{LONG}</p></div><div class=sidebar>{LONG}</div>"
+    assert main_text(frame.format(page)) == f"Mills\n\n{LONG}"
+
+
+@pytest.mark.parametrize("page", ["<h1>Talk</h1><div class=comments>{}</div>", "<header><h1>Site</h1>{}</header>"])
+def test_a_page_of_nothing_but_furniture_has_no_main_text(page):
+    assert main_text(page.format(f"<p>{LONG}</p>" * 5)) == ""
+
+
 def test_in_an_article_the_caption_of_links_goes_but_a_short_block_beside_an_advert_stays():
     page = f"<article><p>{LONG}<p>Like so<div class=ad>Buy</div><p>{LONG}<p>Quite.<h3>More</h3>{LINKS}</article>"
     assert main_text(page) == f"{LONG}\n\nLike so\n\n{LONG}\n\nQuite."
@@ -73,7 +86,7 @@ def test_references_white_space_and_broken_markup(inner, text):
     assert main_text(f"<article>{inner}") == text
 
 
-@pytest.mark.parametrize("noise", ["<div>", "</div>", "<a ", "<!--", "<b x='", "<", "<script "])
+@pytest.mark.parametrize("noise", ["<div>", "</div>", "<a ", "<!--", "<b x='", "<", "<script ", "<form><h1>"])
 def test_heaps_of_broken_markup_take_linear_time(noise):
     assert main_text(f"<article>kept</article>{noise * 100_000}") == "kept"
 

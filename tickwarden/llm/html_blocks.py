@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Container
 from dataclasses import dataclass
 from html import unescape
 
@@ -45,6 +46,9 @@ _FURNITURE_WORDS = frozenset(
 )
 # A class such as "has-sidebar" describes the layout around an element, not the element.
 _LAYOUT_WORDS = frozenset("has no with without".split())
+# Elements that sites put around a whole page, and the share of its text from which one is taken for such a frame.
+_FRAME_TAGS = frozenset("center div form section table tbody td tr".split())
+_FRAME_SHARE = 0.7
 
 
 @dataclass(frozen=True, slots=True)
@@ -62,30 +66,30 @@ class _Element:
     is_hidden: bool = False
     is_link: bool = False
     is_heading: bool = False
+    # The number of its tag in the page, and the characters and main headings that came before it.
+    start: tuple[int, int, int] = (0, 0, 0)
 
 
 def read_blocks(html: str) -> list[Block]:
     """The visible blocks in page order, with references decoded and white space collapsed.
 
-    One line break is white space inside a block, and two in a row end it.
+    One line break is white space inside a block, and two in a row end it. A form or a box that holds the main heading
+    and most of the text frames the page, so it is no furniture even if it is named like some.
     """
-    reader = _Reader()
     parts = _MARKUP.split(html)
-    reader.add_text(parts[0])
-    for slash, name, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
-        if slash:
-            reader.close(name.lower())
-        elif name:
-            reader.open(name.lower(), attributes)
-        if text:
-            reader.add_text(text)
-    reader.end_block()
-    return reader.blocks
+    page = _Reader().read(parts)
+    frames = {number for number, size in page.titled_boxes.items() if size > _FRAME_SHARE * page.size}
+    furniture = sum(len(block.text) for block in page.blocks if block.region == FURNITURE)
+    return _Reader(frames).read(parts).blocks if frames and furniture > _FRAME_SHARE * page.size else page.blocks
 
 
 class _Reader:
-    def __init__(self) -> None:
+    def __init__(self, frames: Container[int] = ()) -> None:
         self.blocks: list[Block] = []
+        self.size = 0
+        self.titled_boxes: dict[int, int] = {}
+        self._frames = frames
+        self._titles = 0
         self._open = [_Element("")]
         self._open_by_name: Counter[str] = Counter()
         self._texts: list[str] = []
@@ -93,6 +97,20 @@ class _Reader:
         self._holder: _Element | None = None
         self._after_break = False
 
+    def read(self, parts: list[str]) -> _Reader:
+        self.add_text(parts[0])
+        for number, (slash, name, attributes, text) in enumerate(zip(*(parts[first::5] for first in range(2, 6)))):
+            if slash:
+                self.close(name.lower())
+            elif name:
+                self.open(number, name.lower(), attributes)
+            if text:
+                self.add_text(text)
+        self.end_block()
+        while len(self._open) > 1:
+            self._pop()
+        return self
+
     def add_text(self, text: str) -> None:
         element = self._open[-1]
         if element.is_hidden:
@@ -104,7 +122,7 @@ class _Reader:
             self._holder, self._after_break = element, False
             self._linked += len("".join(text.split())) if element.is_link else 0
 
-    def open(self, name: str, attributes: str) -> None:
+    def open(self, number: int, name: str, attributes: str) -> None:
         if name in _BLOCKS or name == "br" and self._after_break:
             self.end_block()
         if name == "br":
@@ -115,15 +133,18 @@ class _Reader:
         if self._open[-1].name in _CLOSED_BY_SIBLING.get(name, ()):
             self.close(self._open[-1].name)
         if name not in _VOID and not (name in _TEXTLESS and attributes.endswith("/")):
-            self._open.append(_child(self._open[-1], name, attributes))
+            element = _child(self._open[-1], name, attributes, is_frame=number in self._frames)
+            element.start = number, self.size, self._titles
+            self._open.append(element)
             self._open_by_name[name] += 1
+            self._titles += name == "h1"
 
     def close(self, name: str) -> None:
         if name in _BLOCKS:
             self.end_block()
         outer = self._open_by_name[name] - 1
         while self._open_by_name[name] > outer >= 0:
-            self._open_by_name[self._open.pop().name] -= 1
+            self._pop()
 
     def end_block(self) -> None:
         if self._holder:
@@ -131,12 +152,20 @@ class _Reader:
             text = " ".join(words)
             density = self._linked / (len(text) - len(words) + 1)
             self.blocks.append(Block(text, density, self._holder.region, self._holder.is_heading))
+            self.size += len(text)
         self._texts, self._linked, self._holder, self._after_break = [], 0, None, False
 
+    def _pop(self) -> None:
+        element = self._open.pop()
+        self._open_by_name[element.name] -= 1
+        number, size, titles = element.start
+        if element.name in _FRAME_TAGS and titles < self._titles:
+            self.titled_boxes[number] = self.size - size
+
 
-def _child(parent: _Element, name: str, written_attributes: str) -> _Element:
+def _child(parent: _Element, name: str, written_attributes: str, *, is_frame: bool) -> _Element:
     attributes = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(written_attributes)}
-    region = _region(parent.region, name, attributes)
+    region = parent.region if is_frame else _region(parent.region, name, attributes)
     is_invisible = "hidden" in attributes or "style" in attributes and _INVISIBLE_STYLE.search(attributes["style"])
     is_inline_furniture = region == FURNITURE != parent.region and name not in _BLOCKS
     return _Element(
