@@ -10,6 +10,7 @@ import pytest
 
 from tests.building import START, event, frame
 from tests.comparing import assert_rows
+from tickwarden.operators import rings
 from tickwarden.operators.chains import chain_roots
 from tickwarden.operators.components import connected_components
 from tickwarden.operators.rings import trade_rings
@@ -40,9 +41,9 @@ def rings_pair_by_pair(fills) -> list[tuple]:
     for buy, sell in permutations(fills, 2):
         if (buy["side"], sell["side"]) == ("BUY", "SELL") and trade(buy) == trade(sell) and None not in trade(buy):
             buckets[tuple(sorted((buy["account_id"], sell["account_id"])))].add(trade(buy)[-1])
-    rings = least_connected([pair for pair, met in buckets.items() if len(met) > 1])
-    sizes = Counter(rings.values())
-    return [(account, ring, sizes[ring]) for account, ring in rings.items()]
+    ring_of = least_connected([pair for pair, met in buckets.items() if len(met) > 1])
+    sizes = Counter(ring_of.values())
+    return [(account, ring, sizes[ring]) for account, ring in ring_of.items()]
 
 
 def test_components_of_a_long_path_a_star_and_loose_links(spark, either_route):
@@ -101,3 +102,24 @@ def test_one_crowded_trade_alone_links_nobody(spark, either_route):
 
     fills = [*trade(0, range(500)), *trade(10, [3, 4, 6]), *trade(20, [7, 9])]
     assert_rows(trade_rings(frame(spark, fills)), [("A3", "A3", 3), ("A4", "A3", 3), ("A6", "A3", 3)])
+
+
+@pytest.mark.parametrize("small, large", [((100, 6), (900, 6)), ((30, 30), (90, 90))], ids=["crowded", "square"])
+def test_the_work_on_a_dense_market_grows_with_its_fills(spark, monkeypatch, small, large):
+    """Every account takes a random side in every trade. Nine times the fills would be 27 or 81 times the pairs."""
+    handled, dice = [], Random(0)
+    for name in ("materialize", "_met_twice"):
+        step = getattr(rings, name)
+        monkeypatch.setattr(rings, name, lambda rows, step=step: handled.append(rows.count()) or step(rows))
+
+    def work(accounts, trades):
+        handled.clear()
+        fills = [
+            event("O", "FILL", 10 * trade, account_id=f"A{account}", side=dice.choice(["BUY", "SELL"]))
+            for account in range(accounts)
+            for trade in range(trades)
+        ]
+        assert_rows(trade_rings(frame(spark, fills)), [(f"A{account}", "A0", accounts) for account in range(accounts)])
+        return sum(handled)
+
+    assert work(*large) <= 12 * work(*small)
