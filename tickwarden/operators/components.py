@@ -24,10 +24,13 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
 
 
 def _large_star(edges: DataFrame, count: int) -> DataFrame:
-    """Tie each node's greater neighbours to the least node around it."""
-    around = Groups.of(_both_ways(edges), "node", at_most=2 * count).totals(least=F.min("neighbour")).rows()
-    greater = around.where(F.col("neighbour") > F.col("node"))
-    return greater.select(F.col("neighbour").alias("node"), F.least("least", "node").alias("neighbour"))
+    """Tie each node's greater neighbours to the least node around it.
+
+    That is the least of its lesser neighbours, or itself. So the centre of a crowd never has to gather its members.
+    """
+    least = edges.groupBy(F.col("node").alias("neighbour")).agg(F.min("neighbour").alias("least"))
+    moved = Groups.of(edges, "neighbour", at_most=count).lookup(least).rows()
+    return moved.select("node", F.coalesce("least", "neighbour").alias("neighbour"))
 
 
 def _small_star(edges: DataFrame, count: int) -> DataFrame:
