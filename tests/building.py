@@ -54,6 +54,23 @@ def event(order_id: str, event_type: str, seconds: float | None, **values: objec
     } | values
 
 
+def busy_log(spark: SparkSession, size: int, days: int = 1) -> DataFrame:
+    """``size`` events in two partitions: orders that are placed and then filled, booked on ``days`` days in turn."""
+    return spark.range(size, numPartitions=2).selectExpr(
+        "concat('B', id) AS event_id",
+        "concat('O', id div 2) AS order_id",
+        "concat('A', id div 2 % 997) AS account_id",
+        "concat('S', id div 2 % 499) AS symbol",
+        "if(id % 2 = 0, 'NEW', 'FILL') AS event_type",
+        "'BUY' AS side",
+        "double(10 + id % 89) AS price",
+        "100L AS quantity",
+        f"timestamp_millis({int(START.timestamp()) * 1000} + id * 10) AS event_time",
+        f"date_add(DATE '{day(0)}', int(id div 2 % {days})) AS dt",
+        "string(NULL) AS parent_order_id",
+    )
+
+
 def bar(number: int, close: float | None, **values: object) -> dict:
     """A daily bar ``number`` days after the start."""
     prices = {"open": close, "high": close, "low": close, "close": close}

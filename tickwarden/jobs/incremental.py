@@ -11,6 +11,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwarden.functions.events import FILL, is_type
 from tickwarden.jobs.deliveries import land_delivery
 from tickwarden.jobs.layers import placement_gate, store_alerts, store_fills, store_market, store_orders
 from tickwarden.operators.alerts import refreshed_alerts, span_sec, surveillance_alerts
@@ -20,6 +21,7 @@ from tickwarden.operators.fills import build_fills
 from tickwarden.operators.merging import stack
 from tickwarden.operators.orders import events_of_orders, resequenced, sequence_events
 from tickwarden.operators.securities import with_current_security
+from tickwarden.operators.sieves import Sieve
 from tickwarden.operators.skew import HotSizes, find_hot, group_of
 from tickwarden.operators.timelines import earliest
 from tickwarden.session import run_together, small_frame
@@ -82,17 +84,20 @@ class OrderLanding:
         """Merge the events into the silver orders, past the same gate as in a full run, and return the changed rows."""
         if not self._silver.is_written():
             return store_orders(self.lake, self.events, self.settings).withColumn("change_type", F.lit("insert"))
-        days = self._silver.read_beside(self._known_orders)
+        days = self._silver.read_beside(self._known_orders, Sieve.of(self._known_orders, "order_id").passing)
         changes = resequenced(events_of_orders(days, self._known_orders, self._hot), self.events, self._hot)
-        return self._silver.written_by(self._silver.merge(changes, placement_gate(self.settings)))
+        return self._silver.written_by(self._silver.merge(changes, placement_gate(self.settings), in_place=True))
 
     def add_fills(self) -> DataFrame:
         """Add the new fills, and return them. A fill that is delivered again keeps its corrections."""
         table = self.lake["gold_fills"]
         if not table.is_written():
             return store_fills(self.lake, self.events)
-        known = table.read_beside(self.events)
-        return table.written_by(table.merge(build_fills(self.events).join(known, "event_id", "left_anti")))
+        # No merge removes a fill, so the ids of all versions are the current ones.
+        stored = table.history().where(table.layout.beside(self.events)).select("event_id")
+        known = Sieve.of(self.events.where(is_type(FILL)), "event_id").passing(stored)
+        added = build_fills(self.events).join(known, "event_id", "left_anti")
+        return table.written_by(table.merge(added, in_place=True))
 
     def refresh_alerts(self) -> DataFrame:
         """After ``merge``, bring the alerts up to date and return them all. New thresholds take the batch job."""
@@ -113,7 +118,7 @@ class OrderLanding:
     @cached_property
     def _known_orders(self) -> DataFrame:
         """The landing's orders that are stored already, with their days. Those two columns are read for all days."""
-        days = self._silver.history().select("order_id", "dt")
+        days = Sieve.of(self.events, "order_id").passing(self._silver.history().select("order_id", "dt"))
         return materialize(events_of_orders(days, self.events, self._hot).distinct())
 
     @cached_property
