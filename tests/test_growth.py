@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
+
 from tests.building import busy_log, event, frame
 from tests.comparing import assert_rows, assert_same
 from tests.effort import shuffled_bytes
+from tickwarden.jobs import layers
 from tickwarden.jobs.incremental import ORDER_TABLES, OrderLanding
 from tickwarden.operators.sieves import Sieve
 from tickwarden.sources.scratch import materialize
@@ -27,3 +32,10 @@ def test_a_late_landing_shuffles_only_the_stored_events_that_it_touches(spark, l
         log = log.unionByName(late)
     for name, build in ORDER_TABLES.items():
         assert_same(lake[name].read(), build(log))
+
+
+def test_tables_and_shuffles_are_packed_tightly(spark, lake):
+    layers.store_orders(lake, layers.land_orders(lake, frame(spark, [event("O", "NEW", 0)])))
+    files = [pq.read_metadata(file) for file in Path(lake.root).rglob("*.parquet")]
+    assert [file.row_group(0).column(0).compression for file in files] == ["ZSTD"] * 2
+    assert spark.sparkContext.getConf().get("spark.io.compression.codec") == "zstd"
