@@ -11,6 +11,7 @@ from tests.comparing import assert_rows, assert_same
 from tests.effort import shuffled_bytes
 from tickwarden.jobs import layers
 from tickwarden.jobs.incremental import ORDER_TABLES, OrderLanding
+from tickwarden.operators.quality import orphan_events, without_orphans
 from tickwarden.operators.sieves import Sieve
 from tickwarden.sources.scratch import materialize
 
@@ -39,3 +40,15 @@ def test_tables_and_shuffles_are_packed_tightly(spark, lake):
     files = [pq.read_metadata(file) for file in Path(lake.root).rglob("*.parquet")]
     assert [file.row_group(0).column(0).compression for file in files] == ["ZSTD"] * 2
     assert spark.sparkContext.getConf().get("spark.io.compression.codec") == "zstd"
+
+
+def test_orphans_are_told_apart_without_shuffling_the_other_events(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    sound = busy_log(session, 60_000).union(busy_log(session, 10))
+    orphans = frame(session, [event("orphan", "FILL", 1), event(None, "FILL", 2)])
+    log = materialize(sound.unionByName(orphans))
+    log_once = shuffled_bytes(spark, lambda: materialize(log.repartition("order_id")))
+    for part, expected in ((orphan_events, orphans), (without_orphans, sound)):
+        assert shuffled_bytes(spark, lambda part=part: materialize(part(log))) < log_once / 3
+        assert_same(part(log), expected)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tickwarden.functions.clock import utc_date
 from tickwarden.functions.events import FILL, NEW, is_type
 from tickwarden.operators.merging import join_on
+from tickwarden.operators.sieves import Sieve
 from tickwarden.settings import DEFAULTS, Settings
 from tickwarden.sources.scratch import materialize
 
@@ -60,13 +61,21 @@ def enforce(report: DataFrame, settings: Settings = DEFAULTS) -> list[Row]:
 def without_parent(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """The ``children`` whose ``key`` no parent has. A null key has no parent."""
     keys = children.select(key, F.lit(False).alias("is_parent")).union(parents.select(key, F.lit(True)))
-    return _of_unknown_keys(children, keys, key)
+    return join_on(children, _unknown_keys(keys, key), [key], "left_semi")
 
 
 def orphan_events(events: DataFrame) -> DataFrame:
     """The distinct events of orders that were never placed. A placement counts whenever it is stamped."""
-    keys = events.select("order_id", is_type(NEW).eqNullSafe(True).alias("is_parent"))
-    return _of_unknown_keys(events.where(~is_type(NEW)), keys, "order_id").distinct()
+    unplaced = _unplaced_orders(events)
+    suspects = Sieve.of(unplaced, "order_id").passing(events.where(~is_type(NEW)))
+    return join_on(suspects, unplaced, ["order_id"], "left_semi").distinct()
+
+
+def without_orphans(events: DataFrame) -> DataFrame:
+    """The rows of the orders that were placed, copies included. Only rows that may be orphans are shuffled whole."""
+    unplaced = _unplaced_orders(events)
+    sieve = Sieve.of(unplaced, "order_id")
+    return sieve.failing(events).unionByName(join_on(sieve.passing(events), unplaced, ["order_id"], "left_anti"))
 
 
 def reconcile_orders(events: DataFrame) -> DataFrame:
@@ -87,11 +96,14 @@ def reconcile_orders(events: DataFrame) -> DataFrame:
     )
 
 
-def _of_unknown_keys(children: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+def _unplaced_orders(events: DataFrame) -> DataFrame:
+    return _unknown_keys(events.select("order_id", is_type(NEW).eqNullSafe(True).alias("is_parent")), "order_id")
+
+
+def _unknown_keys(keys: DataFrame, key: str) -> DataFrame:
     """Only keys are shuffled to find those that no parent has. They are stored, so that Spark sees how few they are."""
     known = keys.groupBy(key).agg(F.max("is_parent").alias("is_known"))
-    unknown = known.where(~F.col("is_known") | F.col(key).isNull()).select(key)
-    return join_on(children, materialize(unknown), [key], "left_semi")
+    return materialize(known.where(~F.col("is_known") | F.col(key).isNull()).select(key))
 
 
 def _outcome(check_name: str, subject: str, observed: Column, passed: Column) -> Column:
