@@ -5,6 +5,8 @@ from __future__ import annotations
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 from tests.building import busy_log, event, frame
 from tests.comparing import assert_rows, assert_same
@@ -13,7 +15,9 @@ from tickwarden.jobs import layers
 from tickwarden.jobs.incremental import ORDER_TABLES, OrderLanding
 from tickwarden.operators.quality import orphan_events, without_orphans
 from tickwarden.operators.sieves import Sieve
+from tickwarden.operators.skew import TASK_ROWS_SETTING
 from tickwarden.sources.scratch import materialize
+from tickwarden.streaming.counts import backfill_counts, sliding_counts
 
 
 def test_a_sieve_passes_every_wanted_value_and_few_others(spark):
@@ -52,3 +56,13 @@ def test_orphans_are_told_apart_without_shuffling_the_other_events(spark):
     for part, expected in ((orphan_events, orphans), (without_orphans, sound)):
         assert shuffled_bytes(spark, lambda part=part: materialize(part(log))) < log_once / 3
         assert_same(part(log), expected)
+
+
+@pytest.mark.parametrize("size", [20_000, 80_000])
+def test_a_longer_backfill_takes_more_tasks_rather_than_larger_ones(spark, size):
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS_SETTING, "2000")
+    log = busy_log(session, size)
+    counts = backfill_counts(log)
+    assert counts.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 3000
+    assert_same(counts, sliding_counts(log))

@@ -40,7 +40,9 @@ def backfill_counts(events: DataFrame, settings: Settings = DEFAULTS) -> DataFra
 
     symbols = Groups.of(timed(events).select("event_id", "symbol", "event_time"), "symbol", like=events)
     bounds = ["timestamp_seconds(start) AS window_start", f"timestamp_seconds(start + {length}) AS window_end"]
-    return symbols.unique(EVENT_ORDER).transform(count).rows().selectExpr(*bounds, "symbol", "event_count")
+    # A task holds a counter for each of its windows, and a thinly traded symbol has more windows than events.
+    counted = symbols.in_small_tasks(events.count()).unique(EVENT_ORDER).transform(count)
+    return counted.rows().selectExpr(*bounds, "symbol", "event_count")
 
 
 def count_orders(events: DataFrame, lake: Lake, settings: Settings = DEFAULTS) -> LiveJob:
