@@ -66,3 +66,14 @@ def test_a_longer_backfill_takes_more_tasks_rather_than_larger_ones(spark, size)
     counts = backfill_counts(log)
     assert counts.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 3000
     assert_same(counts, sliding_counts(log))
+
+
+def test_a_busy_day_is_landed_by_all_the_tasks_that_read_it(spark, lake):
+    log = busy_log(spark, 60_000)
+    assert shuffled_bytes(spark, lambda: layers.land_orders(lake, log)) < 10_000
+    assert len(lake["bronze_orders"].read().inputFiles()) == 2
+    assert_same(lake["bronze_orders"].read().select(*log.columns), log)
+
+
+def test_a_landing_that_is_scattered_over_days_still_makes_one_file_for_each(spark, lake):
+    assert len(layers.land_orders(lake, busy_log(spark, 60_000, days=20)).inputFiles()) == 20

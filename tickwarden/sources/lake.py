@@ -19,8 +19,8 @@ _BY_SYMBOL = Layout(cluster_by=("symbol",), sort_by=("dt",))
 _LEDGER = Layout(partition_by=("hour",), sort_by=("event_time",))
 
 CURATED = {
-    "bronze_market": Layout(**_BY_DAY, yearly=True),
-    "bronze_orders": Layout(partition_by=("dt",)),
+    "bronze_market": Layout(**_BY_DAY, yearly=True, as_delivered=True),
+    "bronze_orders": Layout(partition_by=("dt",), as_delivered=True),
     "silver_market": Layout(key=("symbol", "dt"), **_BY_DAY, yearly=True),
     # Every detector wants only some types of event, and skips the pages that hold the others.
     "silver_orders": Layout(key=("event_id",), partition_by=("dt",), sort_by=("event_type", "symbol")),

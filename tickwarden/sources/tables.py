@@ -112,7 +112,8 @@ class Table:
         """Add ``rows``. Columns that only some appends bring are null in the others."""
         manifest = Manifest.load(self.folder)
         schema = _widen(_schema_of(manifest.writes), rows.schema)
-        added = self._write(APPEND, rows, manifest.latest + 1, notes, audit)
+        in_place = self.layout.as_delivered and self.layout.suits(rows)
+        added = self._write(APPEND, rows, manifest.latest + 1, notes, audit, in_place)
         return self._publish(manifest.plus(replace(added, schema=schema)))
 
     def merge(self, rows: DataFrame, audit: Audit | None = None, *, in_place: bool = False, **notes: object) -> int:
