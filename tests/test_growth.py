@@ -77,3 +77,10 @@ def test_a_busy_day_is_landed_by_all_the_tasks_that_read_it(spark, lake):
 
 def test_a_landing_that_is_scattered_over_days_still_makes_one_file_for_each(spark, lake):
     assert len(layers.land_orders(lake, busy_log(spark, 60_000, days=20)).inputFiles()) == 20
+
+
+def test_fills_go_from_silver_to_gold_without_a_shuffle(spark, lake):
+    silver = layers.store_orders(lake, busy_log(spark, 60_000, days=2))
+    assert shuffled_bytes(spark, lambda: layers.store_fills(lake, silver, are_distinct=True)) < 10_000
+    assert len(lake["gold_fills"].read().inputFiles()) == 2
+    assert_same(lake["gold_fills"].read(), ORDER_TABLES["gold_fills"](silver))

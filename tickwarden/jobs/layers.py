@@ -88,8 +88,9 @@ def store_fills(lake: Lake, events: DataFrame, *, are_distinct: bool = False) ->
     table = lake["gold_fills"]
     fills = build_fills(events, are_distinct=are_distinct)
     if table.exists():
-        fills = corrected_fills(fills, table.read().where(F.col("correction_id").isNotNull()))
-    return _replace(table, fills)
+        return _replace(table, corrected_fills(fills, table.read().where(F.col("correction_id").isNotNull())))
+    # Fills that come straight from the silver files lie by day already.
+    return _replace(table, fills, in_place=are_distinct and table.layout.suits(fills))
 
 
 def store_alerts(lake: Lake, events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -103,7 +104,9 @@ def _land(lake: Lake, name: str, rows: DataFrame, settings: Settings) -> DataFra
     return lake[name].written_by(version)
 
 
-def _replace(table: Table, rows: DataFrame, audit: Audit | None = None, **notes: object) -> DataFrame:
-    version = table.replace(rows, audit, **notes)
+def _replace(
+    table: Table, rows: DataFrame, audit: Audit | None = None, *, in_place: bool = False, **notes: object
+) -> DataFrame:
+    version = table.replace(rows, audit, in_place=in_place, **notes)
     logger.info("%s: stored version %d", table.folder.path, version)
     return table.read()

@@ -103,10 +103,10 @@ class Table:
         if not self.exists():
             self._publish(Manifest().plus(Version(0, CREATE, None, _widen(schema))))
 
-    def replace(self, rows: DataFrame, audit: Audit | None = None, **notes: object) -> int:
+    def replace(self, rows: DataFrame, audit: Audit | None = None, *, in_place: bool = False, **notes: object) -> int:
         """Make ``rows`` the table's contents. They may be derived from the table itself."""
         manifest = Manifest.load(self.folder)
-        return self._publish(manifest.plus(self._write(WRITE, rows, manifest.latest + 1, notes, audit)))
+        return self._publish(manifest.plus(self._write(WRITE, rows, manifest.latest + 1, notes, audit, in_place)))
 
     def append(self, rows: DataFrame, audit: Audit | None = None, **notes: object) -> int:
         """Add ``rows``. Columns that only some appends bring are null in the others."""
