@@ -58,5 +58,12 @@ def test_crowded_buckets_are_split_without_changing_the_result(spark, length, bu
     assert_rows(remove_repeats(documents(spark, rows), length, bucket_segments), brute_force(rows, length))
 
 
+def test_repeated_rows_in_a_crowded_bucket_are_removed_to_their_last_byte(spark):
+    rng = random.Random(0)
+    footer = "".join(rng.choices("abcdef", k=390))
+    rows = [(i, "".join(rng.choices("abcdef", k=40)) + footer) for i in range(10_000)] * 2
+    assert_rows(remove_repeats(documents(spark, rows)), [(i, 430, 430, [(0, 430)], b"") for i, _ in rows])
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
