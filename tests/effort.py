@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
@@ -18,3 +19,22 @@ def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
     before = so_far()
     work()
     return so_far() - before
+
+
+def bytes_held_for_writing(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The memory that sorts, joins and aggregations take in those tasks of ``work`` that write files."""
+    return sum(stage.peakExecutionMemory() for stage in _stages(spark, work) if stage.outputRecords())
+
+
+def _stages(spark: SparkSession, work: Callable[[], object]) -> list:
+    context, tag = spark.sparkContext._jsc.sc(), uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        work()
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, context.statusTracker().getJobIdsForTag(tag))
+    numbers = {number for job in jobs for number in job.stageIds}
+    assert numbers, "no Spark job ran"
+    return [context.statusStore().lastStageAttempt(number) for number in numbers]

@@ -8,14 +8,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import busy_log, event, frame
+from tests.building import busy_log, day, event, frame
 from tests.comparing import assert_rows, assert_same
-from tests.effort import shuffled_bytes
+from tests.effort import bytes_held_for_writing, shuffled_bytes
 from tickwarden.jobs import layers
 from tickwarden.jobs.incremental import ORDER_TABLES, OrderLanding
 from tickwarden.operators.quality import orphan_events, without_orphans
 from tickwarden.operators.sieves import Sieve
 from tickwarden.operators.skew import TASK_ROWS_SETTING
+from tickwarden.session import with_settings
 from tickwarden.sources.scratch import materialize
 from tickwarden.streaming.counts import backfill_counts, sliding_counts
 
@@ -75,6 +76,31 @@ def test_a_busy_day_is_landed_by_all_the_tasks_that_read_it(spark, lake):
     assert_same(lake["bronze_orders"].read().select(*log.columns), log)
 
 
+@pytest.mark.parametrize("failure", [None, "a failed gate"])
+def test_a_landing_goes_to_its_days_without_being_held_for_a_sort(spark, lake, failure):
+    odd = [event(None, None, None, dt=None), event("O", "NEW", 0, event_id="B0", dt=day(1))]
+    log = busy_log(spark, 90_000, days=3).unionByName(frame(spark, odd * 2)).coalesce(1)
+    assert bytes_held_for_writing(spark, lambda: layers.land_orders(lake, log, failure=failure)) == 0
+    assert len(lake["bronze_orders"].read().inputFiles()) == 4
+    assert_same(lake["bronze_orders"].read().select(*log.columns), log)
+
+
+def test_a_task_with_more_days_than_open_files_still_writes_one_for_each(spark, lake):
+    log, table = busy_log(spark, 1000, days=50).coalesce(1), lake["bronze_orders"]
+    table.replace(log, in_place=True)
+    assert len(table.read().inputFiles()) == 50
+    assert_same(table.read(), log)
+
+
+def test_settings_for_one_step_add_to_those_of_the_session_and_leave_it_alone(spark):
+    session, zone, rows_per_file = spark.newSession(), "spark.sql.session.timeZone", "spark.sql.files.maxRecordsPerFile"
+    session.conf.set(zone, "Asia/Tokyo")
+    rows = with_settings(session.range(1).select(F.current_timezone()), {rows_per_file: "7"})
+    assert_rows(rows, [("Asia/Tokyo",)])
+    assert (rows.sparkSession.conf.get(rows_per_file), session.conf.get(rows_per_file)) == ("7", "0")
+    assert not session.catalog.listTables("global_temp")
+
+
 def test_a_landing_that_is_scattered_over_days_still_makes_one_file_for_each(spark, lake):
     assert len(layers.land_orders(lake, busy_log(spark, 60_000, days=20)).inputFiles()) == 20
 

Land order events without sorting them by day

Symptom: batch_recover_bad_delivery holds a whole unpacked input split in each task that lands events in bronze, so large splits spill to disk.
Evidence: Spark adds a sort by day before the partitioned write, with the source path on every row. On 0.07 GB the two landings held 185 and 201 MB in one task, the most of the whole job.
Fix: A landing task now keeps a Parquet file open per day, up to 32 with row groups of 16 MB, and writes rows as they come; beyond 32 days it sorts the rest as before. The settings apply to that write only.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2373 -> 1938 s, shuffle 6.74 -> 6.69 GB, spill 2.72 -> 0.00 GB, read 5.67 -> 5.46 GB, longest task 36 -> 24 s, peak JVM execution memory of a task 906 -> 336 MB; at 6 GB of input CPU 8814 -> 7830 s, shuffle 41.43 -> 41.07 GB, spill 14.32 -> 0.31 GB, read 34.98 -> 33.12 GB, longest task 63 -> 51 s, peak JVM execution memory of a task 872 -> 772 MB; with hot keys, at 1 GB of input CPU 2463 -> 1811 s, shuffle 6.85 -> 6.82 GB, spill 2.68 -> 0.00 GB, read 5.62 -> 5.40 GB, longest task 36 -> 20 s, peak JVM execution memory of a task 906 -> 336 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -55,6 +56,19 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """``rows`` in a copy of their session that also has ``settings``, which jobs running beside them never see."""
+    spark, name = rows.sparkSession, f"rows_{uuid.uuid4().hex}"
+    copy = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items() - copy.conf.getAll.items():
+        copy.conf.set(key, value)
+    rows.createGlobalTempView(name)
+    try:
+        return copy.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
+
+
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:
     """A DataFrame of a few report rows. Going through Arrow keeps it a local relation of known size."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

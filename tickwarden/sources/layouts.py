@@ -7,12 +7,14 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwarden.session import task_count
+from tickwarden.session import task_count, with_settings
 
 # With fewer shuffle partitions than this, several days would often hash to one and load the writing tasks unevenly.
 _LEAST_SPREAD = 200
 # Files with fewer rows than this on average are worth a shuffle that joins them.
 _LEAST_FILE_ROWS = 10_000
+# How many files a task may keep open before Spark sorts its remaining rows, and how many bytes each may buffer.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "32", "parquet.block.size": str(16 * 2**20)}
 _YEAR = "_year"
 
 COMPRESSION = "zstd"
@@ -48,6 +50,9 @@ class Layout:
             rows = self._regrouped(rows)
         if self.cluster_by or self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.cluster_by, *self.sort_by)
+        elif in_place and self.folders:
+            # Spark would sort a task's whole input by folder, unpacked. Open files hold their rows compressed.
+            rows = with_settings(rows, _OPEN_FILES)
         rows.write.partitionBy(*self.folders).parquet(path, compression=COMPRESSION)
 
     def suits(self, rows: DataFrame) -> bool:
