@@ -26,6 +26,11 @@ def bytes_held_for_writing(spark: SparkSession, work: Callable[[], object]) -> i
     return sum(stage.peakExecutionMemory() for stage in _stages(spark, work) if stage.outputRecords())
 
 
+def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The rows that the jobs of ``work`` read from files."""
+    return sum(stage.inputRecords() for stage in _stages(spark, work))
+
+
 def _stages(spark: SparkSession, work: Callable[[], object]) -> list:
     context, tag = spark.sparkContext._jsc.sc(), uuid.uuid4().hex
     context.addJobTag(tag)

@@ -8,15 +8,18 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import busy_log, day, event, frame
+from tests.building import bar, busy_log, day, deliver, event, frame
 from tests.comparing import assert_rows, assert_same
-from tests.effort import bytes_held_for_writing, shuffled_bytes
+from tests.effort import bytes_held_for_writing, rows_read, shuffled_bytes
 from tickwarden.jobs import layers
+from tickwarden.jobs.batch import run_batch
 from tickwarden.jobs.incremental import ORDER_TABLES, OrderLanding
-from tickwarden.operators.quality import orphan_events, without_orphans
+from tickwarden.operators.quality import QualityError, orphan_events, without_orphans
 from tickwarden.operators.sieves import Sieve
 from tickwarden.operators.skew import TASK_ROWS_SETTING
 from tickwarden.session import with_settings
+from tickwarden.settings import REPORT_ONLY
+from tickwarden.sources.raw import RawData
 from tickwarden.sources.scratch import materialize
 from tickwarden.streaming.counts import backfill_counts, sliding_counts
 
@@ -110,3 +113,34 @@ def test_fills_go_from_silver_to_gold_without_a_shuffle(spark, lake):
     assert shuffled_bytes(spark, lambda: layers.store_fills(lake, silver, are_distinct=True)) < 10_000
     assert len(lake["gold_fills"].read().inputFiles()) == 2
     assert_same(lake["gold_fills"].read(), ORDER_TABLES["gold_fills"](silver))
+
+
+def test_the_gate_on_a_landing_counts_its_rows_without_reading_them_back(spark, lake, caplog):
+    log = materialize(busy_log(spark, 30_000))
+    with caplog.at_level("INFO", "tickwarden"):
+        assert rows_read(spark, lambda: layers.land_orders(lake, log)) == 2 * 30_000
+    assert "non_empty on bronze_orders passed, observed 30000" in caplog.text
+
+
+def test_the_gate_on_placements_counts_each_orphan_once_without_reading_silver_back(spark, lake):
+    log = frame(spark, [event("O", "NEW", 0), event("orphan", "FILL", 1), event(None, "FILL", None)] * 2)
+
+    def store_in_vain():
+        with pytest.raises(QualityError, match="has_new_parent on silver_orders failed, observed 2"):
+            layers.store_orders(lake, log)
+
+    assert rows_read(spark, store_in_vain) == 0
+    assert not lake["silver_orders"].exists()
+    assert_rows(layers.store_orders(lake, frame(spark, [])), [])
+    assert_rows(layers.store_orders(lake, materialize(log).where("quantity < 0")), [])
+
+
+def test_a_batch_run_samples_the_log_once(spark, lake, tmp_path, monkeypatch, either_route):
+    deliver(tmp_path, "market_bars", [bar(0, 10.0)])
+    deliver(tmp_path, "order_events", [event("O", "NEW", 0, quantity=5000), event("O", "CANCEL", 0.1)] * 4)
+    frames, samples = type(spark.range(0)), []
+    sample = frames.sample
+    monkeypatch.setattr(frames, "sample", lambda *given, **named: samples.append(1) or sample(*given, **named))
+    run_batch(RawData(spark, str(tmp_path)), lake, REPORT_ONLY)
+    assert len(samples) == 1
+    assert_rows(lake["gold_surveillance_alerts"].read().select("order_id", "pattern"), [("O", "spoofing")])

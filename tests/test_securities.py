@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from tests.building import day, event, frame
 from tests.comparing import assert_rows, assert_same
+from tests.effort import rows_read
 from tickwarden.jobs.layers import store_securities
 from tickwarden.operators.securities import merge_snapshots, with_security_on_day
 from tickwarden.sources.schemas import SECURITIES_FEED, SECURITIES_MASTER
+from tickwarden.sources.scratch import materialize
 
 ACME = {"symbol": "S", "name": "Acme", "sector": "Energy", "status": None}
 PERIOD = ("symbol", "sector", "valid_from", "valid_to", "is_current")
@@ -50,6 +52,25 @@ def test_a_change_closes_every_current_version(spark):
     )
 
 
+def test_a_change_closes_repeated_versions_but_none_with_a_null_symbol_or_flag(spark):
+    versions = [version(0), version(0), version(1, is_current=None), version(0, symbol=None)]
+    assert_rows(
+        merged(spark, versions, [snapshot(7, sector="Banking"), snapshot(7, symbol=None, sector="Banking")]),
+        [
+            *[("S", "Energy", day(0), day(7), False)] * 2,
+            ("S", "Energy", day(1), None, None),
+            ("S", "Banking", day(7), None, True),
+            (None, "Energy", day(0), None, True),
+            (None, "Banking", day(7), None, True),
+        ],
+    )
+
+
+def test_a_merge_reads_the_snapshots_once(spark):
+    feed = materialize(frame(spark, [snapshot(7, sector="Banking"), snapshot(14)], SECURITIES_FEED))
+    assert rows_read(spark, merge_snapshots(frame(spark, [version(0)], SECURITIES_MASTER), feed).collect) == 2
+
+
 def test_the_stored_dimension_starts_empty_and_takes_each_snapshot_once(spark, lake):
     feed = frame(spark, [snapshot(0), snapshot(7, sector="Banking"), snapshot(14)], SECURITIES_FEED)
     first = store_securities(lake, feed)
