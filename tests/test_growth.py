@@ -14,9 +14,11 @@ from tests.effort import bytes_held_for_writing, rows_read, shuffled_bytes
 from tickwarden.jobs import layers
 from tickwarden.jobs.batch import run_batch
 from tickwarden.jobs.incremental import ORDER_TABLES, OrderLanding
+from tickwarden.operators.fills import build_fills
 from tickwarden.operators.quality import QualityError, orphan_events, without_orphans
 from tickwarden.operators.sieves import Sieve
 from tickwarden.operators.skew import TASK_ROWS_SETTING
+from tickwarden.plans.serving import register_serving_tables
 from tickwarden.session import with_settings
 from tickwarden.settings import REPORT_ONLY
 from tickwarden.sources.raw import RawData
@@ -144,3 +146,31 @@ def test_a_batch_run_samples_the_log_once(spark, lake, tmp_path, monkeypatch, ei
     run_batch(RawData(spark, str(tmp_path)), lake, REPORT_ONLY)
     assert len(samples) == 1
     assert_rows(lake["gold_surveillance_alerts"].read().select("order_id", "pattern"), [("O", "spoofing")])
+
+
+def test_served_fills_and_alerts_come_from_silver_rather_than_from_the_log_again(spark, awkward_folder, monkeypatch):
+    sources = []
+    for name in ("build_fills", "surveillance_alerts"):
+
+        def noting(events, *given, build=getattr(layers, name), **named):
+            sources.append({"silver/orders" in file for file in events.inputFiles()})
+            return build(events, *given, **named)
+
+        monkeypatch.setattr(layers, name, noting)
+    register_serving_tables(spark, awkward_folder, "served_from_silver")
+    assert sources == [{True}, {True}]
+
+
+@pytest.mark.parametrize("difference", [{}, {"price": None}, {"side": "SELL"}, {"parent_order_id": "P"}])
+def test_rows_that_share_an_id_count_as_the_trades_that_they_state(spark, lake, either_route, difference):
+    fill, blank = event("O", "FILL", 0), event(None, "FILL", None, symbol=None, dt=None)
+    log = frame(spark, [fill, fill | difference, fill, blank, blank, event("quiet", "FILL", 60)])
+    layers.store_order_tables(lake, log, REPORT_ONLY)
+    assert_same(lake["gold_fills"].read(), build_fills(log))
+    assert lake["gold_surveillance_alerts"].read().count() == ("side" in difference)
+
+
+def test_an_empty_log_gives_empty_order_tables(spark, lake):
+    for log in (frame(spark, []), materialize(frame(spark, []))):
+        layers.store_order_tables(lake, log)
+        assert [lake[name].read().count() for name in ORDER_TABLES] == [0, 0, 0]

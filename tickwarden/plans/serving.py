@@ -28,9 +28,7 @@ def register_serving_tables(spark: SparkSession, folder: str, database: str = "t
     events = raw.order_events()
     run_together(
         spark,
-        lambda: layers.store_orders(lake, events, REPORT_ONLY),
-        lambda: layers.store_alerts(lake, events),
-        lambda: layers.store_fills(lake, events),
+        lambda: layers.store_order_tables(lake, events, REPORT_ONLY),
         lambda: layers.store_analytics(lake, latest_bars(raw.market_bars()), raw.securities_master()),
     )
     names = register_tables(lake, database)
